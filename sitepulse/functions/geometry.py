@@ -1,42 +1,38 @@
-"""Distances between a row's five measures and cluster centers."""
+"""Distances between a row's five measures and cluster centers.
 
-from collections.abc import Callable
+A distance is SQL text in which ``{center}`` stands for an array of five coordinates.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sitepulse.functions.numbers import sum_of
 from sitepulse.schema import MEASURES
 
-Distance = Callable[[Column], Column]
+_GAPS = [f"({measure} - {{center}}[{axis}])" for axis, measure in enumerate(MEASURES)]
 
-USUAL_CENTER_COUNT = 3
+# Squared Euclidean distance in 64 bits, over all measures or over those that are not null.
+SQUARED_DISTANCE = " + ".join(f"{gap} * {gap}" for gap in _GAPS)
+SQUARED_DISTANCE_WHERE_PRESENT = " + ".join(f"coalesce({gap} * {gap}, 0)" for gap in _GAPS)
 
+_MOST_CENTERS_SPELLED_OUT = 12
 
-def _squared_gaps(center: Column) -> list[Column]:
-    return [F.pow(F.col(measure) - center[axis], 2) for axis, measure in enumerate(MEASURES)]
 
+def squared_distance(center: str) -> Column:
+    return F.expr(SQUARED_DISTANCE.format(center=center))
 
-def squared_distance(center: Column) -> Column:
-    """Squared Euclidean distance from the row to a center, in 64 bits."""
-    return sum_of(_squared_gaps(center))
 
+def distances_to(
+    centers: str, most_centers: int | None = None, distance: str = SQUARED_DISTANCE
+) -> Column:
+    """The row's distance to each center in the column ``centers``, possibly followed by nulls.
 
-def squared_distance_where_present(center: Column) -> Column:
-    """The same distance over only those measures that are not null."""
-    return sum_of(F.coalesce(gap, F.lit(0.0)) for gap in _squared_gaps(center))
-
-
-def distances_to(centers: Column, distance: Distance = squared_distance) -> Column:
-    """The row's distance to each center of an array.
-
-    Spark interprets ``transform`` element by element, so the usual model size is spelled out and
-    runs as generated code.
+    Spark interprets ``transform`` element by element. If the greatest number of centers is known
+    and small, the distances are spelled out instead and run many times faster as generated code.
     """
-    spelled_out = F.array(*(distance(centers[index]) for index in range(USUAL_CENTER_COUNT)))
-    return F.when(F.size(centers) == USUAL_CENTER_COUNT, spelled_out).otherwise(
-        F.transform(centers, distance)
-    )
+    if not most_centers or most_centers > _MOST_CENTERS_SPELLED_OUT:
+        return F.expr(f"transform({centers}, _center -> {distance.format(center='_center')})")
+    each = (distance.format(center=f"get({centers}, {index})") for index in range(most_centers))
+    return F.expr(f"array({', '.join(each)})")
 
 
 def position_of_least(values: Column) -> Column:

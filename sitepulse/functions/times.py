@@ -23,11 +23,12 @@ def reading_second(ts: Column) -> Column:
     return F.floor(F.when((seconds >= EARLIEST_SECOND) & (seconds < LATEST_SECOND), seconds))
 
 
-def epoch_micros(moment: Column | str) -> Column:
-    return F.timestamp_diff("MICROSECOND", _epoch(), moment)
+def epoch_micros(moment: str) -> Column:
+    """Plain subtraction, since ``timestamp_diff`` shifts times that daylight saving skips."""
+    return F.call_function("div", F.col(moment) - _epoch(), F.expr("INTERVAL 1 MICROSECOND"))
 
 
-def epoch_second(moment: Column | str) -> Column:
+def epoch_second(moment: str) -> Column:
     """Whole epoch seconds, rounded down."""
     return F.call_function(
         "div", round_down(epoch_micros(moment), MICROS_PER_SECOND), F.lit(MICROS_PER_SECOND)

@@ -88,7 +88,8 @@ def _narrow_down(
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parent = F.to_json(F.struct(*family))
     undecided, counted = boxes.withColumn("parent", parent), []
-    for cell in (_cell_name(points, family, columns, *grid) for grid in _GRIDS):
+    for grid in _GRIDS:
+        cell = F.concat(parent, _place_in_grid(points, columns, *grid))
         cells = points.groupBy(parent.alias("parent"), cell.alias("cell"), "label").agg(
             F.sum("count").alias("count"),
             *(F.min(name).alias(f"low_{name}") for name in columns),
@@ -109,15 +110,17 @@ def _narrow_down(
     return reduce(DataFrame.union, (part.select("box_id", "label", "count") for part in counted))
 
 
-def _cell_name(
-    points: DataFrame, family: list[str], columns: Sequence[str], per_factor: int, characters: int
+def _place_in_grid(
+    points: DataFrame, columns: Sequence[str], per_factor: int, characters: int
 ) -> Column:
     """A logarithmic grid suits degrees and parts per million alike, without knowing their units."""
+    if not per_factor:
+        return F.to_json(F.struct("label"))
     types = dict(points.dtypes)
     places = (
-        F.substring(name, 1, characters)
+        F.hex(F.substring(name, 1, characters))
         if types[name] == "string"
-        else F.rint(F.log(F.abs(name)) * per_factor).try_cast("int")
+        else F.floor(F.log(F.abs(name)) * per_factor).cast("string")
         for name in columns
     )
-    return F.to_json(F.struct(*family, "label", *places))
+    return F.concat(F.lit("/"), F.array_join(F.array(*places), ",", ""))

@@ -304,7 +304,8 @@ def _add_missing_centers(points: DataFrame, fits: dict[int, _Fit]) -> None:
 def _assign(points: DataFrame, fits: dict[int, _Fit]) -> DataFrame:
     centers = {number: {"centers": fit.centers.tolist()} for number, fit in fits.items()}
     models = _fit_table(points.sparkSession, centers, [_CENTERS])
-    return with_nearest_center(points.join(F.broadcast(models), _FIT))
+    n_centers = max((len(fit.centers) for fit in fits.values()), default=None)
+    return with_nearest_center(points.join(F.broadcast(models), _FIT), n_centers)
 
 
 def _evaluate(points: DataFrame, fits: dict[int, _Fit], silhouette: bool) -> DataFrame:

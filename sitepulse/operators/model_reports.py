@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.geometry import distances_to, position_of_least
 from sitepulse.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros
-from sitepulse.operators.models import newest_models, usable_models
+from sitepulse.operators.models import most_centers, newest_models, usable_models
 from sitepulse.operators.ordered import with_previous
 from sitepulse.schema import SET_KEY
 from sitepulse.workspace import checkpoint, lookup
@@ -25,9 +25,10 @@ def compare_generations(points: DataFrame, models: DataFrame) -> DataFrame:
     )
     rivals = first.join(second, "site_id").where(F.col("generation_a") < F.col("generation_b"))
     pair_key = ["site_id", "generation_a", "generation_b"]
+    n_centers = most_centers(models)
     cells = (
         points.join(lookup(rivals), "site_id")
-        .withColumns({side: distances_to(F.col(f"centers_{side}")) for side in "ab"})
+        .withColumns({side: distances_to(f"centers_{side}", n_centers) for side in "ab"})
         .withColumns({side: position_of_least(F.col(side)) for side in "ab"})
         .groupBy(*pair_key, "a", "b")
         .count()
@@ -65,7 +66,7 @@ def errors_by_model_age(points: DataFrame, models: DataFrame) -> DataFrame:
         points.withColumn("landed", epoch_micros("landed_at"))
         .join(lookup(versions), "site_id")
         .where(age >= 0)
-        .withColumn("error", F.array_min(distances_to(F.col("centers"))))
+        .withColumn("error", F.array_min(distances_to("centers", most_centers(models))))
         .groupBy("model_id", age_days.alias("age_days"), *SET_KEY)
         .agg(
             F.count("*").alias("n_points"),

@@ -47,6 +47,11 @@ def newest_models(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     return usable_models(models).groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
+def most_centers(models: DataFrame, column: str = "centers") -> int:
+    """The size of the largest model."""
+    return models.agg(F.max(F.size(column))).first()[0] or 0
+
+
 def describe_models(models: DataFrame) -> DataFrame:
     """Every model with its effective parameters: those that were set, else the defaults."""
     settings = f"struct<{', '.join(f'{key}: string' for key, _ in PARAMETERS.values())}>"
@@ -82,7 +87,7 @@ def center_moves(models: DataFrame) -> DataFrame:
         .where(F.col("previous").isNotNull())
         .select("*", F.posexplode("centers").alias("cluster_no", "center"))
         .select("*", *coordinates(F.col("center")))
-        .withColumn("distances", distances_to(F.col("previous.centers")))
+        .withColumn("distances", distances_to("previous.centers"))
     )
     return centers.select(
         "model_id",

@@ -92,7 +92,7 @@ def _run(points: DataFrame, pieces: DataFrame) -> DataFrame:
     """Add ``gain``, what each piece adds to each cluster if it starts from its ``guess``."""
     pieces = pieces.toDF(*pieces.columns)
     paired = points.groupBy(*_PIECE).cogroup(pieces.groupBy(*_PIECE))
-    return paired.applyInArrow(_run_piece, f"{pieces.schema.toDDL()}, gain array<double>")
+    return paired.applyInArrow(_run_piece, pieces.withColumn("gain", F.col("guess")).schema)
 
 
 def _check_guesses(runs: DataFrame) -> DataFrame:
@@ -125,4 +125,4 @@ def _run_piece(points: pa.Table, clusters: pa.Table) -> pa.Table:
             centers = means_or(first_centers, totals[:, 0], totals[:, 1:])
             labels = squared_distances(batch, centers).argmin(axis=0)
             gain += np.column_stack(cluster_totals(batch, labels, len(centers)))
-    return clusters.append_column("gain", pa.array(gain.tolist(), pa.list_(pa.float64())))
+    return clusters.append_column("gain", pa.array(gain.tolist(), clusters["guess"].type))

@@ -1,27 +1,30 @@
 """Giving readings the number of their nearest cluster center."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.functions.geometry import (
-    Distance,
+    SQUARED_DISTANCE,
+    SQUARED_DISTANCE_WHERE_PRESENT,
     distances_to,
     position_of_least,
-    squared_distance,
-    squared_distance_where_present,
 )
 from sitepulse.functions.numbers import how_many, is_finite
-from sitepulse.operators.models import newest_models, usable_models
+from sitepulse.operators.models import most_centers, newest_models, usable_models
 from sitepulse.operators.ordered import with_previous
 from sitepulse.schema import MEASURES
 from sitepulse.workspace import lookup
 
 
-def with_nearest_center(rows: DataFrame, distance: Distance = squared_distance) -> DataFrame:
-    """Add ``prediction`` and ``sq_distance`` to rows that carry measures and ``centers``."""
+def with_nearest_center(
+    rows: DataFrame, n_centers: int | None = None, distance: str = SQUARED_DISTANCE
+) -> DataFrame:
+    """Add ``prediction`` and ``sq_distance`` to rows with measures and up to n ``centers``."""
     distances = F.col("_distances")
     return (
-        rows.withColumn("_distances", distances_to(F.col("centers"), distance))
+        rows.withColumn("_distances", distances_to("centers", n_centers, distance))
         .withColumns(
             {"prediction": position_of_least(distances), "sq_distance": F.array_min(distances)}
         )
@@ -30,40 +33,48 @@ def with_nearest_center(rows: DataFrame, distance: Distance = squared_distance)
 
 
 def score_with_model(points: DataFrame, model: DataFrame) -> DataFrame:
-    """Score all points with the one model in ``model``. If there is none, there are no rows."""
-    found = model.select("centers").first()
-    centers = F.lit(found and found.centers).cast("array<array<double>>")
-    return with_nearest_center(points.withColumn("centers", centers).where(F.lit(bool(found))))
-
-
-def score_with_newest_model(points: DataFrame, models: DataFrame) -> DataFrame:
-    """Score all points with the newest usable model of any site, and add its ``model_id``."""
-    newest = models.sparkSession.createDataFrame(
-        newest_models(models, []).select("model_id", "centers").toArrow()
-    )
-    found = newest.first()
-    model_id = F.lit(found and found.model_id).cast("bigint")
-    return score_with_model(points, newest).withColumn("model_id", model_id)
-
-
-def with_site_model(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Add ``model_id`` and ``centers`` of the site's newest model; sites without one drop out."""
-    newest = newest_models(models, ["site_id"]).select("site_id", "model_id", "centers")
-    return rows.join(lookup(newest), "site_id")
-
-
-def score_with_site_models(points: DataFrame, models: DataFrame) -> DataFrame:
-    """Score each site's points with that site's newest model."""
-    return with_nearest_center(with_site_model(points, models))
-
-
-def score_as_of_landing(points: DataFrame, models: DataFrame) -> DataFrame:
+    """Score all points with the one model in ``model``, and add its columns. No model, no rows."""
+    found = model.first()
+    constants = {
+        field.name: F.lit(found and found[field.name]).cast(field.dataType.simpleString())
+        for field in model.schema
+    }
+    paired = points.withColumns(constants).where(F.lit(found is not None))
+    return with_nearest_center(paired, found and len(found.centers))
+
+
+def score_with_models(
+    points: DataFrame,
+    models: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    distance: str = SQUARED_DISTANCE,
+) -> DataFrame:
+    """Score each point with the model that shares its ``keys``, and add that model's columns."""
+    models = lookup(models)
+    return with_nearest_center(points.join(models, list(keys), how), most_centers(models), distance)
+
+
+def score_with_newest_model(points: DataFrame, versions: DataFrame) -> DataFrame:
+    """Score all points with the newest usable model of any site."""
+    return score_with_model(points, newest_models(versions, []).select("model_id", "centers"))
+
+
+def score_with_site_models(
+    points: DataFrame, versions: DataFrame, distance: str = SQUARED_DISTANCE
+) -> DataFrame:
+    """Score each site's points with its newest usable model. Sites without one drop out."""
+    newest = newest_models(versions, ["site_id"]).select("site_id", "model_id", "centers")
+    return score_with_models(points, newest, ["site_id"], distance=distance)
+
+
+def score_as_of_landing(points: DataFrame, versions: DataFrame) -> DataFrame:
     """Score each point with the model that was its site's newest at ``landed_at``.
 
     Landings and saves are merged into one timeline per site, so the cost does not multiply with
     the number of versions. Points that landed before any model stay, with null in place of one.
     """
-    saves = usable_models(models).select(
+    saves = usable_models(versions).select(
         "site_id",
         F.col("saved_at").alias("landed_at"),
         F.lit(False).alias("is_landing"),
@@ -79,10 +90,10 @@ def score_as_of_landing(points: DataFrame, models: DataFrame) -> DataFrame:
         "in_force",
     )
     in_force = timeline.where("is_landing").select("site_id", "landed_at", "in_force.*")
-    return with_nearest_center(points.join(lookup(in_force), ["site_id", "landed_at"], "left"))
+    return score_with_models(points, in_force, ["site_id", "landed_at"], "left")
 
 
-def fill_from_centers(typed: DataFrame, models: DataFrame) -> DataFrame:
+def fill_from_centers(typed: DataFrame, versions: DataFrame) -> DataFrame:
     """Score incomplete readings on their finite measures and take the others from that center."""
     incomplete = (
         typed.withColumn("n_filled", how_many(~is_finite(name) for name in MEASURES))
@@ -91,9 +102,7 @@ def fill_from_centers(typed: DataFrame, models: DataFrame) -> DataFrame:
             {name: F.when(is_finite(name), F.col(name).cast("double")) for name in MEASURES}
         )
     )
-    scored = with_nearest_center(
-        with_site_model(incomplete, models), squared_distance_where_present
-    )
+    scored = score_with_site_models(incomplete, versions, SQUARED_DISTANCE_WHERE_PRESENT)
     center = F.col("centers")[F.col("prediction")]
     return scored.withColumns(
         {name: F.coalesce(name, center[axis]) for axis, name in enumerate(MEASURES)}

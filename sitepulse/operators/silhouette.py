@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.functions.geometry import (
+    SQUARED_DISTANCE,
     distances_to,
     position_of_least,
     silhouette_score,
     squared_distance,
 )
 from sitepulse.functions.numbers import sum_of, variance
+from sitepulse.operators.columns import with_columns_once
 from sitepulse.operators.lloyd import point_matrix, squared_distances
+from sitepulse.operators.models import most_centers
 from sitepulse.operators.sampling import uniform_draw
 from sitepulse.schema import MEASURES
 from sitepulse.workspace import lookup, ship_with_tasks
@@ -35,6 +38,9 @@ ANCHORS = 4096
 
 _DISTANCES_AT_ONCE = 16_384
 
+# A cluster's moments are its five means followed by its variance.
+_MEAN_SQUARED_DISTANCE = f"{SQUARED_DISTANCE} + {{center}}[{len(MEASURES)}]"
+
 
 def with_silhouette(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``n_clusters``, the row's ``silhouette`` and ``neighbor``, the next closest cluster.
@@ -46,36 +52,30 @@ def with_silhouette(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count("*").alias("size"), moments.alias("moments")
     )
     listed = F.array_sort(F.collect_list(F.struct("prediction", "size", "moments")))
-    sets = clusters.groupBy(*keys).agg(
-        listed["prediction"].alias("_labels"),
-        listed["size"].alias("_sizes"),
-        listed["moments"].alias("_moments"),
+    sets = lookup(
+        clusters.groupBy(*keys).agg(
+            listed["prediction"].alias("_labels"),
+            listed["size"].alias("_sizes"),
+            listed["moments"].alias("_moments"),
+        )
     )
+    to_each = distances_to("_moments", most_centers(sets, "_moments"), _MEAN_SQUARED_DISTANCE)
+    own_slot = (F.array_position("_labels", F.col("prediction")) - 1).cast("int")
+    measured = scored.join(sets, list(keys)).withColumns({"_means": to_each, "_slot": own_slot})
 
     means, slot, others = F.col("_means"), F.col("_slot"), F.col("_others")
     without_own = F.concat(
         F.slice(means, 1, slot), F.array(F.lit(None)), F.slice(means, slot + 2, F.size(means))
     )
-    size = F.col("_sizes")[slot]
-    return (
-        scored.join(lookup(sets), list(keys))
-        .withColumns(
-            {
-                "_slot": (F.array_position("_labels", F.col("prediction")) - 1).cast("int"),
-                "_means": distances_to(F.col("_moments"), _mean_squared_distance),
-            }
-        )
-        .withColumns({"_others": without_own, "_own": F.try_divide(means[slot] * size, size - 1)})
-        .withColumn("_other", F.array_min(others))
-        .select(
-            *scored.columns,
-            F.size("_labels").cast("bigint").alias("n_clusters"),
-            F.col("_labels")[position_of_least(others)].alias("neighbor"),
-            F.when(F.size("_labels") > 1, silhouette_score(F.col("_own"), F.col("_other"))).alias(
-                "silhouette"
-            ),
-        )
-    )
+    size, n_clusters = F.col("_sizes")[slot], F.size("_labels").cast("bigint")
+    score = silhouette_score(F.try_divide(means[slot] * size, size - 1), F.array_min(others))
+    added = {
+        "n_clusters": n_clusters,
+        "neighbor": F.col("_labels")[position_of_least(others)],
+        "silhouette": F.when(n_clusters > 1, score),
+    }
+    judged = with_columns_once(measured.withColumn("_others", without_own), added)
+    return judged.select(*scored.columns, *added)
 
 
 def mean_silhouette(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -109,7 +109,7 @@ def estimate_euclidean_silhouette(
     cluster_key = [*keys, "prediction"]
     centers = scored.groupBy(*cluster_key).agg(F.array(*map(F.avg, MEASURES)).alias("center"))
     placed = scored.join(lookup(centers), cluster_key).withColumn(
-        "offset", F.sqrt(squared_distance(F.col("center")))
+        "offset", F.sqrt(squared_distance("center"))
     )
     whole_set = Window.partitionBy(*keys)
     clusters = (
@@ -141,10 +141,6 @@ def estimate_euclidean_silhouette(
     )
 
 
-def _mean_squared_distance(moments: Column) -> Column:
-    return squared_distance(moments) + moments[len(MEASURES)]
-
-
 def _mean_probe_score(sample: pa.Table) -> float:
     points = point_matrix(sample)
     _, labels = np.unique(sample["prediction"].to_numpy(), return_inverse=True)

@@ -71,9 +71,10 @@ def fit_fleet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def clusters_for_temperature_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw readings to an answer: which clusters do those of 22.0 to 22.1 degrees fall in?"""
     fleet = checkpoint(_fleet_points(spark, data_dir))
-    scored = scoring.score_with_model(range_filter(fleet, TEMPERATURE_BAND), kmeans.fit_clusters(fleet))
-    center = F.col("centers")[F.col("prediction")]
-    return scored.select("reading_id", "humidity", "temp", "prediction", *coordinates(center, "center_"))
+    model = kmeans.fit_clusters(fleet).select("centers")
+    scored = scoring.score_with_model(range_filter(fleet, TEMPERATURE_BAND), model)
+    center = coordinates(F.col("centers")[F.col("prediction")], "center_")
+    return scored.select("reading_id", "humidity", "temp", "prediction", *center)
 
 
 def fit_fleet_generations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def fit_fleet_generations(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = checkpoint(points(landed_readings(spark, data_dir)))
     routed = generations.routed_readings(fleet, generations.route_fleet_batches(fleet))
     models = _saved(kmeans.fit_groups(routed, ["generation"], silhouette=True, task_rows=0))
-    scored = scoring.with_nearest_center(routed.join(lookup(models), "generation"))
+    scored = scoring.score_with_models(routed, models, ["generation"])
     with new_store(spark, "fleet-results").delivery() as delivery:
         delivery.write(FLEET_RESULTS, scored)
     return model_clusters(models).select("generation", *_CLUSTER_WITH_COST, "silhouette")

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,9 @@ SETTINGS = {
     # Telemetry text compresses about twentyfold, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Let all micro-batches and streams share generated code and Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -23,3 +27,27 @@ def build_session(
     """Start or reuse a session. Results never depend on these settings, only speed does."""
     builder = SparkSession.builder.appName("sitepulse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """List many small files with one task per core, where Spark would start one per file."""
+    tasks = spark.sparkContext.defaultParallelism
+    return temporary_settings(
+        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    )

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sitepulse.session import listing_by_core
 from sitepulse.sources.deliveries import Delivery, DeliveryStore
 
 
@@ -47,5 +48,6 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> Self:
         """Process all input that has arrived, then stop."""
-        self.start(stream).awaitTermination()
+        with listing_by_core(stream.sparkSession):
+            self.start(stream).awaitTermination()
         return self

@@ -10,15 +10,18 @@ OFFSETS = Table("offsets", "site_id bigint, last_offset bigint", keys=("site_id"
 
 
 def take_unseen(messages: DataFrame, delivery: Delivery) -> DataFrame:
-    """Each message not seen before, once.
+    """Each message not seen before, as it was first received.
 
     A site's offsets arrive in order, so one number per site is all that has to be remembered.
     """
+    key = ["site_id", "msg_offset"]
+    content = messages.drop(*key, "received_at").columns
     unseen = checkpoint(
         messages.join(lookup(delivery.store.read(OFFSETS)), "site_id", "left")
         .where(F.isnull("last_offset") | (F.col("msg_offset") > F.col("last_offset")))
-        .drop("last_offset")
-        .distinct()
+        .groupBy(*key)
+        .agg(F.min(F.struct("received_at", *content)).alias("first"))
+        .select(*key, "first.*")
     )
     delivery.write(OFFSETS, unseen.groupBy("site_id").agg(F.max("msg_offset").alias("last_offset")))
     return unseen

@@ -133,7 +133,7 @@ class Training(StreamJob):
         delivery.write(MODELS, models.withColumn("metadata_json", metadata_json(self.params)))
         delivery.write(REFITS, models.withColumn("n_points", total_size()))
 
-        scored = with_nearest_center(points.join(models, list(SET_KEY)))
+        scored = with_nearest_center(points.join(models, list(SET_KEY)), self.params.k)
         replace_results(delivery, scored)
         delivery.write(PREVIEWS, scored.where(F.col("row_no") <= PREVIEW_ROWS))
 
