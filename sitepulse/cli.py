@@ -90,7 +90,8 @@ def _score(spark: SparkSession, options: Namespace) -> None:
 def _range(spark: SparkSession, options: Namespace) -> DataFrame:
     """Find the clusters of a generation's readings within ranges."""
     if options.result_files:
-        return _result_files(spark, options).predictions_in_range(options.generation, options.ranges)
+        files = _result_files(spark, options)
+        return files.predictions_in_range(options.generation, options.ranges)
     stored = read_results(DeliveryStore(spark, options.training), [options.generation])
     return predictions_within(stored, options.generation, options.ranges)
 
@@ -206,7 +207,7 @@ def _weather_options(parser: ArgumentParser) -> None:
 
 def _answer_options(parser: ArgumentParser) -> None:
     parser.add_argument("--save", metavar="FOLDER", help="write the whole answer as JSON lines")
-    parser.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print instead")
+    parser.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
 
 
 def _parser() -> ArgumentParser:

@@ -1,10 +1,11 @@
 """Strict JSON parsing.
 
 ``from_json`` stops at the end of the first value and forgives whatever follows. To insist on
-exactly one value, the text is parsed inside an envelope whose last field is a checksum of that
-text: the field is only reached, with the right value, if the text ended where it should.
+exactly one value, the text is parsed inside an envelope that ends in a seal which the text cannot
+know: the parser only reaches the seal if the text ended where it should.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,20 +13,20 @@ from pyspark.sql import functions as F
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_SEAL = secrets.token_hex(8)
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 
 def parse_exactly(text: Column, data_type: str) -> Column:
     """The value of ``text`` if it is exactly one JSON value of this type; otherwise null."""
-    seal = F.xxhash64(text)
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}")),
-        f"items array<{data_type}>, seal bigint, error string",
+        F.concat(F.lit('{"items":['), text, F.lit(f'],"seal":"{_SEAL}"}}')),
+        f"items array<{data_type}>, seal string, error string",
         {**STANDARD_JSON, "columnNameOfCorruptRecord": "error"},
     )
     intact = F.filter(
         F.array(envelope),
-        lambda parsed: parsed.error.isNull() & (F.size(parsed.items) == 1) & (parsed.seal == seal),
+        lambda parsed: parsed.error.isNull() & (F.size(parsed.items) == 1) & (parsed.seal == _SEAL),
     )
     return F.get(F.get(intact, 0).items, 0)
 

@@ -8,14 +8,18 @@ from operator import add, and_, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Control characters that are not white space. The JVM's number parser would trim these as well.
-_CONTROL_CHARACTER = r"[\x00-\x08\x0e-\x1f]"
+_NUMBER = r"(?i)\A\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|inf(?:inity)?+|nan)\s*+\z"
 
 
-def to_number(text: Column, kind: str = "float") -> Column:
-    """Text as a number, ignoring white space around it; null if it is not one."""
-    unpadded = (text >= "!") & (F.substring(text, -1, 1) >= "!")
-    return F.when(unpadded | ~text.rlike(_CONTROL_CHARACTER), text.try_cast(kind))
+def to_number(text: str, kind: str = "float") -> Column:
+    """A text column as numbers, ignoring white space around them; null where it holds none.
+
+    The cast alone would also ignore control characters, and it fails slowly. Text that begins and
+    ends with a digit, which is nearly all, goes straight to it; the rest is checked first.
+    """
+    ends = (f"substring(binary(`{text}`), {at}, 1)" for at in (1, -1))
+    plain = F.expr(" AND ".join(f"{end} BETWEEN binary('0') AND binary('9')" for end in ends))
+    return F.when(plain | F.col(text).rlike(_NUMBER), F.col(text).try_cast(kind))
 
 
 def to_flag(text: Column) -> Column:

@@ -17,7 +17,7 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
-def reading_second(ts: Column) -> Column:
+def reading_second(ts: str) -> Column:
     """A reading's own clock in whole epoch seconds; null if it is not believable."""
     seconds = to_number(ts, "double")
     return F.floor(F.when((seconds >= EARLIEST_SECOND) & (seconds < LATEST_SECOND), seconds))

@@ -154,7 +154,7 @@ def _next_closes(times: np.ndarray, rule: BatchRule) -> np.ndarray:
 
 
 def _advance(batches: np.ndarray, starts: np.ndarray, times: np.ndarray, rule: BatchRule) -> None:
-    """Move alternative open batches, one per column, from their start rows to the end of ``times``."""
+    """Move possible open batches, one per column, from their start rows to the end of ``times``."""
     batch_no, n_rows, clock = batches
     next_closes = _next_closes(times, rule)
     close = np.where(starts > 0, next_closes[starts - 1], _first_close(times, n_rows, clock, rule))
@@ -170,10 +170,12 @@ def _advance(batches: np.ndarray, starts: np.ndarray, times: np.ndarray, rule: B
 def _summarize_slice(blocks: Iterator[pa.RecordBatch], rule: BatchRule) -> Iterator[pa.RecordBatch]:
     """How the slice's last key ends, for each of its first rows that might close a batch first."""
     first_key = last_key = None
-    for block in blocks:
-        start = _key_starts(block[_KEY])[-1]
+    for block, following in pairwise(chain(blocks, [None])):
         if first_key is None:
             first_key = block[_KEY][0]
+        if following is not None and following[_KEY][-1] != block[_KEY][-1]:
+            continue
+        start = _key_starts(block[_KEY])[-1]
         if block[_KEY][start] != last_key:
             last_key, opening = block[_KEY][start], _opening(block, start)
             n_rows, head, endings = 0, [], np.empty((3, 0), np.int64)

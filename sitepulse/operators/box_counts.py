@@ -1,23 +1,33 @@
 """Exact counts of the rows that lie in each of many boxes.
 
 A box belongs to a group, such as a site, and bounds some columns. Its *shape* is the set of columns
-that it bounds. Where a group has few boxes of a shape, every row is tested against them as it is
-scanned. Where it has many, that would multiply, so the rows are summarized in nested grid cells
-over just those columns: a cell inside a box is counted whole, a cell outside is dropped, and only a
-cell on the box's edge is opened into smaller ones.
+that it bounds. Ordinarily a group's rows are packed into blocks, and each block is scanned for the
+group's boxes. Where a group has very many boxes of one shape, that work would multiply, so the rows
+are summarized in nested grid cells over just those columns: a cell inside a box is counted whole, a
+cell outside is dropped, and only a cell on the box's edge is opened into smaller ones.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.functions.numbers import all_of, sum_of
-from sitepulse.workspace import checkpoint, lookup
+from sitepulse.operators.blocks import block_udf, large_groups, pack_groups
+from sitepulse.workspace import checkpoint, lookup, ship_with_tasks
 
-# The most boxes of one group and shape that a row is tested against directly.
-DIRECT_BOXES = 256
+ship_with_tasks(__name__)
+
+# The most boxes of one group and shape that the rows are scanned for. Scanning a row for this many
+# costs about as much as placing it in the grids.
+DIRECT_BOXES = 4096
+
+# One piece of scanning: this many rows for this many boxes.
+_BLOCK_ROWS = 16_384
+_BLOCK_BOXES = 2048
 
 # The grids from coarse to fine: cells per factor e of a number, and leading characters of a text.
 # They only decide how fast boxes are narrowed down; each cell's extent comes from its own rows.
@@ -33,22 +43,20 @@ def count_in_boxes(
 ) -> DataFrame:
     """``box_id``, ``label`` and ``n_matches`` for each box and each label with a row inside it.
 
-    ``rows`` have the keys, the columns and ``label``. ``boxes`` have ``box_id``, the keys and, per
-    column, the inclusive ``min_<column>`` and ``max_<column>``, both null where it is not bounded.
-    A null value is outside all bounds. ``boxes`` are read several times.
+    ``rows`` have the keys, the columns, ``label`` and preferably an id. ``boxes`` have a binary
+    ``box_id``, the keys and, per column, the inclusive ``min_<column>`` and ``max_<column>``, both
+    null where it is not bounded. A null value is outside all bounds. Both are read several times.
     """
     keys = list(keys)
     shape = sum_of(
         F.isnotnull(f"min_{name}").cast("int") * 2**bit for bit, name in enumerate(columns)
     )
     boxes, family = boxes.withColumn("shape", shape), [*keys, "shape"]
-    crowded = lookup(
-        boxes.groupBy(*family).count().where(F.col("count") > direct_boxes).drop("count")
-    )
+    crowded = large_groups(boxes, family, direct_boxes).drop("count")
     if crowded.isEmpty():
-        counts = _test_directly(rows, boxes, keys, columns)
+        counts = _scan_blocks(rows, boxes, keys, columns)
     else:
-        counts = _test_directly(rows, boxes.join(crowded, family, "left_anti"), keys, columns)
+        counts = _scan_blocks(rows, boxes.join(crowded, family, "left_anti"), keys, columns)
         counts = counts.unionByName(
             _narrow_down(rows.join(crowded, keys), boxes.join(crowded, family), family, columns)
         )
@@ -67,11 +75,33 @@ def _on_bounded(columns: Sequence[str], above_min: str, below_max: str) -> Colum
     )
 
 
-def _test_directly(
+def _scan_blocks(
     rows: DataFrame, boxes: DataFrame, keys: list[str], columns: Sequence[str]
 ) -> DataFrame:
-    matches = rows.join(lookup(boxes), keys).where(_on_bounded(columns, "{}", "{}"))
-    return matches.select("box_id", "label", F.lit(1).alias("count"))
+    row_blocks = pack_groups(rows, keys, ["label", *columns], _BLOCK_ROWS, "rows")
+    box_blocks = pack_groups(boxes, keys, boxes.drop(*keys).columns, _BLOCK_BOXES, "boxes")
+    counts = f"array<struct<box_id binary, label {dict(rows.dtypes)['label']}, count bigint>>"
+    scan = block_udf(partial(_scan_block, columns), counts)
+    return row_blocks.join(lookup(box_blocks), keys).select(F.inline(scan("rows", "boxes")))
+
+
+def _scan_block(columns: Sequence[str], rows: pa.RecordBatch, boxes: pa.RecordBatch) -> list[tuple]:
+    @cache
+    def present_and_values(name: str) -> tuple[np.ndarray, np.ndarray]:
+        filled = rows[name].fill_null(pa.scalar(0).cast(rows[name].type))
+        return np.asarray(rows[name].is_valid()), np.asarray(filled)
+
+    encoded = rows["label"].dictionary_encode(null_encoding="encode")
+    labels, slots, counts = encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), []
+    for box in boxes.to_pylist():
+        inside = np.ones(len(rows), bool)
+        for name in columns:
+            if box[f"min_{name}"] is not None:
+                present, values = present_and_values(name)
+                inside &= present & (values >= box[f"min_{name}"]) & (values <= box[f"max_{name}"])
+        found = np.bincount(slots[inside])
+        counts += [(box["box_id"], labels[slot], found[slot]) for slot in np.flatnonzero(found)]
+    return counts
 
 
 def _narrow_down(
@@ -103,7 +133,7 @@ def _narrow_down(
             .select(*boxes.columns, "cell", "label", "count", inside)
         )
         counted.append(touched.where("inside"))
-        undecided = touched.where("not inside").select(*boxes.columns, F.col("cell").alias("parent"))
+        undecided = touched.where("not inside").selectExpr(*boxes.columns, "cell AS parent")
         parent = cell
     on_edge = points.withColumn("parent", parent).join(lookup(undecided.drop(*family)), "parent")
     counted.append(on_edge.where(_on_bounded(columns, "{}", "{}")))

@@ -9,7 +9,6 @@ programming finds the best such staircase.
 """
 
 import math
-from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from sitepulse.operators.weather_grid import AXES, quantile_cuts, with_bands
 from sitepulse.workspace import checkpoint
 
-GRID_STEPS = 64
+GRID_STEPS = 128
 BOXES_PER_STRIP = 4
 
 _SCHEMA = (
@@ -68,43 +67,44 @@ def _best_tiling(counts: np.ndarray, max_boxes: int) -> list[_Box]:
 def _staircase(counts: np.ndarray, max_boxes: int) -> list[_Box]:
     """The best strips along the first axis, each cut into boxes along the second."""
     totals = np.pad(counts.cumsum(0).cumsum(1), [(1, 0), (1, 0), (0, 0)]).transpose(0, 2, 1)
+    strip_scores = np.stack([_score_strips(totals - before) for before in totals], axis=1)
+    boxes = []
+    for strip, n_boxes in _best_spans(strip_scores, max_boxes):
+        inside = totals[strip.stop] - totals[strip.start]
+        box_scores = (inside[:, None, :] - inside[:, :, None]).max(axis=0, keepdims=True)
+        boxes += [(strip, span) for span, _ in _best_spans(box_scores, n_boxes)]
+    return boxes
 
-    def box_scores(first: int, stop: int) -> np.ndarray:
-        strip = totals[stop] - totals[first]
-        return (strip[:, None, :] - strip[:, :, None]).max(axis=0, keepdims=True)
 
-    strip_scores = np.zeros((BOXES_PER_STRIP, len(totals), len(totals)))
-    for first, stop in zip(*np.triu_indices(len(totals), 1)):
-        strip_scores[:, first, stop] = _best_scores(box_scores(first, stop), BOXES_PER_STRIP)[1:, -1]
-    return [
-        (strip, span)
-        for strip, n_boxes in _best_spans(strip_scores, max_boxes)
-        for span, _ in _best_spans(box_scores(strip.start, strip.stop), n_boxes)
-    ]
+def _score_strips(running: np.ndarray) -> np.ndarray:
+    """``[n - 1, strip]``: the points n boxes get right, from ``running[strip, label, band]``."""
+    best, scores = running.max(axis=1), []
+    for _ in range(BOXES_PER_STRIP):
+        scores.append(best[:, -1])
+        best = (running + np.maximum.accumulate(best[:, None] - running, axis=2)).max(axis=1)
+    return np.array(scores)
 
 
-def _best_scores(scores: np.ndarray, budget: int) -> np.ndarray:
-    """``[n, stop]``: the best score for covering the bands before ``stop`` with exactly n boxes.
+def _best_spans(scores: np.ndarray, budget: int) -> list[tuple[slice, int]]:
+    """Cover an axis with spans and their numbers of boxes: the best score with the fewest boxes.
 
     ``scores[n - 1, first, stop]`` is what one span of bands earns when it is given n boxes.
     """
     scores = np.where(np.tri(scores.shape[1], dtype=bool), -np.inf, scores)
     best = np.full((budget + 1, scores.shape[1]), -np.inf)
     best[0, 0] = 0
-    for n in range(1, budget + 1):
-        before = best[n - 1 :: -1][: len(scores), :, None]
-        best[n] = (before + scores[: len(before)]).max(axis=(0, 1))
-    return best
 
+    def by_last_span(n_boxes: int) -> np.ndarray:
+        before = best[n_boxes - 1 :: -1][: len(scores), :, None]
+        return before + scores[: len(before)]
 
-def _best_spans(scores: np.ndarray, budget: int) -> list[tuple[slice, int]]:
-    """The spans, each with its number of boxes, that earn the best score with the fewest boxes."""
-    best = _best_scores(scores, budget)
-    path = [(int(best[:, -1].argmax()), best.shape[1] - 1)]
-    while path[-1][0]:
-        n, stop = path[-1]
-        before = best[n - 1 :: -1][: len(scores), :stop]
-        options = before + scores[: len(before), :stop, stop]
-        extra, first = np.unravel_index(options.argmax(), options.shape)
-        path.append((n - 1 - int(extra), int(first)))
-    return [(slice(first, stop), n - spent) for (spent, first), (n, stop) in pairwise(path[::-1])]
+    for n_boxes in range(1, budget + 1):
+        best[n_boxes] = by_last_span(n_boxes).max(axis=(0, 1))
+
+    spans, n_boxes, stop = [], best[:, -1].argmax(), best.shape[1] - 1
+    while n_boxes:
+        options = by_last_span(n_boxes)[:, :, stop]
+        more, first = np.unravel_index(options.argmax(), options.shape)
+        spans.append((slice(first, stop), more + 1))
+        n_boxes, stop = n_boxes - more - 1, first
+    return spans[::-1]

@@ -85,9 +85,11 @@ def main_clusters(results: DataFrame) -> DataFrame:
 
 
 def variance_by_measure(results: DataFrame) -> DataFrame:
-    """Each measure's variance in a result set, its share of all five, and the part between clusters."""
+    """Each measure's variance in a set, its share of all five, and the part between clusters."""
     moments = (
-        F.struct(F.lit(name).alias("measure"), F.avg(name).alias("mean"), variance(name).alias("var"))
+        F.struct(
+            F.lit(name).alias("measure"), F.avg(name).alias("mean"), variance(name).alias("var")
+        )
         for name in MEASURES
     )
     clusters = (

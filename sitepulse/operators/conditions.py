@@ -41,8 +41,8 @@ def daily_rollup(timed_points: DataFrame) -> DataFrame:
     grains = devices.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
         *(merge(name).alias(name) for name, (merge, _) in summaries.items())
     )
-    grain = F.when(F.isnull("site_id"), "fleet").when(F.isnull("device"), "site").otherwise("device")
-    return grains.select(grain.alias("grain"), "*").withColumns(
+    coarse = F.when(F.isnull("site_id"), "fleet").when(F.isnull("device"), "site")
+    return grains.select(coarse.otherwise("device").alias("grain"), "*").withColumns(
         {name: F.col(name) / F.col("n_points") for name in ("mean_temp", "mean_humidity")}
     )
 
@@ -70,7 +70,7 @@ def weather_readings(results: DataFrame) -> DataFrame:
 
 
 def rank_places(results: DataFrame, ranges: Ranges) -> DataFrame:
-    """Places with a reading inside ``ranges``, ranked over all sites by the share of such readings."""
+    """Places with a reading inside ``ranges``, ranked over all sites by their share of those."""
     matches = within_ranges(results.schema, ranges)
     places = (
         from_known_devices(weather_readings(results))
@@ -109,7 +109,7 @@ def find_crossings(points: DataFrame, ranges: Ranges, sides: DataFrame) -> DataF
 
 
 def short_stays(scored: DataFrame, max_gap: int) -> DataFrame:
-    """Timed, scored points condensed to one piece of a stay per ``max_gap`` seconds of the clock."""
+    """Timed, scored points condensed to one piece of a stay for every ``max_gap`` seconds."""
     return (
         scored.groupBy(*STAY_KEY, round_down(F.col("second"), max_gap).alias("slot"))
         .agg(

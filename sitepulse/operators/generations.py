@@ -79,3 +79,19 @@ def training_sets(
     own_position = F.array_position(names, F.col("generation")).cast("int")
     sets = F.posexplode(F.slice(names, own_position, len(GENERATIONS))).alias("age", "generation")
     return own.select(*valid.columns, sets).withColumn("inherited", F.col("age") > 0).drop("age")
+
+
+def training_coverage(routes: DataFrame, limits: Sequence[int] = GENERATION_LIMITS) -> DataFrame:
+    """What became of each site's valid readings, and how many more its generations can take."""
+    routed = F.isnotnull("generation")
+    fates = {
+        "n_trained": routed & F.col("fittable"),
+        "n_failed": routed & ~F.col("fittable"),
+        "n_past_limit": ~routed,
+    }
+    return routes.groupBy("site_id").agg(
+        F.sum("n_rows").alias("n_valid"),
+        *(F.sum(F.col("n_rows") * fate.cast("int")).alias(name) for name, fate in fates.items()),
+        F.count_distinct(F.when(F.col("fittable"), F.col("generation"))).alias("n_generations"),
+        F.greatest(limits[-1] - F.sum("n_rows"), F.lit(0)).alias("n_room_left"),
+    )

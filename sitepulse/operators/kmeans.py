@@ -11,20 +11,21 @@ their centers in lexicographic order and do not depend on how the rows are order
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitepulse.functions.geometry import coordinates
 from sitepulse.operators import lloyd
+from sitepulse.operators.blocks import block_udf, large_groups, pack_small_groups
 from sitepulse.operators.lloyd import TASK_ROWS, KMeansParams, fit_afresh, fit_from, point_matrix
 from sitepulse.operators.ordered import with_row_number
 from sitepulse.operators.sampling import uniform_draw
@@ -42,16 +43,9 @@ SEED_POINTS = 20_000
 SEED_ATTEMPTS = 4
 
 _FIT, _DRAW, _START = "_fit", "_draw", "_start"
-_CENTERS = pa.field("centers", pa.list_(pa.list_(pa.float64())))
-_MODEL = pa.schema(
-    [
-        _CENTERS,
-        ("sizes", pa.list_(pa.int64())),
-        ("costs", pa.list_(pa.float64())),
-        ("silhouette", pa.float64()),
-        ("n_rounds", pa.int32()),
-    ]
-)
+_PACKED = (_DRAW, *MEASURES)
+_CENTERS = "centers array<array<double>>"
+_MODEL = f"{_CENTERS}, sizes array<bigint>, costs array<double>, silhouette double, n_rounds int"
 
 
 def fit_clusters(
@@ -65,7 +59,7 @@ def fit_clusters(
 def refine_clusters(
     points: DataFrame, start: DataFrame, params: KMeansParams = KMeansParams()
 ) -> DataFrame:
-    """The one model in ``start``, if any, refitted on all points. Its centers keep their numbers."""
+    """The one model in ``start``, if any, refitted on all points. Centers keep their numbers."""
     with _cached(points.select(*MEASURES, F.lit(0).alias(_FIT))) as cached:
         fits = {0: _Fit.of(params, cached.count(), model.centers) for model in start.head(1)}
         return _fit_together(cached, fits, False).drop(_FIT)
@@ -106,7 +100,7 @@ def fit_groups(
     if max_group_rows is not None and max_group_rows <= task_rows:
         return _fit_small(drawn, keys, params, starts)
 
-    large = lookup(drawn.groupBy(*keys).count().where(F.col("count") > task_rows))
+    large = large_groups(drawn, keys, task_rows)
     n_large = large.count()
     if not n_large:
         return _fit_small(drawn, keys, params, starts)
@@ -121,7 +115,10 @@ def fit_groups(
 
 
 def fit_after_each_batch(
-    points: DataFrame, keys: Sequence[str], max_group_rows: int, params: KMeansParams = KMeansParams()
+    points: DataFrame,
+    keys: Sequence[str],
+    max_group_rows: int,
+    params: KMeansParams = KMeansParams(),
 ) -> DataFrame:
     """One model per group and ``batch_no``, fitted afresh on the group's batches up to that one.
 
@@ -129,18 +126,10 @@ def fit_after_each_batch(
     """
     if max_group_rows > TASK_ROWS:
         raise ValueError(f"Refits can be replayed for groups of up to {TASK_ROWS} points")
-    labels = [*keys, "batch_no"]
-
-    def fit_prefixes(group: pa.Table) -> pa.Table:
-        group = group.sort_by(_DRAW)
-        matrix, batch_nos = point_matrix(group), group["batch_no"].to_numpy()
-        numbers, rows = np.unique(batch_nos, return_index=True)
-        prefixes = (np.compress(batch_nos <= number, matrix, axis=1) for number in numbers)
-        models = [fit_afresh(prefix, params) for prefix in prefixes]
-        return _model_table(group.select(labels).take(rows), models)
-
-    drawn = _with_draw(points, labels, params)
-    return drawn.groupBy(*keys).applyInArrow(fit_prefixes, _model_schema(drawn, labels))
+    drawn = _with_draw(points, [*keys, "batch_no"], params)
+    blocks = pack_small_groups(drawn, keys, ["batch_no", *_PACKED])
+    fit = block_udf(partial(_fit_prefixes, params), f"array<struct<batch_no bigint, {_MODEL}>>")
+    return blocks.select(*keys, F.inline(fit("block")))
 
 
 def total_size() -> Column:
@@ -149,7 +138,7 @@ def total_size() -> Column:
 
 
 def model_clusters(models: DataFrame) -> DataFrame:
-    """One row per cluster: ``cluster_no``, its coordinates, ``n_points``, ``cost`` and ``n_total``."""
+    """One row per cluster: ``cluster_no``, its center, ``n_points``, ``cost`` and ``n_total``."""
     clusters = models.select(
         "*", total_size().alias("n_total"), F.posexplode("centers").alias("cluster_no", "center")
     )
@@ -211,38 +200,34 @@ def _with_draw(points: DataFrame, keys: Sequence[str], params: KMeansParams) ->
     return points.select(*keys, *MEASURES, uniform_draw(points.columns, params.seed).alias(_DRAW))
 
 
-def _model_schema(points: DataFrame, keys: Sequence[str]) -> StructType:
-    return StructType([*(points.schema[key] for key in keys), *from_arrow_schema(_MODEL)])
-
-
-def _model_table(keys: pa.Table, models: list[dict]) -> pa.Table:
-    fitted = pa.Table.from_pylist(models, _MODEL)
-    return pa.table([*keys.columns, *fitted.columns], [*keys.column_names, *fitted.column_names])
-
-
-def _fit_in_tasks(
-    points: DataFrame, keys: list[str], fit: Callable[[tuple, np.ndarray], dict]
-) -> DataFrame:
-    def fit_group(key: tuple, group: pa.Table) -> pa.Table:
-        matrix = point_matrix(group).take(group[_DRAW].to_numpy().argsort(), axis=1)
-        return _model_table(group.select(keys).slice(0, 1), [fit(key, matrix)])
-
-    return points.groupBy(*keys).applyInArrow(fit_group, _model_schema(points, keys))
-
-
 def _fit_small(
     points: DataFrame, keys: list[str], params: KMeansParams, starts: DataFrame | None
 ) -> DataFrame:
+    blocks = pack_small_groups(points, keys, _PACKED)
     if starts is None:
-        return _fit_in_tasks(points, keys, lambda _, matrix: fit_afresh(matrix, params))
+        model = block_udf(partial(_fit_block, params), _MODEL)("block")
+    else:
+        blocks = blocks.join(starts, keys)
+        model = block_udf(partial(_refit_block, params), _MODEL)("block", _START)
+    return blocks.select(*keys, model.alias("model")).select(*keys, "model.*")
+
+
+def _fit_block(params: KMeansParams, block: pa.RecordBatch, attempts: int = 1) -> dict:
+    in_order_of_draws = point_matrix(block).take(block[_DRAW].to_numpy().argsort(), axis=1)
+    return fit_afresh(in_order_of_draws, params, attempts)
 
-    def refit_group(group: pa.Table, start: pa.Table) -> pa.Table:
-        centers = np.array(start[_START][0].as_py())
-        models = [fit_from(point_matrix(group), centers, params)] if group.num_rows else []
-        return _model_table(start.select(keys).slice(0, len(models)), models)
 
-    paired = points.groupBy(*keys).cogroup(starts.groupBy(*keys))
-    return paired.applyInArrow(refit_group, _model_schema(points, keys))
+def _refit_block(params: KMeansParams, block: pa.RecordBatch, start: list) -> dict:
+    return fit_from(point_matrix(block), np.array(start), params)
+
+
+def _fit_prefixes(params: KMeansParams, block: pa.RecordBatch) -> list[dict]:
+    block = block.sort_by(_DRAW)
+    points, batch_nos = point_matrix(block), block["batch_no"].to_numpy()
+    return [
+        {"batch_no": last, **fit_afresh(points.compress(batch_nos <= last, axis=1), params)}
+        for last in np.unique(batch_nos)
+    ]
 
 
 def _fit_wave(
@@ -276,17 +261,13 @@ def _seed(points: DataFrame, fits: dict[int, _Fit]) -> None:
     """Start from a fit on a sample (Bradley and Fayyad, 1998), which saves most full scans."""
     if not fits:
         return
-    rates = _fit_table(
-        points.sparkSession,
-        {number: {"rate": SEED_POINTS / fit.n_points} for number, fit in fits.items()},
-        [("rate", pa.float64())],
-    )
-    sample = points.join(F.broadcast(rates), _FIT).where(F.col(_DRAW) < F.col("rate")).distinct()
+    rates = {number: {"rate": SEED_POINTS / fit.n_points} for number, fit in fits.items()}
+    rated = points.join(F.broadcast(_fit_table(points.sparkSession, rates, "rate double")), _FIT)
+    sample = rated.where(F.col(_DRAW) < F.col("rate")).distinct()
+    blocks = pack_small_groups(sample, [_FIT], _PACKED)
     params = {number: fit.params for number, fit in fits.items()}
-    seeds = _fit_in_tasks(
-        sample, [_FIT], lambda key, matrix: fit_afresh(matrix, params[key[0].as_py()], SEED_ATTEMPTS)
-    )
-    for number, centers in seeds.select(_FIT, "centers").collect():
+    seed = block_udf(lambda number, block: _fit_block(params[number], block, SEED_ATTEMPTS), _MODEL)
+    for number, centers in blocks.select(_FIT, seed(_FIT, "block").centers).collect():
         fits[number].centers = np.array(centers)
 
 
@@ -302,10 +283,14 @@ def _add_missing_centers(points: DataFrame, fits: dict[int, _Fit]) -> None:
 
 
 def _assign(points: DataFrame, fits: dict[int, _Fit]) -> DataFrame:
+    """Score the points of these fits with their present centers. A single fit needs no join."""
     centers = {number: {"centers": fit.centers.tolist()} for number, fit in fits.items()}
-    models = _fit_table(points.sparkSession, centers, [_CENTERS])
-    n_centers = max((len(fit.centers) for fit in fits.values()), default=None)
-    return with_nearest_center(points.join(F.broadcast(models), _FIT), n_centers)
+    if len(fits) == 1:
+        ((number, model),) = centers.items()
+        paired = points.where(F.col(_FIT) == number).withColumn("centers", F.lit(model["centers"]))
+    else:
+        paired = points.join(F.broadcast(_fit_table(points.sparkSession, centers, _CENTERS)), _FIT)
+    return with_nearest_center(paired, max((len(fit.centers) for fit in fits.values()), default=0))
 
 
 def _evaluate(points: DataFrame, fits: dict[int, _Fit], silhouette: bool) -> DataFrame:
@@ -332,8 +317,8 @@ def _evaluate(points: DataFrame, fits: dict[int, _Fit], silhouette: bool) -> Dat
     return _fit_table(points.sparkSession, models, _MODEL)
 
 
-def _fit_table(spark: SparkSession, rows: dict[int, dict], fields: Sequence) -> DataFrame:
-    """A small table with one row per fit."""
+def _fit_table(spark: SparkSession, rows: dict[int, dict], columns: str) -> DataFrame:
+    """A small table with one row per fit. Going through Arrow spares it a Python job of its own."""
     records = [{_FIT: number, **row} for number, row in rows.items()]
-    table = pa.Table.from_pylist(records, pa.schema([(_FIT, pa.int32()), *fields]))
-    return spark.createDataFrame(table)
+    schema = to_arrow_schema(StructType.fromDDL(f"{_FIT} bigint, {columns}"))
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))

@@ -33,8 +33,8 @@ class KMeansParams:
             raise ValueError("k and max_iterations must be at least 1")
 
 
-def point_matrix(table: pa.Table) -> np.ndarray:
-    return np.array([table[measure].to_numpy() for measure in MEASURES], np.float64)
+def point_matrix(block: pa.RecordBatch) -> np.ndarray:
+    return np.array([block[measure].to_numpy() for measure in MEASURES], np.float64)
 
 
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -63,7 +63,7 @@ def in_lexicographic_order(centers: np.ndarray) -> np.ndarray:
 
 
 def fit_afresh(points: np.ndarray, params: KMeansParams, attempts: int = 1) -> dict:
-    """The cheapest of ``attempts`` fits from k-means++ seeds, its centers in lexicographic order."""
+    """The best of ``attempts`` fits from k-means++ seeds, its centers in lexicographic order."""
     random = np.random.default_rng(params.seed % 2**64)
     models = []
     for _ in range(attempts):
@@ -93,7 +93,7 @@ def _seed(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray
 def _iterate(
     points: np.ndarray, centers: np.ndarray, params: KMeansParams, revive: bool
 ) -> tuple[np.ndarray, int]:
-    """Lloyd's iterations. With ``revive``, a center without points moves to the worst-served one."""
+    """Lloyd's iterations. With ``revive``, an empty center moves to the worst-served point."""
     for iteration in range(1, params.max_iterations + 1):
         distances = squared_distances(points, centers)
         sizes, sums = cluster_totals(points, distances.argmin(axis=0), len(centers))

@@ -1,14 +1,24 @@
 """How saved models behave on readings."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.functions.geometry import distances_to, position_of_least
 from sitepulse.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros
+from sitepulse.operators.blocks import block_udf, pack_groups
+from sitepulse.operators.lloyd import point_matrix, squared_distances
 from sitepulse.operators.models import most_centers, newest_models, usable_models
 from sitepulse.operators.ordered import with_previous
-from sitepulse.schema import SET_KEY
-from sitepulse.workspace import checkpoint, lookup
+from sitepulse.schema import MEASURES, SET_KEY
+from sitepulse.workspace import checkpoint, lookup, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# One piece of backtesting: this many points against this many of their site's models.
+_BLOCK_POINTS = 8192
+_BLOCK_MODELS = 512
 
 
 def compare_generations(points: DataFrame, models: DataFrame) -> DataFrame:
@@ -56,26 +66,49 @@ def compare_generations(points: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def errors_by_model_age(points: DataFrame, models: DataFrame) -> DataFrame:
-    """Every model's squared error on its site's later points, by whole days since it was saved."""
+    """Every model's squared error on its site's later points, by whole days since it was saved.
+
+    Blocks of points meet blocks of models and give one sum per model and day, so a large site is
+    shared by many tasks and no row is made for a single point and model.
+    """
+    landed = epoch_micros("landed_at").alias("landed")
+    points = checkpoint(points.select("reading_id", "site_id", landed, *MEASURES))
     versions = usable_models(models).select(
         "model_id", *SET_KEY, "centers", epoch_micros("saved_at").alias("saved")
     )
-    age = F.col("landed") - F.col("saved")
-    age_days = F.call_function("div", age, F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND)).cast("int")
+    point_blocks = pack_groups(points, ["site_id"], ["landed", *MEASURES], _BLOCK_POINTS, "points")
+    model_blocks = pack_groups(versions, ["site_id"], versions.columns, _BLOCK_MODELS, "models")
+    sums = block_udf(
+        _sum_errors,
+        "array<struct<model_id bigint, generation string, age_days int, n bigint, total double, "
+        "worst double>>",
+    )
     return (
-        points.withColumn("landed", epoch_micros("landed_at"))
-        .join(lookup(versions), "site_id")
-        .where(age >= 0)
-        .withColumn("error", F.array_min(distances_to("centers", most_centers(models))))
-        .groupBy("model_id", age_days.alias("age_days"), *SET_KEY)
+        point_blocks.join(lookup(model_blocks), "site_id")
+        .select("site_id", F.inline(sums("points", "models")))
+        .groupBy("model_id", "age_days", *SET_KEY)
         .agg(
-            F.count("*").alias("n_points"),
-            F.avg("error").alias("mean_error"),
-            F.max("error").alias("max_error"),
+            F.sum("n").alias("n_points"),
+            (F.sum("total") / F.sum("n")).alias("mean_error"),
+            F.max("worst").alias("max_error"),
         )
     )
 
 
+def _sum_errors(block: pa.RecordBatch, models: pa.RecordBatch) -> list[tuple]:
+    block = block.sort_by("landed")
+    points, landed, sums = point_matrix(block), block["landed"].to_numpy(), []
+    for model in models.to_pylist():
+        first = landed.searchsorted(model["saved"])
+        errors = squared_distances(points[:, first:], np.array(model["centers"])).min(axis=0)
+        ages = (landed[first:] - model["saved"]) // (SECONDS_PER_DAY * MICROS_PER_SECOND)
+        starts = np.flatnonzero(np.diff(ages, prepend=-1))
+        name = model["model_id"], model["generation"]
+        for age, own in zip(ages[starts], np.split(errors, starts[1:])):
+            sums.append((*name, age, len(own), own.sum(), own.max()))
+    return sums
+
+
 def count_transitions(scored: DataFrame) -> DataFrame:
     """How often each device steps from one cluster to another between consecutive timed points."""
     order = ["second", "reading_id"]

@@ -49,7 +49,7 @@ def compare_cluster_counts(
 def fit_on_sample(
     points: DataFrame, sample: DataFrame, params: KMeansParams = KMeansParams()
 ) -> DataFrame:
-    """A model fitted on the ``n_sampled`` rows of ``sample``, with sizes and costs on all points."""
+    """A model of the ``n_sampled`` rows of ``sample``, with sizes and costs on all points."""
     fitted = fit_clusters(sample, params).withColumn("n_sampled", total_size())
     model = fitted.first()
     if model is None:

@@ -1,13 +1,13 @@
 """Online K-Means: centers follow a site's batches, and no point is ever reassigned.
 
 Each batch is assigned with the centers that the batches before it left, so a site is sequential by
-nature. An ordinary site is one task. A large one is cut into stages that run in parallel from a
-guess of what the earlier stages add, and every stage whose guess proves wrong is run again. Each
-pass settles at least one more stage, and usually nearly all of them, because late batches barely
-move a center. When no guess is wrong, the result is that of the sequential run.
+nature. An ordinary site is one block of work. A large one is cut into stages that run in parallel
+from a guess of what the earlier stages add, and every stage whose guess proves wrong is run again.
+Each pass settles at least one more stage, and usually many, because late batches barely move a
+center. When no guess is wrong, the result is that of the sequential run.
 
-A site's state is one row per cluster: ``cluster_no``, ``center`` and ``totals``, which is the
-number of points assigned so far followed by the sums of their measures.
+A site's state is ``site_id``, its first ``centers`` and ``totals``: for one center after the other,
+the number of points assigned so far and the sums of their five measures.
 """
 
 from collections.abc import Callable
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitepulse.operators.blocks import block_udf, large_groups, pack_small_groups
 from sitepulse.operators.lloyd import (
     TASK_ROWS,
     cluster_totals,
@@ -24,105 +25,115 @@ from sitepulse.operators.lloyd import (
     point_matrix,
     squared_distances,
 )
+from sitepulse.operators.models import most_centers
 from sitepulse.operators.ordered import with_running_sum
 from sitepulse.schema import BATCH_KEY, MEASURES
 from sitepulse.workspace import checkpoint, lookup, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_PER_CENTER = 1 + len(MEASURES)
+_PACKED = ("batch_no", *MEASURES)
 _PIECE = ["site_id", "stage", "part"]
-_N_TOTALS = 1 + len(MEASURES)
 
 
-def starting_clusters(models: DataFrame) -> DataFrame:
-    """The state of sites that have a model (``site_id``, ``centers``) but no points yet."""
-    return models.select(
-        "site_id",
-        F.posexplode("centers").alias("cluster_no", "center"),
-        F.array_repeat(F.lit(0.0), _N_TOTALS).alias("totals"),
-    )
+def starting_states(models: DataFrame) -> DataFrame:
+    """The states of sites that have a model but no points yet."""
+    zeros = F.array_repeat(F.lit(0.0), F.size("centers") * _PER_CENTER)
+    return models.select("site_id", "centers", zeros.alias("totals"))
 
 
-def absorb_batches(points: DataFrame, clusters: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
-    """The state after all batches in ``points``, for the sites that have both points and a state."""
-    points = checkpoint(points.select("reading_id", *BATCH_KEY, *MEASURES))
-    batches = _plan_stages(points, task_rows)
-    staged = points.join(batches, list(BATCH_KEY)).select(
-        *BATCH_KEY, "stage", F.pmod(F.xxhash64("reading_id"), "n_parts").alias("part"), *MEASURES
+def current_centers(states: DataFrame) -> DataFrame:
+    """One row per center: the mean of the ``n_points`` assigned to it, or else where it began."""
+    size, *sums = (
+        F.col("totals")[F.col("cluster_no") * _PER_CENTER + index] for index in range(_PER_CENTER)
+    )
+    means = (
+        F.coalesce(F.try_divide(sums[axis], size), F.col("center")[axis]).alias(name)
+        for axis, name in enumerate(MEASURES)
     )
-    part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
-    pieces = batches.select("site_id", "stage", part).distinct().join(lookup(clusters), "site_id")
-
-    runs = _check_guesses(_run(staged, pieces.withColumn("guess", F.col("totals"))))
-    while not (wrong := runs.where("wrong").drop("gain", "wrong")).isEmpty():
-        again = staged.join(lookup(wrong.select(_PIECE).distinct()), _PIECE, "left_semi")
-        runs = _check_guesses(runs.where("not wrong").drop("wrong").unionByName(_run(again, wrong)))
-
-    gains = runs.groupBy(*clusters.columns).agg(_each_total(F.sum).alias("gain"))
-    totals = F.col("totals")
-    mean = F.array(*(totals[index] / totals[0] for index in range(1, _N_TOTALS)))
-    return (
-        gains.withColumn("totals", _plus(totals, F.col("gain")))
-        .withColumn("center", F.when(totals[0] > 0, mean).otherwise(F.col("center")))
-        .drop("gain")
+    centers = states.select("*", F.posexplode("centers").alias("cluster_no", "center"))
+    return centers.select("site_id", "cluster_no", size.cast("bigint").alias("n_points"), *means)
+
+
+def absorb_batches(points: DataFrame, states: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """The states after all batches in ``points``, for the sites with both points and a state."""
+    states = lookup(states)
+    points = checkpoint(points.join(states, "site_id", "left_semi"))
+    large = large_groups(points, ["site_id"], task_rows)
+    absorbed = (
+        pack_small_groups(points.join(large, "site_id", "left_anti"), ["site_id"], _PACKED)
+        .join(states, "site_id")
+        .withColumn("totals", _plus(F.col("totals"), _gain_from("totals")))
+        .select(states.columns)
     )
+    if large.isEmpty():
+        return absorbed
+    pieces = _pack_stages(points.join(large, "site_id", "left_semi"), task_rows)
+    return absorbed.unionByName(_absorb_stages(pieces, states))
 
 
-def _plan_stages(points: DataFrame, task_rows: int) -> DataFrame:
-    """Group whole batches into stages. An oversized batch is a stage of its own, in several parts."""
+def _pack_stages(points: DataFrame, task_rows: int) -> DataFrame:
+    """Group whole batches into stages. An oversized batch is its own stage, in several parts."""
     size = F.col("count")
-    batches = with_running_sum(
-        points.groupBy(*BATCH_KEY).count(), ["site_id"], ["batch_no"], size, "total"
-    )
+    batches = points.groupBy(*BATCH_KEY).count()
+    batches = with_running_sum(batches, ["site_id"], ["batch_no"], size, "total")
     stage = 2 * F.floor((F.col("total") - size) / task_rows) + (size > task_rows).cast("int")
-    return lookup(
-        batches.select(*BATCH_KEY, stage.alias("stage"), F.ceil(size / task_rows).alias("n_parts"))
-    )
-
-
-def _each_total(aggregate: Callable[[Column], Column]) -> Column:
-    return F.array(*(aggregate(F.col("gain")[index]) for index in range(_N_TOTALS)))
-
-
-def _plus(totals: Column, gain: Column) -> Column:
-    return F.zip_with(totals, gain, lambda total, more: total + F.coalesce(more, F.lit(0.0)))
-
-
-def _run(points: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Add ``gain``, what each piece adds to each cluster if it starts from its ``guess``."""
-    pieces = pieces.toDF(*pieces.columns)
-    paired = points.groupBy(*_PIECE).cogroup(pieces.groupBy(*_PIECE))
-    return paired.applyInArrow(_run_piece, pieces.withColumn("gain", F.col("guess")).schema)
-
-
-def _check_guesses(runs: DataFrame) -> DataFrame:
-    """Replace each ``guess`` by what the earlier stages really added, and mark the ``wrong`` ones."""
-    earlier = (
-        Window.partitionBy("site_id", "cluster_no")
-        .orderBy("stage", "part")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    own_stage = Window.partitionBy("site_id", "cluster_no", "stage").orderBy("part")
+    part = F.pmod(F.xxhash64(*points.columns), F.ceil(size / task_rows))
+    keys = ["site_id", stage.alias("stage"), part.alias("part")]
+    staged = points.join(lookup(batches), list(BATCH_KEY))
+    return checkpoint(pack_small_groups(staged, keys, _PACKED))
+
+
+def _absorb_stages(pieces: DataFrame, states: DataFrame) -> DataFrame:
+    n_centers = most_centers(states)
+    wrong = pieces.select(_PIECE).join(states, "site_id").withColumn("guess", F.col("totals"))
+    right = wrong.withColumn("gain", F.col("totals")).limit(0)
+    while not wrong.isEmpty():
+        rerun = pieces.join(lookup(wrong), _PIECE).withColumn("gain", _gain_from("guess"))
+        runs = _check_guesses(right.unionByName(rerun.drop("block")), n_centers)
+        right = runs.where("confirmed").drop("confirmed")
+        wrong = runs.where("not confirmed").drop("confirmed", "gain")
+    gain = _each_total(F.sum, n_centers)
+    sites = right.groupBy(*states.columns).agg(_plus(F.col("totals"), gain).alias("absorbed"))
+    return sites.select("site_id", "centers", F.col("absorbed").alias("totals"))
+
+
+def _check_guesses(runs: DataFrame, n_centers: int) -> DataFrame:
+    """Replace each ``guess`` by what the earlier stages really left, and mark the ``confirmed``."""
+    site = Window.partitionBy("site_id").orderBy("stage", "part")
+    earlier = site.rowsBetween(Window.unboundedPreceding, -1)
+    own_stage = Window.partitionBy("site_id", "stage").orderBy("part")
     return checkpoint(
-        runs.withColumn("found", _each_total(lambda gain: F.sum(gain).over(earlier)))
+        runs.withColumn("found", _each_total(lambda gain: F.sum(gain).over(earlier), n_centers))
         .withColumn("found", F.first(_plus(F.col("totals"), F.col("found"))).over(own_stage))
-        .withColumn("wrong", F.max(F.col("found") != F.col("guess")).over(Window.partitionBy(_PIECE)))
-        .withColumn("guess", F.col("found"))
+        .withColumns({"confirmed": F.col("found") == F.col("guess"), "guess": F.col("found")})
         .drop("found")
     )
 
 
-def _run_piece(points: pa.Table, clusters: pa.Table) -> pa.Table:
-    clusters = clusters.sort_by("cluster_no")
-    guess = np.array(clusters["guess"].to_pylist())
-    gain = np.zeros_like(guess)
-    if clusters.num_rows and points.num_rows:
-        first_centers = np.array(clusters["center"].to_pylist())
-        points = points.sort_by("batch_no")
-        batch_starts = np.flatnonzero(np.diff(points["batch_no"].to_numpy())) + 1
-        for batch in np.split(point_matrix(points), batch_starts, axis=1):
-            totals = guess + gain
-            centers = means_or(first_centers, totals[:, 0], totals[:, 1:])
-            labels = squared_distances(batch, centers).argmin(axis=0)
-            gain += np.column_stack(cluster_totals(batch, labels, len(centers)))
-    return clusters.append_column("gain", pa.array(gain.tolist(), clusters["guess"].type))
+def _each_total(aggregate: Callable[[Column], Column], n_centers: int) -> Column:
+    return F.array(*(aggregate(F.get("gain", index)) for index in range(n_centers * _PER_CENTER)))
+
+
+def _plus(totals: Column, gain: Column) -> Column:
+    sums = F.zip_with(totals, gain, lambda total, more: total + F.coalesce(more, F.lit(0.0)))
+    return F.array_compact(sums)
+
+
+def _gain_from(totals: str) -> Column:
+    return block_udf(_gain, "array<double>")("block", "centers", totals)
+
+
+def _gain(block: pa.RecordBatch, first_centers: list, totals: list) -> np.ndarray:
+    """What a block's batches add, one after the other, to the given totals."""
+    block, first_centers = block.sort_by("batch_no"), np.array(first_centers)
+    before = np.reshape(totals, (-1, _PER_CENTER))
+    gain = np.zeros_like(before)
+    batch_starts = np.flatnonzero(np.diff(block["batch_no"].to_numpy())) + 1
+    for batch in np.split(point_matrix(block), batch_starts, axis=1):
+        so_far = before + gain
+        centers = means_or(first_centers, so_far[:, 0], so_far[:, 1:])
+        labels = squared_distances(batch, centers).argmin(axis=0)
+        gain += np.column_stack(cluster_totals(batch, labels, len(centers)))
+    return gain.ravel()

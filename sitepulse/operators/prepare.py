@@ -25,7 +25,7 @@ def is_point(measures: Sequence[str] = MEASURES) -> Column:
 
 def cast_measures(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Read the measures as 32-bit floats. Unreadable text becomes null."""
-    return with_columns_once(readings, {name: to_number(F.col(name)) for name in measures})
+    return with_columns_once(readings, {name: to_number(name) for name in measures})
 
 
 def encode_flags(readings: DataFrame, flags: Sequence[str] = FLAGS) -> DataFrame:
@@ -68,7 +68,7 @@ def points(readings: DataFrame) -> DataFrame:
 
 def with_second(readings: DataFrame) -> DataFrame:
     """Add ``second``, the reading's own clock in epoch seconds, null if it is not believable."""
-    return with_columns_once(readings, {"second": reading_second(F.col("ts"))})
+    return with_columns_once(readings, {"second": reading_second("ts")})
 
 
 def timed(readings: DataFrame) -> DataFrame:

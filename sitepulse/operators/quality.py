@@ -26,7 +26,7 @@ def with_problems(readings: DataFrame) -> DataFrame:
 
     It is null for a clean reading.
     """
-    values = {f"_{name}": to_number(F.col(name)) for name in MEASURES}
+    values = {f"_{name}": to_number(name) for name in MEASURES}
     findings = (
         F.struct(
             F.lit(name).alias("measure"),
@@ -53,7 +53,7 @@ def _reason(text: Column, value: Column) -> Column:
 
 
 def first_copies(readings: DataFrame) -> DataFrame:
-    """The first of each site's readings with equal wire text, with ``n_copies`` and ``n_batches``."""
+    """The first of a site's readings with equal text, with ``n_copies`` and ``n_batches``."""
     return readings.groupBy("site_id", *WIRE_FIELDS).agg(
         F.min("reading_id").alias("reading_id"),
         F.min_by("batch_no", "reading_id").alias("batch_no"),
@@ -117,7 +117,7 @@ def lag_by_day(readings: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFra
 
 
 def find_silences(readings: DataFrame, longer_than: int = SILENT_SECONDS) -> DataFrame:
-    """The gaps between a place's valid readings, with the invalid readings that fell inside them."""
+    """The gaps between a place's valid readings, with the number of invalid ones inside each."""
     second = F.col("second")
     seconds = (
         cast_measures(timed(from_known_devices(readings)))

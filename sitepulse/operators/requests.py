@@ -32,34 +32,31 @@ def range_boxes(requests: DataFrame) -> DataFrame:
     """Each distinct range request with its bounds, and a ``verdict`` if it needs no readings."""
     body = parse_exactly(F.col("request_body"), "map<string, struct<min: variant, max: variant>>")
     asked = _distinct(requests, "filter").withColumnRenamed("model_name", "generation")
-    parsed = with_columns_once(asked, {"ranges": F.map_entries(body)})
     ranges = F.col("ranges")
-    parsed = with_columns_once(parsed, {"ranges": _last_of_each_key(ranges)})
+    parsed = with_columns_once(asked, {"ranges": F.map_entries(body)})
+    parsed = with_columns_once(parsed, {"ranges": F.transform(_last_of_each_key(ranges), _range)})
 
-    well_formed = (F.size(ranges) > 0) & F.forall(ranges, _is_well_formed)
-    caps_unknown_column = F.exists(
-        ranges, lambda entry: ~entry.key.isin(*RANGE_COLUMNS) & entry.value["max"].isNotNull()
-    )
+    well_formed = (F.size(ranges) > 0) & F.array_min(ranges.well_formed)
     verdict = (
         F.when(~F.col("generation").isin(*GENERATIONS).eqNullSafe(True), "unknown_model")
         .when(~well_formed.eqNullSafe(True), "bad_request")
-        .when(caps_unknown_column, "no_match")
-    )
-    bounds = (
-        _range_bound(F.col("by_column")[name], name, side).alias(f"{side}_{name}")
-        for name in RANGE_COLUMNS
-        for side in _UNBOUNDED
-    )
-    return parsed.withColumn("by_column", F.map_from_entries(ranges)).select(
-        "request_id", *SET_KEY, verdict.alias("verdict"), *bounds
+        .when(F.array_max(ranges.caps_unknown_column), "no_match")
     )
 
+    def bound(name: str, side: str) -> Column:
+        given = ranges[f"{side}_text" if name in TEXT_COLUMNS else side]
+        return F.map_from_arrays(ranges.key, given)[name].alias(f"{side}_{name}")
+
+    bounds = (bound(name, side) for name in RANGE_COLUMNS for side in _UNBOUNDED)
+    return parsed.select("request_id", *SET_KEY, verdict.alias("verdict"), *bounds)
+
 
 def weather_boxes(requests: DataFrame) -> DataFrame:
     """Each distinct weather request with its bounds, and a ``verdict`` if it is malformed."""
     text, body = F.col("request_body"), F.col("body")
     layout = f"struct<{', '.join(f'{key}: variant' for key in WEATHER_BOUNDS)}>"
-    parsed = with_columns_once(_distinct(requests, "weather"), {"body": parse_exactly(text, layout)})
+    asked = _distinct(requests, "weather")
+    parsed = with_columns_once(asked, {"body": parse_exactly(text, layout)})
     has_a_key = text.contains('"')
     numeric = all_of(_is_absent_or_number(body[key]) for key in WEATHER_BOUNDS)
     return parsed.select(
@@ -67,7 +64,7 @@ def weather_boxes(requests: DataFrame) -> DataFrame:
         "site_id",
         F.when(~(body.isNotNull() & has_a_key & numeric), "bad_request").alias("verdict"),
         *(
-            _number_bound(body[key], name, side).alias(f"{side}_{name}")
+            _number_bound(body[key], F.lit(True), side).alias(f"{side}_{name}")
             for key, (name, side) in WEATHER_BOUNDS.items()
         ),
     )
@@ -77,16 +74,13 @@ def answer_ranges(
     requests: DataFrame, results: DataFrame, k: int = 3, direct_boxes: int = DIRECT_BOXES
 ) -> DataFrame:
     """Each range request's ``status`` and its matches, in all and per cluster below ``k``."""
-    rows = results.select(
-        *SET_KEY,
-        F.col("prediction").alias("label"),
-        *(name if name in TEXT_COLUMNS else _comparable(name) for name in RANGE_COLUMNS),
-    )
+    numbers = {name: _comparable(name) for name in RANGE_COLUMNS if name not in TEXT_COLUMNS}
+    rows = results.withColumns({"label": F.col("prediction"), **numbers})
     matches = _match(range_boxes(requests), rows, SET_KEY, RANGE_COLUMNS, direct_boxes)
-    n_matches = F.col("n_matches")
+    in_cluster = (F.when(F.col("label") == i, F.col("n_matches")).otherwise(0) for i in range(k))
     return matches.groupBy("request_id", "status").agg(
-        F.sum(n_matches).alias("n_matches"),
-        *(F.sum(F.when(F.col("label") == i, n_matches).otherwise(0)).alias(f"n_{i}") for i in range(k)),
+        F.sum("n_matches").alias("n_matches"),
+        *(F.sum(count).alias(f"n_{i}") for i, count in enumerate(in_cluster)),
     )
 
 
@@ -94,8 +88,8 @@ def answer_weather(
     requests: DataFrame, results: DataFrame, direct_boxes: int = DIRECT_BOXES
 ) -> DataFrame:
     """Each weather request's matches per device, or one row that says why there are none."""
-    rows = results.where(F.col("generation").isin(*GENERATIONS)).select(
-        "site_id", F.col("device").alias("label"), *map(_comparable, WEATHER_COLUMNS)
+    rows = results.where(F.col("generation").isin(*GENERATIONS)).withColumns(
+        {"label": F.col("device"), **{name: _comparable(name) for name in WEATHER_COLUMNS}}
     )
     matches = _match(weather_boxes(requests), rows, ["site_id"], WEATHER_COLUMNS, direct_boxes)
     return matches.select("request_id", F.col("label").alias("device"), "status", "n_matches")
@@ -115,8 +109,8 @@ def answer_listings(requests: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def answer_all(requests: DataFrame, results: DataFrame) -> DataFrame:
-    """``endpoint``, ``status`` and ``n_matches`` for requests of all kinds, reading results once."""
-    results = checkpoint(results.select(*SET_KEY, *RANGE_COLUMNS))
+    """``endpoint``, ``status`` and ``n_matches`` of requests of all kinds, reading results once."""
+    results = checkpoint(results.drop("features"))
     answers = {
         "filter": answer_ranges(requests, results),
         "weather": answer_weather(requests, results),
@@ -168,11 +162,19 @@ def _is_absent_or_number(bound: Column) -> Column:
     return bound.isNull() | variant_number(bound).isNotNull()
 
 
-def _is_well_formed(entry: Column) -> Column:
-    bounds = [entry.value[side] for side in _UNBOUNDED]
-    both_text = all_of(variant_text(bound).isNotNull() for bound in bounds)
-    numeric = entry.value.isNotNull() & all_of(map(_is_absent_or_number, bounds))
-    return F.when(entry.key.isin(*TEXT_COLUMNS), both_text).otherwise(numeric)
+def _range(entry: Column) -> Column:
+    """One entry of a request body, checked, with its bounds both as numbers and as text."""
+    name, given, on_measure = entry.key, entry.value, entry.key.isin(*MEASURES)
+    texts = {side: variant_text(given[side]) for side in _UNBOUNDED}
+    both_text = all_of(text.isNotNull() for text in texts.values())
+    numeric = given.isNotNull() & all_of(_is_absent_or_number(given[side]) for side in _UNBOUNDED)
+    return F.struct(
+        name.alias("key"),
+        F.when(name.isin(*TEXT_COLUMNS), both_text).otherwise(numeric).alias("well_formed"),
+        (~name.isin(*RANGE_COLUMNS) & given["max"].isNotNull()).alias("caps_unknown_column"),
+        *(_number_bound(given[side], on_measure, side).alias(side) for side in _UNBOUNDED),
+        *(text.alias(f"{side}_text") for side, text in texts.items()),
+    )
 
 
 def _below_infinity(number: Column) -> Column:
@@ -180,15 +182,10 @@ def _below_infinity(number: Column) -> Column:
 
 
 def _comparable(name: str) -> Column:
-    return F.coalesce(_below_infinity(F.col(name)), F.lit(math.inf)).alias(name)
-
-
-def _number_bound(bound: Column, name: str, side: str) -> Column:
-    number = variant_number(bound).cast("float" if name in MEASURES else "double")
-    return F.coalesce(_below_infinity(number), F.lit(_UNBOUNDED[side]))
+    return F.coalesce(_below_infinity(F.col(name)), F.lit(math.inf))
 
 
-def _range_bound(bounds: Column, name: str, side: str) -> Column:
-    if name in TEXT_COLUMNS:
-        return variant_text(bounds[side])
-    return F.when(bounds.isNotNull(), _number_bound(bounds[side], name, side))
+def _number_bound(bound: Column, on_measure: Column, side: str) -> Column:
+    number = variant_number(bound)
+    rounded = F.when(on_measure, number.cast("float")).otherwise(number)
+    return F.coalesce(_below_infinity(rounded), F.lit(_UNBOUNDED[side]))

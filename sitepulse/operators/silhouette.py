@@ -2,7 +2,7 @@
 
 The mean squared distance from a point to a cluster is its squared distance to the cluster's mean
 plus the cluster's variance. So the squared Euclidean silhouette is exact after one aggregation and
-one join, and no two rows are ever compared. Plain distances have no such shortcut and are estimated.
+one join, and no two rows are compared. Plain distances have no such shortcut and are estimated.
 
 All functions take scored points: finite measures and a ``prediction``.
 """
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.functions.geometry import (
@@ -22,6 +22,7 @@ from sitepulse.functions.geometry import (
     squared_distance,
 )
 from sitepulse.functions.numbers import sum_of, variance
+from sitepulse.operators.blocks import block_udf, pack_small_groups
 from sitepulse.operators.columns import with_columns_once
 from sitepulse.operators.lloyd import point_matrix, squared_distances
 from sitepulse.operators.models import most_centers
@@ -104,7 +105,7 @@ def estimate_euclidean_silhouette(
     A uniform sample of probes is measured against a weighted sample of each cluster. A row's chance
     to be such an anchor grows with its distance from the cluster's mean, so that outliers, which
     dominate mean distances, are not missed (Altieri, Pietracaprina, Pucci and Vandin, 2021). A task
-    receives about ``probes`` rows plus at most twice ``anchors`` per cluster, however large the set.
+    gets about ``probes`` rows plus at most twice ``anchors`` per cluster, however large the set.
     """
     cluster_key = [*keys, "prediction"]
     centers = scored.groupBy(*cluster_key).agg(F.array(*map(F.avg, MEASURES)).alias("center"))
@@ -128,24 +129,19 @@ def estimate_euclidean_silhouette(
         (uniform_draw([unique_id], seed) < probes / F.col("n_points")).alias("is_probe"),
         F.when(uniform_draw([unique_id], seed + 1) < chance, 1 / chance).alias("weight"),
     )
+    drawn = sample.where(F.col("is_probe") | F.col("weight").isNotNull())
+    blocks = pack_small_groups(drawn, labels, sample.drop(*labels).columns)
+    estimate = block_udf(_mean_probe_score, "double")("block", "n_clusters")
+    return blocks.select(*labels, estimate.alias("est_silhouette"))
 
-    def estimate(group: pa.Table) -> pa.Table:
-        score = _mean_probe_score(group) if group["n_clusters"][0].as_py() > 1 else None
-        estimates = pa.array([score], pa.float64())
-        return group.select(labels).slice(0, 1).append_column("est_silhouette", estimates)
 
-    return (
-        sample.where(F.col("is_probe") | F.col("weight").isNotNull())
-        .groupBy(*keys)
-        .applyInArrow(estimate, f"{sample.select(labels).schema.toDDL()}, est_silhouette double")
-    )
-
-
-def _mean_probe_score(sample: pa.Table) -> float:
+def _mean_probe_score(sample: pa.RecordBatch, n_clusters: int) -> float | None:
+    if n_clusters < 2:
+        return None
     points = point_matrix(sample)
     _, labels = np.unique(sample["prediction"].to_numpy(), return_inverse=True)
     weights = np.eye(labels.max() + 1)[labels] * sample["weight"].fill_null(0).to_numpy()[:, None]
-    is_anchor, probes = weights.any(axis=1), np.flatnonzero(sample["is_probe"].to_numpy())
+    is_anchor, probes = weights.any(axis=1), np.flatnonzero(sample["is_probe"])
     anchors, anchor_weights = points.compress(is_anchor, axis=1), weights[is_anchor]
 
     step = max(1, _DISTANCES_AT_ONCE // len(anchor_weights))

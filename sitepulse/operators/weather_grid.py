@@ -24,14 +24,14 @@ _RANK_ERROR = 1e-4
 
 
 def quantile_cuts(readings: DataFrame, steps: int) -> list[list[float]]:
-    """Per axis, the distinct values at ``steps`` equal steps of rank from the least to the greatest."""
+    """Per axis, the distinct values at ``steps`` equal steps of rank, the extremes included."""
     ranks = np.linspace(0, 1, steps + 1).tolist()
     found = readings.approxQuantile(list(AXES), ranks, _RANK_ERROR)
     return [sorted({value + 0.0 for value in values}) for values in found]
 
 
 def with_bands(readings: DataFrame, starts: list[list[float]]) -> DataFrame:
-    """Add ``temp_band`` and ``humidity_band``: how many of the axis's ``starts`` a value reaches."""
+    """Add ``temp_band`` and ``humidity_band``: how many of its ``starts`` each value reaches."""
     bands = [f"{axis}_band" for axis in AXES]
     if not all(starts):
         return readings.withColumns({band: F.lit(0) for band in bands})
@@ -45,7 +45,7 @@ def with_bands(readings: DataFrame, starts: list[list[float]]) -> DataFrame:
 
 
 def summarize_weather(readings: DataFrame) -> DataFrame:
-    """The occupied cells of the grid, at most 515 by 515, each with its extent and ``n_readings``."""
+    """The grid's occupied cells, at most 515 by 515, each with its extent and ``n_readings``."""
     starts = [
         [start for cut in cuts for start in (cut, math.nextafter(cut, math.inf))]
         for cuts in quantile_cuts(readings, QUANTILE_STEPS)
@@ -91,7 +91,7 @@ def estimate_matches(boxes: DataFrame, summary: DataFrame) -> DataFrame:
 def _count_bands(
     totals: np.ndarray, bounds: pd.DataFrame, above_min: list, below_max: list
 ) -> np.ndarray:
-    """Readings in the bands that have one given end at or above the min, and one at or below the max."""
+    """Readings in the bands with one given end at or above the min and one at or below the max."""
     spans = []
     for axis, lower_ends, upper_ends in zip(AXES, above_min, below_max):
         first = lower_ends.searchsorted(bounds[f"min_{axis}"], "left")

@@ -143,7 +143,8 @@ arrays AS (
 file_readings AS (
     SELECT file_id, pos::INT AS pos, site_id, corrupt, {_FIELDS_OF_BODY}
     FROM (
-        SELECT file_id, site_id, corrupt, generate_subscripts(items, 1) AS pos, unnest(items) AS body
+        SELECT file_id, site_id, corrupt, generate_subscripts(items, 1) AS pos,
+            unnest(items) AS body
         FROM arrays WHERE NOT corrupt
         UNION ALL
         SELECT file_id, site_id, corrupt, 0, NULL FROM arrays WHERE corrupt))"""

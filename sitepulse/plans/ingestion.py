@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sitepulse.functions.times import MICROS_PER_SECOND, epoch_micros
 from sitepulse.operators.batching import count_or_time_batches
 from sitepulse.operators.prepare import from_known_devices, timed
+from sitepulse.plans.common import landed_readings, new_store
 from sitepulse.schema import WIRE_FIELDS
 from sitepulse.sources.batch_files import audit_file_names
 from sitepulse.sources.compaction import daily_totals, load_files
@@ -13,9 +14,8 @@ from sitepulse.sources.csv_files import check_csv_files
 from sitepulse.sources.messages import check_payloads, decode_payloads, on_topic
 from sitepulse.sources.tables import read_table, stream_table, write_table
 from sitepulse.sources.topics import FolderTopic, publish_csv
-from sitepulse.plans.common import landed_readings, new_store
 from sitepulse.streaming.consumer import BATCHES, Consumer
-from sitepulse.workspace import checkpoint, new_folder, spread
+from sitepulse.workspace import new_folder, spread
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

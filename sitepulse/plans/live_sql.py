@@ -31,8 +31,8 @@ STREAM_CLUSTER_OCCUPANCY = statement(
     MODELS,
     nearest("points JOIN site_models USING (site_id)"),
     f"""
-SELECT site_id, {moment("floor(epoch(received_at) / 300) * 300 - back")} AS window_start, prediction,
-    count(*) AS n_points, avg(sq_distance) AS mean_sq_distance
+SELECT site_id, {moment("floor(epoch(received_at) / 300) * 300 - back")} AS window_start,
+    prediction, count(*) AS n_points, avg(sq_distance) AS mean_sq_distance
 FROM (SELECT *, unnest([0, 300]) AS back FROM scored) GROUP BY ALL""",
 )
 

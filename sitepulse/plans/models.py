@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitepulse.functions.geometry import coordinates
 from sitepulse.operators import model_reports, scoring
 from sitepulse.operators.cluster_reports import first_rows
 from sitepulse.operators.models import center_moves, describe_models
 from sitepulse.operators.prepare import cast_measures, device_points, points
 from sitepulse.plans.common import landed_readings, new_store, saved_models
-from sitepulse.functions.geometry import coordinates
 from sitepulse.schema import MEASURES, PLACE_KEY, SET_KEY
 from sitepulse.sources.model_store import MODELS, save_if_newer
 
@@ -61,9 +61,9 @@ def farthest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         points(landed_readings(spark, data_dir)), saved_models(spark, data_dir)
     ).withColumn("distance", F.sqrt("sq_distance"))
     order = [F.desc("distance"), "reading_id"]
-    return first_rows(scored, ["site_id"], order, "rank_no", OUTLIERS_PER_SITE).select(
-        "site_id", "rank_no", "reading_id", "ts", "device", "humidity", "temp", "prediction", "distance"
-    )
+    outliers = first_rows(scored, ["site_id"], order, "rank_no", OUTLIERS_PER_SITE)
+    reading = "reading_id", "ts", "device", "humidity", "temp"
+    return outliers.select("site_id", "rank_no", *reading, "prediction", "distance")
 
 
 def cluster_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

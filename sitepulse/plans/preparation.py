@@ -38,7 +38,7 @@ def fill_missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the readings into a clean and a quarantine table, and say why each bad measure is bad."""
+    """Split the readings into a clean and a quarantine table, and give each bad measure a reason."""
     checked = quality.with_problems(landed_readings(spark, data_dir))
     destination = F.when(F.isnull("problems"), "clean").otherwise("quarantine")
     tables = write_table(
@@ -52,7 +52,7 @@ def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_replayed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each reading once, without the copies that retries and replays left, and count those."""
+    """Store each reading once, and count the copies that retries and replays had left."""
     kept = quality.first_copies(landed_readings(spark, data_dir))
     return write_table(kept, new_folder(spark, "distinct-readings")).select(
         "reading_id", *BATCH_KEY, "ts", "device", "n_copies", "n_batches"
@@ -95,3 +95,9 @@ def cumulative_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = checkpoint(valid.select("reading_id", *BATCH_KEY, *MEASURES))
     sets = generations.training_sets(valid, cumulative=True)
     return sets.select("generation", "reading_id", *BATCH_KEY, "inherited")
+
+
+def site_training_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each site's valid readings reach a model, and how many no query will ever see."""
+    valid = prepare.valid_readings(landed_readings(spark, data_dir))
+    return generations.training_coverage(generations.route_site_batches(valid))

@@ -40,8 +40,8 @@ FROM texts WHERE reason IS NOT NULL""",
 )
 
 DROP_REPLAYED_READINGS = f"""
-SELECT min(reading_id) AS reading_id, site_id, arg_min(batch_no, reading_id) AS batch_no, ts, device,
-    count(*) AS n_copies, count(DISTINCT batch_no) AS n_batches
+SELECT min(reading_id) AS reading_id, site_id, arg_min(batch_no, reading_id) AS batch_no,
+    ts, device, count(*) AS n_copies, count(DISTINCT batch_no) AS n_batches
 FROM sensor_readings GROUP BY site_id, {NINE}"""
 
 DEVICE_DATA_QUALITY = statement(
@@ -117,3 +117,16 @@ FROM typed JOIN routes r USING (site_id, batch_no)
 JOIN (SELECT unnest({list(GENERATIONS)}) AS target) ON target >= r.generation
 WHERE valid AND fittable""",
 )
+
+SITE_TRAINING_COVERAGE = statement(
+    typed(),
+    ROUTES,
+    """
+SELECT site_id, count(*) AS n_valid,
+    count(generation) FILTER (fittable) AS n_trained,
+    count(generation) FILTER (NOT fittable) AS n_failed,
+    count(*) FILTER (generation IS NULL) AS n_past_limit,
+    count(DISTINCT generation) FILTER (fittable) AS n_generations,
+    greatest(15000 - count(*), 0) AS n_room_left
+FROM typed JOIN routes USING (site_id, batch_no) WHERE valid GROUP BY site_id""",
+)

@@ -67,7 +67,7 @@ def audit_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_generation_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archived results, replace the sets that have newer files, and describe the store."""
+    """Store the archived results, replace the sets with newer files, and describe the store."""
     older = stored_results(spark, data_dir)
     newer = _result_files(spark, data_dir).load(fields=[*WIRE_FIELDS, "prediction"])
     store = new_store(spark, "results")
@@ -84,7 +84,8 @@ def replace_generation_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         summarize_sets(store.read_with_delivery(RESULTS), [*SET_KEY, "delivery"])
         .join(existed, list(SET_KEY), "left")
-        .select(*SET_KEY, outcome.alias("outcome"), "n_rows", "n_devices", "n_clusters", "mean_temp")
+        .withColumn("outcome", outcome)
+        .select(*SET_KEY, "outcome", "n_rows", "n_devices", "n_clusters", "mean_temp")
     )
 
 
@@ -112,6 +113,12 @@ def answer_weather_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_weather(log, stored_results(spark, data_dir))
 
 
+def answer_listing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every logged listing request and count the stored rows that it returns."""
+    log = read_table(spark, data_dir, "api_requests")
+    return requests.answer_listings(log, stored_results(spark, data_dir))
+
+
 def approx_weather_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a small summary of the fleet's weather, and estimate each request's matches from it."""
     summary = weather_grid.summarize_weather(weather_readings(stored_results(spark, data_dir)))

@@ -201,6 +201,18 @@ SELECT request_id, device,
 FROM boxes LEFT JOIN matches USING (request_id)""",
 )
 
+ANSWER_LISTING_REQUESTS = statement(
+    _requests("listing"),
+    f"""
+SELECT request_id,
+    CASE WHEN NOT known THEN 'unknown_model' WHEN count(result_id) = 0 THEN 'no_match' ELSE 'ok' END
+        AS status,
+    count(result_id) AS n_matches
+FROM (SELECT *, (model_name IN {KNOWN_GENERATIONS}) IS true AS known FROM requests) q
+LEFT JOIN scored_readings r ON known AND q.site_id = r.site_id AND model_name = generation
+GROUP BY request_id, known""",
+)
+
 RANK_PLACES_BY_WEATHER = statement(
     f"""
 places AS (

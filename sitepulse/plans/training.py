@@ -1,4 +1,4 @@
-"""Fitting K-Means models: per site and generation, per batch, per device and for the whole fleet."""
+"""Fitting K-Means models: per site and generation, per batch, per device and for the fleet."""
 
 import logging
 
@@ -52,8 +52,11 @@ def train_generations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Training(new_store(spark, "training"))
     job.catch_up(stream_table(spark, data_dir, "batch_files"))
     silhouettes = lookup(job.store.read(REFITS).select(*SET_KEY, "silhouette"))
-    results = read_results(job.store).join(silhouettes, list(SET_KEY))
-    return results.select("file_id", "pos", *SET_KEY, "device", *MEASURES, "prediction", "silhouette")
+    return (
+        read_results(job.store)
+        .join(silhouettes, list(SET_KEY))
+        .select("file_id", "pos", *SET_KEY, "device", *MEASURES, "prediction", "silhouette")
+    )
 
 
 def csv_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +92,7 @@ def fit_fleet_generations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refit_quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every refit of every site's generations: its centers and silhouette, batch by batch."""
+    """Replay every refit of every site's generations: centers and silhouette, batch by batch."""
     valid = valid_readings(landed_readings(spark, data_dir))
     sets = generations.training_sets(checkpoint(valid.select("reading_id", *BATCH_KEY, *MEASURES)))
     refits = kmeans.fit_after_each_batch(sets, SET_KEY, max_group_rows=GENERATION_LIMITS[-1])
@@ -113,7 +116,8 @@ def per_batch_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each device's own three states, which a shared model hides behind those of places."""
     known = points(from_known_devices(landed_readings(spark, data_dir)))
-    models = kmeans.fit_groups(checkpoint(known.select("reading_id", "device", *MEASURES)), ["device"])
+    known = checkpoint(known.select("reading_id", "device", *MEASURES))
+    models = kmeans.fit_groups(known, ["device"])
     return model_clusters(_saved(models)).select("device", *_CLUSTER_WITH_COST)
 
 
@@ -133,7 +137,7 @@ def refine_site_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_scaled_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster standardized measures, so that the gases count as much as humidity and temperature."""
+    """Cluster standardized measures, so the gases count as much as humidity and temperature."""
     model = model_variants.fit_standardized(checkpoint(_fleet_points(spark, data_dir)))
     return model_clusters(_saved(model)).select(*_CLUSTER_WITH_COST)
 

@@ -34,7 +34,7 @@ _WHOLE_MARKER = "_WHOLE"
 
 @dataclass(frozen=True)
 class Table:
-    """Without ``keys`` deliveries add up. With them, new rows replace all older rows of their key."""
+    """Without ``keys`` deliveries add up. With them, new rows replace their key's older rows."""
 
     name: str
     schema: str
@@ -73,7 +73,7 @@ class DeliveryStore:
         return _not_replaced(rows, self._scan(table, numbers[1:]), table.keys)
 
     def read_history(self, table: Table) -> DataFrame:
-        """Every row ever delivered, also replaced ones. Compaction repeats the rows it carries on."""
+        """Every row ever delivered, also replaced ones. Compaction repeats the rows it keeps."""
         return self._scan(table, self._numbers(self.folders(table.name))).drop("delivery")
 
     @contextmanager
@@ -131,6 +131,10 @@ class Delivery:
         if compact:
             filesystem.touch(store.spark, f"{folder}/{_WHOLE_MARKER}")
 
+    def written(self, table: Table) -> DataFrame:
+        """What this delivery has written to a table, readable until it is published."""
+        return self.store.spark.read.load(self.folder(table.name), table.file_format, table.schema)
+
 
 def _not_replaced(rows: DataFrame, later: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     newest = later.groupBy(*(F.col(key).alias(f"newest_{key}") for key in keys)).agg(

@@ -17,7 +17,7 @@ from sitepulse.functions.ranges import Ranges, weather_ranges, within_ranges
 from sitepulse.operators.columns import with_columns_once
 from sitepulse.operators.generations import check_generation
 from sitepulse.schema import GENERATIONS, MEASURES
-from sitepulse.sources.text_files import read_lines, site_of
+from sitepulse.sources.text_files import folder_below_site, read_lines, site_of
 from sitepulse.workspace import checkpoint, lookup, spread
 
 _LOG = logging.getLogger(__name__)
@@ -47,11 +47,9 @@ _FILE_KEY = ["site_id", "folder", "file_name"]
 def read_result_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``<folder>/site_id=<n>/<generation>/<file>`` in the layout of the ``result_lines`` table."""
     path = F.col("path")
-    below_site = F.regexp_extract(path, r"/site_id=[^/]+/(.*)/", 1)
-    parent = F.split_part(path, F.lit("/"), F.lit(-2))
     return read_lines(spark, folder).select(
         site_of(path).alias("site_id"),
-        F.when(path.contains("/site_id="), below_site).otherwise(parent).alias("folder"),
+        folder_below_site(path).alias("folder"),
         F.substring_index(path, "/", -1).alias("file_name"),
         "line_no",
         "line_text",
@@ -88,7 +86,7 @@ class ResultFiles:
         fields: Sequence[str] = tuple(RESULT_FIELDS),
         ranges: Ranges | None = None,
     ) -> DataFrame:
-        """``site_id``, ``generation``, ``file_name``, ``line_no`` and the fields of each sound line.
+        """``site_id``, ``generation``, ``file_name``, ``line_no`` and the fields of sound lines.
 
         Each line is parsed once, for the wanted fields only, and lines outside ``ranges`` are
         dropped before anything is stored or shuffled. ``features`` become an array.
@@ -105,7 +103,8 @@ class ResultFiles:
             records = records.where(F.col("bad") | within_ranges(records[needed].schema, ranges))
         records = checkpoint(records)
         sound = records.join(self._damaged_files(records), _FILE_KEY, "left_anti")
-        return sound.select(*_FILE_KEY, "line_no", *fields).withColumnRenamed("folder", "generation")
+        generation = F.col("folder").alias("generation")
+        return sound.select("site_id", generation, "file_name", "line_no", *fields)
 
     def predictions_in_range(self, generation: str, ranges: Ranges) -> DataFrame:
         """The stored cluster of each of a generation's readings within ``ranges``."""
@@ -117,7 +116,7 @@ class ResultFiles:
         return self.load(GENERATIONS, fields, weather_ranges(bounds)).select("site_id", *fields)
 
     def listing(self, generation: str, page_lines: int = PAGE_LINES) -> DataFrame:
-        """A generation's files by ``file_stem``, with ``file_rows`` and their ordered ``records``."""
+        """A generation's files by ``file_stem``, with ``file_rows`` and ordered ``records``."""
         rows = self.load([generation]).withColumn("file_stem", file_stem(F.col("file_name")))
         key = ["site_id", "file_stem"]
         files = rows.groupBy(*key).agg(

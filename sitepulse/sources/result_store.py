@@ -25,7 +25,7 @@ RESULTS = Table(
 
 
 def replace_results(delivery: Delivery, scored: DataFrame) -> None:
-    """Make these rows the whole content of their result sets. ``file_id`` and ``pos`` are optional."""
+    """Make these rows the whole content of their sets. ``file_id`` and ``pos`` are optional."""
     generation = F.col("generation")
     rows = scored.unionByName(no_rows(scored.sparkSession, _ORIGIN), allowMissingColumns=True)
     derived = {

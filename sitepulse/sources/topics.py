@@ -1,7 +1,7 @@
 """Topics of unkeyed messages, with one partition per site.
 
 ``publish`` takes ``site_id``, ``msg_offset`` (the order within the site) and ``payload``.
-``subscribe`` gives a stream in the layout of the ``topic_messages`` table, from the earliest offset.
+``subscribe`` streams rows like those of the ``topic_messages`` table, from the earliest offset.
 """
 
 from dataclasses import dataclass

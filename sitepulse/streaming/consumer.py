@@ -42,7 +42,7 @@ _MESSAGE = ("msg_offset", "received_at", "payload")
 class Consumer(StreamJob):
     """Cuts each site's messages into batches by ``rule`` and writes each as one JSON array.
 
-    Undecodable messages go to ``QUARANTINE`` and written batches are listed in ``BATCHES``. Stopping
+    Undecodable messages go to ``QUARANTINE`` and ``BATCHES`` lists the written batches. Stopping
     closes nothing: a site's open batch, with its number and clock, waits for the next start.
     """
 

@@ -3,11 +3,12 @@
 from abc import ABC, abstractmethod
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sitepulse.session import listing_by_core
 from sitepulse.sources.deliveries import Delivery, DeliveryStore
+from sitepulse.sources.tables import no_rows
 
 
 class StreamJob(ABC):
@@ -21,7 +22,7 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that run on the stream itself, where filters and projections reach the source."""
+        """The steps on the stream itself, where filters and projections reach the source."""
         return stream
 
     @abstractmethod
@@ -32,10 +33,10 @@ class StreamJob(ABC):
         """Process a micro-batch, unless Spark repeats one that was published before a failure."""
         if not self.store.holds(batch_id):
             with self.store.delivery(batch_id) as delivery:
-                self.process(rows, delivery)
+                self.process(_in_session(rows, self.store.spark), delivery)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: at an interval such as ``"1 minute"``, or else until the input is read."""
+        """Start or resume: at an interval such as ``"1 minute"``, or until the input is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
@@ -51,3 +52,8 @@ class StreamJob(ABC):
         with listing_by_core(stream.sparkSession):
             self.start(stream).awaitTermination()
         return self
+
+
+def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """A micro-batch comes in a copy of the session, which has its own workers and code cache."""
+    return no_rows(spark, rows.schema.toDDL().replace(" NOT NULL", "")).union(rows)

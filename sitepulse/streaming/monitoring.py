@@ -30,7 +30,8 @@ CONDITIONS = Table(
 )
 FIRST_READINGS = Table("readings", f"site_id bigint, msg_offset bigint, {WIRE_SCHEMA}")
 CROSSINGS = Table(
-    "crossings", f"reading_id bigint, {_PLACE}, crossing string, ts string, humidity float, temp float"
+    "crossings",
+    f"reading_id bigint, {_PLACE}, crossing string, ts string, humidity float, temp float",
 )
 SIDES = Table("sides", f"{_PLACE}, inside boolean", keys=PLACE_KEY)
 

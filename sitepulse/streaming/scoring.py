@@ -10,11 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.functions.geometry import coordinates
 from sitepulse.functions.times import epoch_second, from_epoch_seconds, round_down
 from sitepulse.operators.conditions import STAY_KEY, merge_stays, short_stays
 from sitepulse.operators.models import newest_models
-from sitepulse.operators.online import absorb_batches, starting_clusters
+from sitepulse.operators.online import absorb_batches, current_centers, starting_states
 from sitepulse.operators.prepare import cast_measures, device_points, is_point, points
 from sitepulse.operators.scoring import score_as_of_landing, score_with_site_models
 from sitepulse.schema import BATCH_KEY, MEASURES, PLACE_KEY, TOPIC
@@ -41,10 +40,8 @@ STAYS = Table(
     "n_points bigint",
     keys=STAY_KEY,
 )
-CENTERS = Table(
-    "centers",
-    "site_id bigint, cluster_no int, center array<double>, totals array<double>",
-    keys=("site_id",),
+ONLINE_STATES = Table(
+    "centers", "site_id bigint, centers array<array<double>>, totals array<double>", ("site_id",)
 )
 
 
@@ -97,7 +94,8 @@ class ClusterOccupancy(_ModelJob):
         return (
             self.store.read(OCCUPANCY)
             .withColumn("start", F.explode(starts))
-            .groupBy("site_id", from_epoch_seconds(F.col("start")).alias("window_start"), "prediction")
+            .withColumn("window_start", from_epoch_seconds(F.col("start")))
+            .groupBy("site_id", "window_start", "prediction")
             .agg(
                 F.sum("n_points").alias("n_points"),
                 (F.sum("cost") / F.sum("n_points")).alias("mean_sq_distance"),
@@ -141,14 +139,10 @@ class OnlineCenters(_ModelJob):
         return points(stream).select("reading_id", *BATCH_KEY, *MEASURES)
 
     def process(self, rows: DataFrame, delivery: Delivery) -> None:
-        known = self.store.read(CENTERS)
-        new_sites = newest_models(self.load_models(), ["site_id"]).join(known, "site_id", "left_anti")
-        delivery.write(CENTERS, absorb_batches(rows, known.union(starting_clusters(new_sites))))
+        known = self.store.read(ONLINE_STATES)
+        saved = starting_states(newest_models(self.load_models(), ["site_id"]))
+        states = known.unionByName(saved.join(known, "site_id", "left_anti"))
+        delivery.write(ONLINE_STATES, absorb_batches(rows, states))
 
     def centers(self) -> DataFrame:
-        return self.store.read(CENTERS).select(
-            "site_id",
-            "cluster_no",
-            F.col("totals")[0].cast("bigint").alias("n_points"),
-            *coordinates(F.col("center")),
-        )
+        return current_centers(self.store.read(ONLINE_STATES))

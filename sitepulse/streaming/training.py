@@ -4,23 +4,23 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.operators.cluster_reports import PREVIEW_ROWS
+from sitepulse.operators.cluster_reports import PREVIEW_ROWS, first_rows
 from sitepulse.operators.generations import check_limits, generation_for
 from sitepulse.operators.kmeans import fit_groups, total_size
 from sitepulse.operators.lloyd import KMeansParams
 from sitepulse.operators.ordered import with_running_sum
 from sitepulse.operators.prepare import is_point, valid_readings
 from sitepulse.operators.scoring import with_nearest_center
-from sitepulse.schema import GENERATION_LIMITS, SET_KEY, TYPED_SCHEMA, WIRE_FIELDS
+from sitepulse.schema import GENERATION_LIMITS, MEASURES, SET_KEY, TYPED_SCHEMA
 from sitepulse.sources.batch_files import FILE_KEY, file_readings
 from sitepulse.sources.deliveries import Delivery, DeliveryStore, Table
 from sitepulse.sources.model_store import MODELS, metadata_json
 from sitepulse.sources.result_store import replace_results
 from sitepulse.streaming.job import StreamJob
-from sitepulse.workspace import checkpoint, lookup
+from sitepulse.workspace import checkpoint, lookup, spread
 
 _LOG = logging.getLogger(__name__)
 
@@ -32,10 +32,10 @@ LEDGER = Table(
     "generation string, training_rows bigint, error string, file_name string, "
     "modified_at timestamp_ntz",
 )
-# The readings of all trained files; row_no is a reading's place in its training set.
+# The readings of all trained files; rows_before is the size of the set that a file joined.
 TRAINING_ROWS = Table(
     "training_rows",
-    f"{_SET}, row_no bigint, file_id bigint, pos int, {TYPED_SCHEMA}",
+    f"{_SET}, rows_before bigint, file_id bigint, pos int, {TYPED_SCHEMA}",
     partition_by=("generation",),
 )
 # The outcome of each set's latest refit, and its first scored rows. Their history has all refits.
@@ -43,10 +43,11 @@ REFITS = Table(
     "refits", f"{_SET}, model_id bigint, n_points bigint, n_rounds int, silhouette double", SET_KEY
 )
 PREVIEWS = Table(
-    "previews", f"{_SET}, model_id bigint, row_no bigint, {TYPED_SCHEMA}, prediction int", SET_KEY
+    "previews", f"{_SET}, model_id bigint, row_no int, {TYPED_SCHEMA}, prediction int", SET_KEY
 )
 
 _FILE_ORDER = ("modified_at", "file_id")
+_ROW_ORDER = ("rows_before", "pos")
 
 
 @dataclass(frozen=True)
@@ -66,15 +67,23 @@ class Training(StreamJob):
         check_limits(self.limits)
 
     def process(self, rows: DataFrame, delivery: Delivery) -> None:
-        files = checkpoint(rows.dropDuplicates(list(FILE_KEY)))
-        listed = checkpoint(files.drop("file_text"))
-        sites = lookup(listed.select("site_id").distinct())
+        key = list(FILE_KEY)
+        arrived = checkpoint(
+            rows.groupBy(*key).agg(
+                *(F.min(name).alias(name) for name in ("file_name", "modified_at")),
+                F.count("*").alias("n_copies"),
+            )
+        )
+        sites = lookup(arrived.select("site_id").distinct())
         history = self.store.read(LEDGER).join(sites, "site_id", "left_semi")
-        readings = checkpoint(valid_readings(file_readings(files.select(*FILE_KEY, "file_text"))))
+        files = lookup(arrived.join(history, key, "left_anti"))
 
-        ledger = checkpoint(
-            self._route(listed.join(history, list(FILE_KEY), "left_anti"), readings, history)
-        )
+        texts = spread(rows.select(*key, "file_text")).join(files, key, "left_semi")
+        if not files.where(F.col("n_copies") > 1).isEmpty():
+            texts = texts.dropDuplicates(key)
+        readings = checkpoint(valid_readings(file_readings(texts)))
+
+        ledger = checkpoint(self._route(files, readings, history))
         delivery.write(LEDGER, ledger)
         statuses = dict(ledger.groupBy("status").count().collect())
         level = logging.WARNING if "failed" in statuses else logging.INFO
@@ -110,13 +119,8 @@ class Training(StreamJob):
     def _refit(self, trained: DataFrame, readings: DataFrame, delivery: Delivery) -> None:
         """Store the readings of trained files, then refit, save and rescore their whole sets."""
         rows_before = (F.col("training_rows") - F.col("n_rows")).alias("rows_before")
-        in_file = F.row_number().over(Window.partitionBy(*FILE_KEY).orderBy("pos"))
-        added = checkpoint(
-            readings.join(lookup(trained.select(*FILE_KEY, "generation", rows_before)), list(FILE_KEY))
-            .withColumn("row_no", F.col("rows_before") + in_file)
-            .select(*SET_KEY, "row_no", "file_id", "pos", *WIRE_FIELDS)
-        )
-        delivery.write(TRAINING_ROWS, added)
+        routes = lookup(trained.select(*FILE_KEY, "generation", rows_before))
+        delivery.write(TRAINING_ROWS, readings.join(routes, list(FILE_KEY)))
 
         versions = lookup(
             trained.groupBy(*SET_KEY).agg(
@@ -125,9 +129,13 @@ class Training(StreamJob):
             )
         )
         earlier = self.store.read(TRAINING_ROWS).join(versions, list(SET_KEY), "left_semi")
-        points = added.unionByName(earlier)
+        points = delivery.written(TRAINING_ROWS).unionByName(earlier)
         fitted = fit_groups(
-            points.drop("file_id"), SET_KEY, self.params, silhouette=True, max_group_rows=self.limits[-1]
+            points.select(*SET_KEY, *_ROW_ORDER, *MEASURES),
+            SET_KEY,
+            self.params,
+            silhouette=True,
+            max_group_rows=self.limits[-1],
         )
         models = lookup(fitted.join(versions, list(SET_KEY)))
         delivery.write(MODELS, models.withColumn("metadata_json", metadata_json(self.params)))
@@ -135,7 +143,8 @@ class Training(StreamJob):
 
         scored = with_nearest_center(points.join(models, list(SET_KEY)), self.params.k)
         replace_results(delivery, scored)
-        delivery.write(PREVIEWS, scored.where(F.col("row_no") <= PREVIEW_ROWS))
+        first_files = scored.where(F.col("rows_before") < PREVIEW_ROWS)
+        delivery.write(PREVIEWS, first_rows(first_files, SET_KEY, _ROW_ORDER, "row_no"))
 
 
 def _continue_sum(

@@ -35,7 +35,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them, with their partitions and order, in the shared folder."""
+    """Compute ``rows`` once and keep them, partitioned and ordered alike, in the shared folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All content, the corrupt text included, is made up for tests."""
+"""Small tables of awkward rows. All content, the corrupt text included, is made up for tests."""
 
 import json
 import math
@@ -20,7 +20,8 @@ PROFILES = [
     [0.0049, 50.0, 0.0076, 0.0201, 22.0],
 ]
 DEVICES = ["a", "a", "a", "A", " a", "", None, "küche", "\U0001f321", "～", "x" * 300]
-ODD_NUMBERS = [None, "", " \t", "n/a", "NaN", "nan", "21,5", " 22.1\n", "+5.", ".5e1", "\x011", "-0"]
+NOT_NUMBERS = [None, "", " \t", "n/a", "NaN", "nan", "21,5", "\x011"]
+ODD_NUMBERS = [*NOT_NUMBERS, " 22.1\n", "+5.", ".5e1", "-0"]
 ODD_TIMES = [None, "", "junk", "NaN", "inf", "12.5", "1.7415E12", "4e9", "1e9", " 1741485000.9 "]
 
 _ARROW_TYPES = {
@@ -108,8 +109,8 @@ def _sensor_readings(chance: random.Random) -> list[dict]:
         (2**40, 2**40, [reading(chance, 300 * i, device="b", co="0") for i in (0, 1, 2, 4)]),
     ]
     rows = [
-        {"site_id": site, "batch_no": batch_no, "landed_at": at(600.25 * (batch_no % 1000)), **fields}
-        for site, batch_no, readings in sorted(batches, key=lambda batch: batch[1])
+        {"site_id": site, "batch_no": number, "landed_at": at(600.25 * (number % 1000)), **fields}
+        for site, number, readings in sorted(batches, key=lambda batch: batch[1])
         for fields in readings
     ]
     return [{"reading_id": 9000 * (index - 5), **row} for index, row in enumerate(rows)]
@@ -166,7 +167,7 @@ def _batch_files(chance: random.Random) -> list[tuple]:
         *(array(5, temp="Infinity"), array(4, co="ERR"), *(array(25) for _ in range(8))),
     ]
     names = [
-        *(f"batch_{n}_20250309_02{minute:02}00.json" for minute, n in enumerate([1, 2, 5, 5, 1, 2])),
+        *(f"batch_{n}_20250309_02{i:02}00.json" for i, n in enumerate([1, 2, 5, 5, 1, 2])),
         *("batch_007_20250309_030000.json", "batch_0_20240229_000000.json"),
         *("batch_1_20250229_000000.json", "batch_1_20250309_240000.json", "notes.txt"),
         *("batch_1_20250309_000060.json", "batch_1234567890_20250309_000000.json"),
@@ -210,13 +211,16 @@ def _result_lines(chance: random.Random) -> list[tuple]:
         (9, "model_3", "part-0.json"): sound,
     }
     return [
-        (*file, 2 * index + 5, text) for file, lines in files.items() for index, text in enumerate(lines)
+        (*file, 2 * index + 5, text)
+        for file, lines in files.items()
+        for index, text in enumerate(lines)
     ]
 
 
 def _scored_readings(chance: random.Random) -> list[dict]:
     def row(site: int, generation: str, prediction: int, noise: float = 0.03, **changes) -> dict:
-        values = (round(x * chance.gauss(1, noise), 4 if x < 1 else 1) for x in PROFILES[prediction % 3])
+        center = PROFILES[prediction % 3]
+        values = (round(x * chance.gauss(1, noise), 4 if x < 1 else 1) for x in center)
         return {
             "site_id": site,
             "generation": generation,

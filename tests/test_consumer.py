@@ -24,7 +24,8 @@ def send(consumer: Consumer, *times: tuple[int, float]) -> Consumer:
 
 
 def written(consumer: Consumer) -> dict[str, list[int]]:
-    texts = {path.name: path.read_text() for path in Path(consumer.store.root).rglob("batch_*.json")}
+    paths = Path(consumer.store.root).rglob("batch_*.json")
+    texts = {path.name: path.read_text() for path in paths}
     assert not any("\n" in text for text in texts.values())
     return {name: [message["n"] for message in json.loads(text)] for name, text in texts.items()}
 
@@ -32,13 +33,16 @@ def written(consumer: Consumer) -> dict[str, list[int]]:
 def test_failures_and_redeliveries_change_no_batch(store, odd_tables, many_partitions):
     consumer = Consumer(store)
     first, second, third = waves(odd_tables, "topic_messages", "msg_offset")
-    run_with_failures(consumer, "topic_messages", [first, second, pa.concat_tables([second, third])])
+    with_redeliveries = pa.concat_tables([second, third])
+    run_with_failures(consumer, "topic_messages", [first, second, with_redeliveries])
     consumer.flush().flush()
 
     batches = store.read(BATCHES).drop("offsets")
     assert_same_rows(batches, run_sql(ingestion_sql.CONSUME_TO_BATCH_FILES, odd_tables))
     columns = ["site_id", "msg_offset", "batch_no", "pos", *WIRE_FIELDS]
-    batched = common_sql.statement(common_sql.SITE_BATCHES, f"SELECT {','.join(columns)} FROM batched")
+    batched = common_sql.statement(
+        common_sql.SITE_BATCHES, f"SELECT {', '.join(columns)} FROM batched"
+    )
     assert_same_rows(consumer.written_readings().select(columns), run_sql(batched, odd_tables))
     bad = common_sql.statement(
         common_sql.MESSAGES,

@@ -105,13 +105,15 @@ def test_weather_summary_copes_with_continuous_values_and_a_very_common_one(spar
 
 
 def test_boxes_follow_a_slanted_boundary_on_held_out_points(spark):
-    rows = pd.DataFrame(np.random.default_rng(1).normal(size=(40_000, 2)), columns=["temp", "humidity"])
+    values = np.random.default_rng(1).normal(size=(40_000, 2))
+    rows = pd.DataFrame(values, columns=["temp", "humidity"])
     rows["prediction"] = (rows.temp + rows.humidity > 0).astype("int32")
     held_out, correct = rows[20_000:], 0
     boxes = learn_boxes(spark.createDataFrame(rows[:20_000])).toPandas()
     for box in boxes.itertuples():
-        outside = (held_out.temp <= box.temp_above) | (held_out.temp > box.temp_max)
-        outside |= (held_out.humidity <= box.humidity_above) | (held_out.humidity > box.humidity_max)
+        temp, humidity = held_out.temp, held_out.humidity
+        outside = (temp <= box.temp_above) | (temp > box.temp_max)
+        outside |= (humidity <= box.humidity_above) | (humidity > box.humidity_max)
         correct += (held_out.prediction[~outside] == box.prediction).sum()
     assert len(boxes) <= 16
     assert correct >= 0.96 * len(held_out)

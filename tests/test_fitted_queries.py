@@ -164,7 +164,8 @@ def test_trained_generations_hold_the_routed_readings_well_clustered(spark, data
         f"""SELECT file_id, pos, site_id, generation, device, {common_sql.FIVE}
             FROM points NATURAL JOIN routes WHERE fittable AND generation NOTNULL ORDER BY 1, 2""",
     )
-    results = training.train_generations_stream(spark, data_dir).orderBy("file_id", "pos").toPandas()
+    trained = training.train_generations_stream(spark, data_dir)
+    results = trained.orderBy("file_id", "pos").toPandas()
     pd.testing.assert_frame_equal(results.iloc[:, :-2], run_sql(routed, data_dir).to_pandas())
 
     for _, result_set in results.groupby(["site_id", "generation"]):

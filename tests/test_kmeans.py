@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from sitepulse.operators import kmeans
 from sitepulse.operators.kmeans import fit_clusters, fit_each_k, fit_groups, model_clusters
 from sitepulse.operators.model_variants import fit_standardized
-from sitepulse.operators.online import absorb_batches, starting_clusters
+from sitepulse.operators.models import describe_models
+from sitepulse.operators.online import absorb_batches, current_centers, starting_states
 from sitepulse.operators.prepare import assemble_features
 from sitepulse.operators.sampling import sample_exactly
-from sitepulse.operators.scoring import score_with_model
-from sitepulse.sources.model_store import save_fitted
+from sitepulse.operators.scoring import score_with_model, score_with_site_models
+from sitepulse.sources.model_store import read_spark_ml_models, save_fitted
 from tests import brute_force
 from tests.brute_force import FIVE, check_model, matrix
 from tests.made_up_tables import PROFILES
@@ -111,6 +112,17 @@ def test_a_saved_model_scores_the_same_and_is_never_overwritten(spark, tmp_path)
         save_fitted(fitted, str(tmp_path / "model"))
 
 
+def test_a_model_saved_by_spark_ml_scores_as_it_does_there(spark, tmp_path):
+    points = spark.createDataFrame(with_ids(cloud(300, site_id=7)))
+    theirs = KMeans(k=3, seed=1, maxIter=2).fit(assemble_features(points))
+    theirs.save(str(tmp_path / "site_id=7" / "model_2"))
+    versions = read_spark_ml_models(spark, f"{tmp_path}/site_id=*/*")
+    described = describe_models(versions).select("site_id", "generation", "k", "max_iter", "usable")
+    assert described.collect() == [(7, "model_2", 3, 2, True)]
+    both = score_with_site_models(points, versions), theirs.transform(assemble_features(points))
+    assert_same_rows(*(scored.select("reading_id", "prediction") for scored in both))
+
+
 @pytest.mark.parametrize("size", [1, 300, 5000])
 def test_sample_has_the_exact_size_and_ignores_row_order(spark, size):
     ids = spark.range(3000)
@@ -121,13 +133,13 @@ def test_sample_has_the_exact_size_and_ignores_row_order(spark, size):
 
 def test_online_stages_in_parallel_equal_the_sequential_run(spark, many_partitions):
     sizes = [40, 5, 90, 700, 60, 60, 1, 150, 260, *[70] * 20]
-    batches = [cloud(size, number, site_id=1, batch_no=3 * number) for number, size in enumerate(sizes)]
+    batches = [cloud(size, n, site_id=1, batch_no=3 * n) for n, size in enumerate(sizes)]
     rows = with_ids(*batches, cloud(5, site_id=2, batch_no=1))
     start = [*PROFILES, [1e3] * 5]
     models = spark.createDataFrame([(1, start), (3, start)], ["site_id", "centers"])
-    state = absorb_batches(spark.createDataFrame(rows), starting_clusters(models), task_rows=250)
-    state = state.orderBy("cluster_no").collect()
+    state = absorb_batches(spark.createDataFrame(rows), starting_states(models), task_rows=250)
+    found = current_centers(state).orderBy("cluster_no").toPandas()
 
     centers, counts = brute_force.online([matrix(batch) for batch in batches], np.array(start))
-    assert np.array([cluster.center for cluster in state]) == pytest.approx(centers, rel=1e-10)
-    assert [cluster.totals[0] for cluster in state] == list(counts)
+    assert matrix(found) == pytest.approx(centers, rel=1e-10)
+    assert list(found.n_points) == list(counts)

@@ -26,13 +26,15 @@ def apply(spark, function, texts) -> list:
 
 def test_numbers(spark):
     cases = {" 1.5\t": 1.5, "+.5E1": 5.0, "1e50": math.inf, "-INF": -math.inf, "1e-60": 0.0}
-    cases |= dict.fromkeys([None, "", "abc", "1,5", "1 5", "1_0", "١", "\xa01", "1\x00", " \x1f1", "e1"])
-    assert apply(spark, to_number, cases) == list(cases.values())
-    assert all(map(math.isnan, apply(spark, to_number, ["NaN", " nan "])))
+    cases |= dict.fromkeys([None, "", "abc", "1,5", "1 5", "1_0", "e1"])
+    cases |= dict.fromkeys(["١", "\xa01", "1\x00", " \x1f1"])
+    assert apply(spark, lambda _: to_number("text"), cases) == list(cases.values())
+    assert all(map(math.isnan, apply(spark, lambda _: to_number("text"), ["NaN", " nan "])))
 
 
 def test_flags(spark):
-    assert apply(spark, to_flag, ["true", "True", " true", "1", "false", None]) == [1, 0, 0, 0, 0, 0]
+    texts = ["true", "True", " true", "1", "false", None]
+    assert apply(spark, to_flag, texts) == [1, 0, 0, 0, 0, 0]
 
 
 def test_infinity_is_neither_dropped_nor_filled(spark):
@@ -84,7 +86,8 @@ def test_damaged_json_is_judged_as_python_judges_it(spark):
     ],
 )
 def test_field_values_are_kept_as_written(spark, payload, temp):
-    decoded = decode_payloads(spark.createDataFrame([(payload.encode(),)], "payload binary")).first()
+    messages = spark.createDataFrame([(payload.encode(),)], "payload binary")
+    decoded = decode_payloads(messages).first()
     assert (decoded.status, decoded.temp) == ("ok", temp)
 
 

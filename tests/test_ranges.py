@@ -68,7 +68,8 @@ def test_weather_needs_a_key_but_ignores_unknown_ones(stored):
 
 
 def test_bounds_reach_the_parquet_scan(stored):
-    plan = plan_text(range_filter(stored, {"temp": {"min": 22.0, "max": 22.1}}).select("prediction"))
+    in_band = range_filter(stored, {"temp": {"min": 22.0, "max": 22.1}})
+    plan = plan_text(in_band.select("prediction"))
     assert "GreaterThanOrEqual(temp,22.0), LessThanOrEqual(temp,22.1)" in plan
     assert "ReadSchema: struct<temp:float,prediction:int>" in plan
 
@@ -96,7 +97,8 @@ def test_every_request_of_a_log_gets_one_answer(spark, odd_tables, stored):
 
 @pytest.mark.parametrize("direct_boxes", [0, 2])
 def test_the_grid_for_busy_sites_gives_the_same_answers(spark, data_dir, direct_boxes):
-    log, results = (read_table(spark, data_dir, name) for name in ("api_requests", "scored_readings"))
+    log = read_table(spark, data_dir, "api_requests")
+    results = read_table(spark, data_dir, "scored_readings")
     for answer, sql in (
         (answer_ranges, results_sql.ANSWER_RANGE_REQUESTS),
         (answer_weather, results_sql.ANSWER_WEATHER_REQUESTS),

@@ -71,7 +71,8 @@ def test_a_refit_replaces_model_and_results_together_while_readers_keep_theirs(s
     results = read_results(store).toPandas()
     assert len(results) == 70
     assert list(results.prediction) == list(nearest(matrix(results), np.array(model.centers))[0])
-    assert tuples(describe_models(store.read(MODELS)).select("k", "seed", "usable")) == [(2, 5, True)]
+    described = describe_models(store.read(MODELS))
+    assert tuples(described.select("k", "seed", "usable")) == [(2, 5, True)]
 
 
 def test_results_are_json_lines_with_a_feature_vector(store):
