@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from sitepulse.workspace import lookup, ship_with_tasks
+from sitepulse.workspace import checkpoint, ship_with_tasks, sized_for_join
 
 ship_with_tasks(__name__)
 
@@ -25,21 +25,28 @@ def pack_small_groups(
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """The keys and ``count`` of the groups with more than ``size`` rows, ready for joining."""
-    return lookup(rows.groupBy(*keys).count().where(F.col("count") > size))
+    """A checkpoint of the keys and ``count`` of the groups with more than ``size`` rows."""
+    return checkpoint(rows.groupBy(*keys).count().where(F.col("count") > size))
 
 
 def pack_groups(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], size: int, name: str = "block"
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    size: int,
+    name: str = "block",
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """The keys and blocks of at most about ``size`` rows, as many as each group needs.
 
     Rows are dealt out by a hash of all their columns, so an id among those spreads even copies.
-    ``rows`` are read twice.
+    Groups are first counted in ``census``: ``rows``, or a superset that is cheaper to read.
     """
-    n_blocks = F.coalesce(F.ceil(F.col("count") / size), F.lit(1))
-    salt = F.pmod(F.xxhash64(*rows.columns), n_blocks).alias("_salt")
-    counted = rows.join(large_groups(rows, keys, size), list(keys), "left")
+    large = large_groups(rows if census is None else census, keys, size)
+    if large.isEmpty():
+        return pack_small_groups(rows, keys, columns, name)
+    salt = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col("count") / size)).alias("_salt")
+    counted = rows.join(sized_for_join(large), list(keys), "left")
     return pack_small_groups(counted, [*keys, salt], columns, name).drop("_salt")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.numbers import all_of, sum_of
 from sitepulse.operators.blocks import block_udf, large_groups, pack_groups
-from sitepulse.workspace import checkpoint, lookup, ship_with_tasks
+from sitepulse.workspace import checkpoint, lookup, ship_with_tasks, sized_for_join
 
 ship_with_tasks(__name__)
 
@@ -56,6 +56,7 @@ def count_in_boxes(
     if crowded.isEmpty():
         counts = _scan_blocks(rows, boxes, keys, columns)
     else:
+        crowded = sized_for_join(crowded)
         counts = _scan_blocks(rows, boxes.join(crowded, family, "left_anti"), keys, columns)
         counts = counts.unionByName(
             _narrow_down(rows.join(crowded, keys), boxes.join(crowded, family), family, columns)

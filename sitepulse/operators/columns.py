@@ -13,6 +13,8 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     which would parse the same text several times. It leaves the output of a generator alone, and
     filters on all other columns still reach the scan.
     """
+    if not columns:
+        return rows
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     kept = [name for name in rows.columns if name not in columns]
     in_order = dict.fromkeys([*rows.columns, *columns])

@@ -28,11 +28,12 @@ from sitepulse.operators import lloyd
 from sitepulse.operators.blocks import block_udf, large_groups, pack_small_groups
 from sitepulse.operators.lloyd import TASK_ROWS, KMeansParams, fit_afresh, fit_from, point_matrix
 from sitepulse.operators.ordered import with_row_number
+from sitepulse.operators.prepare import is_point
 from sitepulse.operators.sampling import uniform_draw
 from sitepulse.operators.scoring import with_nearest_center
 from sitepulse.operators.silhouette import with_silhouette
 from sitepulse.schema import MEASURES
-from sitepulse.workspace import checkpoint, lookup, ship_with_tasks
+from sitepulse.workspace import checkpoint, lookup, ship_with_tasks, sized_for_join
 
 ship_with_tasks(__name__)
 
@@ -82,15 +83,21 @@ def fit_groups(
     params: KMeansParams = KMeansParams(),
     starts: DataFrame | None = None,
     silhouette: bool = False,
+    census: DataFrame | None = None,
     max_group_rows: int | None = None,
     task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """One model for each value of ``keys``, which must not be null.
 
-    With ``starts`` (the keys and ``centers``) only those groups are fitted, each from its centers.
-    The groups are counted first, so ``points`` should be cheap to read again, unless
-    ``max_group_rows`` is a known bound that makes counting needless. The silhouette costs a large
-    group another scan and is left null there unless asked for.
+    A group with an infinite measure cannot be fitted, and its row has null ``centers``.
+
+    Args:
+        starts: The keys and ``centers``. Only these groups are fitted, each from its centers.
+        silhouette: Whether large groups get one too, which costs them another scan.
+        census: Where to count the groups instead of in ``points``: a superset that is cheaper to
+            read, such as the readings before they are parsed.
+        max_group_rows: A known bound on the groups' sizes, which can make counting needless.
+        task_rows: The size up to which a group is fitted inside one task.
     """
     keys = list(keys)
     drawn = _with_draw(points, keys, params)
@@ -100,14 +107,15 @@ def fit_groups(
     if max_group_rows is not None and max_group_rows <= task_rows:
         return _fit_small(drawn, keys, params, starts)
 
-    large = large_groups(drawn, keys, task_rows)
+    large = large_groups(points if census is None else census, keys, task_rows)
     n_large = large.count()
     if not n_large:
         return _fit_small(drawn, keys, params, starts)
     numbered = with_row_number(large, [], keys, _FIT)
     if starts is not None:
         numbered = numbered.join(starts, keys)
-    models = [_fit_small(drawn.join(large, keys, "left_anti"), keys, params, starts)]
+    small = drawn.join(sized_for_join(large), keys, "left_anti")
+    models = [_fit_small(small, keys, params, starts)]
     for first in range(1, n_large + 1, FITS_PER_WAVE):
         wave = checkpoint(numbered.where(F.col(_FIT).between(first, first + FITS_PER_WAVE - 1)))
         models.append(_fit_wave(drawn, wave, keys, params, silhouette))
@@ -213,12 +221,13 @@ def _fit_small(
 
 
 def _fit_block(params: KMeansParams, block: pa.RecordBatch, attempts: int = 1) -> dict:
-    in_order_of_draws = point_matrix(block).take(block[_DRAW].to_numpy().argsort(), axis=1)
-    return fit_afresh(in_order_of_draws, params, attempts)
+    points = point_matrix(block).take(block[_DRAW].to_numpy().argsort(), axis=1)
+    return fit_afresh(points, params, attempts) if np.isfinite(points).all() else {}
 
 
 def _refit_block(params: KMeansParams, block: pa.RecordBatch, start: list) -> dict:
-    return fit_from(point_matrix(block), np.array(start), params)
+    points = point_matrix(block)
+    return fit_from(points, np.array(start), params) if np.isfinite(points).all() else {}
 
 
 def _fit_prefixes(params: KMeansParams, block: pa.RecordBatch) -> list[dict]:
@@ -233,13 +242,13 @@ def _fit_prefixes(params: KMeansParams, block: pa.RecordBatch) -> list[dict]:
 def _fit_wave(
     points: DataFrame, wave: DataFrame, keys: list[str], params: KMeansParams, silhouette: bool
 ) -> DataFrame:
-    fits = {
-        group[_FIT]: _Fit.of(params, group["count"], group.asDict().get(_START))
-        for group in wave.drop(*keys).collect()
-    }
+    starts = {group[_FIT]: group.asDict().get(_START) for group in wave.drop(*keys).collect()}
     names = F.broadcast(wave.select(*keys, _FIT))
     with _cached(points.join(names, keys).drop(*keys)) as cached:
-        return _fit_together(cached, fits, silhouette).join(names, _FIT).drop(_FIT)
+        groups = cached.groupBy(_FIT).agg(F.count("*"), F.bool_and(is_point())).collect()
+        fits = {n: _Fit.of(params, size, starts[n]) for n, size, finite in groups if finite}
+        failed = _fit_table(wave.sparkSession, {n: {} for n, *_ in groups if n not in fits}, _MODEL)
+        return _fit_together(cached, fits, silhouette).union(failed).join(names, _FIT).drop(_FIT)
 
 
 def _fit_together(points: DataFrame, fits: dict[int, _Fit], silhouette: bool) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.geometry import distances_to, position_of_least
 from sitepulse.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros
+from sitepulse.operators import prepare
 from sitepulse.operators.blocks import block_udf, pack_groups
 from sitepulse.operators.lloyd import point_matrix, squared_distances
 from sitepulse.operators.models import most_centers, newest_models, usable_models
@@ -65,18 +66,20 @@ def compare_generations(points: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def errors_by_model_age(points: DataFrame, models: DataFrame) -> DataFrame:
-    """Every model's squared error on its site's later points, by whole days since it was saved.
+def errors_by_model_age(readings: DataFrame, models: DataFrame) -> DataFrame:
+    """Every model's squared error on its site's later wire readings, by its age in whole days.
 
     Blocks of points meet blocks of models and give one sum per model and day, so a large site is
     shared by many tasks and no row is made for a single point and model.
     """
     landed = epoch_micros("landed_at").alias("landed")
-    points = checkpoint(points.select("reading_id", "site_id", landed, *MEASURES))
+    points = prepare.points(readings.select("reading_id", "site_id", landed, *MEASURES))
     versions = usable_models(models).select(
         "model_id", *SET_KEY, "centers", epoch_micros("saved_at").alias("saved")
     )
-    point_blocks = pack_groups(points, ["site_id"], ["landed", *MEASURES], _BLOCK_POINTS, "points")
+    point_blocks = pack_groups(
+        points, ["site_id"], ["landed", *MEASURES], _BLOCK_POINTS, "points", census=readings
+    )
     model_blocks = pack_groups(versions, ["site_id"], versions.columns, _BLOCK_MODELS, "models")
     sums = block_udf(
         _sum_errors,

@@ -28,7 +28,7 @@ from sitepulse.operators.lloyd import (
 from sitepulse.operators.models import most_centers
 from sitepulse.operators.ordered import with_running_sum
 from sitepulse.schema import BATCH_KEY, MEASURES
-from sitepulse.workspace import checkpoint, lookup, ship_with_tasks
+from sitepulse.workspace import checkpoint, lookup, ship_with_tasks, sized_for_join
 
 ship_with_tasks(__name__)
 
@@ -56,21 +56,32 @@ def current_centers(states: DataFrame) -> DataFrame:
     return centers.select("site_id", "cluster_no", size.cast("bigint").alias("n_points"), *means)
 
 
-def absorb_batches(points: DataFrame, states: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
-    """The states after all batches in ``points``, for the sites with both points and a state."""
-    states = lookup(states)
-    points = checkpoint(points.join(states, "site_id", "left_semi"))
-    large = large_groups(points, ["site_id"], task_rows)
-    absorbed = (
-        pack_small_groups(points.join(large, "site_id", "left_anti"), ["site_id"], _PACKED)
-        .join(states, "site_id")
+def absorb_batches(
+    points: DataFrame,
+    states: DataFrame,
+    census: DataFrame | None = None,
+    task_rows: int = TASK_ROWS,
+) -> DataFrame:
+    """The states after all batches in ``points``, for the sites with both points and a state.
+
+    Sites are first counted in ``census``: ``points``, or a superset that is cheaper to read.
+    """
+    large = large_groups(points if census is None else census, ["site_id"], task_rows)
+    if large.isEmpty():
+        return _absorb_whole(points, states)
+    large = sized_for_join(large)
+    pieces = _pack_stages(points.join(large, "site_id", "left_semi"), task_rows)
+    in_stages = _absorb_stages(pieces, checkpoint(states.join(large, "site_id", "left_semi")))
+    return _absorb_whole(points.join(large, "site_id", "left_anti"), states).unionByName(in_stages)
+
+
+def _absorb_whole(points: DataFrame, states: DataFrame) -> DataFrame:
+    return (
+        pack_small_groups(points, ["site_id"], _PACKED)
+        .join(lookup(states), "site_id")
         .withColumn("totals", _plus(F.col("totals"), _gain_from("totals")))
         .select(states.columns)
     )
-    if large.isEmpty():
-        return absorbed
-    pieces = _pack_stages(points.join(large, "site_id", "left_semi"), task_rows)
-    return absorbed.unionByName(_absorb_stages(pieces, states))
 
 
 def _pack_stages(points: DataFrame, task_rows: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.functions.numbers import all_of, how_many, is_finite, is_number, to_flag, to_number
+from sitepulse.functions.ranges import Ranges, within_ranges
 from sitepulse.functions.times import reading_second
 from sitepulse.operators.columns import with_columns_once
 from sitepulse.schema import FLAGS, MEASURES
@@ -34,8 +35,9 @@ def encode_flags(readings: DataFrame, flags: Sequence[str] = FLAGS) -> DataFrame
 
 
 def typed_readings(readings: DataFrame) -> DataFrame:
-    """Every reading, with numeric measures and flags."""
-    return encode_flags(cast_measures(readings))
+    """Every reading with numeric measures, and with numeric flags where it has any."""
+    flags = [flag for flag in FLAGS if flag in readings.columns]
+    return encode_flags(cast_measures(readings), flags)
 
 
 def drop_invalid(typed: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -66,6 +68,14 @@ def points(readings: DataFrame) -> DataFrame:
     return typed_readings(readings).where(is_point())
 
 
+def points_within(readings: DataFrame, ranges: Ranges) -> DataFrame:
+    """The points within ranges on measures. Other measures are parsed only for those rows."""
+    bounded = cast_measures(readings, list(ranges))
+    inside = bounded.where(within_ranges(bounded.schema, ranges))
+    others = [measure for measure in MEASURES if measure not in ranges]
+    return cast_measures(inside, others).where(is_point())
+
+
 def with_second(readings: DataFrame) -> DataFrame:
     """Add ``second``, the reading's own clock in epoch seconds, null if it is not believable."""
     return with_columns_once(readings, {"second": reading_second("ts")})

@@ -13,13 +13,16 @@ def uniform_draw(columns: Sequence[str], seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
 
 
-def sample_exactly(rows: DataFrame, unique_id: str, size: int, seed: int = 1) -> DataFrame:
+def sample_exactly(
+    rows: DataFrame, unique_id: str, size: int, seed: int = 1, census: DataFrame | None = None
+) -> DataFrame:
     """``size`` rows without replacement, each equally likely; all rows if there are fewer.
 
-    These are the rows with the lowest draws. Only about twice as many are ever sorted.
+    These are the rows with the lowest draws. Only about twice as many are ever sorted, going by
+    the count of ``census``: ``rows``, or a superset that is cheaper to read.
     """
     draw = uniform_draw([unique_id], seed)
-    rate = 2 * size / max(rows.count(), 1)
+    rate = 2 * size / max((rows if census is None else census).count(), 1)
     while True:
         sample = checkpoint(rows.where(draw < rate).orderBy(draw, unique_id).limit(size))
         if rate >= 1 or sample.count() == size:

@@ -15,7 +15,7 @@ from sitepulse.functions.numbers import how_many, is_finite
 from sitepulse.operators.models import most_centers, newest_models, usable_models
 from sitepulse.operators.ordered import with_previous
 from sitepulse.schema import MEASURES
-from sitepulse.workspace import lookup
+from sitepulse.workspace import checkpoint, sized_for_join
 
 
 def with_nearest_center(
@@ -51,8 +51,9 @@ def score_with_models(
     distance: str = SQUARED_DISTANCE,
 ) -> DataFrame:
     """Score each point with the model that shares its ``keys``, and add that model's columns."""
-    models = lookup(models)
-    return with_nearest_center(points.join(models, list(keys), how), most_centers(models), distance)
+    models = checkpoint(models)
+    paired = points.join(sized_for_join(models), list(keys), how)
+    return with_nearest_center(paired, most_centers(models), distance)
 
 
 def score_with_newest_model(points: DataFrame, versions: DataFrame) -> DataFrame:
@@ -68,11 +69,11 @@ def score_with_site_models(
     return score_with_models(points, newest, ["site_id"], distance=distance)
 
 
-def score_as_of_landing(points: DataFrame, versions: DataFrame) -> DataFrame:
-    """Score each point with the model that was its site's newest at ``landed_at``.
+def models_in_force(readings: DataFrame, versions: DataFrame) -> DataFrame:
+    """For each ``site_id`` and ``landed_at``, the model that was then the site's newest, or nulls.
 
     Landings and saves are merged into one timeline per site, so the cost does not multiply with
-    the number of versions. Points that landed before any model stay, with null in place of one.
+    the number of versions.
     """
     saves = usable_models(versions).select(
         "site_id",
@@ -81,7 +82,7 @@ def score_as_of_landing(points: DataFrame, versions: DataFrame) -> DataFrame:
         "model_id",
         F.struct("model_id", "generation", "centers").alias("saved"),
     )
-    landings = points.select("site_id", "landed_at", F.lit(True).alias("is_landing")).distinct()
+    landings = readings.select("site_id", "landed_at", F.lit(True).alias("is_landing")).distinct()
     timeline = with_previous(
         saves.unionByName(landings, allowMissingColumns=True),
         ["site_id"],
@@ -89,8 +90,7 @@ def score_as_of_landing(points: DataFrame, versions: DataFrame) -> DataFrame:
         F.col("saved"),
         "in_force",
     )
-    in_force = timeline.where("is_landing").select("site_id", "landed_at", "in_force.*")
-    return score_with_models(points, in_force, ["site_id", "landed_at"], "left")
+    return timeline.where("is_landing").select("site_id", "landed_at", "in_force.*")
 
 
 def fill_from_centers(typed: DataFrame, versions: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from sitepulse.operators.lloyd import point_matrix, squared_distances
 from sitepulse.operators.models import most_centers
 from sitepulse.operators.sampling import uniform_draw
 from sitepulse.schema import MEASURES
-from sitepulse.workspace import lookup, ship_with_tasks
+from sitepulse.workspace import checkpoint, lookup, ship_with_tasks, sized_for_join
 
 ship_with_tasks(__name__)
 
@@ -53,7 +53,7 @@ def with_silhouette(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count("*").alias("size"), moments.alias("moments")
     )
     listed = F.array_sort(F.collect_list(F.struct("prediction", "size", "moments")))
-    sets = lookup(
+    sets = checkpoint(
         clusters.groupBy(*keys).agg(
             listed["prediction"].alias("_labels"),
             listed["size"].alias("_sizes"),
@@ -62,7 +62,8 @@ def with_silhouette(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     to_each = distances_to("_moments", most_centers(sets, "_moments"), _MEAN_SQUARED_DISTANCE)
     own_slot = (F.array_position("_labels", F.col("prediction")) - 1).cast("int")
-    measured = scored.join(sets, list(keys)).withColumns({"_means": to_each, "_slot": own_slot})
+    paired = scored.join(sized_for_join(sets), list(keys))
+    measured = paired.withColumns({"_means": to_each, "_slot": own_slot})
 
     means, slot, others = F.col("_means"), F.col("_slot"), F.col("_others")
     without_own = F.concat(

@@ -84,5 +84,5 @@ def generation_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """How models age: each one's error on the readings that landed after it, day by day."""
     return model_reports.errors_by_model_age(
-        points(landed_readings(spark, data_dir)), saved_models(spark, data_dir)
+        landed_readings(spark, data_dir), saved_models(spark, data_dir)
     )

@@ -38,7 +38,7 @@ def fill_missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the readings into a clean and a quarantine table, and give each bad measure a reason."""
+    """Split the readings into a clean and a quarantine table, with a reason per bad measure."""
     checked = quality.with_problems(landed_readings(spark, data_dir))
     destination = F.when(F.isnull("problems"), "clean").otherwise("quarantine")
     tables = write_table(
@@ -76,7 +76,7 @@ def device_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_generations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each site's batches to their generations, write the training table, list the batches."""
-    valid = checkpoint(prepare.valid_readings(landed_readings(spark, data_dir)))
+    valid = prepare.valid_readings(landed_readings(spark, data_dir))
     routes = checkpoint(generations.route_site_batches(valid))
     routed = generations.routed_readings(valid, routes)
     write_table(routed, new_folder(spark, "training-table"), ["generation"])
@@ -92,7 +92,6 @@ def route_generations_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's training sets if later generations also learn from the earlier batches."""
     valid = prepare.valid_readings(landed_readings(spark, data_dir))
-    valid = checkpoint(valid.select("reading_id", *BATCH_KEY, *MEASURES))
     sets = generations.training_sets(valid, cumulative=True)
     return sets.select("generation", "reading_id", *BATCH_KEY, "inherited")
 

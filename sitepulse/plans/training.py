@@ -11,8 +11,8 @@ from sitepulse.operators.cluster_boxes import learn_boxes
 from sitepulse.operators.kmeans import model_clusters
 from sitepulse.operators.lloyd import KMeansParams
 from sitepulse.operators.models import newest_models
-from sitepulse.operators.prepare import from_known_devices, points, valid_readings
-from sitepulse.operators.result_queries import range_filter, weather_matches
+from sitepulse.operators.prepare import from_known_devices, points, points_within, valid_readings
+from sitepulse.operators.result_queries import weather_matches
 from sitepulse.operators.sampling import sample_exactly
 from sitepulse.plans.common import WANTED_WEATHER, landed_readings, new_store, saved_models
 from sitepulse.schema import BATCH_KEY, GENERATION_LIMITS, MEASURES, SET_KEY, TYPED_SCHEMA
@@ -22,7 +22,7 @@ from sitepulse.sources.result_store import read_results
 from sitepulse.sources.tables import read_table, stream_table, write_table
 from sitepulse.streaming.all_stages import run_all_stages
 from sitepulse.streaming.training import REFITS, Training
-from sitepulse.workspace import checkpoint, lookup, new_folder
+from sitepulse.workspace import new_folder, sized_for_join
 
 _LOG = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def train_generations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job on the batch files, and return its results with their silhouettes."""
     job = Training(new_store(spark, "training"))
     job.catch_up(stream_table(spark, data_dir, "batch_files"))
-    silhouettes = lookup(job.store.read(REFITS).select(*SET_KEY, "silhouette"))
+    silhouettes = sized_for_join(job.store.read(REFITS).select(*SET_KEY, "silhouette"))
     return (
         read_results(job.store)
         .join(silhouettes, list(SET_KEY))
@@ -73,18 +73,21 @@ def fit_fleet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clusters_for_temperature_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw readings to an answer: which clusters do those of 22.0 to 22.1 degrees fall in?"""
-    fleet = checkpoint(_fleet_points(spark, data_dir))
-    model = kmeans.fit_clusters(fleet).select("centers")
-    scored = scoring.score_with_model(range_filter(fleet, TEMPERATURE_BAND), model)
+    model = kmeans.fit_clusters(_fleet_points(spark, data_dir)).select("centers")
+    in_band = points_within(landed_readings(spark, data_dir), TEMPERATURE_BAND)
+    scored = scoring.score_with_model(in_band, model)
     center = coordinates(F.col("centers")[F.col("prediction")], "center_")
     return scored.select("reading_id", "humidity", "temp", "prediction", *center)
 
 
 def fit_fleet_generations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild three successive fleet-wide generations, each with its model and scored readings."""
-    fleet = checkpoint(points(landed_readings(spark, data_dir)))
-    routed = generations.routed_readings(fleet, generations.route_fleet_batches(fleet))
-    models = _saved(kmeans.fit_groups(routed, ["generation"], silhouette=True, task_rows=0))
+    fleet = points(landed_readings(spark, data_dir))
+    routes = generations.route_fleet_batches(fleet)
+    routed = generations.routed_readings(fleet, routes)
+    # A generation is a third of everything, so none is fitted in a task and none needs counting.
+    fitted = kmeans.fit_groups(routed, ["generation"], silhouette=True, census=routes, task_rows=0)
+    models = _saved(fitted)
     scored = scoring.score_with_models(routed, models, ["generation"])
     with new_store(spark, "fleet-results").delivery() as delivery:
         delivery.write(FLEET_RESULTS, scored)
@@ -94,7 +97,7 @@ def fit_fleet_generations(spark: SparkSession, data_dir: str) -> DataFrame:
 def refit_quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every refit of every site's generations: centers and silhouette, batch by batch."""
     valid = valid_readings(landed_readings(spark, data_dir))
-    sets = generations.training_sets(checkpoint(valid.select("reading_id", *BATCH_KEY, *MEASURES)))
+    sets = generations.training_sets(valid.select("reading_id", *BATCH_KEY, *MEASURES))
     refits = kmeans.fit_after_each_batch(sets, SET_KEY, max_group_rows=GENERATION_LIMITS[-1])
     return model_clusters(refits).select(
         *BATCH_KEY, "cluster_no", "generation", "n_total", *MEASURES, "n_points", "silhouette"
@@ -103,21 +106,20 @@ def refit_quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_batch_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a model of every batch. Those with an infinite measure are reported instead."""
-    valid = valid_readings(landed_readings(spark, data_dir))
-    valid = checkpoint(valid.select("reading_id", *BATCH_KEY, *MEASURES))
-    report = new_folder(spark, "failed-batches")
-    failed = lookup(write_table(generations.batch_counts(valid).where("not fittable"), report))
-    if not failed.isEmpty():
-        _LOG.warning("Batches with an infinite measure were not fitted; see %s", report)
-    models = kmeans.fit_groups(valid.join(failed, list(BATCH_KEY), "left_anti"), BATCH_KEY)
-    return model_clusters(_saved(models)).select(*BATCH_KEY, *_CLUSTER_WITH_COST)
+    readings = landed_readings(spark, data_dir).select("reading_id", *BATCH_KEY, *MEASURES)
+    fitted = kmeans.fit_groups(valid_readings(readings), BATCH_KEY, census=readings)
+    path = new_folder(spark, "batch-models")
+    models = save_fitted(fitted, path)
+    if n_failed := models.where(F.isnull("centers")).count():
+        _LOG.warning("%d batches have an infinite measure and so no centers in %s", n_failed, path)
+    return model_clusters(models).select(*BATCH_KEY, *_CLUSTER_WITH_COST)
 
 
 def fit_device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each device's own three states, which a shared model hides behind those of places."""
-    known = points(from_known_devices(landed_readings(spark, data_dir)))
-    known = checkpoint(known.select("reading_id", "device", *MEASURES))
-    models = kmeans.fit_groups(known, ["device"])
+    known = from_known_devices(landed_readings(spark, data_dir))
+    readings = known.select("reading_id", "device", *MEASURES)
+    models = kmeans.fit_groups(points(readings), ["device"], census=readings)
     return model_clusters(_saved(models)).select("device", *_CLUSTER_WITH_COST)
 
 
@@ -131,14 +133,15 @@ def refine_fleet_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 def refine_site_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit every site's newest model on that site's readings, each stopping on its own."""
     starts = newest_models(saved_models(spark, data_dir), ["site_id"])
-    by_site = checkpoint(points(landed_readings(spark, data_dir)).select("site_id", *MEASURES))
-    models = _saved(kmeans.fit_groups(by_site, ["site_id"], starts=starts), init_mode="saved")
+    readings = landed_readings(spark, data_dir).select("site_id", *MEASURES)
+    refitted = kmeans.fit_groups(points(readings), ["site_id"], starts=starts, census=readings)
+    models = _saved(refitted, init_mode="saved")
     return model_clusters(models).select("site_id", *_CLUSTER, "n_rounds")
 
 
 def fit_scaled_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster standardized measures, so the gases count as much as humidity and temperature."""
-    model = model_variants.fit_standardized(checkpoint(_fleet_points(spark, data_dir)))
+    model = model_variants.fit_standardized(_fleet_points(spark, data_dir))
     return model_clusters(_saved(model)).select(*_CLUSTER_WITH_COST)
 
 
@@ -152,8 +155,8 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_clusters_on_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend the training limit on a fair sample instead of the first arrivals; score everything."""
-    fleet = checkpoint(_fleet_points(spark, data_dir))
-    sample = sample_exactly(fleet, "reading_id", GENERATION_LIMITS[-1])
+    fleet, readings = _fleet_points(spark, data_dir), landed_readings(spark, data_dir)
+    sample = sample_exactly(fleet, "reading_id", GENERATION_LIMITS[-1], census=readings)
     folder = new_folder(spark, "sampled-model")
     write_table(sample.select("reading_id"), f"{folder}/reading_ids")
     model = save_fitted(model_variants.fit_on_sample(fleet, sample), f"{folder}/model")

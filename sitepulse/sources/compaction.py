@@ -8,7 +8,7 @@ from sitepulse.operators.prepare import is_valid, typed_readings, with_second
 from sitepulse.schema import TYPED_SCHEMA
 from sitepulse.sources.batch_files import FILE_KEY, file_readings
 from sitepulse.sources.deliveries import DeliveryStore, Table
-from sitepulse.workspace import checkpoint, lookup, spread
+from sitepulse.workspace import checkpoint, sized_for_join, spread
 
 _SOURCE = "site_id bigint, file_id bigint"
 LOADED_FILES = Table("files", f"{_SOURCE}, file_name string, modified_at timestamp_ntz")
@@ -27,9 +27,10 @@ def load_files(store: DeliveryStore, files: DataFrame) -> None:
     time go to the quarantine.
     """
     key = list(FILE_KEY)
-    unloaded = lookup(files.select(key).join(store.read(LOADED_FILES), key, "left_anti"))
+    unloaded = checkpoint(files.select(key).join(store.read(LOADED_FILES), key, "left_anti"))
     if unloaded.isEmpty():
         return
+    unloaded = sized_for_join(unloaded)
     texts = spread(files.select(*key, "file_text")).join(unloaded, key, "left_semi")
     readings = checkpoint(typed_readings(with_second(file_readings(texts)))).withColumn(
         "reading_date", from_epoch_seconds(F.col("second")).cast("date")

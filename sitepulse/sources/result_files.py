@@ -18,7 +18,7 @@ from sitepulse.operators.columns import with_columns_once
 from sitepulse.operators.generations import check_generation
 from sitepulse.schema import GENERATIONS, MEASURES
 from sitepulse.sources.text_files import folder_below_site, read_lines, site_of
-from sitepulse.workspace import checkpoint, lookup, spread
+from sitepulse.workspace import checkpoint, lookup, sized_for_join, spread
 
 _LOG = logging.getLogger(__name__)
 
@@ -130,7 +130,7 @@ class ResultFiles:
         )
 
     def _damaged_files(self, records: DataFrame) -> DataFrame:
-        damaged = lookup(
+        damaged = checkpoint(
             records.where("bad")
             .groupBy(*_FILE_KEY)
             .agg(F.count("*").alias("n_bad"), F.min("line_no").alias("first_bad_line"))
@@ -138,7 +138,7 @@ class ResultFiles:
         if not damaged.isEmpty():
             damaged.write.parquet(self.report_folder, mode="append")
             _LOG.warning("Left out the damaged result files listed in %s", self.report_folder)
-        return damaged
+        return sized_for_join(damaged)
 
 
 def _has_result_name() -> Column:

@@ -14,15 +14,14 @@ from sitepulse.functions.times import epoch_second, from_epoch_seconds, round_do
 from sitepulse.operators.conditions import STAY_KEY, merge_stays, short_stays
 from sitepulse.operators.models import newest_models
 from sitepulse.operators.online import absorb_batches, current_centers, starting_states
-from sitepulse.operators.prepare import cast_measures, device_points, is_point, points
-from sitepulse.operators.scoring import score_as_of_landing, score_with_site_models
+from sitepulse.operators.prepare import device_points, points
+from sitepulse.operators.scoring import models_in_force, score_with_models, score_with_site_models
 from sitepulse.schema import BATCH_KEY, MEASURES, PLACE_KEY, TOPIC
 from sitepulse.sources.deliveries import Delivery, DeliveryStore, Table
 from sitepulse.sources.messages import decode_payloads, on_topic
 from sitepulse.streaming.job import StreamJob
 from sitepulse.streaming.merging import add_to_totals, with_stored_rows
 from sitepulse.streaming.offsets import take_unseen
-from sitepulse.workspace import checkpoint
 
 SCORES = Table(
     "scores",
@@ -55,10 +54,12 @@ class LiveScoring(_ModelJob):
     """Scores each point once, with the model that was its site's newest when the point landed."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return points(stream).select("reading_id", *PLACE_KEY, "landed_at", *MEASURES)
+        return stream.select("reading_id", *PLACE_KEY, "landed_at", *MEASURES)
 
     def process(self, rows: DataFrame, delivery: Delivery) -> None:
-        delivery.write(SCORES, score_as_of_landing(checkpoint(rows), self.load_models()))
+        models = models_in_force(rows, self.load_models())
+        scored = score_with_models(points(rows), models, ["site_id", "landed_at"], "left")
+        delivery.write(SCORES, scored)
 
     def scores(self) -> DataFrame:
         return self.store.read(SCORES)
@@ -75,11 +76,11 @@ class ClusterOccupancy(_ModelJob):
     step_seconds: int = 300
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        readings = cast_measures(decode_payloads(on_topic(stream, self.topic)))
-        return readings.select("site_id", "msg_offset", "received_at", *MEASURES)
+        readings = decode_payloads(on_topic(stream, self.topic))
+        return points(readings).select("site_id", "msg_offset", "received_at", *MEASURES)
 
     def process(self, rows: DataFrame, delivery: Delivery) -> None:
-        unseen = take_unseen(rows.where(is_point()), delivery)
+        unseen = take_unseen(rows, delivery)
         slot = round_down(epoch_second("received_at"), self.step_seconds)
         counts = (
             score_with_site_models(unseen, self.load_models())
@@ -136,13 +137,13 @@ class OnlineCenters(_ModelJob):
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return points(stream).select("reading_id", *BATCH_KEY, *MEASURES)
+        return stream.select("reading_id", *BATCH_KEY, *MEASURES)
 
     def process(self, rows: DataFrame, delivery: Delivery) -> None:
         known = self.store.read(ONLINE_STATES)
         saved = starting_states(newest_models(self.load_models(), ["site_id"]))
         states = known.unionByName(saved.join(known, "site_id", "left_anti"))
-        delivery.write(ONLINE_STATES, absorb_batches(rows, states))
+        delivery.write(ONLINE_STATES, absorb_batches(points(rows), states, census=rows))
 
     def centers(self) -> DataFrame:
         return current_centers(self.store.read(ONLINE_STATES))

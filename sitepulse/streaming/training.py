@@ -20,7 +20,7 @@ from sitepulse.sources.deliveries import Delivery, DeliveryStore, Table
 from sitepulse.sources.model_store import MODELS, metadata_json
 from sitepulse.sources.result_store import replace_results
 from sitepulse.streaming.job import StreamJob
-from sitepulse.workspace import checkpoint, lookup, spread
+from sitepulse.workspace import checkpoint, lookup, sized_for_join, spread
 
 _LOG = logging.getLogger(__name__)
 
@@ -76,9 +76,9 @@ class Training(StreamJob):
         )
         sites = lookup(arrived.select("site_id").distinct())
         history = self.store.read(LEDGER).join(sites, "site_id", "left_semi")
-        files = lookup(arrived.join(history, key, "left_anti"))
+        files = checkpoint(arrived.join(history, key, "left_anti"))
 
-        texts = spread(rows.select(*key, "file_text")).join(files, key, "left_semi")
+        texts = spread(rows.select(*key, "file_text")).join(sized_for_join(files), key, "left_semi")
         if not files.where(F.col("n_copies") > 1).isEmpty():
             texts = texts.dropDuplicates(key)
         readings = checkpoint(valid_readings(file_readings(texts)))
@@ -119,7 +119,7 @@ class Training(StreamJob):
     def _refit(self, trained: DataFrame, readings: DataFrame, delivery: Delivery) -> None:
         """Store the readings of trained files, then refit, save and rescore their whole sets."""
         rows_before = (F.col("training_rows") - F.col("n_rows")).alias("rows_before")
-        routes = lookup(trained.select(*FILE_KEY, "generation", rows_before))
+        routes = sized_for_join(trained.select(*FILE_KEY, "generation", rows_before))
         delivery.write(TRAINING_ROWS, readings.join(routes, list(FILE_KEY)))
 
         versions = lookup(
@@ -137,11 +137,12 @@ class Training(StreamJob):
             silhouette=True,
             max_group_rows=self.limits[-1],
         )
-        models = lookup(fitted.join(versions, list(SET_KEY)))
+        models = checkpoint(fitted.join(versions, list(SET_KEY)))
         delivery.write(MODELS, models.withColumn("metadata_json", metadata_json(self.params)))
         delivery.write(REFITS, models.withColumn("n_points", total_size()))
 
-        scored = with_nearest_center(points.join(models, list(SET_KEY)), self.params.k)
+        paired = points.join(sized_for_join(models), list(SET_KEY))
+        scored = with_nearest_center(paired, self.params.k)
         replace_results(delivery, scored)
         first_files = scored.where(F.col("rows_before") < PREVIEW_ROWS)
         delivery.write(PREVIEWS, first_rows(first_files, SET_KEY, _ROW_ORDER, "row_no"))
@@ -151,10 +152,8 @@ def _continue_sum(
     files: DataFrame, history: DataFrame, keys: Sequence[str], value: Column, name: str
 ) -> DataFrame:
     """Add a running sum over the files that starts where the ledger's column ``name`` left off."""
-    reached = lookup(history.groupBy(*keys).agg(F.max(name).alias("reached")))
-    return (
-        with_running_sum(files, keys, _FILE_ORDER, value, name)
-        .join(reached, list(keys), "left")
-        .withColumn(name, F.col(name) + F.coalesce("reached", F.lit(0)))
-        .drop("reached")
-    )
+    reached = history.groupBy(*keys).agg(F.max(name).alias("step"))
+    # The rows that carry the ledger's sums have no time, and so sort before their keys' files.
+    steps = files.withColumn("step", value).unionByName(reached, allowMissingColumns=True)
+    sums = with_running_sum(steps, keys, _FILE_ORDER, F.col("step"), name)
+    return sums.where(F.isnotnull("file_id")).drop("step")

@@ -10,6 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitepulse.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -20,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="sitepulse-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -41,14 +43,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join whose other side may have a hot key.
+    """Compute the smaller side of a join once, and choose the join by its measured size."""
+    return sized_for_join(checkpoint(rows))
+
+
+def sized_for_join(stored: DataFrame) -> DataFrame:
+    """Mark stored rows, a checkpoint or a table, for a join whose other side may have a hot key.
 
-    The rows are computed once and measured. Up to ``BROADCAST_BYTES`` they are broadcast, so the
-    large side is not shuffled at all. Beyond that both sides are shuffled, and adaptive execution
-    splits the hot key over many tasks; it can only do so because the checkpoint has separated the
-    join from the aggregation that usually produces such a side.
+    Up to ``BROADCAST_BYTES`` they are broadcast, so the large side is not shuffled at all. Beyond
+    that both sides are shuffled, and adaptive execution splits the hot key over many tasks. It
+    could not do so if this side came straight from an aggregation.
     """
-    stored = checkpoint(rows)
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(stored.columns)
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored.hint("merge")

@@ -76,6 +76,16 @@ def test_large_and_small_groups_are_fitted_in_several_waves(spark, monkeypatch):
     assert list(clusters.cost[clusters.device == "stuck"]) == [0]
 
 
+def test_an_infinite_measure_fails_only_its_own_group(spark):
+    broken = [cloud(1, device=name, temp=np.float32("inf")) for name in ("large", "small")]
+    rows = with_ids(cloud(200, device="large"), cloud(200, device="sound"), *broken)
+    points = spark.createDataFrame(rows)
+    census = points.union(points.withColumn("device", F.lit("no points")))
+    models = fit_groups(points, ["device"], census=census, task_rows=100).collect()
+    failed = {model.device: model.centers is None for model in models}
+    assert failed == {"large": True, "small": True, "sound": False}
+
+
 @pytest.mark.parametrize("task_rows", [10, 1000])
 def test_spread_refit_takes_the_same_steps_as_lloyd(spark, task_rows):
     rows = with_ids(cloud(4000, site_id=1), cloud(1500, 1, site_id=2), cloud(9, site_id=3))
