@@ -1,3 +1,10 @@
 """Spark jobs that ingest, cluster and query environmental sensor telemetry from many sites."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the few functions of this package that they call, so executors need not install it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

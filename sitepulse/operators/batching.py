@@ -24,9 +24,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.times import MICROS_PER_SECOND
 from sitepulse.operators.ordered import SLICE, range_slices
-from sitepulse.workspace import partition_count, ship_with_tasks
-
-ship_with_tasks(__name__)
+from sitepulse.workspace import partition_count
 
 _KEY, _TIME, _FIRST_NO, _FIRST_CLOCK = "_key", "_time", "_first_no", "_first_clock"
 

@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.numbers import all_of, sum_of
 from sitepulse.operators.blocks import block_udf, large_groups, pack_groups
-from sitepulse.workspace import checkpoint, lookup, ship_with_tasks, sized_for_join
-
-ship_with_tasks(__name__)
+from sitepulse.workspace import checkpoint, lookup, sized_for_join
 
 # The most boxes of one group and shape that the rows are scanned for. Scanning a row for this many
 # costs about as much as placing it in the grids.

@@ -2,79 +2,74 @@
 
 Spark ML fits one model per series of jobs and cannot start from saved centers. Here a group of up
 to ``TASK_ROWS`` points is fitted inside a task after a single shuffle. Larger groups stay spread
-over the cluster and are fitted together: each iteration is one scan that aggregates the cluster
-means of all of them.
+over the cluster and are fitted together, with one scan per iteration (see ``large_fits``).
 
 A model is one row: its keys, ``centers``, the ``sizes`` and ``costs`` (summed squared distances) of
 its clusters, its ``silhouette`` and the number of iterations run, ``n_rounds``. Fresh fits number
 their centers in lexicographic order and do not depend on how the rows are ordered or partitioned.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from dataclasses import replace
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from sitepulse.functions.geometry import coordinates
-from sitepulse.operators import lloyd
 from sitepulse.operators.blocks import block_udf, large_groups, pack_small_groups
-from sitepulse.operators.lloyd import TASK_ROWS, KMeansParams, fit_afresh, fit_from, point_matrix
+from sitepulse.operators.large_fits import DRAW, GROUP, Fit, SpreadPoints, spread_points
+from sitepulse.operators.lloyd import (
+    MODEL_SCHEMA,
+    TASK_ROWS,
+    KMeansParams,
+    fit_afresh,
+    fit_from,
+    point_matrix,
+)
 from sitepulse.operators.ordered import with_row_number
-from sitepulse.operators.prepare import is_point
 from sitepulse.operators.sampling import uniform_draw
-from sitepulse.operators.scoring import with_nearest_center
-from sitepulse.operators.silhouette import with_silhouette
 from sitepulse.schema import MEASURES
-from sitepulse.workspace import checkpoint, lookup, ship_with_tasks, sized_for_join
+from sitepulse.workspace import checkpoint, lookup, sized_for_join
 
-ship_with_tasks(__name__)
-
-# How many large groups are fitted together. This bounds the centers fetched and broadcast.
+# How many large groups are fitted together. This bounds what is fetched and broadcast for them.
 FITS_PER_WAVE = 2_000
-# A large group's first centers are the best of several fits on about this many of its points.
-SEED_POINTS = 20_000
-SEED_ATTEMPTS = 4
 
-_FIT, _DRAW, _START = "_fit", "_draw", "_start"
-_PACKED = (_DRAW, *MEASURES)
-_CENTERS = "centers array<array<double>>"
-_MODEL = f"{_CENTERS}, sizes array<bigint>, costs array<double>, silhouette double, n_rounds int"
+_PACKED = (DRAW, *MEASURES)
 
 
 def fit_clusters(
     points: DataFrame, params: KMeansParams = KMeansParams(), silhouette: bool = False
 ) -> DataFrame:
     """One fresh model of all points, or none if there are no points."""
-    with _cached(_with_draw(points, [], params).withColumn(_FIT, F.lit(0))) as cached:
-        return _fit_together(cached, {0: _Fit.of(params, cached.count())}, silhouette).drop(_FIT)
+    with _as_one_group(points, params) as spread:
+        fits = [Fit.of(group, params) for group in spread.sizes]
+        spread.run(fits)
+        return spread.models(fits, silhouette).drop(GROUP)
 
 
 def refine_clusters(
     points: DataFrame, start: DataFrame, params: KMeansParams = KMeansParams()
 ) -> DataFrame:
     """The one model in ``start``, if any, refitted on all points. Centers keep their numbers."""
-    with _cached(points.select(*MEASURES, F.lit(0).alias(_FIT))) as cached:
-        fits = {0: _Fit.of(params, cached.count(), model.centers) for model in start.head(1)}
-        return _fit_together(cached, fits, False).drop(_FIT)
+    with _as_one_group(points, params) as spread:
+        fits = [Fit.of(0, params, model.centers) for model in start.head(1) if not spread.infinite]
+        spread.run(fits)
+        return spread.models(fits).drop(GROUP)
 
 
 def fit_each_k(
     points: DataFrame, ks: Sequence[int], params: KMeansParams = KMeansParams()
 ) -> DataFrame:
     """A model of all points for each ``k`` that they have enough distinct points for."""
-    with _cached(_with_draw(points, [], params)) as cached:
-        n_points = cached.count()
-        fits = {k: _Fit.of(replace(params, k=k), n_points) for k in ks}
-        models = _fit_together(cached.withColumn(_FIT, F.explode(F.lit(list(fits)))), fits, True)
-    return models.withColumnRenamed(_FIT, "k").where(F.size("centers") == F.col("k"))
+    with _as_one_group(points, params) as spread:
+        fits = [Fit.of(group, replace(params, k=k)) for group in spread.sizes for k in ks]
+        spread.run(fits)
+        models = spread.models([fit for fit in fits if not fit.lacks_centers], silhouette=True)
+    return models.drop(GROUP).withColumn("k", F.size("centers"))
 
 
 def fit_groups(
@@ -100,25 +95,37 @@ def fit_groups(
         task_rows: The size up to which a group is fitted inside one task.
     """
     keys = list(keys)
-    drawn = _with_draw(points, keys, params)
     if starts is not None:
-        starts = lookup(starts.select(*keys, F.col("centers").alias(_START)))
-        drawn = drawn.join(starts, keys, "left_semi")
+        starts = lookup(starts.select(*keys, "centers"))
+        points = points.join(starts, keys, "left_semi")
     if max_group_rows is not None and max_group_rows <= task_rows:
-        return _fit_small(drawn, keys, params, starts)
+        return _fit_small(points, keys, params, starts)
 
-    large = large_groups(points if census is None else census, keys, task_rows)
-    n_large = large.count()
-    if not n_large:
-        return _fit_small(drawn, keys, params, starts)
-    numbered = with_row_number(large, [], keys, _FIT)
+    large = large_groups(points if census is None else census, keys, task_rows).select(keys)
+    if large.isEmpty():
+        return _fit_small(points, keys, params, starts)
+    others = points.join(sized_for_join(large), keys, "left_anti")
     if starts is not None:
-        numbered = numbered.join(starts, keys)
-    small = drawn.join(sized_for_join(large), keys, "left_anti")
-    models = [_fit_small(small, keys, params, starts)]
-    for first in range(1, n_large + 1, FITS_PER_WAVE):
-        wave = checkpoint(numbered.where(F.col(_FIT).between(first, first + FITS_PER_WAVE - 1)))
-        models.append(_fit_wave(drawn, wave, keys, params, silhouette))
+        large = large.join(starts, keys)
+    spread = fit_large_groups(points, large, params, silhouette)
+    return _fit_small(others, keys, params, starts).unionByName(spread)
+
+
+def fit_large_groups(
+    points: DataFrame,
+    groups: DataFrame,
+    params: KMeansParams = KMeansParams(),
+    silhouette: bool = False,
+) -> DataFrame:
+    """One model for each row of ``groups``: its keys and, optionally, ``centers`` to start from."""
+    keys = groups.drop("centers").columns
+    numbered = checkpoint(with_row_number(groups, [], keys, GROUP))
+    drawn = _with_draw(points, keys, params)
+    waves = (
+        numbered.where(F.col(GROUP).between(done + 1, done + FITS_PER_WAVE))
+        for done in range(0, max(numbered.count(), 1), FITS_PER_WAVE)
+    )
+    models = (_fit_wave(drawn, wave, keys, params, silhouette) for wave in waves)
     return reduce(DataFrame.unionByName, models)
 
 
@@ -136,7 +143,8 @@ def fit_after_each_batch(
         raise ValueError(f"Refits can be replayed for groups of up to {TASK_ROWS} points")
     drawn = _with_draw(points, [*keys, "batch_no"], params)
     blocks = pack_small_groups(drawn, keys, ["batch_no", *_PACKED])
-    fit = block_udf(partial(_fit_prefixes, params), f"array<struct<batch_no bigint, {_MODEL}>>")
+    models = f"array<struct<batch_no bigint, {MODEL_SCHEMA}>>"
+    fit = block_udf(partial(_fit_prefixes, params), models)
     return blocks.select(*keys, F.inline(fit("block")))
 
 
@@ -158,70 +166,30 @@ def model_clusters(models: DataFrame) -> DataFrame:
     ).drop("center", "centers", "sizes", "costs")
 
 
-def evaluate_centers(points: DataFrame, centers: Sequence[Sequence[float]]) -> DataFrame:
-    """The model row of given centers, with their sizes and costs on these points."""
-    fit = _Fit.of(KMeansParams(), 0, centers)
-    return _evaluate(points.withColumn(_FIT, F.lit(0)), {0: fit}, False).drop(_FIT)
-
-
-@dataclass
-class _Fit:
-    """The progress of one fit whose points are spread over the cluster."""
-
-    params: KMeansParams
-    n_points: int
-    afresh: bool
-    centers: np.ndarray
-    n_rounds: int = 0
-
-    @classmethod
-    def of(cls, params: KMeansParams, n_points: int, start: Sequence | None = None) -> "_Fit":
-        centers = np.zeros((1, len(MEASURES))) if start is None else np.array(start, np.float64)
-        return cls(params, n_points, start is None, centers)
-
-    @property
-    def lacks_centers(self) -> bool:
-        return self.afresh and len(self.centers) < self.params.k
-
-    def move_to(self, means: Mapping[int, list[float]]) -> bool:
-        """Take one step and tell whether it was the last. A fresh fit gives up empty centers."""
-        moved = np.array([means.get(number, center) for number, center in enumerate(self.centers)])
-        settled = lloyd.has_settled(self.centers, moved, self.params)
-        if self.afresh:
-            settled &= len(means) == len(moved)
-            moved = lloyd.in_lexicographic_order(moved[sorted(means)])
-        self.centers = moved
-        self.n_rounds += 1
-        return settled or self.n_rounds == self.params.max_iterations
-
-
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def _as_one_group(points: DataFrame, params: KMeansParams) -> AbstractContextManager[SpreadPoints]:
+    return spread_points(_with_draw(points, [], params).withColumn(GROUP, F.lit(0)))
 
 
 def _with_draw(points: DataFrame, keys: Sequence[str], params: KMeansParams) -> DataFrame:
     """Only what a fit needs. The draw hashes the whole row, so ids tell repeated readings apart."""
-    return points.select(*keys, *MEASURES, uniform_draw(points.columns, params.seed).alias(_DRAW))
+    draw = uniform_draw(sorted(points.columns), params.seed)
+    return points.select(*keys, *MEASURES, draw.alias(DRAW))
 
 
 def _fit_small(
     points: DataFrame, keys: list[str], params: KMeansParams, starts: DataFrame | None
 ) -> DataFrame:
-    blocks = pack_small_groups(points, keys, _PACKED)
+    blocks = pack_small_groups(_with_draw(points, keys, params), keys, _PACKED)
     if starts is None:
-        model = block_udf(partial(_fit_block, params), _MODEL)("block")
+        model = block_udf(partial(_fit_block, params), MODEL_SCHEMA)("block")
     else:
         blocks = blocks.join(starts, keys)
-        model = block_udf(partial(_refit_block, params), _MODEL)("block", _START)
+        model = block_udf(partial(_refit_block, params), MODEL_SCHEMA)("block", "centers")
     return blocks.select(*keys, model.alias("model")).select(*keys, "model.*")
 
 
 def _fit_block(params: KMeansParams, block: pa.RecordBatch, attempts: int = 1) -> dict:
-    points = point_matrix(block).take(block[_DRAW].to_numpy().argsort(), axis=1)
+    points = point_matrix(block).take(block[DRAW].to_numpy().argsort(), axis=1)
     return fit_afresh(points, params, attempts) if np.isfinite(points).all() else {}
 
 
@@ -231,7 +199,7 @@ def _refit_block(params: KMeansParams, block: pa.RecordBatch, start: list) -> di
 
 
 def _fit_prefixes(params: KMeansParams, block: pa.RecordBatch) -> list[dict]:
-    block = block.sort_by(_DRAW)
+    block = block.sort_by(DRAW)
     points, batch_nos = point_matrix(block), block["batch_no"].to_numpy()
     return [
         {"batch_no": last, **fit_afresh(points.compress(batch_nos <= last, axis=1), params)}
@@ -242,92 +210,11 @@ def _fit_prefixes(params: KMeansParams, block: pa.RecordBatch) -> list[dict]:
 def _fit_wave(
     points: DataFrame, wave: DataFrame, keys: list[str], params: KMeansParams, silhouette: bool
 ) -> DataFrame:
-    starts = {group[_FIT]: group.asDict().get(_START) for group in wave.drop(*keys).collect()}
-    names = F.broadcast(wave.select(*keys, _FIT))
-    with _cached(points.join(names, keys).drop(*keys)) as cached:
-        groups = cached.groupBy(_FIT).agg(F.count("*"), F.bool_and(is_point())).collect()
-        fits = {n: _Fit.of(params, size, starts[n]) for n, size, finite in groups if finite}
-        failed = _fit_table(wave.sparkSession, {n: {} for n, *_ in groups if n not in fits}, _MODEL)
-        return _fit_together(cached, fits, silhouette).union(failed).join(names, _FIT).drop(_FIT)
-
-
-def _fit_together(points: DataFrame, fits: dict[int, _Fit], silhouette: bool) -> DataFrame:
-    """Run Lloyd's iterations for several fits at once, each until it stops on its own."""
-    fits = {number: fit for number, fit in fits.items() if fit.n_points or not fit.afresh}
-    _seed(points, {number: fit for number, fit in fits.items() if fit.afresh})
-    running = fits
-    while running:
-        _add_missing_centers(points, running)
-        clusters = _assign(points, running).groupBy(_FIT, "prediction")
-        means = defaultdict(dict)
-        for number, prediction, *mean in clusters.avg(*MEASURES).collect():
-            means[number][prediction] = mean
-        running = {number: fit for number, fit in running.items() if not fit.move_to(means[number])}
-    return _evaluate(points, fits, silhouette)
-
-
-def _seed(points: DataFrame, fits: dict[int, _Fit]) -> None:
-    """Start from a fit on a sample (Bradley and Fayyad, 1998), which saves most full scans."""
-    if not fits:
-        return
-    rates = {number: {"rate": SEED_POINTS / fit.n_points} for number, fit in fits.items()}
-    rated = points.join(F.broadcast(_fit_table(points.sparkSession, rates, "rate double")), _FIT)
-    sample = rated.where(F.col(_DRAW) < F.col("rate")).distinct()
-    blocks = pack_small_groups(sample, [_FIT], _PACKED)
-    params = {number: fit.params for number, fit in fits.items()}
-    seed = block_udf(lambda number, block: _fit_block(params[number], block, SEED_ATTEMPTS), _MODEL)
-    for number, centers in blocks.select(_FIT, seed(_FIT, "block").centers).collect():
-        fits[number].centers = np.array(centers)
-
-
-def _add_missing_centers(points: DataFrame, fits: dict[int, _Fit]) -> None:
-    """Add worst-served points until each fresh fit has k centers or no distinct point is left."""
-    while fits := {number: fit for number, fit in fits.items() if fit.lacks_centers}:
-        worst = F.max(F.struct("sq_distance", F.array(*MEASURES).alias("point"))).point
-        unserved = _assign(points, fits).where(F.col("sq_distance") > 0)
-        additions = dict(unserved.groupBy(_FIT).agg(worst).collect())
-        fits = {number: fits[number] for number in additions}
-        for number, point in additions.items():
-            fits[number].centers = np.vstack([fits[number].centers, point])
-
-
-def _assign(points: DataFrame, fits: dict[int, _Fit]) -> DataFrame:
-    """Score the points of these fits with their present centers. A single fit needs no join."""
-    centers = {number: {"centers": fit.centers.tolist()} for number, fit in fits.items()}
-    if len(fits) == 1:
-        ((number, model),) = centers.items()
-        paired = points.where(F.col(_FIT) == number).withColumn("centers", F.lit(model["centers"]))
-    else:
-        paired = points.join(F.broadcast(_fit_table(points.sparkSession, centers, _CENTERS)), _FIT)
-    return with_nearest_center(paired, max((len(fit.centers) for fit in fits.values()), default=0))
-
-
-def _evaluate(points: DataFrame, fits: dict[int, _Fit], silhouette: bool) -> DataFrame:
-    scored = _assign(points, fits)
-    if silhouette:
-        scored = with_silhouette(scored, [_FIT])
-    clusters = scored.groupBy(_FIT, "prediction").agg(
-        F.count("*"), F.sum("sq_distance"), F.sum("silhouette") if silhouette else F.lit(None)
-    )
-    models = {
-        number: {
-            "centers": fit.centers.tolist(),
-            "sizes": [0] * len(fit.centers),
-            "costs": [0.0] * len(fit.centers),
-            "n_rounds": fit.n_rounds,
-        }
-        for number, fit in fits.items()
-    }
-    for number, prediction, size, cost, score in clusters.collect():
-        model = models[number]
-        model["sizes"][prediction], model["costs"][prediction] = size, cost
-        if score is not None:
-            model["silhouette"] = model.get("silhouette", 0.0) + score / fits[number].n_points
-    return _fit_table(points.sparkSession, models, _MODEL)
-
-
-def _fit_table(spark: SparkSession, rows: dict[int, dict], columns: str) -> DataFrame:
-    """A small table with one row per fit. Going through Arrow spares it a Python job of its own."""
-    records = [{_FIT: number, **row} for number, row in rows.items()]
-    schema = to_arrow_schema(StructType.fromDDL(f"{_FIT} bigint, {columns}"))
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+    starts = {group[GROUP]: group.asDict().get("centers") for group in wave.drop(*keys).collect()}
+    names = F.broadcast(wave.select(*keys, GROUP))
+    # Catalyst moves the semi join ahead of any parsing, which other groups' rows are then spared.
+    members = points.join(names, keys, "left_semi").join(names, keys)
+    with spread_points(members.sortWithinPartitions(GROUP)) as spread:
+        fits = [Fit.of(group, params, starts[group]) for group in spread.sizes]
+        spread.run(fits)
+        return spread.models(fits, silhouette).join(names, GROUP).drop(GROUP)

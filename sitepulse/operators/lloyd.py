@@ -1,4 +1,4 @@
-"""K-Means on the bounded share of points that one task holds.
+"""The K-Means arithmetic that one task does on its bounded share of the points.
 
 Points are arrays of shape (measure, point), centers of shape (center, measure).
 """
@@ -9,13 +9,18 @@ import numpy as np
 import pyarrow as pa
 
 from sitepulse.schema import MEASURES
-from sitepulse.workspace import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 # The most points that one task is given to fit, about 4 MB.
 TASK_ROWS = 100_000
 
+MODEL_SCHEMA = (
+    "centers array<array<double>>, sizes array<bigint>, costs array<double>, silhouette double, "
+    "n_rounds int"
+)
+
+# The columns of cluster totals: the number of points, their sums, their squared distances.
+SIZE, SUMS, COST = 0, slice(1, 1 + len(MEASURES)), 1 + len(MEASURES)
+
 _CANDIDATES_PER_CENTER = 3
 
 
@@ -43,15 +48,40 @@ def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.square(gaps, out=gaps).sum(axis=1)
 
 
-def cluster_totals(points: np.ndarray, labels: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The size of each cluster and the sum of its points."""
-    members = (labels == np.arange(k)[:, None]).astype(np.float64)
-    return members.sum(axis=1), members @ points.T
+def cluster_totals(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """For each center, the totals of the points nearest to it. Those of several blocks add up."""
+    distances = squared_distances(points, centers)
+    members = (distances.argmin(axis=0) == np.arange(len(centers))[:, None]).astype(np.float64)
+    costs = members @ distances.min(axis=0)
+    return np.column_stack([members.sum(axis=1), members @ points.T, costs])
 
 
-def means_or(centers: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> np.ndarray:
+def means_or(centers: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The mean of each cluster; an empty one keeps its center."""
-    return np.divide(sums, sizes[:, None], out=centers.copy(), where=sizes[:, None] > 0)
+    sizes = totals[:, [SIZE]]
+    return np.divide(totals[:, SUMS], sizes, out=centers.copy(), where=sizes > 0)
+
+
+def worst_served(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """The greatest squared distance from a point to its nearest center, followed by that point."""
+    costs = squared_distances(points, centers).min(axis=0)
+    return np.append(costs.max(), points[:, costs.argmax()])
+
+
+def silhouette_sum(points: np.ndarray, centers: np.ndarray, totals: np.ndarray) -> float:
+    """The summed scores of ``operators.silhouette`` for some points, given the totals of all."""
+    sizes, means = totals[:, SIZE], means_or(centers, totals)
+    variances = totals[:, COST] / np.maximum(sizes, 1) - np.square(means - centers).sum(axis=1)
+    distances = squared_distances(points, means)
+    distances += np.where(sizes > 0, variances.clip(0), np.inf)[:, None]
+
+    labels = squared_distances(points, centers).argmin(axis=0)
+    own_cell = labels, np.arange(len(labels))
+    own = distances[own_cell] * (sizes / np.maximum(sizes - 1, 1))[labels]
+    distances[own_cell] = np.inf
+    other = distances.min(axis=0)
+    scored = (sizes[labels] > 1) & (own != other) & np.isfinite(other)
+    return ((other - own)[scored] / np.maximum(own, other)[scored]).sum()
 
 
 def has_settled(before: np.ndarray, after: np.ndarray, params: KMeansParams) -> bool:
@@ -62,6 +92,19 @@ def in_lexicographic_order(centers: np.ndarray) -> np.ndarray:
     return centers[np.lexsort(centers.T[::-1])]
 
 
+def model_row(centers: np.ndarray, totals: np.ndarray, scores: float | None, n_rounds: int) -> dict:
+    """A model in the layout of ``MODEL_SCHEMA``. A single cluster has no silhouette."""
+    sizes = totals[:, SIZE]
+    judged = scores is not None and np.count_nonzero(sizes) > 1
+    return {
+        "centers": centers.tolist(),
+        "sizes": sizes.astype(np.int64).tolist(),
+        "costs": totals[:, COST].tolist(),
+        "silhouette": scores / sizes.sum() if judged else None,
+        "n_rounds": n_rounds,
+    }
+
+
 def fit_afresh(points: np.ndarray, params: KMeansParams, attempts: int = 1) -> dict:
     """The best of ``attempts`` fits from k-means++ seeds, its centers in lexicographic order."""
     random = np.random.default_rng(params.seed % 2**64)
@@ -95,41 +138,15 @@ def _iterate(
 ) -> tuple[np.ndarray, int]:
     """Lloyd's iterations. With ``revive``, an empty center moves to the worst-served point."""
     for iteration in range(1, params.max_iterations + 1):
-        distances = squared_distances(points, centers)
-        sizes, sums = cluster_totals(points, distances.argmin(axis=0), len(centers))
-        before, centers = centers, means_or(centers, sizes, sums)
-        if revive and not sizes.all():
-            centers[sizes.argmin()] = points[:, distances.min(axis=0).argmax()]
+        totals = cluster_totals(points, centers)
+        before, centers = centers, means_or(centers, totals)
+        if revive and not totals[:, SIZE].all():
+            centers[totals[:, SIZE].argmin()] = worst_served(points, centers)[1:]
         elif has_settled(before, centers, params):
             break
     return centers, iteration
 
 
 def _evaluate(points: np.ndarray, centers: np.ndarray, n_rounds: int) -> dict:
-    distances = squared_distances(points, centers)
-    labels = distances.argmin(axis=0)
-    sizes, sums = cluster_totals(points, labels, len(centers))
-    return {
-        "centers": centers.tolist(),
-        "sizes": sizes.astype(np.int64).tolist(),
-        "costs": np.bincount(labels, distances.min(axis=0), len(centers)).tolist(),
-        "silhouette": _silhouette(points, labels, sizes, means_or(centers, sizes, sums)),
-        "n_rounds": n_rounds,
-    }
-
-
-def _silhouette(
-    points: np.ndarray, labels: np.ndarray, sizes: np.ndarray, means: np.ndarray
-) -> float | None:
-    """The measure of ``operators.silhouette``, for points that are already in memory."""
-    if np.count_nonzero(sizes) < 2:
-        return None
-    own_cell = labels, np.arange(len(labels))
-    distances = squared_distances(points, means)
-    scatter = np.bincount(labels, distances[own_cell], len(means))
-    distances += np.where(sizes > 0, scatter / np.maximum(sizes, 1), np.inf)[:, None]
-    own = distances[own_cell] * (sizes / np.maximum(sizes - 1, 1))[labels]
-    distances[own_cell] = np.inf
-    other = distances.min(axis=0)
-    scored = (sizes[labels] > 1) & (own != other)
-    return float(((other - own)[scored] / np.maximum(own, other)[scored]).sum() / len(labels))
+    totals = cluster_totals(points, centers)
+    return model_row(centers, totals, silhouette_sum(points, centers, totals), n_rounds)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.functions.numbers import variance
-from sitepulse.operators.kmeans import evaluate_centers, fit_clusters, fit_each_k, total_size
+from sitepulse.operators.kmeans import fit_clusters, fit_each_k, total_size
 from sitepulse.operators.lloyd import KMeansParams
+from sitepulse.operators.scoring import score_with_model
 from sitepulse.schema import MEASURES
 
 
@@ -49,11 +50,13 @@ def compare_cluster_counts(
 def fit_on_sample(
     points: DataFrame, sample: DataFrame, params: KMeansParams = KMeansParams()
 ) -> DataFrame:
-    """A model of the ``n_sampled`` rows of ``sample``, with sizes and costs on all points."""
+    """A model of ``n_sampled`` of the points, with its sizes and costs on all of them."""
     fitted = fit_clusters(sample, params).withColumn("n_sampled", total_size())
-    model = fitted.first()
-    if model is None:
-        return fitted
-    return evaluate_centers(points, model.centers).withColumns(
-        {"n_rounds": F.lit(model.n_rounds), "n_sampled": F.lit(model.n_sampled).cast("bigint")}
+    model = ["centers", "n_rounds", "n_sampled"]
+    clusters = (
+        score_with_model(points, fitted.select(model))
+        .groupBy(*model, "prediction")
+        .agg(F.count("*").alias("size"), F.sum("sq_distance").alias("cost"))
     )
+    listed = F.array_sort(F.collect_list(F.struct("prediction", "size", "cost")))
+    return clusters.groupBy(model).agg(listed["size"].alias("sizes"), listed["cost"].alias("costs"))

@@ -18,19 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.operators.blocks import block_udf, large_groups, pack_small_groups
-from sitepulse.operators.lloyd import (
-    TASK_ROWS,
-    cluster_totals,
-    means_or,
-    point_matrix,
-    squared_distances,
-)
+from sitepulse.operators.lloyd import TASK_ROWS, cluster_totals, means_or, point_matrix
 from sitepulse.operators.models import most_centers
 from sitepulse.operators.ordered import with_running_sum
 from sitepulse.schema import BATCH_KEY, MEASURES
-from sitepulse.workspace import checkpoint, lookup, ship_with_tasks, sized_for_join
-
-ship_with_tasks(__name__)
+from sitepulse.workspace import checkpoint, lookup, sized_for_join
 
 _PER_CENTER = 1 + len(MEASURES)
 _PACKED = ("batch_no", *MEASURES)
@@ -143,8 +135,5 @@ def _gain(block: pa.RecordBatch, first_centers: list, totals: list) -> np.ndarra
     gain = np.zeros_like(before)
     batch_starts = np.flatnonzero(np.diff(block["batch_no"].to_numpy())) + 1
     for batch in np.split(point_matrix(block), batch_starts, axis=1):
-        so_far = before + gain
-        centers = means_or(first_centers, so_far[:, 0], so_far[:, 1:])
-        labels = squared_distances(batch, centers).argmin(axis=0)
-        gain += np.column_stack(cluster_totals(batch, labels, len(centers)))
+        gain += cluster_totals(batch, means_or(first_centers, before + gain))[:, :_PER_CENTER]
     return gain.ravel()

@@ -12,8 +12,10 @@ from sitepulse.functions.geometry import (
     position_of_least,
 )
 from sitepulse.functions.numbers import how_many, is_finite
+from sitepulse.operators.columns import with_columns_once
 from sitepulse.operators.models import most_centers, newest_models, usable_models
 from sitepulse.operators.ordered import with_previous
+from sitepulse.operators.prepare import is_point
 from sitepulse.schema import MEASURES
 from sitepulse.workspace import checkpoint, sized_for_join
 
@@ -95,13 +97,10 @@ def models_in_force(readings: DataFrame, versions: DataFrame) -> DataFrame:
 
 def fill_from_centers(typed: DataFrame, versions: DataFrame) -> DataFrame:
     """Score incomplete readings on their finite measures and take the others from that center."""
-    incomplete = (
-        typed.withColumn("n_filled", how_many(~is_finite(name) for name in MEASURES))
-        .where(F.col("n_filled").between(1, len(MEASURES) - 1))
-        .withColumns(
-            {name: F.when(is_finite(name), F.col(name).cast("double")) for name in MEASURES}
-        )
-    )
+    present = {name: F.when(is_finite(name), F.col(name).cast("double")) for name in MEASURES}
+    n_filled = how_many(~is_finite(name) for name in MEASURES)
+    counted = with_columns_once(typed.where(~is_point()), {**present, "n_filled": n_filled})
+    incomplete = counted.where(F.col("n_filled") < len(MEASURES))
     scored = score_with_site_models(incomplete, versions, SQUARED_DISTANCE_WHERE_PRESENT)
     center = F.col("centers")[F.col("prediction")]
     return scored.withColumns(

@@ -28,9 +28,7 @@ from sitepulse.operators.lloyd import point_matrix, squared_distances
 from sitepulse.operators.models import most_centers
 from sitepulse.operators.sampling import uniform_draw
 from sitepulse.schema import MEASURES
-from sitepulse.workspace import checkpoint, lookup, ship_with_tasks, sized_for_join
-
-ship_with_tasks(__name__)
+from sitepulse.workspace import checkpoint, lookup, sized_for_join
 
 # Rows per set whose score is estimated, and rows per cluster that they are measured against.
 # These sizes keep the standard error of a set's mean near 0.007 even where its clusters overlap.

@@ -13,10 +13,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.workspace import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 AXES = ("temp", "humidity")
 QUANTILE_STEPS = 256
 

@@ -85,9 +85,8 @@ def fit_fleet_generations(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = points(landed_readings(spark, data_dir))
     routes = generations.route_fleet_batches(fleet)
     routed = generations.routed_readings(fleet, routes)
-    # A generation is a third of everything, so none is fitted in a task and none needs counting.
-    fitted = kmeans.fit_groups(routed, ["generation"], silhouette=True, census=routes, task_rows=0)
-    models = _saved(fitted)
+    names = routes.select("generation").distinct()
+    models = _saved(kmeans.fit_large_groups(routed, names, silhouette=True))
     scored = scoring.score_with_models(routed, models, ["generation"])
     with new_store(spark, "fleet-results").delivery() as delivery:
         delivery.write(FLEET_RESULTS, scored)

@@ -2,11 +2,9 @@
 
 import atexit
 import shutil
-import sys
 import tempfile
 import uuid
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,8 +66,3 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal out a scan that would leave most cores idle, ahead of expensive work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * partition_count(rows) < cores else rows
-
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with the tasks that use it, so executors need no installation."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,3 +1,5 @@
+from contextlib import chdir
+
 import pytest
 
 from sitepulse.session import build_session, temporary_settings
@@ -16,7 +18,9 @@ def spark(tmp_path_factory):
         # Daylight saving begins here in the middle of the data, which no result may notice.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, the workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -7,7 +7,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import functions as F
 
-from sitepulse.operators import kmeans
+from sitepulse.operators import kmeans, large_fits
 from sitepulse.operators.kmeans import fit_clusters, fit_each_k, fit_groups, model_clusters
 from sitepulse.operators.model_variants import fit_standardized
 from sitepulse.operators.models import describe_models
@@ -58,7 +58,7 @@ def test_fit_ignores_row_order_and_partitioning(spark):
 
 def test_large_and_small_groups_are_fitted_in_several_waves(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "FITS_PER_WAVE", 3)
-    monkeypatch.setattr(kmeans, "SEED_POINTS", 40)
+    monkeypatch.setattr(large_fits, "SEED_POINTS", 40)
     rows = with_ids(
         cloud(3000, device="hot"),
         cloud(900, device="warm"),
