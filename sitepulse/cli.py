@@ -51,10 +51,14 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("sitepulse").setLevel(logging.INFO)
-    answer = options.command(SparkSession.getActiveSession() or build_session(), options)
+    try:
+        answer = options.command(SparkSession.getActiveSession() or build_session(), options)
+    except ValueError as refusal:
+        parser.error(str(refusal))
     if answer is not None and options.save:
         answer.write.json(options.save, ignoreNullFields=False)
     elif answer is not None:

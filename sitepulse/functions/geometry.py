@@ -13,7 +13,7 @@ _GAPS = [f"({measure} - {{center}}[{axis}])" for axis, measure in enumerate(MEAS
 # Squared Euclidean distance in 64 bits, over all measures or over those that are not null.
 SQUARED_DISTANCE = " + ".join(f"{gap} * {gap}" for gap in _GAPS)
 SQUARED_DISTANCE_WHERE_PRESENT = " + ".join(
-    f"if({measure} IS NULL, 0, {gap} * {gap})" for measure, gap in zip(MEASURES, _GAPS)
+    f"if({measure} IS NULL, 0, pow({gap}, 2))" for measure, gap in zip(MEASURES, _GAPS)
 )
 
 _MOST_CENTERS_SPELLED_OUT = 12

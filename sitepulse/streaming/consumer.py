@@ -136,6 +136,8 @@ class Consumer(StreamJob):
         files = {
             "file_name": F.concat("batch_name", F.lit(".json")),
             "file_text": F.concat(F.lit("["), objects, F.lit("]")),
+            # A backlog closes many batches at once, and watchers go by the files' times.
+            "modified_at": closed_at + F.col("batch_no") * F.expr("INTERVAL 1 MILLISECOND"),
         }
         write_named_files(written.withColumns(files), delivery.folder(_FILES))
         delivery.write(BATCHES, written)

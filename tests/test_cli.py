@@ -68,3 +68,9 @@ def test_one_command_runs_all_stages_and_can_be_repeated(tmp_path, temps):
 def test_a_ready_made_query_prints_its_answer(odd_tables, capsys):
     run("query", "validate_csv_files", "--data", odd_tables)
     assert "n_repeated_headers" in capsys.readouterr().out
+
+
+def test_a_request_without_bounds_is_refused_with_a_reason(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("weather", "--training", tmp_path)
+    assert "needs one of: temperature_min" in capsys.readouterr().err

@@ -69,6 +69,12 @@ def test_numbering_goes_on_after_a_flush(store):
     }
 
 
+def test_files_are_dated_in_batch_order_even_if_they_close_at_once(store, many_partitions):
+    send(Consumer(store, rule=BatchRule(1, 10)), *((offset, 0) for offset in range(12)))
+    dated = sorted((path.stat().st_mtime, path.name) for path in Path(store.root).rglob("batch_*"))
+    assert [int(name.split("_")[1]) for _, name in dated] == list(range(1, 13))
+
+
 def test_batches_keep_their_names_on_a_file_system_that_is_not_mounted(store, monkeypatch):
     monkeypatch.setattr(filesystem, "mounted_path", lambda *_: None)
     consumer = send(Consumer(store, rule=BatchRule(2, 10)), (0, 0), (5, 1), (6, 2)).flush()
