@@ -3,15 +3,16 @@
 A task combines the entries of a block of documents and sends each shard its share as one packed
 parcel. With very many shards the parcels would shrink to single entries, so they then travel in
 several hops, and are combined again after each. A key that a third of all documents hold thus
-reaches any shard only a bounded number of times.
+reaches any shard only a bounded number of times. What the shards find out about each document is
+brought together in the same way.
 """
 
 import math
 import random
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import Protocol
 
@@ -21,9 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType
 
-from sitepulse.llm.arrays import changes, pack, unpack
+from sitepulse.llm.arrays import changes, mix, pack, unpack
 
 _PARCELS = "shard long, is_finding boolean, content binary"
+# Findings are fewer than entries, so one shard gathers those of this many.
+_SHARDS_PER_GATHERER = 4
+_FINDINGS_PER_BLOCK = 1 << 18
 
 Findings = Sequence[np.ndarray]
 
@@ -40,7 +44,7 @@ class Entries(Protocol):
 
 
 class ShardedJob(Protocol):
-    """Each step may settle some entries. Its findings are columns of the job's result."""
+    """Each step may settle some entries. Its findings are result columns, ``doc_id`` first."""
 
     def start(self, documents: Iterator[pa.RecordBatch]) -> Iterator[tuple[Entries, Findings]]:
         """Blocks of entries for documents that come in ascending order of their ids."""
@@ -51,6 +55,9 @@ class ShardedJob(Protocol):
     def finish(self, parcels: list[bytes]) -> Findings:
         """Settle a shard, whose parcels hold every remaining entry of its keys."""
 
+    def condense(self, findings: Findings) -> Findings:
+        """Say the same about the documents in fewer rows."""
+
 
 @dataclass(frozen=True)
 class Sharding:
@@ -60,16 +67,65 @@ class Sharding:
     fan_out: int = 4096
 
     def run(self, job: ShardedJob, texts: DataFrame, text_bytes: int, schema: str) -> DataFrame:
-        """All findings of ``job`` over ``texts``, whose ids must be unique."""
-        shards = max(1, math.ceil(text_bytes / self.shard_bytes))
-        hops = max(1, math.ceil(math.log(shards, self.fan_out)))
-        network = _Network(job, math.ceil(shards ** (1 / hops)), hops)
+        """The condensed findings of ``job`` over ``texts``, whose ids must be unique."""
+        shards, names = text_bytes / self.shard_bytes, DataType.fromDDL(schema).names
+        by_key = self._network(job, shards)
+        by_document = self._network(_Gathering(job.condense), shards / _SHARDS_PER_GATHERER)
+
+        def report(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return by_document.start(by_key.finish(parcels))
+
+        def to_rows(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch(list(found), names) for found in by_document.finish(parcels))
+
         # Sorted input makes a repeated task cut the same blocks as the one that was lost.
-        parcels = texts.sortWithinPartitions("doc_id").mapInArrow(network.start, _PARCELS)
-        for hop in range(1, hops):
-            parcels = _by_shard(parcels).mapInArrow(partial(network.forward, hop), _PARCELS)
-        names = DataType.fromDDL(schema).names
-        return _by_shard(parcels).mapInArrow(partial(network.finish, names), schema)
+        entries = texts.sortWithinPartitions("doc_id").mapInArrow(by_key.start, _PARCELS)
+        findings = by_key.carry(entries).mapInArrow(report, _PARCELS)
+        return by_document.carry(findings).mapInArrow(to_rows, schema)
+
+    def _network(self, job: ShardedJob, shards: float) -> "_Network":
+        shards = max(1, math.ceil(shards))
+        hops = max(1, math.ceil(math.log(shards, self.fan_out)))
+        return _Network(job, math.ceil(shards ** (1 / hops)), hops)
+
+
+@dataclass(frozen=True)
+class _Report:
+    """Findings as entries whose key is their document."""
+
+    columns: Findings
+
+    def routes(self) -> np.ndarray:
+        return mix(self.columns[0].view(np.uint64))
+
+    def parcels(self, order: np.ndarray, bounds: np.ndarray, last_hop: bool) -> Iterator[bytes]:
+        return pack_columns(self.columns, order, bounds)
+
+
+@dataclass(frozen=True)
+class _Gathering:
+    """The job that brings each document's findings together."""
+
+    condense: Callable[[Findings], Findings]
+
+    def start(self, findings: Iterator[Findings]) -> Iterator[tuple[_Report, Findings]]:
+        held = []
+        for found in findings:
+            held.append(found)
+            if sum(len(columns[0]) for columns in held) >= _FINDINGS_PER_BLOCK:
+                yield _Report(self._merged(held)), ()
+                held = []
+        if held:
+            yield _Report(self._merged(held)), ()
+
+    def combine(self, parcels: list[bytes]) -> tuple[_Report, Findings]:
+        return _Report(self.finish(parcels)), ()
+
+    def finish(self, parcels: list[bytes]) -> Findings:
+        return self._merged(map(unpack, parcels))
+
+    def _merged(self, parts: Iterable[Findings]) -> Findings:
+        return self.condense([np.concatenate(columns) for columns in zip(*parts)])
 
 
 @dataclass(frozen=True)
@@ -80,22 +136,26 @@ class _Network:
     base: int
     hops: int
 
-    def start(self, documents: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start(self, inputs: Iterator) -> Iterator[pa.RecordBatch]:
         origins = random.Random(TaskContext.get().partitionId())
-        for entries, findings in self.job.start(documents):
+        for entries, findings in self.job.start(inputs):
             yield self._send(entries, findings, origins.randrange(self.base**self.hops), 0)
 
-    def forward(self, hop: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def carry(self, parcels: DataFrame) -> DataFrame:
+        for hop in range(1, self.hops):
+            parcels = _by_shard(parcels).mapInArrow(partial(self._forward, hop), _PARCELS)
+        return _by_shard(parcels)
+
+    def finish(self, rows: Iterator[pa.RecordBatch]) -> Iterator[Findings]:
+        for (_, is_finding), contents in _arrivals(rows):
+            yield from map(unpack, contents) if is_finding else [self.job.finish(contents)]
+
+    def _forward(self, hop: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (shard, is_finding), contents in _arrivals(rows):
             if is_finding:
-                yield from (_parcel_rows([shard], [True], [content]) for content in contents)
+                yield _parcel_rows([(shard, True, content) for content in contents])
             else:
-                yield self._send(*self.job.combine(sorted(contents)), shard, hop)
-
-    def finish(self, names: list[str], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, is_finding), contents in _arrivals(rows):
-            found = map(unpack, contents) if is_finding else [self.job.finish(sorted(contents))]
-            yield from (pa.record_batch(list(columns), names) for columns in found)
+                yield self._send(*self.job.combine(contents), shard, hop)
 
     def _send(self, entries: Entries, findings: Findings, origin: int, hop: int) -> pa.RecordBatch:
         unit = self.base**hop
@@ -104,26 +164,31 @@ class _Network:
         firsts = np.flatnonzero(changes(digits[order]))
         steps = digits[order[firsts]].astype(np.int64) - origin // unit % self.base
         parcels = entries.parcels(order, np.append(firsts, len(order)), hop == self.hops - 1)
-        return _parcel_rows(
-            [*(origin + steps * unit).tolist(), origin],
-            [False] * len(firsts) + [True],
-            [*parcels, pack(*findings)],
-        )
+        rows = [(origin + step * unit, False, p) for step, p in zip(steps.tolist(), parcels)]
+        return _parcel_rows([*rows, (origin, True, pack(*findings))] if findings else rows)
+
+
+def pack_columns(columns: Findings, order: np.ndarray, bounds: np.ndarray) -> Iterator[bytes]:
+    """The parcels of entries that are plain columns."""
+    ordered = [values[order] for values in columns]
+    return (pack(*(values[start:end] for values in ordered)) for start, end in pairwise(bounds))
 
 
 def _by_shard(parcels: DataFrame) -> DataFrame:
     return parcels.repartition("shard").sortWithinPartitions("shard", "is_finding")
 
 
-def _parcel_rows(shards: list[int], flags: list[bool], contents: list[bytes]) -> pa.RecordBatch:
-    return pa.record_batch({"shard": shards, "is_finding": flags, "content": contents})
+def _parcel_rows(rows: list[tuple[int, bool, bytes]]) -> pa.RecordBatch:
+    layout = pa.struct({"shard": pa.int64(), "is_finding": pa.bool_(), "content": pa.binary()})
+    return pa.RecordBatch.from_struct_array(pa.array(rows, layout))
 
 
-def _arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[bytes]]]:
+def _arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[bytes]]]:
+    """What has reached each shard, in an order that does not depend on who sent it first."""
     rows = (
         row
         for batch in batches
         for row in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2])
     )
     for address, group in groupby(rows, itemgetter(0, 1)):
-        yield address, (content.as_py() for _, _, content in group)
+        yield address, sorted(content.as_py() for _, _, content in group)

@@ -6,17 +6,16 @@ count can only err upwards, which makes it safe to shorten signatures to four by
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.llm.arrays import bounds_of, changes, mix, pack, segment_sums, unpack
+from sitepulse.llm.arrays import bounds_of, changes, mix, segment_sums, unpack
 from sitepulse.llm.corpus import text_bytes
 from sitepulse.llm.partenum import PartEnum
-from sitepulse.llm.shards import Findings, Sharding
+from sitepulse.llm.shards import Findings, Sharding, pack_columns
 from sitepulse.llm.shingles import shingle_sets
 
 _TALLIES = "doc_id long, home boolean, surplus long, n_shingles long, sum long, mixed_sum long"
@@ -50,8 +49,7 @@ class _Sightings:
 
     def parcels(self, order: np.ndarray, bounds: np.ndarray, last_hop: bool) -> Iterator[bytes]:
         route = np.zeros(len(self.route), np.uint8) if last_hop else self.route
-        columns = [c[order] for c in (route, self.key, self.doc_id, self.home, self.counted)]
-        return (pack(*(c[start:end] for c in columns)) for start, end in pairwise(bounds))
+        return pack_columns([route, self.key, self.doc_id, self.home, self.counted], order, bounds)
 
     def settled(self) -> tuple["_Sightings", Findings]:
         """Credit the holders of signatures that occur twice, and keep each signature once."""
@@ -104,6 +102,12 @@ class _Census:
     def finish(self, parcels: list[bytes]) -> Findings:
         return self.combine(parcels)[1]
 
+    def condense(self, findings: Findings) -> Findings:
+        order = np.lexsort([findings[1], findings[0]])
+        ids, home, *amounts = (column[order] for column in findings)
+        starts = np.flatnonzero(changes(ids, home))
+        return ids[starts], home[starts], *(np.add.reduceat(values, starts) for values in amounts)
+
 
 def _settle(sightings: list, tallies: list[Findings]) -> tuple[_Sightings, Findings]:
     rest, credits = _Sightings(*map(np.concatenate, zip(*sightings))).settled()

@@ -68,9 +68,6 @@ def remove_repeated_passages(
 
     repeats = checkpoint_and_release(
         sharding.run(search, texts, size, _REPEATS)
-        .repartition("doc_id")
-        .sortWithinPartitions("doc_id", "recurs", "start")
-        .mapInArrow(partial(_fuse_batches, min_bytes), _REPEATS)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end", "recurs")).alias("repeats"))
     )
@@ -133,6 +130,9 @@ class _Search:
     def finish(self, parcels: list[bytes]) -> Findings:
         return _repeated_windows(*merge_parcels(self.layout, parcels))
 
+    def condense(self, findings: Findings) -> Findings:
+        return _fuse(self.layout.window, *findings)
+
 
 def _drain_in_order(held: list[Suffixes]) -> Suffixes:
     suffixes = concatenate(held)
@@ -202,12 +202,6 @@ def _fuse(
     return ids[begins], start[begins].astype(np.int32), ends.astype(np.int32), recurs[begins]
 
 
-def _fuse_batches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        fused = _fuse(window, *(column.to_numpy(zero_copy_only=False) for column in batch.columns))
-        yield pa.record_batch(list(fused), batch.schema.names)
-
-
 def _cut(
     window: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
