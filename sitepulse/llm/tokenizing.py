@@ -1,27 +1,32 @@
 """Token ids for many texts at once, from a file of the ``tokenizers`` library."""
 
-import json
+import string
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sitepulse.llm.arrays import bounds_of
 
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_BYTES = 16 << 20
 
 _CHUNKS_PER_CALL = 64
-_LONGEST_REMEMBERED = 64
+_OTHER, _LETTER, _MAY_BE_SPACE, _BEYOND_ASCII = range(4)
+_KIND_OF = np.full(256, _OTHER, np.uint8)
+_KIND_OF[128:] = _BEYOND_ASCII
+_KIND_OF[list(string.ascii_letters.encode())] = _LETTER
 # The first bytes of all white space characters in UTF-8.
-_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_KIND_OF[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = _MAY_BE_SPACE
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode`` without special tokens, whose names count as text.
 
-    A byte-level tokenizer always begins a new token at a space that is followed by something else.
-    Texts are cut into chunks there, and each different chunk is encoded only once.
+    There are places at which a byte-level tokenizer begins a new token whatever surrounds them.
+    Texts are cut into chunks there, and the tokenizer sees each different chunk only once.
     """
 
     def __init__(self, definition: str) -> None:
@@ -29,49 +34,44 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_chunk = _cuts_before_spaces(json.loads(definition))
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.known: dict[bytes, bytes] = {}
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.token_bytes = np.array([len(token or "") for token in tokens])
+        self.known = self.known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between those of each text."""
-        if not self.by_chunk:
+        if not _is_plain_byte_level(self.tokenizer):
             ids = [self._ids(text.as_py()) for text in texts]
             return np.fromiter(chain(*ids), "<u4"), bounds_of(np.array(list(map(len, ids))))
         bounds, data = _buffers(texts.cast(pa.large_binary()))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == 0x20) & ~_MAY_BE_SPACE.take(data[1:])
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _cuts(data, bounds)
         chunks = binary_array(cuts, data).dictionary_encode()
-        distinct = pa.array(self._chunk_ids(chunks.dictionary.to_pylist()), pa.large_binary())
-        id_bounds, ids = _buffers(distinct.take(chunks.indices))
+        id_bounds, ids = _buffers(self._chunk_ids(chunks.dictionary).take(chunks.indices))
         return ids.view("<u4"), id_bounds[np.searchsorted(cuts, bounds)] // 4
 
-    def _chunk_ids(self, chunks: list[bytes]) -> list[bytes]:
-        found = list(map(self.known.get, chunks))
-        new = self._encode_chunks([chunk for chunk, ids in zip(chunks, found) if ids is None])
-        if len(self.known) > REMEMBERED_CHUNKS:
-            self.known.clear()
-        self.known.update(item for item in new.items() if len(item[0]) <= _LONGEST_REMEMBERED)
-        return [ids or new[chunk] for chunk, ids in zip(chunks, found)]
-
-    def _encode_chunks(self, chunks: list[bytes]) -> dict[bytes, bytes]:
-        """Chunks that begin at a cut are joined for fewer calls, and told apart again by bytes."""
-        bounds = bounds_of(np.array(list(map(len, chunks))))
-        joined = b"".join(chunks)
-        data, starts = np.frombuffer(joined + b" ", np.uint8), bounds[:-1]
-        may_follow = (data[starts] == 0x20) & ~_MAY_BE_SPACE[data[starts + 1]]
-        may_follow &= np.diff(bounds) > 1
+    def _chunk_ids(self, distinct: pa.Array) -> pa.Array:
+        """Frequent chunks turn up early, so the memory simply stops learning once it is full."""
+        wanted = pc.index_in(self.known, distinct)
+        place = np.full(len(distinct), -1)
+        place[wanted.drop_null()] = np.flatnonzero(wanted.is_valid())
+        new = distinct.filter(place < 0)
+        place[place < 0] = len(self.known) + np.arange(len(new))
+        ids = pa.concat_arrays([self.known_ids, self._encode_chunks(new)])
+        if ids.nbytes + self.known.nbytes + new.nbytes <= REMEMBERED_BYTES:
+            self.known, self.known_ids = pa.concat_arrays([self.known, new]), ids
+        return ids.take(place)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Chunks that begin with a space are joined for fewer calls, and told apart by bytes."""
+        bounds, data = _buffers(chunks)
+        starts, joined = bounds[:-1], data.tobytes()
+        may_follow = (data[starts] == 0x20) & (np.diff(bounds) > 1)
+        may_follow &= _KIND_OF[data.take(starts + 1, mode="clip")] != _MAY_BE_SPACE
         may_follow[::_CHUNKS_PER_CALL] = False
         calls = pairwise([*starts[~may_follow].tolist(), len(joined)])
         encoded = (self._ids(joined[start:end].decode()) for start, end in calls)
         ids = np.fromiter(chain.from_iterable(encoded), "<u4")
-        ends = 4 * np.searchsorted(bounds_of(self.token_bytes[ids]), bounds)
-        raw = ids.tobytes()
-        return {chunk: raw[a:b] for chunk, (a, b) in zip(chunks, pairwise(ends.tolist()))}
+        return binary_array(4 * np.searchsorted(bounds_of(self.token_bytes[ids]), bounds), ids)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -89,12 +89,24 @@ def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     return bounds - bounds[0], np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
 
 
-def _cuts_before_spaces(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Before a space that leads a word, after a run of letters, and after a lone line feed."""
+    kind = _KIND_OF.take(data)
+    solid, in_ascii = kind != _MAY_BE_SPACE, data < 0x80
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == 0x20) & solid[1:]
+    is_cut[1:-1] |= (kind[:-1] == _LETTER) & (kind[1:] != _LETTER) & in_ascii[1:]
+    is_cut[2:-1] |= solid[:-2] & in_ascii[:-2] & (data[1:-1] == 0x0A) & solid[2:]
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and definition["normalizer"] is None
-        and all(token["special"] for token in definition["added_tokens"])
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
