@@ -3,6 +3,7 @@
 import struct
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 
 # An odd 64-bit multiplier: two to the 64th, divided by the golden ratio.
@@ -59,6 +60,12 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray(max(data.size - 7, 0), "<u8", data, strides=(1,))
 
 
+def return_free_memory() -> None:
+    """Give back what Arrow's and numpy's allocators kept from the worker's earlier tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def pack(*arrays: np.ndarray) -> bytes:
     """Compress flat arrays. Bytes of equal significance go together, as they tend to be alike."""
     compressor = zstandard.ZstdCompressor(level=1)

@@ -13,6 +13,7 @@ from sitepulse.workspace import checkpoint, sized_for_join
 WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -51,6 +52,16 @@ def text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, pass texts to Python a few megabytes at a time.
+
+    Both sides hold on to buffers of several times a batch's size. Results are lazy and Spark reads
+    the setting only when they run, so it stays in force.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "3m")
+
+
 def checkpoint_and_release(rows: DataFrame) -> DataFrame:
     """Keep a small result, and free the large shuffles behind it now instead of some time later."""
     with temporary_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: True}):

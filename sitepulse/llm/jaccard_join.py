@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.llm.arrays import bounds_of
-from sitepulse.llm.corpus import checkpoint_and_release, distinct_texts
+from sitepulse.llm.corpus import checkpoint_and_release, distinct_texts, prefer_small_batches
 from sitepulse.llm.linking import CELL_ITEMS, link_candidates
 from sitepulse.llm.partenum import PartEnum
 from sitepulse.llm.shards import Sharding
@@ -44,6 +44,7 @@ def jaccard_join(
     whole. Rows without an id are left out, rows that share one count once, with their greatest
     text, and other columns are ignored. An empty table gives an empty result.
     """
+    prefer_small_batches(documents.sparkSession)
     texts, scheme = distinct_texts(documents), PartEnum(threshold)
     profiles = checkpoint_and_release(profile_sets(texts, shingle_words, scheme, sharding))
     originals = checkpoint(

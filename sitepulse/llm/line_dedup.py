@@ -19,7 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.llm.arrays import changes, pack, unpack
-from sitepulse.llm.corpus import broadcast_object, one_row_per_id, unused_name, with_fields
+from sitepulse.llm.corpus import (
+    broadcast_object,
+    one_row_per_id,
+    prefer_small_batches,
+    unused_name,
+    with_fields,
+)
 from sitepulse.llm.perfect_hash import PerfectHash
 from sitepulse.llm.text_blocks import text_slices
 from sitepulse.workspace import BROADCAST_BYTES, checkpoint, lookup
@@ -63,6 +69,7 @@ def drop_repeated_lines(
     id are left out, and rows that share one count once, as the greatest of them. An empty table
     gives an empty result.
     """
+    prefer_small_batches(documents.sparkSession)
     documents = one_row_per_id(documents)
     texts = documents.select(_id().alias("doc_id"), _text().alias("text"))
     index = build_line_index(texts, min_chars, min_documents, shard_lines)

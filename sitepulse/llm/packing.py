@@ -16,7 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.llm.arrays import bounds_of
+from sitepulse.llm.arrays import bounds_of, return_free_memory
+from sitepulse.llm.corpus import prefer_small_batches
 from sitepulse.llm.permutations import with_shuffled_offset
 from sitepulse.llm.text_blocks import text_slices
 from sitepulse.llm.tokenizing import TextEncoder, binary_array
@@ -56,6 +57,7 @@ def cut_pieces(
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
+    prefer_small_batches(documents.sparkSession)
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = documents.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
     text = F.make_valid_utf8(F.coalesce(F.col("text"), F.lit(""))).alias("text")
@@ -90,6 +92,7 @@ def bucket_pieces(pieces: DataFrame, batch_tokens: int = 1 << 19, seed: int = 1)
 def _cut_batches(
     definition: Broadcast, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    return_free_memory()
     encoder = None
     powers = max_length >> np.arange(max_length.bit_length())
     for batch in batches:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.llm.arrays import pack, unpack
-from sitepulse.llm.corpus import broadcast_object
+from sitepulse.llm.corpus import broadcast_object, prefer_small_batches
 from sitepulse.llm.term_vectors import SLOTS, term_counts
 from sitepulse.workspace import lookup
 
@@ -62,6 +62,7 @@ def fit_neighbours(
     Null labels and labels of unknown documents are ignored. Several labels of one id are averaged,
     and of several texts with one id the greatest is the example.
     """
+    prefer_small_batches(documents.sparkSession)
     texts = documents.select("doc_id", F.col("text").cast("binary"))
     chosen = (
         labels.where(F.col("quality").isNotNull())
@@ -99,6 +100,7 @@ def score_quality(documents: DataFrame, model: NeighbourModel) -> DataFrame:
     length are used whole. Other columns are passed on, unless they have one of the new names. An
     empty table gives an empty result.
     """
+    prefer_small_batches(documents.sparkSession)
     sent = broadcast_object(documents.sparkSession, model)
     score = F.arrow_udf(lambda texts: _score_texts(sent.value, texts), "double")
     # Otherwise a filter on the score would get a second call of its own.

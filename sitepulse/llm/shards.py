@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType
 
-from sitepulse.llm.arrays import changes, mix, pack, unpack
+from sitepulse.llm.arrays import changes, mix, pack, return_free_memory, unpack
 
 _PARCELS = "shard long, is_finding boolean, content binary"
 # Findings are fewer than entries, so one shard gathers those of this many.
@@ -137,6 +137,7 @@ class _Network:
     hops: int
 
     def start(self, inputs: Iterator) -> Iterator[pa.RecordBatch]:
+        return_free_memory()
         origins = random.Random(TaskContext.get().partitionId())
         for entries, findings in self.job.start(inputs):
             yield self._send(entries, findings, origins.randrange(self.base**self.hops), 0)

@@ -19,7 +19,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from sitepulse.llm.arrays import changes, group_minimum
-from sitepulse.llm.corpus import checkpoint_and_release, distinct_texts, text_bytes
+from sitepulse.llm.corpus import (
+    checkpoint_and_release,
+    distinct_texts,
+    prefer_small_batches,
+    text_bytes,
+)
 from sitepulse.llm.loser_tree import as_strings, common_prefix
 from sitepulse.llm.shards import Findings, Sharding
 from sitepulse.llm.suffix_runs import (
@@ -57,6 +62,7 @@ def remove_repeated_passages(
     """
     if not SHORTEST_ANCHOR < min_bytes <= LONGEST_WINDOW:
         raise ValueError(f"min_bytes must be from {SHORTEST_ANCHOR + 1} to {LONGEST_WINDOW}")
+    prefer_small_batches(documents.sparkSession)
     texts = distinct_texts(documents).withColumn("text", F.col("text").cast("binary"))
     size = text_bytes(texts)
     # A longer anchor means more suffixes, but a larger corpus needs it to keep anchors rare.
