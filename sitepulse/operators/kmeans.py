@@ -2,7 +2,8 @@
 
 Spark ML fits one model per series of jobs and cannot start from saved centers. Here a group of up
 to ``TASK_ROWS`` points is fitted inside a task after a single shuffle. Larger groups stay spread
-over the cluster and are fitted together, with one scan per iteration (see ``large_fits``).
+over the cluster and are fitted together, with one scan per iteration (see ``large_fits``). Both run
+the algorithm in ``fitting``, and give the same model but for rounding.
 
 A model is one row: its keys, ``centers``, the ``sizes`` and ``costs`` (summed squared distances) of
 its clusters, its ``silhouette`` and the number of iterations run, ``n_rounds``. Fresh fits number
@@ -21,15 +22,9 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.geometry import coordinates
 from sitepulse.operators.blocks import block_udf, large_groups, pack_small_groups
-from sitepulse.operators.large_fits import DRAW, GROUP, Fit, SpreadPoints, spread_points
-from sitepulse.operators.lloyd import (
-    MODEL_SCHEMA,
-    TASK_ROWS,
-    KMeansParams,
-    fit_afresh,
-    fit_from,
-    point_matrix,
-)
+from sitepulse.operators.fitting import fitting, run_in_task
+from sitepulse.operators.large_fits import DRAW, GROUP, SpreadPoints, spread_points
+from sitepulse.operators.lloyd import MODEL_SCHEMA, TASK_ROWS, KMeansParams, point_matrix
 from sitepulse.operators.ordered import with_row_number
 from sitepulse.operators.sampling import uniform_draw
 from sitepulse.schema import MEASURES
@@ -46,9 +41,8 @@ def fit_clusters(
 ) -> DataFrame:
     """One fresh model of all points, or none if there are no points."""
     with _as_one_group(points, params) as spread:
-        fits = [Fit.of(group, params) for group in spread.sizes]
-        spread.run(fits)
-        return spread.models(fits, silhouette).drop(GROUP)
+        fits = [(group, fitting(params, silhouette=silhouette)) for group in spread.groups]
+        return spread.models(fits).drop(GROUP)
 
 
 def refine_clusters(
@@ -56,9 +50,8 @@ def refine_clusters(
 ) -> DataFrame:
     """The one model in ``start``, if any, refitted on all points. Centers keep their numbers."""
     with _as_one_group(points, params) as spread:
-        fits = [Fit.of(0, params, model.centers) for model in start.head(1) if not spread.infinite]
-        spread.run(fits)
-        return spread.models(fits).drop(GROUP)
+        fits = [(0, fitting(params, model.centers)) for model in start.head(1)]
+        return spread.models([] if spread.infinite else fits).drop(GROUP)
 
 
 def fit_each_k(
@@ -66,10 +59,10 @@ def fit_each_k(
 ) -> DataFrame:
     """A model of all points for each ``k`` that they have enough distinct points for."""
     with _as_one_group(points, params) as spread:
-        fits = [Fit.of(group, replace(params, k=k)) for group in spread.sizes for k in ks]
-        spread.run(fits)
-        models = spread.models([fit for fit in fits if not fit.lacks_centers], silhouette=True)
-    return models.drop(GROUP).withColumn("k", F.size("centers"))
+        fits = [(g, fitting(replace(params, k=k), None, True)) for g in spread.groups for k in ks]
+        models = spread.models(fits).drop(GROUP).withColumn("k", F.size("centers"))
+    # A fit that runs out of distinct points is the same as the one that just has enough.
+    return models.where(F.col("k").isin(*ks)).coalesce(1).dropDuplicates(["k"])
 
 
 def fit_groups(
@@ -88,7 +81,7 @@ def fit_groups(
 
     Args:
         starts: The keys and ``centers``. Only these groups are fitted, each from its centers.
-        silhouette: Whether large groups get one too, which costs them another scan.
+        silhouette: Whether to work it out, which costs large groups another scan.
         census: Where to count the groups instead of in ``points``: a superset that is cheaper to
             read, such as the readings before they are parsed.
         max_group_rows: A known bound on the groups' sizes, which can make counting needless.
@@ -99,16 +92,16 @@ def fit_groups(
         starts = lookup(starts.select(*keys, "centers"))
         points = points.join(starts, keys, "left_semi")
     if max_group_rows is not None and max_group_rows <= task_rows:
-        return _fit_small(points, keys, params, starts)
+        return _fit_small(points, keys, params, starts, silhouette)
 
     large = large_groups(points if census is None else census, keys, task_rows).select(keys)
     if large.isEmpty():
-        return _fit_small(points, keys, params, starts)
+        return _fit_small(points, keys, params, starts, silhouette)
     others = points.join(sized_for_join(large), keys, "left_anti")
     if starts is not None:
         large = large.join(starts, keys)
     spread = fit_large_groups(points, large, params, silhouette)
-    return _fit_small(others, keys, params, starts).unionByName(spread)
+    return _fit_small(others, keys, params, starts, silhouette).unionByName(spread)
 
 
 def fit_large_groups(
@@ -134,14 +127,20 @@ def fit_after_each_batch(
     keys: Sequence[str],
     max_group_rows: int,
     params: KMeansParams = KMeansParams(),
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """One model per group and ``batch_no``, fitted afresh on the group's batches up to that one.
 
-    A task receives a group once and fits all its prefixes, so the group must have a known bound.
+    If groups are known to be small, a task receives each once and fits all its prefixes. Otherwise
+    every prefix becomes a group of its own. The models are the same.
     """
-    if max_group_rows > TASK_ROWS:
-        raise ValueError(f"Refits can be replayed for groups of up to {TASK_ROWS} points")
-    drawn = _with_draw(points, [*keys, "batch_no"], params)
+    keys, batch_key = list(keys), [*keys, "batch_no"]
+    drawn = _with_draw(points, batch_key, params)
+    if max_group_rows > task_rows:
+        refits = lookup(drawn.select(batch_key).distinct())
+        prefixes = drawn.withColumnRenamed("batch_no", "_own").join(refits, keys)
+        prefixes = prefixes.where("_own <= batch_no")
+        return fit_groups(prefixes, batch_key, params, silhouette=True, task_rows=task_rows)
     blocks = pack_small_groups(drawn, keys, ["batch_no", *_PACKED])
     models = f"array<struct<batch_no bigint, {MODEL_SCHEMA}>>"
     fit = block_udf(partial(_fit_prefixes, params), models)
@@ -172,37 +171,39 @@ def _as_one_group(points: DataFrame, params: KMeansParams) -> AbstractContextMan
 
 def _with_draw(points: DataFrame, keys: Sequence[str], params: KMeansParams) -> DataFrame:
     """Only what a fit needs. The draw hashes the whole row, so ids tell repeated readings apart."""
+    if DRAW in points.columns:
+        return points.select(*keys, *MEASURES, DRAW)
     draw = uniform_draw(sorted(points.columns), params.seed)
     return points.select(*keys, *MEASURES, draw.alias(DRAW))
 
 
 def _fit_small(
-    points: DataFrame, keys: list[str], params: KMeansParams, starts: DataFrame | None
+    points: DataFrame,
+    keys: list[str],
+    params: KMeansParams,
+    starts: DataFrame | None,
+    silhouette: bool,
 ) -> DataFrame:
     blocks = pack_small_groups(_with_draw(points, keys, params), keys, _PACKED)
-    if starts is None:
-        model = block_udf(partial(_fit_block, params), MODEL_SCHEMA)("block")
-    else:
+    if starts is not None:
         blocks = blocks.join(starts, keys)
-        model = block_udf(partial(_refit_block, params), MODEL_SCHEMA)("block", "centers")
+    fit = block_udf(partial(_fit_block, params, silhouette), MODEL_SCHEMA)
+    model = fit(*blocks.drop(*keys).columns)
     return blocks.select(*keys, model.alias("model")).select(*keys, "model.*")
 
 
-def _fit_block(params: KMeansParams, block: pa.RecordBatch, attempts: int = 1) -> dict:
-    points = point_matrix(block).take(block[DRAW].to_numpy().argsort(), axis=1)
-    return fit_afresh(points, params, attempts) if np.isfinite(points).all() else {}
-
-
-def _refit_block(params: KMeansParams, block: pa.RecordBatch, start: list) -> dict:
-    points = point_matrix(block)
-    return fit_from(points, np.array(start), params) if np.isfinite(points).all() else {}
+def _fit_block(
+    params: KMeansParams, silhouette: bool, block: pa.RecordBatch, start: list | None = None
+) -> dict:
+    block = block.sort_by(DRAW)
+    points, fit = point_matrix(block), fitting(params, start, silhouette)
+    return run_in_task(fit, points, block[DRAW].to_numpy()) if np.isfinite(points).all() else {}
 
 
 def _fit_prefixes(params: KMeansParams, block: pa.RecordBatch) -> list[dict]:
-    block = block.sort_by(DRAW)
-    points, batch_nos = point_matrix(block), block["batch_no"].to_numpy()
+    batch_nos = block["batch_no"].to_numpy()
     return [
-        {"batch_no": last, **fit_afresh(points.compress(batch_nos <= last, axis=1), params)}
+        {"batch_no": last, **_fit_block(params, True, block.filter(batch_nos <= last))}
         for last in np.unique(batch_nos)
     ]
 
@@ -215,6 +216,5 @@ def _fit_wave(
     # Catalyst moves the semi join ahead of any parsing, which other groups' rows are then spared.
     members = points.join(names, keys, "left_semi").join(names, keys)
     with spread_points(members.sortWithinPartitions(GROUP)) as spread:
-        fits = [Fit.of(group, params, starts[group]) for group in spread.sizes]
-        spread.run(fits)
-        return spread.models(fits, silhouette).join(names, GROUP).drop(GROUP)
+        fits = [(group, fitting(params, starts[group], silhouette)) for group in spread.groups]
+        return spread.models(fits).join(names, GROUP).drop(GROUP)

@@ -1,12 +1,12 @@
 """K-Means on groups that stay spread over the cluster.
 
-The points are packed where they are read, without a shuffle, and cached as blocks. An iteration is
-one scan of those blocks that serves all fits at once: every block gives its cluster totals, Spark
-adds them up, and only those few numbers per fit are fetched.
+The points are packed where they are read, without a shuffle, and cached as blocks. One scan of
+those blocks answers the next question of all fits at once: every block gives its few rows, Spark
+merges them, and only the merged ones are fetched.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,156 +18,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sitepulse.operators.blocks import block_udf, pack_small_groups
-from sitepulse.operators.lloyd import (
-    COST,
-    MODEL_SCHEMA,
-    SIZE,
-    KMeansParams,
-    cluster_totals,
-    fit_afresh,
-    has_settled,
-    in_lexicographic_order,
-    means_or,
-    model_row,
-    point_matrix,
-    silhouette_sum,
-    worst_served,
-)
+from sitepulse.operators.blocks import block_udf
+from sitepulse.operators.fitting import Fit, Question
+from sitepulse.operators.lloyd import COST, MODEL_SCHEMA, point_matrix
 from sitepulse.schema import MEASURES
 
 GROUP, DRAW = "_group", "_draw"
 
-# A fresh fit's first centers are the best of several fits on about this many of its points.
-SEED_POINTS = 10_000
-SEED_ATTEMPTS = 4
-
-
-@dataclass
-class Fit:
-    """The progress of one fit. Several may work on the same group."""
-
-    group: int
-    params: KMeansParams
-    afresh: bool
-    centers: np.ndarray
-    totals: np.ndarray | None = None
-    n_rounds: int = 0
-
-    @classmethod
-    def of(cls, group: int, params: KMeansParams, start: Sequence | None = None) -> "Fit":
-        centers = np.zeros((1, len(MEASURES))) if start is None else np.array(start, np.float64)
-        return cls(group, params, start is None, centers)
-
-    @property
-    def lacks_centers(self) -> bool:
-        return self.afresh and len(self.centers) < self.params.k
-
-    def step(self) -> bool:
-        """Move the centers, and tell whether the fit goes on. A fresh one drops empty centers."""
-        moved = means_or(self.centers, self.totals)
-        settled = has_settled(self.centers, moved, self.params)
-        if self.afresh:
-            occupied = self.totals[:, SIZE] > 0
-            settled &= occupied.all()
-            moved = in_lexicographic_order(moved[occupied])
-        self.centers = moved
-        self.n_rounds += 1
-        return not settled and self.n_rounds < self.params.max_iterations
+# No answer has more columns than cluster totals do.
+_WIDTH = COST + 1
+_ANSWERS = "array<struct<fit int, row int, greatest boolean, cells array<double>>>"
+_SUMS = ", ".join(f"sum(get(cells, {column}))" for column in range(_WIDTH))
+_MERGED = f"if(greatest, max(cells), array_compact(array({_SUMS})))"
 
 
 @dataclass(frozen=True)
 class SpreadPoints:
-    """Cached blocks, the size of each group that can be fitted, and the groups that cannot."""
+    """Cached blocks, the groups that can be fitted, and those with an infinite measure."""
 
     blocks: DataFrame
-    sizes: dict[int, int]
+    groups: list[int]
     infinite: list[int]
 
-    def run(self, fits: list[Fit]) -> None:
-        """Run Lloyd's iterations for all the fits, each until it stops on its own."""
-        self._seed([fit for fit in fits if fit.afresh])
-        while fits:
-            self._add_missing_centers(fits)
-            self._assign(fits)
-            fits = [fit for fit in fits if fit.step()]
-
-    def models(self, fits: list[Fit], silhouette: bool = False) -> DataFrame:
-        """``GROUP`` and the model of each fit. A group with an infinite measure gets nulls."""
-        self._assign(fits)
-        judged = fits if silhouette else []
-        scores = self._sum(judged, lambda x, fit: silhouette_sum(x, fit.centers, fit.totals))
+    def models(self, fits: Sequence[tuple[int, Fit]]) -> DataFrame:
+        """Run each fit on its group: ``GROUP`` and the model. An infinite group gets nulls."""
         rows = [{GROUP: group} for group in self.infinite]
-        for number, fit in enumerate(fits):
-            (score,) = scores.get(number, [None])
-            model = model_row(fit.centers, fit.totals, score, fit.n_rounds)
-            rows.append({GROUP: fit.group, **model})
+        answers = dict.fromkeys(range(len(fits)))
+        while answers:
+            questions = defaultdict(dict)
+            for number, answer in answers.items():
+                group, fit = fits[number]
+                try:
+                    questions[group][number] = fit.send(answer)
+                except StopIteration as finished:
+                    rows.append({GROUP: group, **finished.value})
+            answers = self._answer(questions) if questions else {}
         return _small_table(self.blocks.sparkSession, rows, f"{GROUP} bigint, {MODEL_SCHEMA}")
 
-    def _seed(self, fits: list[Fit]) -> None:
-        """Start from a fit on a sample (Bradley and Fayyad, 1998), which saves most full scans."""
-        if not fits:
-            return
-        rates = {fit.group: SEED_POINTS / self.sizes[fit.group] for fit in fits}
-        of_group = _by_group(fits)
+    def _answer(self, questions: dict[int, dict[int, Question]]) -> dict[int, np.ndarray]:
+        """The merged answers to each group's questions, by the numbers of the fits that ask."""
 
-        def draw(group: int, packed: bytes) -> list[tuple]:
-            block = _unpack(packed)
-            drawn = block.filter(block[DRAW].to_numpy() < rates.get(group, 0))
-            return list(zip(*drawn.to_pydict().values()))
-
-        def seed(group: int, sample: pa.RecordBatch) -> list[tuple]:
-            points = point_matrix(sample.sort_by(DRAW))
+        def answer_block(group: int, packed: bytes) -> list[tuple]:
+            block = np.frombuffer(packed).reshape(1 + len(MEASURES), -1)
             return [
-                (number, fit_afresh(points, fit.params, SEED_ATTEMPTS)["centers"])
-                for number, fit in of_group[group]
+                (number, row, question.greatest, cells)
+                for number, question in questions[group].items()
+                for row, cells in enumerate(question.answer(block[1:], block[0]).tolist())
             ]
 
-        columns = (DRAW, *MEASURES)
-        rows = block_udf(draw, f"array<struct<{', '.join(f'{name} double' for name in columns)}>>")
-        seeds = block_udf(seed, "array<struct<fit int, centers array<array<double>>>>")
-        sample = self.blocks.select(GROUP, F.inline(rows(GROUP, "packed"))).distinct()
-        found = pack_small_groups(sample, [GROUP], columns).select(F.inline(seeds(GROUP, "block")))
-        for number, centers in found.collect():
-            fits[number].centers = np.array(centers)
-
-    def _add_missing_centers(self, fits: list[Fit]) -> None:
-        """Add worst-served points until a fresh fit has k centers or no distinct point is left."""
-        while fits := [fit for fit in fits if fit.lacks_centers]:
-            worst = self._measure(fits, lambda x, fit: worst_served(x, fit.centers))
-            grown = []
-            for number, (cost, *point) in worst.groupBy("fit").agg(F.max("values")).collect():
-                if cost > 0:
-                    fits[number].centers = np.vstack([fits[number].centers, point])
-                    grown.append(fits[number])
-            fits = grown
-
-    def _assign(self, fits: list[Fit]) -> None:
-        totals = self._sum(fits, lambda x, fit: cluster_totals(x, fit.centers))
-        for number, fit in enumerate(fits):
-            fit.totals = np.zeros((len(fit.centers), COST + 1))
-            fit.totals.flat = totals.get(number, 0)
-
-    def _sum(self, fits: list[Fit], measure: Callable) -> dict[int, list[float]]:
-        """For each fit with points, by its position: ``measure`` added up over all blocks."""
-        sums = defaultdict(list)
-        if fits:
-            cells = self._measure(fits, measure).select("fit", F.posexplode("values"))
-            for number, _, total in sorted(cells.groupBy("fit", "pos").sum("col").collect()):
-                sums[number].append(total)
-        return sums
-
-    def _measure(self, fits: list[Fit], measure: Callable) -> DataFrame:
-        """``measure(points, fit)`` as flat ``values``, for each block and ``fit`` of its group."""
-        of_group = _by_group(fits)
-
-        def apply(group: int, packed: bytes) -> list[tuple]:
-            points = point_matrix(_unpack(packed))
-            return [(number, np.ravel(measure(points, fit))) for number, fit in of_group[group]]
-
-        results = block_udf(apply, "array<struct<fit int, values array<double>>>")
-        needed = self.blocks.where(f"{GROUP} IN ({', '.join(map(str, of_group))})")
-        return needed.select(F.inline(results(GROUP, "packed")))
+        merged = (
+            self.blocks.where(f"{GROUP} IN ({', '.join(map(str, questions))})")
+            .select(F.inline(block_udf(answer_block, _ANSWERS)(GROUP, "packed")))
+            .groupBy("fit", "row", "greatest")
+            .agg(F.expr(_MERGED))
+        )
+        answers = {
+            number: np.zeros((question.n_rows, _WIDTH))
+            for asked in questions.values()
+            for number, question in asked.items()
+        }
+        for number, row, _, cells in merged.collect():
+            answers[number][row, : len(cells)] = cells
+        return answers
 
 
 @contextmanager
@@ -177,38 +89,25 @@ def spread_points(points: DataFrame) -> Iterator[SpreadPoints]:
     Blocks that are lost with an executor are computed again from ``points``.
     """
     blocks = points.select(GROUP, DRAW, *MEASURES).mapInArrow(
-        _pack, f"{GROUP} bigint, size bigint, finite boolean, packed binary"
+        _pack, f"{GROUP} bigint, finite boolean, packed binary"
     )
     try:
-        groups = blocks.persist().groupBy(GROUP).agg(F.sum("size"), F.bool_and("finite")).collect()
-        sizes = {group: size for group, size, finite in groups if finite}
-        yield SpreadPoints(blocks, sizes, [group for group, _, finite in groups if not finite])
+        groups = blocks.persist().groupBy(GROUP).agg(F.bool_and("finite")).collect()
+        sound = [group for group, finite in groups if finite]
+        yield SpreadPoints(blocks, sound, [group for group, finite in groups if not finite])
     finally:
         blocks.unpersist()
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One block for each run of rows of the same group."""
+    """One block for each run of rows of the same group: their draws, then their measures."""
     for batch in batches:
         groups, blocks = batch[GROUP].to_numpy(), []
+        values = np.vstack([batch[DRAW].to_numpy(), point_matrix(batch)])
         for start, end in pairwise([0, *np.flatnonzero(np.diff(groups)) + 1, len(groups)]):
-            run, packed = batch[start:end].drop_columns(GROUP), pa.BufferOutputStream()
-            with pa.ipc.new_stream(packed, run.schema) as writer:
-                writer.write_batch(run)
-            finite = np.isfinite(point_matrix(run)).all()
-            blocks.append((int(groups[start]), len(run), finite, packed.getvalue().to_pybytes()))
-        yield pa.record_batch([*map(list, zip(*blocks))], [GROUP, "size", "finite", "packed"])
-
-
-def _unpack(packed: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(packed).read_next_batch()
-
-
-def _by_group(fits: list[Fit]) -> dict[int, list[tuple[int, Fit]]]:
-    of_group = defaultdict(list)
-    for number, fit in enumerate(fits):
-        of_group[fit.group].append((number, fit))
-    return of_group
+            block = values[:, start:end]
+            blocks.append((int(groups[start]), np.isfinite(block).all(), block.tobytes()))
+        yield pa.record_batch([*map(list, zip(*blocks))], [GROUP, "finite", "packed"])
 
 
 def _small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

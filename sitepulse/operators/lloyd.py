@@ -21,8 +21,6 @@ MODEL_SCHEMA = (
 # The columns of cluster totals: the number of points, their sums, their squared distances.
 SIZE, SUMS, COST = 0, slice(1, 1 + len(MEASURES)), 1 + len(MEASURES)
 
-_CANDIDATES_PER_CENTER = 3
-
 
 @dataclass(frozen=True)
 class KMeansParams:
@@ -44,8 +42,11 @@ def point_matrix(block: pa.RecordBatch) -> np.ndarray:
 
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Shape (center, point). Differences are taken first, so equal points are exactly 0 apart."""
-    gaps = points - centers[:, :, None]
-    return np.square(gaps, out=gaps).sum(axis=1)
+    distances = np.zeros((len(centers), points.shape[1]))
+    for values, coordinates in zip(points, centers.T):
+        gaps = values - coordinates[:, None]
+        distances += np.square(gaps, out=gaps)
+    return distances
 
 
 def cluster_totals(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -103,50 +104,3 @@ def model_row(centers: np.ndarray, totals: np.ndarray, scores: float | None, n_r
         "silhouette": scores / sizes.sum() if judged else None,
         "n_rounds": n_rounds,
     }
-
-
-def fit_afresh(points: np.ndarray, params: KMeansParams, attempts: int = 1) -> dict:
-    """The best of ``attempts`` fits from k-means++ seeds, its centers in lexicographic order."""
-    random = np.random.default_rng(params.seed % 2**64)
-    models = []
-    for _ in range(attempts):
-        centers, n_rounds = _iterate(points, _seed(points, params.k, random), params, revive=True)
-        models.append(_evaluate(points, in_lexicographic_order(centers), n_rounds))
-    return min(models, key=lambda model: sum(model["costs"]))
-
-
-def fit_from(points: np.ndarray, start: np.ndarray, params: KMeansParams) -> dict:
-    """A fit from given centers, which keep their positions."""
-    return _evaluate(points, *_iterate(points, start, params, revive=False))
-
-
-def _seed(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007); stops when no distinct point is left."""
-    chosen = [random.integers(points.shape[1])]
-    nearest = squared_distances(points, points.T[chosen])[0]
-    while len(chosen) < k and (weights := nearest.cumsum())[-1] > 0:
-        candidates = weights.searchsorted((1 - random.random(_CANDIDATES_PER_CENTER)) * weights[-1])
-        outcomes = np.minimum(nearest, squared_distances(points, points.T[candidates]))
-        best = outcomes.sum(axis=1).argmin()
-        chosen.append(candidates[best])
-        nearest = outcomes[best]
-    return points.T[chosen]
-
-
-def _iterate(
-    points: np.ndarray, centers: np.ndarray, params: KMeansParams, revive: bool
-) -> tuple[np.ndarray, int]:
-    """Lloyd's iterations. With ``revive``, an empty center moves to the worst-served point."""
-    for iteration in range(1, params.max_iterations + 1):
-        totals = cluster_totals(points, centers)
-        before, centers = centers, means_or(centers, totals)
-        if revive and not totals[:, SIZE].all():
-            centers[totals[:, SIZE].argmin()] = worst_served(points, centers)[1:]
-        elif has_settled(before, centers, params):
-            break
-    return centers, iteration
-
-
-def _evaluate(points: np.ndarray, centers: np.ndarray, n_rounds: int) -> dict:
-    totals = cluster_totals(points, centers)
-    return model_row(centers, totals, silhouette_sum(points, centers, totals), n_rounds)

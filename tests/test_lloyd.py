@@ -5,7 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pandas import DataFrame
 
-from sitepulse.operators.lloyd import KMeansParams, fit_afresh
+from sitepulse.operators.fitting import fitting, run_in_task
+from sitepulse.operators.lloyd import KMeansParams
 from tests.brute_force import FIVE, check_model
 
 VALUES = st.sampled_from([0.0, -0.0, 1e-40, 0.005, 22.1, 22.2, 76.0, -4.0, 3e38])
@@ -16,7 +17,8 @@ POINTS = st.lists(st.tuples(*[VALUES] * len(FIVE)), min_size=1, max_size=8)
 @given(POINTS, st.integers(1, 4), st.integers(1, 5), st.integers(-(2**63), 2**63 - 1))
 def test_a_fit_has_a_center_per_distinct_point_up_to_k_and_has_settled(rows, copies, k, seed):
     points = np.float32(rows + rows[::2] * (copies - 1)).astype(np.float64)
-    model = fit_afresh(points.T.copy(), KMeansParams(k, seed, tolerance=0))
+    fit = fitting(KMeansParams(k, seed, tolerance=0), silhouette=True)
+    model = run_in_task(fit, points.T.copy(), np.random.default_rng(0).random(len(points)))
     clusters = DataFrame(model["centers"], columns=FIVE).reset_index(names="cluster_no")
     figures = {"n_points": model["sizes"], "cost": model["costs"], "n_total": len(points)}
     saving = check_model(clusters.assign(**figures, silhouette=model["silhouette"]), points, k)
