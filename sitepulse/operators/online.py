@@ -2,24 +2,34 @@
 
 Each batch is assigned with the centers that the batches before it left, so a site is sequential by
 nature. An ordinary site is one block of work. A large one is cut into stages that run in parallel
-from a guess of what the earlier stages add, and every stage whose guess proves wrong is run again.
-Each pass settles at least one more stage, and usually many, because late batches barely move a
-center. When no guess is wrong, the result is that of the sequential run.
+from a guess of what the earlier stages add. Of each batch they keep only the totals of the points
+that clearly belong to a center, and the few borderline points. A walk over these summaries assigns
+the borderline points with the true centers. As long as those are too near the guessed ones for any
+other point to change sides, the result is that of the sequential run. Where they are not, the
+remaining stages run again from the walk's far better guesses.
 
 A site's state is ``site_id``, its first ``centers`` and ``totals``: for one center after the other,
 the number of points assigned so far and the sums of their five measures.
 """
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.operators.blocks import block_udf, large_groups, pack_small_groups
-from sitepulse.operators.lloyd import TASK_ROWS, cluster_totals, means_or, point_matrix
-from sitepulse.operators.models import most_centers
+from sitepulse.operators.lloyd import (
+    TASK_ROWS,
+    cluster_totals,
+    means_or,
+    point_matrix,
+    squared_distances,
+)
 from sitepulse.operators.ordered import with_running_sum
 from sitepulse.schema import BATCH_KEY, MEASURES
 from sitepulse.workspace import checkpoint, lookup, sized_for_join
@@ -27,6 +37,12 @@ from sitepulse.workspace import checkpoint, lookup, sized_for_join
 _PER_CENTER = 1 + len(MEASURES)
 _PACKED = ("batch_no", *MEASURES)
 _PIECE = ["site_id", "stage", "part"]
+_WALKED = (
+    "site_id bigint, stage bigint, part bigint, centers array<array<double>>, "
+    "totals array<double>, proven boolean"
+)
+_POINTS_PER_BORDERLINE = 16
+_ROUNDING = 1e-9
 
 
 def starting_states(models: DataFrame) -> DataFrame:
@@ -71,7 +87,7 @@ def _absorb_whole(points: DataFrame, states: DataFrame) -> DataFrame:
     return (
         pack_small_groups(points, ["site_id"], _PACKED)
         .join(lookup(states), "site_id")
-        .withColumn("totals", _plus(F.col("totals"), _gain_from("totals")))
+        .withColumn("totals", block_udf(_absorb, "array<double>")("block", "centers", "totals"))
         .select(states.columns)
     )
 
@@ -89,51 +105,91 @@ def _pack_stages(points: DataFrame, task_rows: int) -> DataFrame:
 
 
 def _absorb_stages(pieces: DataFrame, states: DataFrame) -> DataFrame:
-    n_centers = most_centers(states)
-    wrong = pieces.select(_PIECE).join(states, "site_id").withColumn("guess", F.col("totals"))
-    right = wrong.withColumn("gain", F.col("totals")).limit(0)
-    while not wrong.isEmpty():
-        rerun = pieces.join(lookup(wrong), _PIECE).withColumn("gain", _gain_from("guess"))
-        runs = _check_guesses(right.unionByName(rerun.drop("block")), n_centers)
-        right = runs.where("confirmed").drop("confirmed")
-        wrong = runs.where("not confirmed").drop("confirmed", "gain")
-    gain = _each_total(F.sum, n_centers)
-    sites = right.groupBy(*states.columns).agg(_plus(F.col("totals"), gain).alias("absorbed"))
-    return sites.select("site_id", "centers", F.col("absorbed").alias("totals"))
-
-
-def _check_guesses(runs: DataFrame, n_centers: int) -> DataFrame:
-    """Replace each ``guess`` by what the earlier stages really left, and mark the ``confirmed``."""
-    site = Window.partitionBy("site_id").orderBy("stage", "part")
-    earlier = site.rowsBetween(Window.unboundedPreceding, -1)
-    own_stage = Window.partitionBy("site_id", "stage").orderBy("part")
-    return checkpoint(
-        runs.withColumn("found", _each_total(lambda gain: F.sum(gain).over(earlier), n_centers))
-        .withColumn("found", F.first(_plus(F.col("totals"), F.col("found"))).over(own_stage))
-        .withColumns({"confirmed": F.col("found") == F.col("guess"), "guess": F.col("found")})
-        .drop("found")
-    )
-
-
-def _each_total(aggregate: Callable[[Column], Column], n_centers: int) -> Column:
-    return F.array(*(aggregate(F.get("gain", index)) for index in range(n_centers * _PER_CENTER)))
+    pending = pieces.select(_PIECE).join(states, "site_id")
+    proven = pending.limit(0)
+    while not pending.isEmpty():
+        walked = _run_stages(pieces, pending)
+        proven = proven.unionByName(walked.where("proven").drop("proven"))
+        pending = walked.where("not proven").drop("proven")
+    last = F.max_by(F.struct("centers", "totals"), "stage").alias("last")
+    return proven.groupBy("site_id").agg(last).select("site_id", "last.*")
 
 
-def _plus(totals: Column, gain: Column) -> Column:
-    sums = F.zip_with(totals, gain, lambda total, more: total + F.coalesce(more, F.lit(0.0)))
-    return F.array_compact(sums)
+def _run_stages(pieces: DataFrame, pending: DataFrame) -> DataFrame:
+    """Run pieces from the ``totals`` guessed for them, which are exact for a site's first stage.
 
-
-def _gain_from(totals: str) -> Column:
-    return block_udf(_gain, "array<double>")("block", "centers", totals)
+    Each comes back ``proven``, with the totals after its stage, or else with a better guess.
+    """
+    summary = block_udf(_summarize, "binary")("block", "centers", "totals")
+    return checkpoint(
+        pieces.join(lookup(pending), _PIECE)
+        .select(*pending.columns, summary.alias("summary"))
+        .repartition("site_id")
+        .sortWithinPartitions(_PIECE)
+        .mapInArrow(_walk, _WALKED)
+    )
 
 
-def _gain(block: pa.RecordBatch, first_centers: list, totals: list) -> np.ndarray:
-    """What a block's batches add, one after the other, to the given totals."""
-    block, first_centers = block.sort_by("batch_no"), np.array(first_centers)
-    before = np.reshape(totals, (-1, _PER_CENTER))
-    gain = np.zeros_like(before)
+def _batches(block: pa.RecordBatch) -> list[np.ndarray]:
+    block = block.sort_by("batch_no")
     batch_starts = np.flatnonzero(np.diff(block["batch_no"].to_numpy())) + 1
-    for batch in np.split(point_matrix(block), batch_starts, axis=1):
-        gain += cluster_totals(batch, means_or(first_centers, before + gain))[:, :_PER_CENTER]
-    return gain.ravel()
+    return np.split(point_matrix(block), batch_starts, axis=1)
+
+
+def _gain(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return cluster_totals(points, centers)[:, :_PER_CENTER]
+
+
+def _absorb(block: pa.RecordBatch, first_centers: list, totals: list) -> np.ndarray:
+    """The totals after a block's batches, one after the other."""
+    first_centers, totals = np.array(first_centers), np.reshape(totals, (-1, _PER_CENTER))
+    for batch in _batches(block):
+        totals += _gain(batch, means_or(first_centers, totals))
+    return totals.ravel()
+
+
+def _summarize(block: pa.RecordBatch, first_centers: list, guess: list) -> bytes:
+    """For each batch: its centers, its clear points' totals and least margin, and the others."""
+    first_centers, guess = np.array(first_centers), np.reshape(guess, (-1, _PER_CENTER))
+    summaries, gain = [], np.zeros_like(guess)
+    for batch in _batches(block):
+        centers = means_or(first_centers, guess + gain)
+        nearest, *others = np.sqrt(np.sort(squared_distances(batch, centers), axis=0))
+        margins = (others[0] if others else np.inf) * (1 - _ROUNDING) - nearest
+        margin = np.sort(margins)[len(margins) // _POINTS_PER_BORDERLINE]
+        clear = _gain(batch.compress(margins >= margin, axis=1), centers)
+        borderline = batch.compress(margins < margin, axis=1)
+        summaries.append((centers, clear, margin, borderline))
+        gain += clear + _gain(borderline, centers)
+    return pickle.dumps(summaries)
+
+
+def _replay(
+    summary: bytes, first_centers: np.ndarray, before: np.ndarray
+) -> tuple[np.ndarray, bool]:
+    """What a piece adds to the totals ``before`` it, and whether that is certain."""
+    gain, certain = np.zeros_like(before), True
+    for guessed, clear, margin, borderline in pickle.loads(summary):
+        centers = means_or(first_centers, before + gain)
+        error = np.linalg.norm(centers - guessed, axis=1).max()
+        certain &= bool(error == 0 or 2 * error < margin)
+        gain += clear + _gain(borderline, centers)
+    return gain, certain
+
+
+def _walk(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (piece.as_py() for block in blocks for piece in block.to_struct_array())
+    for _, of_site in groupby(pieces, itemgetter("site_id")):
+        totals, proven = None, True
+        for _, of_stage in groupby(of_site, itemgetter("stage")):
+            rows, gain = [], 0
+            for piece in of_stage:
+                guess = np.reshape(piece["totals"], (-1, _PER_CENTER))
+                totals = guess if totals is None else totals
+                added, certain = _replay(piece.pop("summary"), np.array(piece["centers"]), totals)
+                gain, proven = gain + added, proven and (certain or np.array_equal(guess, totals))
+                rows.append(piece)
+            reported = (totals + gain if proven else totals).ravel().tolist()
+            outcome = {"totals": reported, "proven": proven}
+            yield pa.RecordBatch.from_pylist([piece | outcome for piece in rows])
+            totals = totals + gain
