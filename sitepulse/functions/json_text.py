@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+DEEPEST_KEPT_NESTING = 32
 
 _SEAL = secrets.token_hex(8)
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
@@ -45,11 +46,29 @@ def parse_object(text: Column, struct_type: str) -> Column:
     return F.coalesce(parse_exactly(text, struct_type), forgiving)
 
 
-def quote_numbers(text: Column, keys: Sequence[str]) -> Column:
-    """Turn bare numbers under these keys into strings, so that parsing keeps their digits."""
-    bare_number = rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_JSON_NUMBER})'
-    quoted = F.regexp_replace(text, bare_number, '$1"$2"')
-    return F.when(text.rlike(r'"\s*+:\s*+[-\d]'), quoted).otherwise(text)
+def quote_values(text: Column, keys: Sequence[str]) -> Column:
+    """Turn numbers, arrays and objects under these keys into strings, so that parsing keeps them.
+
+    Text that is not valid JSON does not become so.
+    """
+    head = rf'("(?:{"|".join(keys)})"\s*+:\s*+)'
+    pattern = f"{head}({_JSON_NUMBER}|{_nested(DEEPEST_KEPT_NESTING)})"
+    heads, values = (F.regexp_extract_all(text, F.lit(pattern), group) for group in (1, 2))
+    strings = F.transform(values, lambda value: F.btrim(F.to_json(F.array(value)), F.lit("[]")))
+    members = F.zip_with(heads, strings, lambda key, string: F.concat(key, string))
+    joined = F.zip_with(F.split(text, pattern), members, lambda gap, own: F.concat_ws("", gap, own))
+    nested_too = F.when(parse_exactly(text, "string").isNotNull(), F.array_join(joined, ""))
+    return (
+        F.when(~text.rlike(r'"\s*+:\s*+[-\d\[{]'), text)
+        .when(text.rlike(head + r"[\[{]"), nested_too)
+        .otherwise(F.regexp_replace(text, f"{head}({_JSON_NUMBER})", '$1"$2"'))
+    )
+
+
+def _nested(depth: int) -> str:
+    """A pattern for an array or object in valid JSON that is nested no deeper than this."""
+    inner = f"|{_nested(depth - 1)}" if depth > 1 else ""
+    return rf'[\[{{](?:[^\[\]{{}}"]++|"(?:[^"\\]++|\\.)*+"{inner})*+[\]}}]'
 
 
 def variant_text(value: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.functions.json_text import is_json_object, parse_exactly, quote_numbers
+from sitepulse.functions.json_text import is_json_object, parse_exactly, quote_values
 from sitepulse.operators.columns import with_columns_once
 from sitepulse.schema import TOPIC, WIRE_FIELDS, WIRE_SCHEMA
 
@@ -25,7 +25,7 @@ def check_payloads(messages: DataFrame) -> DataFrame:
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
     """Add ``status`` and the wire fields, which are null unless the status is ``ok``."""
-    reading = parse_exactly(quote_numbers(_text(), WIRE_FIELDS), f"struct<{WIRE_SCHEMA}>")
+    reading = parse_exactly(quote_values(_text(), WIRE_FIELDS), f"struct<{WIRE_SCHEMA}>")
     decoded = with_columns_once(messages, {"reading": F.when(F.is_valid_utf8(_text()), reading)})
     status = _status(F.col("reading").isNotNull())
     return decoded.select(*messages.columns, status.alias("status"), "reading.*")

@@ -79,6 +79,9 @@ def test_damaged_json_is_judged_as_python_judges_it(spark):
         ('{"temp": 22.10}', "22.10"),
         ('{"temp" : -1e400 }', "-1e400"),
         ('{"temp": false}', "false"),
+        ('{"temp":{"temp":5}}', '{"temp":5}'),
+        ('{"co": 1.0, "temp": [1.10, 2]}', "[1.10, 2]"),
+        ('{"temp": [ {"co": [], "]": "\\"}$1"} ], "ts": 1}', '[ {"co": [], "]": "\\"}$1"} ]'),
         ('{"temp": "1", "temp": "2"}', "2"),
         ('{"temp": "1", "temp": null}', None),
         ('{"Temp": "1", "x": {"temp": 2}}', None),
