@@ -24,21 +24,29 @@ from sitepulse.plans import (
 )
 from sitepulse.schema import GENERATION_LIMITS, GENERATIONS, TOPIC
 from sitepulse.session import build_session
+from sitepulse.sources import filesystem
 from sitepulse.sources.batch_files import as_landed_readings, watch_batch_folder
 from sitepulse.sources.csv_files import read_csv_lines
 from sitepulse.sources.deliveries import DeliveryStore
-from sitepulse.sources.model_store import MODELS
+from sitepulse.sources.foreign_folder import ForeignFolder
+from sitepulse.sources.listings import write_listing
+from sitepulse.sources.model_folders import export_models, read_spark_ml_models
+from sitepulse.sources.model_store import MODELS, save_if_newer
+from sitepulse.sources.producer import publish_csv
 from sitepulse.sources.result_files import ResultFiles, read_result_lines
-from sitepulse.sources.result_store import read_results
-from sitepulse.sources.topics import FolderTopic, KafkaTopic, Topic, publish_csv
+from sitepulse.sources.result_store import list_results, read_results
+from sitepulse.sources.topics import FolderTopic, KafkaTopic, Topic
 from sitepulse.streaming.all_stages import run_all_stages
+from sitepulse.streaming.backlog import BacklogScoring
 from sitepulse.streaming.consumer import Consumer
 from sitepulse.streaming.job import StreamJob
 from sitepulse.streaming.scoring import LiveScoring
-from sitepulse.streaming.training import Training
+from sitepulse.streaming.tracing import trace_messages
+from sitepulse.streaming.training import Training, refit_reports
 from sitepulse.workspace import new_folder
 
 QUERY_MODULES = (ingestion, preparation, training, live, models, clusters, statistics, results)
+SWEEP_SECONDS = 60
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -66,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
-    """Publish the readings of each site's CSV file to a topic."""
+    """Publish the new readings of each site's CSV files to a topic."""
     publish_csv(read_csv_lines(spark, options.csv), _topic(options))
 
 
@@ -81,14 +89,43 @@ def _consume(spark: SparkSession, options: Namespace) -> None:
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Train each site's generations on its batch files."""
     job = Training(DeliveryStore(spark, options.out), options.limits, _params(options))
-    _run_job(job, _batch_files(spark, options), options)
+    files, sweep = _batch_files(spark, options)
+    _run_job(job, files, options, sweep)
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:
-    """Score the readings of batch files with the models that training has saved by then."""
-    trained = DeliveryStore(spark, options.training)
-    job = LiveScoring(DeliveryStore(spark, options.out), lambda: trained.read_history(MODELS))
-    _run_job(job, as_landed_readings(_batch_files(spark, options)), options)
+    """Score the readings of batch files with their sites' current models."""
+    store, trained = DeliveryStore(spark, options.out), DeliveryStore(spark, options.training)
+    files, sweep = _batch_files(spark, options)
+    if options.as_of_landing:
+        job = LiveScoring(store, lambda: trained.read_history(MODELS))
+        _run_job(job, as_landed_readings(files), options, sweep)
+    else:
+        _run_job(BacklogScoring(store, trained), files, options, sweep)
+
+
+def _refits(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show the silhouette and the first scored rows of every refit."""
+    reports = refit_reports(DeliveryStore(spark, options.training))
+    return reports if options.site is None else reports.where(reports.site_id == options.site)
+
+
+def _trace(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Say what became of every message of a topic folder."""
+    messages = FolderTopic(options.topic_folder, options.topic).read(spark)
+    consumer = Consumer(DeliveryStore(spark, options.consumer), options.topic)
+    return trace_messages(messages, consumer, DeliveryStore(spark, options.training))
+
+
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Write every saved model as a folder that Spark ML can load."""
+    export_models(DeliveryStore(spark, options.training).read_history(MODELS), options.folder)
+
+
+def _import(spark: SparkSession, options: Namespace) -> None:
+    """Store the K-Means models that are saved below a folder, ready for scoring."""
+    versions = read_spark_ml_models(spark, options.folder)
+    save_if_newer(DeliveryStore(spark, options.out), versions)
 
 
 def _range(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -100,11 +137,16 @@ def _range(spark: SparkSession, options: Namespace) -> DataFrame:
     return predictions_within(stored, options.generation, options.ranges)
 
 
-def _list(spark: SparkSession, options: Namespace) -> DataFrame:
-    """List all stored results of a generation."""
+def _list(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """List all stored results of a generation, file by file."""
     if options.result_files:
-        return _result_files(spark, options).listing(options.generation)
-    return read_results(DeliveryStore(spark, options.training), [options.generation])
+        listed = _result_files(spark, options).listing(options.generation)
+    else:
+        listed = list_results(DeliveryStore(spark, options.training), [options.generation])
+    if not options.save:
+        return listed.drop("stem")
+    write_listing(listed, options.save)
+    return None
 
 
 def _weather(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -126,22 +168,33 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return ready_made_queries()[options.name](spark, options.data)
 
 
-def _run_job(job: StreamJob, stream: DataFrame, options: Namespace) -> None:
-    if options.every:
-        job.start(stream, options.every).awaitTermination()
-    else:
+def _run_job(
+    job: StreamJob, stream: DataFrame, options: Namespace, sweep: Callable | None = None
+) -> None:
+    if not options.every:
         job.catch_up(stream)
+        return
+    query = job.start(stream, options.every)
+    while not query.awaitTermination(SWEEP_SECONDS):
+        if sweep:
+            sweep()
 
 
 def _topic(options: Namespace) -> Topic:
     if options.kafka:
-        return KafkaTopic(options.kafka, options.topic)
+        return KafkaTopic(options.kafka, options.topic, options.partitions, options.journal)
     return FolderTopic(options.topic_folder, options.topic)
 
 
-def _batch_files(spark: SparkSession, options: Namespace) -> DataFrame:
-    folder = options.batches or Consumer(DeliveryStore(spark, options.consumer)).batch_folder
-    return watch_batch_folder(spark, folder, options.files_per_delivery)
+def _batch_files(spark: SparkSession, options: Namespace) -> tuple[DataFrame, Callable | None]:
+    """The stream of files, and anything that has to be called now and then to complete it."""
+    if options.batches:
+        foreign = ForeignFolder(options.batches, DeliveryStore(spark, f"{options.out}/swept"))
+        return foreign.watch(options.files_per_delivery), foreign.sweep
+    if options.files_per_delivery and not filesystem.mounted_path(spark, options.consumer):
+        raise ValueError("--files-per-delivery keeps the batch order only on a mounted file system")
+    folder = Consumer(DeliveryStore(spark, options.consumer)).batch_folder
+    return watch_batch_folder(spark, folder, options.files_per_delivery), None
 
 
 def _result_files(spark: SparkSession, options: Namespace) -> ResultFiles:
@@ -173,6 +226,12 @@ def _topic_options(parser: ArgumentParser) -> None:
     place.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of a Kafka cluster")
     place.add_argument("--topic-folder", help="a folder that stands in for a broker")
     parser.add_argument("--topic", default=TOPIC)
+    parser.add_argument("--partitions", type=int, default=1, help="those of the Kafka topic")
+    parser.add_argument("--journal", metavar="FOLDER", help="remembers what was sent to Kafka")
+
+
+def _trained_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--training", required=True, help="the output folder of the train command")
 
 
 def _batching_options(parser: ArgumentParser) -> None:
@@ -229,8 +288,17 @@ def _parser() -> ArgumentParser:
     consume = add("consume", _consume, _topic_options, _batching_options, _stream_options)
     consume.add_argument("--flush", action="store_true", help="input has ended: close open batches")
     add("train", _train, _batch_file_options, _training_options, _stream_options)
-    score = add("score", _score, _batch_file_options, _stream_options)
-    score.add_argument("--training", required=True, help="the output folder of the train command")
+    score = add("score", _score, _batch_file_options, _trained_option, _stream_options)
+    score.add_argument("--as-of-landing", action="store_true", help="use the model of that time")
+    add("refits", _refits, _trained_option, _answer_options).add_argument("--site", type=int)
+    trace = add("trace", _trace, _trained_option, _answer_options)
+    trace.add_argument("--topic-folder", required=True)
+    trace.add_argument("--topic", default=TOPIC)
+    trace.add_argument("--consumer", required=True, help="the output folder of the consume command")
+    add("export-models", _export, _trained_option).add_argument("folder")
+    importing = add("import-models", _import)
+    importing.add_argument("folder")
+    importing.add_argument("--out", required=True, help="a folder to give to score --training")
     ranges = add("range", _range, _result_options, _answer_options)
     ranges.add_argument("generation", choices=GENERATIONS)
     ranges.add_argument("ranges", type=json.loads, help='such as {"temp": {"min": 20, "max": 25}}')

@@ -52,7 +52,7 @@ def most_centers(models: DataFrame, column: str = "centers") -> int:
     return models.agg(F.max(F.size(column))).first()[0] or 0
 
 
-def describe_models(models: DataFrame) -> DataFrame:
+def describe_models(models: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
     """Every model with its effective parameters: those that were set, else the defaults."""
     settings = f"struct<{', '.join(f'{key}: string' for key, _ in PARAMETERS.values())}>"
     layout = (
@@ -75,6 +75,7 @@ def describe_models(models: DataFrame) -> DataFrame:
         ),
         F.coalesce(F.array_size("centers"), F.lit(0)).alias("n_centers"),
         is_usable().alias("usable"),
+        *kept,
     )
 
 

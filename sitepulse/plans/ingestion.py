@@ -12,8 +12,9 @@ from sitepulse.sources.batch_files import audit_file_names
 from sitepulse.sources.compaction import daily_totals, load_files
 from sitepulse.sources.csv_files import check_csv_files
 from sitepulse.sources.messages import check_payloads, decode_payloads, on_topic
+from sitepulse.sources.producer import publish_csv
 from sitepulse.sources.tables import read_table, stream_table, write_table
-from sitepulse.sources.topics import FolderTopic, publish_csv
+from sitepulse.sources.topics import FolderTopic
 from sitepulse.streaming.consumer import BATCHES, Consumer
 from sitepulse.workspace import new_folder, spread
 
@@ -28,10 +29,7 @@ def publish_csv_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(new_folder(spark, "topics"))
     publish_csv(read_table(spark, data_dir, "csv_lines"), topic)
     return decode_payloads(topic.read(spark)).select(
-        "site_id",
-        F.col("msg_offset").alias("line_no"),
-        *WIRE_FIELDS,
-        F.col("payload").cast("string").alias("message"),
+        "site_id", "line_no", *WIRE_FIELDS, F.col("payload").cast("string").alias("message")
     )
 
 

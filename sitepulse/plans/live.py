@@ -14,23 +14,28 @@ from sitepulse.streaming.monitoring import (
 )
 from sitepulse.streaming.scoring import ClusterOccupancy, ClusterStays, LiveScoring, OnlineCenters
 
+# How much input the jobs to which order means nothing take at a time, and so redo after a failure.
+BYTES_PER_DELIVERY = 256 << 30
+
+_in_steps = partial(stream_table, bytes_per_delivery=BYTES_PER_DELIVERY)
+
 
 def score_live_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each arriving point the cluster of the model that was then its site's newest."""
     job = LiveScoring(new_store(spark, "scores"), partial(saved_models, spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "sensor_readings")).scores()
+    return job.catch_up(_in_steps(spark, data_dir, "sensor_readings")).scores()
 
 
 def stream_cluster_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster sizes and fit in ten-minute windows, every five minutes, straight from the topic."""
     job = ClusterOccupancy(new_store(spark, "occupancy"), partial(saved_models, spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "topic_messages")).windows()
+    return job.catch_up(_in_steps(spark, data_dir, "topic_messages")).windows()
 
 
 def stream_cluster_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods in which each device keeps reporting from a cluster."""
     job = ClusterStays(new_store(spark, "stays"), partial(saved_models, spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "sensor_readings")).stays()
+    return job.catch_up(_in_steps(spark, data_dir, "sensor_readings")).stays()
 
 
 def stream_online_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +47,13 @@ def stream_online_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_device_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute means of every device's measures."""
     job = DeviceWindows(new_store(spark, "windows"))
-    return job.catch_up(stream_table(spark, data_dir, "sensor_readings")).means()
+    return job.catch_up(_in_steps(spark, data_dir, "sensor_readings")).means()
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's current conditions, so that weather questions can be answered for now."""
     job = LatestConditions(new_store(spark, "conditions"))
-    return job.catch_up(stream_table(spark, data_dir, "sensor_readings")).conditions()
+    return job.catch_up(_in_steps(spark, data_dir, "sensor_readings")).conditions()
 
 
 def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,10 @@ from sitepulse.operators.models import center_moves, describe_models
 from sitepulse.operators.prepare import cast_measures, device_points, points
 from sitepulse.plans.common import landed_readings, new_store, saved_models
 from sitepulse.schema import MEASURES, PLACE_KEY, SET_KEY
+from sitepulse.sources.model_folders import export_models, read_spark_ml_models
 from sitepulse.sources.model_store import MODELS, save_if_newer
+from sitepulse.sources.tables import write_table
+from sitepulse.workspace import new_folder
 
 OUTLIERS_PER_SITE = 20
 
@@ -29,6 +32,20 @@ def store_current_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exchange_model_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all usable models as Spark ML folders, import those, and return their centers."""
+    folder = new_folder(spark, "model-folders")
+    export_models(saved_models(spark, data_dir), folder)
+    imported = write_table(read_spark_ml_models(spark, folder), new_folder(spark, "imported"))
+    centers = F.posexplode("centers").alias("cluster_no", "center")
+    settings = "k", "seed", "max_iter", "tol"
+    return (
+        describe_models(imported, kept=["centers"])
+        .select("*", centers)
+        .select("model_id", "cluster_no", *SET_KEY, *coordinates(F.col("center")), *settings)
+    )
+
+
 def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model with its effective training parameters."""
     return describe_models(saved_models(spark, data_dir))

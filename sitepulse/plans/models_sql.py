@@ -18,6 +18,19 @@ SELECT site_id, generation, cluster_no, model_id, saved_at, {_CENTER}
 FROM (SELECT *, {_EACH_CENTER} FROM set_models)""",
 )
 
+EXCHANGE_MODEL_FOLDERS = statement(
+    MODELS,
+    f"""
+SELECT model_id, cluster_no, site_id, generation, {_CENTER},
+    coalesce({_setting("k", "INT")}, 3) AS k, coalesce({_setting("seed", "BIGINT")}, 1) AS seed,
+    coalesce({_setting("maxIter", "INT")}, 20) AS max_iter,
+    coalesce({_setting("tol", "DOUBLE")}, 1e-4) AS tol
+FROM (
+    SELECT *, {_EACH_CENTER},
+        CASE WHEN {holds_json("metadata_json", "OBJECT")} THEN metadata_json END AS meta
+    FROM checked_models WHERE usable)""",
+)
+
 MODEL_CATALOG = statement(
     MODELS,
     f"""

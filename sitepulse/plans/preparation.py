@@ -76,9 +76,9 @@ def device_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_generations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each site's batches to their generations, write the training table, list the batches."""
-    valid = prepare.valid_readings(landed_readings(spark, data_dir))
-    routes = checkpoint(generations.route_site_batches(valid))
-    routed = generations.routed_readings(valid, routes)
+    readings = landed_readings(spark, data_dir)
+    routes = checkpoint(generations.route_site_batches(prepare.valid_readings(readings)))
+    routed = prepare.valid_readings(generations.routed_readings(readings, routes))
     write_table(routed, new_folder(spark, "training-table"), ["generation"])
     return routes.select(*BATCH_KEY, "n_rows", "total_rows", "generation")
 

@@ -9,6 +9,7 @@ from sitepulse.operators.conditions import rank_places, weather_readings
 from sitepulse.operators.result_queries import match_specs
 from sitepulse.plans.common import WANTED_RANGES, WANTED_WEATHER, new_store, stored_results
 from sitepulse.schema import MEASURES, SET_KEY, WIRE_FIELDS
+from sitepulse.sources.listings import write_listing
 from sitepulse.sources.result_files import ResultFiles, audit_files
 from sitepulse.sources.result_store import RESULTS, replace_results
 from sitepulse.sources.tables import read_table, write_table
@@ -41,11 +42,8 @@ def predictions_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first generation's listing, file by file, and return it with one row per record."""
     listing = _result_files(spark, data_dir).listing("model_1")
-    return (
-        write_table(listing, new_folder(spark, "listing"))
-        .select("site_id", "file_stem", "file_rows", F.inline("records"))
-        .select("site_id", "file_stem", "line_no", "file_rows", *WIRE_FIELDS, "prediction")
-    )
+    listed = write_listing(listing, new_folder(spark, "listing"))
+    return listed.select("site_id", "file_stem", "line_no", "file_rows", *WIRE_FIELDS, "prediction")
 
 
 def weather_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +80,7 @@ def replace_generation_results(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("added")
     )
     return (
-        summarize_sets(store.read_with_delivery(RESULTS), [*SET_KEY, "delivery"])
+        summarize_sets(store.read_with_origin(RESULTS), [*SET_KEY, "delivery"])
         .join(existed, list(SET_KEY), "left")
         .withColumn("outcome", outcome)
         .select(*SET_KEY, "outcome", "n_rows", "n_devices", "n_clusters", "mean_temp")

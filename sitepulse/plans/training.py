@@ -15,14 +15,26 @@ from sitepulse.operators.prepare import from_known_devices, points, points_withi
 from sitepulse.operators.result_queries import weather_matches
 from sitepulse.operators.sampling import sample_exactly
 from sitepulse.plans.common import WANTED_WEATHER, landed_readings, new_store, saved_models
-from sitepulse.schema import BATCH_KEY, GENERATION_LIMITS, MEASURES, SET_KEY, TYPED_SCHEMA
-from sitepulse.sources.deliveries import Table
+from sitepulse.schema import (
+    BATCH_KEY,
+    GENERATION_LIMITS,
+    MEASURES,
+    SET_KEY,
+    TYPED_SCHEMA,
+    WIRE_FIELDS,
+)
+from sitepulse.sources.batch_files import watch_batch_folder
+from sitepulse.sources.deliveries import DeliveryStore, Table
+from sitepulse.sources.listings import write_listing
 from sitepulse.sources.model_store import save_fitted
-from sitepulse.sources.result_store import read_results
+from sitepulse.sources.result_store import list_results, read_results
 from sitepulse.sources.tables import read_table, stream_table, write_table
 from sitepulse.streaming.all_stages import run_all_stages
+from sitepulse.streaming.backlog import BacklogScoring
+from sitepulse.streaming.consumer import Consumer
+from sitepulse.streaming.tracing import trace_messages
 from sitepulse.streaming.training import REFITS, Training
-from sitepulse.workspace import new_folder, sized_for_join
+from sitepulse.workspace import checkpoint, new_folder, sized_for_join
 
 _LOG = logging.getLogger(__name__)
 
@@ -47,18 +59,46 @@ def _saved(models: DataFrame, **details) -> DataFrame:
     return save_fitted(models, new_folder(models.sparkSession, "models"), **details)
 
 
+def _trained(spark: SparkSession, data_dir: str) -> DeliveryStore:
+    job = Training(new_store(spark, "training"))
+    return job.catch_up(stream_table(spark, data_dir, "batch_files")).store
+
+
 def train_generations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job on the batch files, and return its results with their silhouettes."""
-    job = Training(new_store(spark, "training"))
-    job.catch_up(stream_table(spark, data_dir, "batch_files"))
-    silhouettes = sized_for_join(job.store.read(REFITS).select(*SET_KEY, "silhouette"))
+    store = _trained(spark, data_dir)
+    silhouettes = sized_for_join(store.read(REFITS).select(*SET_KEY, "silhouette"))
     return (
-        read_results(job.store)
+        read_results(store)
         .join(silhouettes, list(SET_KEY))
         .select("file_id", "pos", *SET_KEY, "device", *MEASURES, "prediction", "silhouette")
     )
 
 
+def train_and_score_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the batch files, then score all of them with their sites' current models."""
+    job = BacklogScoring(new_store(spark, "file-scores"), _trained(spark, data_dir))
+    scores = job.catch_up(stream_table(spark, data_dir, "batch_files")).scores()
+    center = coordinates(F.col("center"), "center_")
+    return scores.select(*scores.drop("device", "model_id", "center").columns, *center)
+
+
+def list_trained_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the batch files, and write the listing of the run's own result files."""
+    listed = write_listing(list_results(_trained(spark, data_dir)), new_folder(spark, "listing"))
+    features = (F.col("features")[axis].alias(f"feature_{axis}") for axis in range(len(MEASURES)))
+    place = "file_stem", "line_no", "file_rows"
+    return listed.select(*SET_KEY, *place, *WIRE_FIELDS, *features, "prediction")
+
+
+def trace_messages_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the consumer and the training job, and say what became of every message."""
+    consumer, job = Consumer(new_store(spark, "batches")), Training(new_store(spark, "training"))
+    consumer.catch_up(stream_table(spark, data_dir, "topic_messages")).flush()
+    job.catch_up(watch_batch_folder(spark, consumer.batch_folder))
+    return trace_messages(read_table(spark, data_dir, "topic_messages"), consumer, job.store)
+
+
 def csv_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages on the CSV files, and answer the weather request from the written results."""
     lines = read_table(spark, data_dir, "csv_lines")
@@ -82,7 +122,7 @@ def clusters_for_temperature_band(spark: SparkSession, data_dir: str) -> DataFra
 
 def fit_fleet_generations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild three successive fleet-wide generations, each with its model and scored readings."""
-    fleet = points(landed_readings(spark, data_dir))
+    fleet = checkpoint(points(landed_readings(spark, data_dir)))
     routes = generations.route_fleet_batches(fleet)
     routed = generations.routed_readings(fleet, routes)
     names = routes.select("generation").distinct()

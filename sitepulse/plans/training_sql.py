@@ -1,6 +1,13 @@
-"""What the end-to-end run returns, in DuckDB SQL. Fitted models have no such statement."""
+"""What the end-to-end runs return, in DuckDB SQL. Fitted models have no such statement."""
 
-from sitepulse.plans.common_sql import CSV_READINGS, IN_WANTED_WEATHER, ROUTES, statement, typed
+from sitepulse.plans.common_sql import (
+    CSV_READINGS,
+    IN_WANTED_WEATHER,
+    ROUTES,
+    SITE_BATCHES,
+    statement,
+    typed,
+)
 
 CSV_TO_RECOMMENDATIONS = statement(
     CSV_READINGS,
@@ -15,3 +22,20 @@ SELECT site_id, generation, device, humidity, temp
 FROM typed JOIN routes USING (site_id, batch_no)
 WHERE valid AND fittable AND generation IS NOT NULL AND {IN_WANTED_WEATHER}""",
 )
+
+TRACE_MESSAGES_TO_RESULTS = statement(
+    SITE_BATCHES,
+    typed("batched"),
+    ROUTES,
+    """
+SELECT site_id, msg_offset, batch_no,
+    CASE
+        WHEN batch_no IS NULL THEN 'undecodable' WHEN NOT valid THEN 'invalid'
+        WHEN total_rows > 15000 THEN 'past_limit' WHEN NOT fittable THEN 'failed_batch'
+        ELSE 'stored'
+    END AS fate,
+    CASE WHEN fate = 'stored' THEN routes.generation END AS generation
+FROM messages
+LEFT JOIN typed USING (site_id, msg_offset)
+LEFT JOIN routes USING (site_id, batch_no)""",
+)

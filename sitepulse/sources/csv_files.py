@@ -11,17 +11,17 @@ from sitepulse.workspace import lookup
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``site_id``, ``line_no`` and ``line_text`` from a folder with one CSV file per site."""
-    lines = read_lines(spark, folder, "*.csv").withColumn("site_id", site_of(F.col("path")))
-    crowded = lines.where("line_no = 1").groupBy("site_id").count().where("count > 1").first()
-    if crowded:
-        raise ValueError(f"Site {crowded.site_id} has more than one CSV file in {folder}")
-    return lines.select("site_id", "line_no", "line_text")
+    """``site_id``, ``file_name``, ``line_no`` and ``line_text`` of the CSV files below a folder."""
+    path = F.col("path")
+    name = F.regexp_replace(path, r"^.*/site_id=[^/]+/|^.*/", "").alias("file_name")
+    lines = read_lines(spark, folder, "*.csv")
+    return lines.select(site_of(path).alias("site_id"), name, "line_no", "line_text")
 
 
 def csv_readings(lines: DataFrame) -> DataFrame:
-    """``site_id``, ``line_no`` and the wire fields of every non-empty line after the header.
+    """Every non-empty line after its file's header, with the wire fields in place of its text.
 
+    Without a ``file_name`` column, all lines of a site are one file.
     A field that the header or a short line lacks is null, and an empty one stays empty. Of two
     columns with the same name the last one counts.
     """
@@ -30,13 +30,13 @@ def csv_readings(lines: DataFrame) -> DataFrame:
         F.size(names) - F.nullif(F.array_position(F.reverse(names), field), F.lit(0))
         for field in WIRE_FIELDS
     )
-    layouts = _headers(lines).select("site_id", "header_no", F.array(*positions).alias("positions"))
-    rows = lines.join(lookup(layouts), "site_id").where(
+    key = _file_key(lines)
+    layouts = _headers(lines).select(*key, "header_no", F.array(*positions).alias("positions"))
+    rows = lines.join(lookup(layouts), key).where(
         (F.col("line_no") > F.col("header_no")) & (F.col("line_text") != "")
     )
     return with_columns_once(rows, {"fields": split_fields(F.col("line_text"))}).select(
-        "site_id",
-        "line_no",
+        *lines.drop("line_text").columns,
         *(
             unquote(F.get("fields", F.col("positions")[index].cast("int"))).alias(field)
             for index, field in enumerate(WIRE_FIELDS)
@@ -45,7 +45,7 @@ def csv_readings(lines: DataFrame) -> DataFrame:
 
 
 def check_csv_files(lines: DataFrame) -> DataFrame:
-    """Per site: the wire fields that its header lacks, and how many lines are of each odd kind."""
+    """Per file: the wire fields that its header lacks, and how many lines are of each odd kind."""
     missing = F.array_join(F.array_except(F.lit(list(WIRE_FIELDS)), "names"), ",")
     headers = _headers(lines).withColumns({"n_columns": F.size("names"), "missing_fields": missing})
     text, n_fields = F.col("line_text"), F.col("n_fields")
@@ -53,8 +53,8 @@ def check_csv_files(lines: DataFrame) -> DataFrame:
     is_row = after_header & (text != "")
     return (
         with_columns_once(lines, {"n_fields": F.size(split_fields(text))})
-        .join(lookup(headers.drop("names")), "site_id")
-        .groupBy("site_id", "n_columns", "missing_fields")
+        .join(lookup(headers.drop("names")), _file_key(lines))
+        .groupBy(*_file_key(lines), "n_columns", "missing_fields")
         .agg(
             F.count_if(after_header & (text == "")).alias("n_empty"),
             F.count_if(is_row).alias("n_rows"),
@@ -65,10 +65,15 @@ def check_csv_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def _file_key(lines: DataFrame) -> list[str]:
+    return [name for name in ("site_id", "file_name") if name in lines.columns]
+
+
 def _headers(lines: DataFrame) -> DataFrame:
-    first_lines = lines.groupBy("site_id").agg(F.min("line_no").alias("line_no"))
-    return lines.join(lookup(first_lines), ["site_id", "line_no"]).select(
-        "site_id",
+    key = _file_key(lines)
+    first_lines = lines.groupBy(key).agg(F.min("line_no").alias("line_no"))
+    return lines.join(lookup(first_lines), [*key, "line_no"]).select(
+        *key,
         F.col("line_no").alias("header_no"),
         F.col("line_text").alias("header"),
         F.transform(split_fields(F.col("line_text")), unquote).alias("names"),

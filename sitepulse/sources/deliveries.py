@@ -3,44 +3,63 @@
 Everything that one step of a job writes, results and state alike, goes to a hidden draft folder
 that is then renamed to ``delivery=<n>``::
 
-    delivery=7/table=ledger/part-...parquet
-    delivery=7/table=results/folder=model_1/part-...json
+    delivery=7/table=batches/part-...parquet
+    delivery=7/table=results/bucket=3/folder=model_1/part-...json
 
 So readers never see half a step, tables never disagree with each other, and a step that is run
 again finds its number taken. Nothing is overwritten or deleted, and a reader keeps its version for
 as long as it runs. Like Spark's streaming checkpoints, this needs one writer per folder and a file
 system that renames atomically.
+
+Tables that jobs read back are divided into buckets of sites, and each delivery notes the folders
+that make up every bucket. A step reads only its own sites' buckets, and merges a bucket's latest
+folders once several of the same rank have piled up. A row is thus copied only a logarithmic number
+of times, and a bucket has only a logarithmic number of folders.
 """
 
-import re
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.functions.numbers import all_of
+from sitepulse.session import listing_by_core
 from sitepulse.sources import filesystem
 from sitepulse.sources.tables import no_rows
-from sitepulse.workspace import checkpoint, lookup
+from sitepulse.workspace import lookup
 
-# A keyed table is written out whole again once reading it takes this many deliveries.
-COMPACT_AFTER = 16
+# The number of buckets that a new store gets. A large fleet wants hundreds.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.sitepulse.siteBuckets", 4
+COMPACT_AFTER = 8
 
-_WHOLE_MARKER = "_WHOLE"
+_CONTENTS = "_contents.json"
+# A bucket's folders from the oldest on, each with its rank: how often its rows have been merged.
+Chain = list[tuple[str, int]]
 
 
 @dataclass(frozen=True)
 class Table:
-    """Without ``keys`` deliveries add up. With them, new rows replace their key's older rows."""
+    """Without ``keys`` deliveries add up. With them, new rows replace their key's older rows.
+
+    A table is kept in buckets if it has keys, or if its job will ``read_back`` from it. Its files
+    are then sorted by the keys and by ``row_order``.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    read_back: bool = False
+    row_order: tuple[str, ...] = ()
+
+    @property
+    def in_buckets(self) -> bool:
+        return self.read_back or bool(self.keys)
 
 
 @dataclass(frozen=True)
@@ -48,92 +67,161 @@ class DeliveryStore:
     spark: SparkSession
     root: str
     compact_after: int = COMPACT_AFTER
+    only_buckets: frozenset[str] | None = None
 
     def holds(self, number: int) -> bool:
         return filesystem.exists(self.spark, f"{self.root}/delivery={number}")
 
     def last_number(self) -> int:
         """The number of the newest delivery, or -1."""
-        return max(self._numbers(f"{self.root}/delivery=*"), default=-1)
+        names = (name.partition("=") for name in filesystem.names_in(self.spark, self.root))
+        return max((int(number) for kind, _, number in names if kind == "delivery"), default=-1)
 
     def folders(self, name: str) -> str:
         """A pattern for one table's folders in all deliveries, present and future."""
         return f"{self.root}/delivery=*/table={name}"
 
-    def read(self, table: Table, as_of: int | None = None) -> DataFrame:
-        """The table's rows now, or right after the delivery ``as_of``."""
-        return self.read_with_delivery(table, as_of).drop("delivery")
-
-    def read_with_delivery(self, table: Table, as_of: int | None = None) -> DataFrame:
-        """Like ``read``, with the ``delivery`` that each row is stored in."""
-        numbers = self._needed(table, as_of)
-        rows = self._scan(table, numbers)
-        if not table.keys or len(numbers) < 2:
-            return rows
-        return _not_replaced(rows, self._scan(table, numbers[1:]), table.keys)
+    def near(self, rows: DataFrame) -> "DeliveryStore":
+        """A view for reading that opens only the buckets of the sites in ``rows``."""
+        contents = self._contents()
+        if not contents["tables"]:
+            return self
+        buckets = rows.select(_bucket(contents["buckets"])).distinct().collect()
+        return replace(self, only_buckets=frozenset(f"bucket={number}" for (number,) in buckets))
+
+    def read(
+        self, table: Table, as_of: int | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The table's rows now, or right after the delivery ``as_of``.
+
+        ``where`` is applied before replaced rows are sorted out, so it may test nothing but keys.
+        """
+        return self.read_with_origin(table, as_of, where).drop("delivery", "stored_in")
+
+    def read_with_origin(
+        self, table: Table, as_of: int | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """Like ``read``, with each row's ``delivery`` and the file that it is ``stored_in``."""
+        where = F.lit(True) if where is None else where
+        if not table.in_buckets:
+            rows = self._scan(table, filesystem.glob(self.spark, self.folders(table.name)))
+            return rows.where(where if as_of is None else where & (F.col("delivery") <= as_of))
+        chains = self._contents(as_of)["tables"].get(table.name, {})
+        wanted = chains.keys() if self.only_buckets is None else chains.keys() & self.only_buckets
+        return self._current(table, [chains[bucket] for bucket in sorted(wanted)], where)
 
     def read_history(self, table: Table) -> DataFrame:
-        """Every row ever delivered, also replaced ones. Compaction repeats the rows it keeps."""
-        return self._scan(table, self._numbers(self.folders(table.name))).drop("delivery")
+        """Every row ever delivered, also replaced ones."""
+        rows = self._scan(table, filesystem.glob(self.spark, self.folders(table.name)))
+        return rows.drop("delivery", "stored_in")
 
     @contextmanager
     def delivery(self, number: int | None = None) -> Iterator["Delivery"]:
         """Collect writes and publish them together, by default under the next number."""
-        number = self.last_number() + 1 if number is None else number
-        draft = Delivery(self, number, f"{self.root}/_draft-{uuid.uuid4().hex}")
-        filesystem.make_folder(self.spark, draft.root)
+        last = self.last_number()
+        number = last + 1 if number is None else number
+        folder = f"{self.root}/_draft-{uuid.uuid4().hex}"
+        draft = Delivery(self, number, folder, self._contents(last))
+        filesystem.make_folder(self.spark, folder)
         yield draft
-        filesystem.publish(self.spark, draft.root, f"{self.root}/delivery={number}")
-
-    def _numbers(self, pattern: str) -> list[int]:
-        paths = filesystem.glob(self.spark, pattern)
-        return sorted(int(re.findall(r"/delivery=(\d+)", path)[-1]) for path in paths)
-
-    def _needed(self, table: Table, as_of: int | None = None) -> list[int]:
-        """The table's deliveries since it was last written whole."""
-        folders = self.folders(table.name)
-        numbers = [n for n in self._numbers(folders) if as_of is None or n <= as_of]
-        whole = set(self._numbers(f"{folders}/{_WHOLE_MARKER}")) if table.keys else set()
-        first = max(whole.intersection(numbers), default=0)
-        return [n for n in numbers if n >= first]
-
-    def _scan(self, table: Table, numbers: list[int]) -> DataFrame:
-        empty = no_rows(self.spark, f"{table.schema}, delivery bigint")
-        if not numbers:
-            return empty
-        paths = [f"{self.root}/delivery={number}/table={table.name}" for number in numbers]
-        rows = self.spark.read.load(paths, table.file_format, empty.schema, basePath=self.root)
-        return rows.select(*empty.columns)
+        filesystem.write_small_file(self.spark, f"{folder}/{_CONTENTS}", json.dumps(draft.contents))
+        filesystem.publish(self.spark, folder, f"{self.root}/delivery={number}")
+
+    def _contents(self, as_of: int | None = None) -> dict:
+        number = self.last_number() if as_of is None else as_of
+        if number < 0:
+            buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            return {"buckets": buckets, "tables": {}}
+        path = f"{self.root}/delivery={number}/{_CONTENTS}"
+        return json.loads(filesystem.read_small_file(self.spark, path))
+
+    def _current(self, table: Table, chains: Sequence[Chain], where: Column) -> DataFrame:
+        def scan(first: int) -> DataFrame:
+            paths = [f"{self.root}/{folder}" for chain in chains for folder, _ in chain[first:]]
+            return self._scan(table, paths).where(where)
+
+        if table.keys and any(len(chain) > 1 for chain in chains):
+            return _not_replaced(scan(0), scan(1), table.keys)
+        return scan(0)
+
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        """Merged rows name the delivery that they ``came_with``; the others lie in it."""
+        if not paths:
+            return no_rows(self.spark, f"{table.schema}, delivery bigint, stored_in string")
+        layout = no_rows(self.spark, f"{table.schema}, delivery bigint, came_with bigint")
+        with listing_by_core(self.spark):
+            rows = self.spark.read.load(paths, table.file_format, layout.schema, basePath=self.root)
+        return rows.select(
+            *layout.columns[:-2],
+            F.coalesce("came_with", "delivery").alias("delivery"),
+            F.col("_metadata.file_name").alias("stored_in"),
+        )
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """One unpublished step of a job."""
+    """One unpublished step of a job, and the ``contents`` that the store will have after it."""
 
     store: DeliveryStore
     number: int
     root: str
+    contents: dict
 
     def folder(self, name: str) -> str:
         return f"{self.root}/table={name}"
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Add the table's columns of ``rows``. Each table is written at most once per delivery."""
-        store, folder = self.store, self.folder(table.name)
-        fields = no_rows(store.spark, table.schema).schema
+        fields = no_rows(self.store.spark, table.schema).schema
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-        compact = bool(table.keys) and len(store._needed(table)) >= store.compact_after
-        if compact:
-            rows = checkpoint(rows).withColumn("delivery", F.lit(self.number))
-            kept = _not_replaced(store.read_with_delivery(table), rows, table.keys)
-            rows = kept.unionByName(rows).drop("delivery")
-        rows.write.save(folder, table.file_format, partitionBy=list(table.partition_by))
-        if compact:
-            filesystem.touch(store.spark, f"{folder}/{_WHOLE_MARKER}")
+        if not table.in_buckets:
+            parts = list(table.partition_by)
+            rows.write.save(self.folder(table.name), table.file_format, partitionBy=parts)
+            return
+        chains = self.contents["tables"].setdefault(table.name, {})
+        added = self._write_buckets(table, table.name, rows)
+        self._merge(table, {bucket: chains.setdefault(bucket, []) for bucket in added})
+        for bucket, folder in added.items():
+            chains[bucket].append((folder, 0))
 
     def written(self, table: Table) -> DataFrame:
         """What this delivery has written to a table, readable until it is published."""
-        return self.store.spark.read.load(self.folder(table.name), table.file_format, table.schema)
+        rows = self.store.spark.read.load(self.folder(table.name), table.file_format, table.schema)
+        return rows.drop("bucket")
+
+    def _write_buckets(self, table: Table, name: str, rows: DataFrame) -> dict[str, str]:
+        """The buckets that received rows, with the folders in which they will be published."""
+        by_site = table.read_back or "site_id" in table.keys
+        rows = rows.withColumn("bucket", _bucket(self.contents["buckets"]) if by_site else F.lit(0))
+        parts = ["bucket", *table.partition_by]
+        rows = rows.sortWithinPartitions(*dict.fromkeys([*parts, *table.keys, *table.row_order]))
+        rows.write.save(self.folder(name), table.file_format, partitionBy=parts)
+        return {
+            bucket: f"delivery={self.number}/table={name}/{bucket}"
+            for bucket in filesystem.names_in(self.store.spark, self.folder(name))
+            if bucket.startswith("bucket=")
+        }
+
+    def _merge(self, table: Table, chains: dict[str, Chain]) -> None:
+        piles = {bucket: _pile(chain, self.store.compact_after) for bucket, chain in chains.items()}
+        if any(piles.values()):
+            rows = self.store._current(table, list(piles.values()), F.lit(True))
+            rows = rows.drop("stored_in").withColumnRenamed("delivery", "came_with")
+            for bucket, folder in self._write_buckets(table, f"{table.name}-merged", rows).items():
+                pile = piles[bucket]
+                chains[bucket][-len(pile) :] = [(folder, pile[0][1] + 1)]
+
+
+def _bucket(n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col("site_id").cast("bigint")), F.lit(n_buckets))
+
+
+def _pile(chain: Chain, size: int) -> Chain:
+    """The folders to merge: ``size`` of rank 0, and any of higher ranks that this carries over."""
+    ranks, full = [rank for _, rank in chain], 0
+    while ranks.count(full) + (full > 0) >= max(size, 2):
+        full += 1
+    return [(folder, rank) for folder, rank in chain if rank < full]
 
 
 def _not_replaced(rows: DataFrame, later: DataFrame, keys: tuple[str, ...]) -> DataFrame:

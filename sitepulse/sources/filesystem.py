@@ -1,5 +1,7 @@
 """The few folder operations that jobs need, on whatever file system Spark is configured for."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,9 +30,31 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
-def touch(spark: SparkSession, path: str) -> None:
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if it does not exist."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The name by which ``pyarrow.fs`` reaches a path, for tasks that handle files themselves."""
     file_system, hadoop_path = _resolve(spark, path)
-    file_system.createNewFile(hadoop_path)
+    uri = file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+    return uri.replace("s3a://", "s3://", 1)
 
 
 def publish(spark: SparkSession, draft: str, target: str) -> None:

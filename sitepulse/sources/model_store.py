@@ -2,23 +2,20 @@
 
 import json
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.functions.times import from_epoch_millis
 from sitepulse.operators.lloyd import KMeansParams
 from sitepulse.operators.models import VERSION_ORDER, newest_models
 from sitepulse.schema import SET_KEY, TABLE_SCHEMAS
 from sitepulse.sources.deliveries import DeliveryStore, Table
 from sitepulse.sources.tables import write_table
-from sitepulse.sources.text_files import folder_below_site, site_of, source_path
 
 # One current model per site and generation, in the layout of the ``saved_models`` table.
 MODELS = Table("models", TABLE_SCHEMAS["saved_models"], keys=SET_KEY)
 
 
-def metadata_json(params: KMeansParams, init_mode: str = "k-means++") -> Column:
+def metadata_json(params: KMeansParams, init_mode: str = "k-means||") -> Column:
     """A fit's parameters under the keys of Spark ML metadata."""
     settings = {
         "k": params.k,
@@ -35,7 +32,7 @@ def save_fitted(
     models: DataFrame,
     path: str,
     params: KMeansParams = KMeansParams(),
-    init_mode: str = "k-means++",
+    init_mode: str = "k-means||",
 ) -> DataFrame:
     """Write fitted models with their parameters to a new table, and return them as loaded back."""
     return write_table(models.withColumn("metadata_json", metadata_json(params, init_mode)), path)
@@ -52,27 +49,3 @@ def save_if_newer(store: DeliveryStore, versions: DataFrame) -> None:
     )
     with store.delivery() as delivery:
         delivery.write(MODELS, newer)
-
-
-def read_spark_ml_models(spark: SparkSession, folders: str) -> DataFrame:
-    """Saved Spark ML ``KMeansModel`` folders in the layout of the ``saved_models`` table.
-
-    ``folders`` may be a pattern, such as ``models/site_id=*/*``. A folder's name is its generation.
-    """
-    folder = F.regexp_extract(source_path(), r"(.*/)(?:meta)?data/", 1).alias("folder")
-    center = F.struct("clusterIdx", vector_to_array("clusterCenter").alias("center"))
-    centers = (
-        spark.read.parquet(f"{folders}/data", recursiveFileLookup=True)
-        .groupBy(folder)
-        .agg(F.sort_array(F.collect_list(center)).center.alias("centers"))
-    )
-    metadata = spark.read.text(f"{folders}/metadata", recursiveFileLookup=True)
-    saved_at = from_epoch_millis(F.get_json_object("value", "$.timestamp").cast("bigint"))
-    return centers.join(metadata.select(folder, "value"), "folder").select(
-        F.xxhash64("folder", "value").alias("model_id"),
-        site_of(F.col("folder")).alias("site_id"),
-        folder_below_site(F.col("folder")).alias("generation"),
-        saved_at.alias("saved_at"),
-        F.col("value").alias("metadata_json"),
-        "centers",
-    )

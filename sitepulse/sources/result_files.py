@@ -17,14 +17,12 @@ from sitepulse.functions.ranges import Ranges, weather_ranges, within_ranges
 from sitepulse.operators.columns import with_columns_once
 from sitepulse.operators.generations import check_generation
 from sitepulse.schema import GENERATIONS, MEASURES
+from sitepulse.sources import listings
 from sitepulse.sources.text_files import folder_below_site, read_lines, site_of
-from sitepulse.workspace import checkpoint, lookup, sized_for_join, spread
+from sitepulse.workspace import checkpoint, sized_for_join, spread
 
 _LOG = logging.getLogger(__name__)
 
-# The most records in one list of a listing; a longer file continues on further pages.
-PAGE_LINES = 20_000
-
 # How each field is parsed. Measures are read as written, in 64 bits. Text is read as a variant,
 # because a string field would accept a value of any type.
 RESULT_FIELDS = {
@@ -115,19 +113,10 @@ class ResultFiles:
         fields = ["device", "humidity", "temp"]
         return self.load(GENERATIONS, fields, weather_ranges(bounds)).select("site_id", *fields)
 
-    def listing(self, generation: str, page_lines: int = PAGE_LINES) -> DataFrame:
-        """A generation's files by ``file_stem``, with ``file_rows`` and ordered ``records``."""
+    def listing(self, generation: str) -> DataFrame:
+        """A generation's sound files in the form of ``listings.listing``."""
         rows = self.load([generation]).withColumn("file_stem", file_stem(F.col("file_name")))
-        key = ["site_id", "file_stem"]
-        files = rows.groupBy(*key).agg(
-            F.count("*").alias("file_rows"), F.min("line_no").alias("first_line")
-        )
-        page = F.floor((F.col("line_no") - F.col("first_line")) / page_lines) + 1
-        return (
-            rows.join(lookup(files), key)
-            .groupBy(*key, "file_rows", page.alias("page"))
-            .agg(F.sort_array(F.collect_list(F.struct("line_no", *RESULT_FIELDS))).alias("records"))
-        )
+        return listings.listing(rows.drop("file_name"))
 
     def _damaged_files(self, records: DataFrame) -> DataFrame:
         damaged = checkpoint(

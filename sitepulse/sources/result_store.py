@@ -8,9 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitepulse.functions.names import file_stem
 from sitepulse.operators.generations import check_generation
-from sitepulse.schema import GENERATIONS, MEASURES, SET_KEY, TYPED_SCHEMA
+from sitepulse.operators.ordered import with_row_number
+from sitepulse.schema import GENERATIONS, MEASURES, SET_KEY, TYPED_SCHEMA, WIRE_FIELDS
 from sitepulse.sources.deliveries import Delivery, DeliveryStore, Table
+from sitepulse.sources.listings import FILE_KEY, listing
 from sitepulse.sources.tables import no_rows
 
 _ORIGIN = "file_id bigint, pos int"
@@ -21,6 +24,7 @@ RESULTS = Table(
     keys=SET_KEY,
     partition_by=("folder",),
     file_format="json",
+    row_order=("file_id", "pos"),
 )
 
 
@@ -43,4 +47,15 @@ def read_results(
     """The stored rows of some generations. The folders of the others are not opened."""
     for generation in generations:
         check_generation(generation)
-    return store.read(RESULTS, as_of).where(F.col("folder").isin(*generations)).drop("folder")
+    return store.read(RESULTS, as_of, F.col("folder").isin(*generations)).drop("folder")
+
+
+def list_results(store: DeliveryStore, generations: Sequence[str] = GENERATIONS) -> DataFrame:
+    """The current result files in the form of ``listing``. A site sees only its lines of a file."""
+    for generation in generations:
+        check_generation(generation)
+    rows = store.read_with_origin(RESULTS, where=F.col("folder").isin(*generations)).withColumns(
+        {"file_stem": file_stem(F.col("stored_in")), "features": F.col("features.values")}
+    )
+    numbered = with_row_number(rows, FILE_KEY, RESULTS.row_order, "line_no")
+    return listing(numbered.select(*FILE_KEY, "line_no", *WIRE_FIELDS, "prediction", "features"))

@@ -13,17 +13,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, bytes_per_delivery: int | None = None
+) -> DataFrame:
     """An archived table as a stream.
 
     Its files are in no particular order, so all that are present form one delivery, and files that
-    are added later form further ones.
+    are added later form further ones. A job to which order means nothing can ask for smaller steps.
     """
     path = f"{data_dir}/{name}.parquet"
     if not filesystem.is_folder(spark, path):
         # A stream accepts a single file only in the form of a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(path)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if bytes_per_delivery:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_delivery)
+    return reader.parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Topics of unkeyed messages, with one partition per site.
+"""Topics of unkeyed messages that keep each site's order.
 
-``publish`` takes ``site_id``, ``msg_offset`` (the order within the site) and ``payload``.
-``subscribe`` streams rows like those of the ``topic_messages`` table, from the earliest offset.
+``publish`` takes ``site_id``, ``position`` (the order within the site, from 0) and ``payload``, and
+appends them to the site's earlier messages as a step of the topic's ``journal``. ``subscribe``
+streams rows like those of the ``topic_messages`` table, from the earliest offset.
 """
 
 from dataclasses import dataclass
@@ -12,51 +13,72 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.times import to_utc
 from sitepulse.schema import TABLE_SCHEMAS, TOPIC
-from sitepulse.sources.csv_files import csv_readings
-from sitepulse.sources.deliveries import DeliveryStore, Table
-from sitepulse.sources.messages import encode_messages
+from sitepulse.sources.deliveries import Delivery, DeliveryStore, Table
+from sitepulse.sources.tables import no_rows
+from sitepulse.workspace import lookup
 
-_MESSAGES = Table("messages", TABLE_SCHEMAS["topic_messages"])
+_RECORD, _ORIGIN = TABLE_SCHEMAS["topic_messages"], "file_name string, line_no bigint"
+_MESSAGES = Table("messages", f"{_RECORD}, {_ORIGIN}")
+_ENDS = Table("ends", "site_id bigint, next_offset bigint", keys=("site_id",))
+_SITE_HEADER = "site_id"
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept in a folder, for backfills and for sites without a broker.
 
-    Messages keep the offsets they are published with, so consumers skip those published twice.
+    Its messages are part of its journal, so they appear together with the producer's notes.
     """
 
     folder: str
     name: str = TOPIC
 
-    def publish(self, messages: DataFrame) -> None:
-        stamps = {"topic": F.lit(self.name), "received_at": to_utc(F.lit(datetime.now(UTC)))}
-        with self._store(messages.sparkSession).delivery() as delivery:
-            delivery.write(_MESSAGES, messages.withColumns(stamps))
+    def journal(self, spark: SparkSession) -> DeliveryStore:
+        return DeliveryStore(spark, f"{self.folder}/{self.name}")
+
+    def publish(self, messages: DataFrame, step: Delivery) -> None:
+        spark, offset = messages.sparkSession, F.col("position")
+        rows = messages.unionByName(no_rows(spark, _ORIGIN), allowMissingColumns=True)
+        if step.number > 0:
+            rows = rows.join(lookup(step.store.read(_ENDS)), "site_id", "left")
+            offset += F.coalesce("next_offset", F.lit(0))
+        now = to_utc(F.lit(datetime.now(UTC)))
+        stamps = {"topic": F.lit(self.name), "msg_offset": offset, "received_at": now}
+        step.write(_MESSAGES, rows.withColumns(stamps))
+        next_offset = (F.max("msg_offset") + 1).alias("next_offset")
+        step.write(_ENDS, step.written(_MESSAGES).groupBy("site_id").agg(next_offset))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All messages published so far, as a table."""
-        return self._store(spark).read(_MESSAGES)
+        """All messages so far, with any ``file_name`` and ``line_no`` that they came from."""
+        return self.journal(spark).read(_MESSAGES)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        folders = self._store(spark).folders(_MESSAGES.name)
-        return spark.readStream.schema(_MESSAGES.schema).parquet(folders, recursiveFileLookup=True)
-
-    def _store(self, spark: SparkSession) -> DeliveryStore:
-        return DeliveryStore(spark, f"{self.folder}/{self.name}")
+        folders = self.journal(spark).folders(_MESSAGES.name)
+        return spark.readStream.schema(_RECORD).parquet(folders, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic whose partition numbers are the site ids. Needs Spark's Kafka connector."""
+    """A Kafka topic whose ``partitions`` the sites share. Needs Spark's Kafka connector.
+
+    A record names its site in a header; without one, its partition's number is the site. Producers
+    need a ``journal_folder``. They note what they sent afterwards, so a failure may repeat some.
+    """
 
     servers: str
     name: str = TOPIC
+    partitions: int = 1
+    journal_folder: str | None = None
     messages_per_delivery: int = 100_000_000
 
-    def publish(self, messages: DataFrame) -> None:
+    def journal(self, spark: SparkSession) -> DeliveryStore:
+        if not self.journal_folder:
+            raise ValueError("Publishing to Kafka needs a journal folder")
+        return DeliveryStore(spark, f"{self.journal_folder}/{self.name}")
+
+    def publish(self, messages: DataFrame, step: Delivery) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        to_kafka_records(messages).write.format("kafka").options(**options).save()
+        to_kafka_records(messages, self.partitions).write.format("kafka").options(**options).save()
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         records = spark.readStream.format("kafka").options(**self.subscription()).load()
@@ -67,6 +89,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "includeHeaders": "true",
             "maxOffsetsPerTrigger": str(self.messages_per_delivery),
             # Lets several tasks read one busy site's partition.
             "maxRecordsPerPartition": "500000",
@@ -76,24 +99,23 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
+def to_kafka_records(messages: DataFrame, partitions: int) -> DataFrame:
     """A broker keeps only the order in which one producer sends, so each site has one sender."""
-    in_order = messages.repartition("site_id").sortWithinPartitions("site_id", "msg_offset")
+    in_order = messages.repartition("site_id").sortWithinPartitions("site_id", "position")
+    site = F.col("site_id").cast("string").cast("binary").alias("value")
     return in_order.select(
-        F.col("site_id").cast("int").alias("partition"), F.col("payload").alias("value")
+        F.pmod("site_id", F.lit(partitions)).cast("int").alias("partition"),
+        F.array(F.struct(F.lit(_SITE_HEADER).alias("key"), site)).alias("headers"),
+        F.col("payload").alias("value"),
     )
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    named = F.get(F.filter("headers", lambda header: header.key == _SITE_HEADER), 0).value
     return records.select(
-        F.col("partition").cast("bigint").alias("site_id"),
+        F.coalesce(named.cast("string").try_cast("bigint"), "partition").alias("site_id"),
         "topic",
         F.col("offset").alias("msg_offset"),
         to_utc(F.col("timestamp")).alias("received_at"),
         F.col("value").alias("payload"),
     )
-
-
-def publish_csv(lines: DataFrame, topic: Topic) -> None:
-    """The producer: one message for each reading of the sites' CSV files, in line order."""
-    topic.publish(encode_messages(csv_readings(lines)).withColumnRenamed("line_no", "msg_offset"))

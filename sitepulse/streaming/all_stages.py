@@ -9,8 +9,9 @@ from sitepulse.operators.lloyd import KMeansParams
 from sitepulse.schema import GENERATION_LIMITS
 from sitepulse.sources.batch_files import watch_batch_folder
 from sitepulse.sources.deliveries import DeliveryStore
+from sitepulse.sources.producer import publish_csv
 from sitepulse.sources.result_store import read_results
-from sitepulse.sources.topics import FolderTopic, publish_csv
+from sitepulse.sources.topics import FolderTopic
 from sitepulse.streaming.consumer import Consumer
 from sitepulse.streaming.training import Training
 
@@ -24,7 +25,7 @@ def run_all_stages(
 ) -> DataFrame:
     """Run each stage on the written output of the one before, and return the stored results.
 
-    Running it again with the same ``folder`` takes up only the lines that the files have gained.
+    Running it again with the same ``folder`` takes up only new files and new lines.
     """
     spark = lines.sparkSession
     topic = FolderTopic(f"{folder}/topics")

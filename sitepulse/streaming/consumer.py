@@ -15,7 +15,8 @@ from sitepulse.sources.deliveries import Delivery, DeliveryStore, Table
 from sitepulse.sources.messages import check_payloads, on_topic
 from sitepulse.sources.text_files import write_named_files
 from sitepulse.streaming.job import StreamJob
-from sitepulse.streaming.offsets import take_unseen
+from sitepulse.streaming.merging import stored_matches
+from sitepulse.streaming.offsets import first_copies, take_later
 from sitepulse.workspace import checkpoint, lookup
 
 BATCHES = Table(
@@ -36,6 +37,8 @@ QUARANTINE = Table(
 
 _FILES = "files"
 _MESSAGE = ("msg_offset", "received_at", "payload")
+# A message finds its batch among those that reach into its stretch of 1,024 offsets.
+_STRETCH_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -63,9 +66,9 @@ class Consumer(StreamJob):
         super().deliver(rows, 2 * batch_id)
 
     def process(self, rows: DataFrame, delivery: Delivery) -> None:
-        messages = take_unseen(check_payloads(rows), delivery)
+        messages = take_later(check_payloads(rows), delivery)
         accepted = F.col("status") == "ok"
-        delivery.write(QUARANTINE, messages.where(~accepted))
+        delivery.write(QUARANTINE, first_copies(messages.where(~accepted)))
         self._write(self._cut(messages.where(accepted).select("site_id", *_MESSAGE)), delivery)
 
     def flush(self) -> Self:
@@ -81,7 +84,7 @@ class Consumer(StreamJob):
     def written_readings(self) -> DataFrame:
         """The content of the batch files, each reading traced back to its ``msg_offset``."""
         files = read_batch_folder(self.store.spark, self.batch_folder).select(
-            "site_id", file_stem(F.col("file_name")).alias("batch_name"), "file_text"
+            "site_id", "file_id", file_stem(F.col("file_name")).alias("batch_name"), "file_text"
         )
         origins = self.store.read(BATCHES).select(
             *BATCH_KEY, "batch_name", F.posexplode("offsets").alias("pos", "msg_offset")
@@ -90,17 +93,45 @@ class Consumer(StreamJob):
         return file_readings(files).join(origins, ["site_id", "batch_name", "pos"])
 
     def _cut(self, messages: DataFrame) -> DataFrame:
-        """One row per batch that these messages join, starting with their sites' open ones."""
-        sites = lookup(messages.select("site_id").distinct())
-        waiting = self.store.read(OPEN_BATCHES).join(sites, "site_id", "left_semi")
-        resumes = waiting.select("site_id", F.col("batch_no").alias("first_no"), "clock")
-        rows = (
-            messages.unionByName(waiting.select("site_id", F.inline("messages")))
-            .join(lookup(resumes), "site_id", "left")
-            .withColumn("clock", F.coalesce("clock", "received_at"))
+        """One row per batch that these messages join, starting with their sites' open ones.
+
+        Batches are cut on offsets and times alone. Payloads then move once, to their batch.
+        """
+        waiting = stored_matches(self.store, OPEN_BATCHES, messages, ["site_id"])
+        messages = messages.unionByName(waiting.select("site_id", F.inline("messages")))
+        stretch = F.shiftright("msg_offset", _STRETCH_BITS).alias("stretch")
+        extents = (
+            self._number(first_copies(messages.drop("payload")), waiting)
+            .groupBy(*BATCH_KEY, stretch)
+            .agg(
+                F.min("msg_offset").alias("first"),
+                F.max("msg_offset").alias("last"),
+                F.max("close_reason").alias("close_reason"),
+                F.min_by("clock", "pos").alias("clock"),
+            )
+        )
+        batches = (
+            messages.select("*", stretch)
+            .join(lookup(extents), ["site_id", "stretch"])
+            .where("msg_offset BETWEEN first AND last")
+            .groupBy(*BATCH_KEY)
+            .agg(
+                F.sort_array(F.collect_set(F.struct(*_MESSAGE))).alias("messages"),
+                F.max("close_reason").alias("close_reason"),
+                F.min_by("clock", "msg_offset").alias("clock"),
+            )
+        )
+        once = F.expr(
+            "filter(messages, (m, i) -> i = 0 OR m.msg_offset > get(messages, i - 1).msg_offset)"
         )
-        numbered = count_or_time_batches(
-            rows,
+        closed = F.col("close_reason") != "final"
+        return checkpoint(batches.withColumns({"messages": once, "closed": closed}))
+
+    def _number(self, arrivals: DataFrame, waiting: DataFrame) -> DataFrame:
+        resumes = waiting.select("site_id", F.col("batch_no").alias("first_no"), "clock")
+        rows = arrivals.join(lookup(resumes), "site_id", "left")
+        return count_or_time_batches(
+            rows.withColumn("clock", F.coalesce("clock", "received_at")),
             "site_id",
             ["msg_offset"],
             epoch_micros("received_at"),
@@ -108,12 +139,6 @@ class Consumer(StreamJob):
             first_batch_no=F.coalesce("first_no", F.lit(1)),
             first_clock=epoch_micros("clock"),
         )
-        batches = numbered.groupBy(*BATCH_KEY).agg(
-            F.sort_array(F.collect_list(F.struct(*_MESSAGE))).alias("messages"),
-            F.max("close_reason").alias("close_reason"),
-            F.min_by("clock", "pos").alias("clock"),
-        )
-        return checkpoint(batches).withColumn("closed", F.col("close_reason") != "final")
 
     def _write(self, batches: DataFrame, delivery: Delivery) -> None:
         """Write the ``closed`` batches, and what is then left open at each of their sites."""

@@ -1,5 +1,7 @@
 """Combining what a micro-batch found with the stored rows of the same keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,18 +12,43 @@ from sitepulse.workspace import checkpoint, lookup
 def with_stored_rows(
     store: DeliveryStore, table: Table, rows: DataFrame, time_key: str | None = None
 ) -> DataFrame:
-    """``rows`` together with the table's rows that share a key with one of them.
+    """``rows`` together with the table's rows that share a key with one of them."""
+    if store.last_number() < 0:
+        return rows
+    rows = checkpoint(rows)
+    return rows.unionByName(stored_matches(store, table, rows, table.keys, time_key))
 
-    If a key is a time, its span among ``rows`` is pushed to the scan, which then skips older files.
-    """
+
+def without_stored(
+    store: DeliveryStore, table: Table, rows: DataFrame, keys: Sequence[str], span_key: str
+) -> DataFrame:
+    """The rows whose ``keys`` the table does not hold yet."""
     if store.last_number() < 0:
         return rows
-    rows, stored = checkpoint(rows), store.read(table)
-    if time_key:
-        first, last = rows.agg(F.min(time_key), F.max(time_key)).first()
-        stored = stored.where(F.col(time_key).between(first, last))
-    touched = lookup(rows.select(*table.keys).distinct())
-    return rows.unionByName(stored.join(touched, list(table.keys), "left_semi"))
+    rows = checkpoint(rows)
+    known = stored_matches(store, table, rows, keys, span_key).select(*keys)
+    return rows.join(lookup(known), list(keys), "left_anti")
+
+
+def stored_matches(
+    store: DeliveryStore,
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    span_key: str | None = None,
+) -> DataFrame:
+    """The table's rows that share ``keys`` with one of ``rows``, which should be stored themselves.
+
+    Only the buckets of their sites are opened. The span of one key that grows with time is pushed
+    to the scan, which then skips older files.
+    """
+    if store.last_number() < 0:
+        return store.read(table)
+    within = None
+    if span_key:
+        within = F.col(span_key).between(*rows.agg(F.min(span_key), F.max(span_key)).first())
+    touched = lookup(rows.select(*keys).distinct())
+    return store.near(rows).read(table, where=within).join(touched, list(keys), "left_semi")
 
 
 def add_to_totals(delivery: Delivery, table: Table, additions: DataFrame, time_key: str) -> None:

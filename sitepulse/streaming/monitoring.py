@@ -13,7 +13,7 @@ from sitepulse.schema import FLAGS, MEASURES, PLACE_KEY, TOPIC, WIRE_FIELDS, WIR
 from sitepulse.sources.deliveries import Delivery, DeliveryStore, Table
 from sitepulse.sources.messages import decode_payloads, on_topic
 from sitepulse.streaming.job import StreamJob
-from sitepulse.streaming.merging import add_to_totals
+from sitepulse.streaming.merging import add_to_totals, without_stored
 from sitepulse.workspace import checkpoint
 
 _PLACE = "site_id bigint, device string"
@@ -28,7 +28,9 @@ CONDITIONS = Table(
     f"{', '.join(f'{name} float' for name in MEASURES)}, light int, motion int, n_points bigint",
     keys=PLACE_KEY,
 )
-FIRST_READINGS = Table("readings", f"site_id bigint, msg_offset bigint, {WIRE_SCHEMA}")
+FIRST_READINGS = Table(
+    "readings", f"site_id bigint, msg_offset bigint, {WIRE_SCHEMA}", read_back=True
+)
 CROSSINGS = Table(
     "crossings",
     f"reading_id bigint, {_PLACE}, crossing string, ts string, humidity float, temp float",
@@ -109,7 +111,7 @@ class DistinctReadings(StreamJob):
         identity = [*PLACE_KEY, "ts"]
         rest = F.struct(*(name for name in rows.columns if name not in identity))
         firsts = rows.groupBy(*identity).agg(F.min_by(rest, "msg_offset").alias("first"))
-        unseen = firsts.join(self.readings(), identity, "left_anti")
+        unseen = without_stored(self.store, FIRST_READINGS, firsts, identity, "ts")
         delivery.write(FIRST_READINGS, unseen.select(*identity, "first.*"))
 
     def readings(self) -> DataFrame:
@@ -127,7 +129,8 @@ class WeatherWatch(StreamJob):
         return points(from_known_devices(stream)).select("reading_id", "site_id", *WIRE_FIELDS)
 
     def process(self, rows: DataFrame, delivery: Delivery) -> None:
-        crossings = checkpoint(find_crossings(rows, self.ranges, self.store.read(SIDES)))
+        sides = self.store.near(rows).read(SIDES)
+        crossings = checkpoint(find_crossings(rows, self.ranges, sides))
         inside = F.max_by(F.col("crossing") == "enter", "reading_id")
         delivery.write(CROSSINGS, crossings)
         delivery.write(SIDES, crossings.groupBy(*PLACE_KEY).agg(inside.alias("inside")))

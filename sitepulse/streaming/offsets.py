@@ -4,24 +4,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.sources.deliveries import Delivery, Table
+from sitepulse.streaming.merging import without_stored
 from sitepulse.workspace import checkpoint, lookup
 
+MESSAGE_KEY = ("site_id", "msg_offset")
 OFFSETS = Table("offsets", "site_id bigint, last_offset bigint", keys=("site_id",))
+SEEN = Table("seen", "site_id bigint, msg_offset bigint", read_back=True)
+
+
+def first_copies(messages: DataFrame) -> DataFrame:
+    """Each message once, as it was first received."""
+    content = messages.drop(*MESSAGE_KEY, "received_at").columns
+    first = F.min(F.struct("received_at", *content)).alias("first")
+    return messages.groupBy(*MESSAGE_KEY).agg(first).select(*MESSAGE_KEY, "first.*")
 
 
 def take_unseen(messages: DataFrame, delivery: Delivery) -> DataFrame:
-    """Each message not seen before, as it was first received.
+    """The first copy of each message not seen before, in whatever order offsets arrive."""
+    firsts = first_copies(messages)
+    unseen = checkpoint(without_stored(delivery.store, SEEN, firsts, MESSAGE_KEY, "msg_offset"))
+    delivery.write(SEEN, unseen)
+    return unseen
 
-    A site's offsets arrive in order, so one number per site is all that has to be remembered.
+
+def take_later(messages: DataFrame, delivery: Delivery) -> DataFrame:
+    """All copies of the messages beyond their site's last offset, without shuffling them.
+
+    This is for jobs that need each site's offsets in order. They remember one number per site.
     """
-    key = ["site_id", "msg_offset"]
-    content = messages.drop(*key, "received_at").columns
-    unseen = checkpoint(
-        messages.join(lookup(delivery.store.read(OFFSETS)), "site_id", "left")
-        .where(F.isnull("last_offset") | (F.col("msg_offset") > F.col("last_offset")))
-        .groupBy(*key)
-        .agg(F.min(F.struct("received_at", *content)).alias("first"))
-        .select(*key, "first.*")
-    )
-    delivery.write(OFFSETS, unseen.groupBy("site_id").agg(F.max("msg_offset").alias("last_offset")))
-    return unseen
+    later = checkpoint(messages)
+    if delivery.store.last_number() >= 0:
+        reached = lookup(delivery.store.near(later).read(OFFSETS))
+        later = later.join(reached, "site_id", "left")
+        later = later.where("last_offset IS NULL OR msg_offset > last_offset").drop("last_offset")
+    delivery.write(OFFSETS, later.groupBy("site_id").agg(F.max("msg_offset").alias("last_offset")))
+    return later

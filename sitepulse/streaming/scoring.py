@@ -140,7 +140,7 @@ class OnlineCenters(_ModelJob):
         return stream.select("reading_id", *BATCH_KEY, *MEASURES)
 
     def process(self, rows: DataFrame, delivery: Delivery) -> None:
-        known = self.store.read(ONLINE_STATES)
+        known = self.store.near(rows).read(ONLINE_STATES)
         saved = starting_states(newest_models(self.load_models(), ["site_id"]))
         states = known.unionByName(saved.join(known, "site_id", "left_anti"))
         delivery.write(ONLINE_STATES, absorb_batches(points(rows), states, census=rows))

@@ -20,6 +20,7 @@ from sitepulse.sources.deliveries import Delivery, DeliveryStore, Table
 from sitepulse.sources.model_store import MODELS, metadata_json
 from sitepulse.sources.result_store import replace_results
 from sitepulse.streaming.job import StreamJob
+from sitepulse.streaming.merging import stored_matches, without_stored
 from sitepulse.workspace import checkpoint, lookup, sized_for_join, spread
 
 _LOG = logging.getLogger(__name__)
@@ -31,12 +32,16 @@ LEDGER = Table(
     "file_id bigint, site_id bigint, n_rows bigint, total_rows bigint, status string, "
     "generation string, training_rows bigint, error string, file_name string, "
     "modified_at timestamp_ntz",
+    read_back=True,
 )
+# How far the ledger's two counts have come, so that no delivery has to add up a site's past.
+TOTALS = Table("totals", f"{_SET}, total_rows bigint, training_rows bigint", keys=("site_id",))
 # The readings of all trained files; rows_before is the size of the set that a file joined.
 TRAINING_ROWS = Table(
     "training_rows",
     f"{_SET}, rows_before bigint, file_id bigint, pos int, {TYPED_SCHEMA}",
     partition_by=("generation",),
+    read_back=True,
 )
 # The outcome of each set's latest refit, and its first scored rows. Their history has all refits.
 REFITS = Table(
@@ -74,9 +79,8 @@ class Training(StreamJob):
                 F.count("*").alias("n_copies"),
             )
         )
-        sites = lookup(arrived.select("site_id").distinct())
-        history = self.store.read(LEDGER).join(sites, "site_id", "left_semi")
-        files = checkpoint(arrived.join(history, key, "left_anti"))
+        history = checkpoint(stored_matches(self.store, TOTALS, arrived, ["site_id"]))
+        files = without_stored(self.store, LEDGER, arrived, key, "file_id")
 
         texts = spread(rows.select(*key, "file_text")).join(sized_for_join(files), key, "left_semi")
         if not files.where(F.col("n_copies") > 1).isEmpty():
@@ -85,6 +89,9 @@ class Training(StreamJob):
 
         ledger = checkpoint(self._route(files, readings, history))
         delivery.write(LEDGER, ledger)
+        counts = (F.max(name).alias(name) for name in ("total_rows", "training_rows"))
+        so_far = history.unionByName(ledger.select(history.columns))
+        delivery.write(TOTALS, so_far.groupBy(*SET_KEY).agg(*counts))
         statuses = dict(ledger.groupBy("status").count().collect())
         level = logging.WARNING if "failed" in statuses else logging.INFO
         _LOG.log(level, "Files of delivery %d by status: %s", delivery.number, statuses)
@@ -128,7 +135,7 @@ class Training(StreamJob):
                 F.max("modified_at").alias("saved_at"),
             )
         )
-        earlier = self.store.read(TRAINING_ROWS).join(versions, list(SET_KEY), "left_semi")
+        earlier = stored_matches(self.store, TRAINING_ROWS, trained, SET_KEY, "generation")
         points = delivery.written(TRAINING_ROWS).unionByName(earlier)
         fitted = fit_groups(
             points.select(*SET_KEY, *_ROW_ORDER, *MEASURES),
@@ -148,6 +155,13 @@ class Training(StreamJob):
         delivery.write(PREVIEWS, first_rows(first_files, SET_KEY, _ROW_ORDER, "row_no"))
 
 
+def refit_reports(store: DeliveryStore) -> DataFrame:
+    """Every refit so far, with its silhouette on each of its first scored rows, in order."""
+    version = [*SET_KEY, "model_id"]
+    reports = store.read_history(REFITS).join(store.read_history(PREVIEWS), version)
+    return reports.orderBy(*SET_KEY, "n_points", "row_no")
+
+
 def _continue_sum(
     files: DataFrame, history: DataFrame, keys: Sequence[str], value: Column, name: str
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 import csv
 import json
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from sitepulse.cli import main
 from sitepulse.schema import WIRE_FIELDS
 from sitepulse.sources.deliveries import DeliveryStore
+from sitepulse.streaming.backlog import FILE_SCORES
 from sitepulse.streaming.scoring import SCORES
 from tests.made_up_tables import reading
 
@@ -24,7 +26,7 @@ def run(*arguments) -> None:
 
 def answer(folder: Path, *arguments) -> list[dict]:
     run(*arguments, "--save", folder)
-    lines = (line for path in folder.glob("*.json") for line in path.read_text().splitlines())
+    lines = (line for path in folder.rglob("*.json") for line in path.read_text().splitlines())
     return [json.loads(line) for line in lines]
 
 
@@ -45,7 +47,11 @@ def test_each_stage_reads_what_the_one_before_wrote(spark, tmp_path, temps):
     run("publish", "--csv", tmp_path / "readings.csv", *topic)
     run("consume", *topic, "--out", batches, "--batch-size", 10, "--flush")
     run("train", "--consumer", batches, "--out", trained, *LIMITS)
-    run("score", "--consumer", batches, "--training", trained, "--out", tmp_path / "scores")
+    scoring = "score", "--consumer", batches, "--training"
+    run(*scoring, trained, "--out", tmp_path / "scores", "--as-of-landing")
+    run("export-models", tmp_path / "exported", "--training", trained)
+    run("import-models", tmp_path / "exported", "--out", tmp_path / "imported")
+    run(*scoring, tmp_path / "imported", "--out", tmp_path / "current")
 
     listed = answer(tmp_path / "list", "list", "model_2", "--training", trained)
     assert sorted(row["temp"] for row in listed) == sorted(temps[20:40])
@@ -54,8 +60,15 @@ def test_each_stage_reads_what_the_one_before_wrote(spark, tmp_path, temps):
     assert len(in_range) == sum(temp <= temps[0] for temp in temps[:20])
     cool = answer(tmp_path / "weather", "weather", "--temperature-max", 22.1, "--training", trained)
     assert sorted(row["temp"] for row in cool) == sorted(t for t in temps[:50] if t <= 22.1)
-    scores = DeliveryStore(spark, str(tmp_path / "scores")).read(SCORES)
-    assert scores.where("prediction IS NOT NULL").count() == len(temps)
+    for name, table in ("scores", SCORES), ("current", FILE_SCORES):
+        scores = DeliveryStore(spark, str(tmp_path / name)).read(table)
+        assert scores.where("prediction IS NOT NULL").count() == len(temps)
+    reports = answer(tmp_path / "refits", "refits", "--training", trained)
+    assert [row["temp"] for row in reports] == temps[:50]
+    assert all(-1 <= row["silhouette"] <= 1 for row in reports)
+    stages = "--consumer", batches, "--training", trained
+    traced = answer(tmp_path / "fates", "trace", *topic, *stages)
+    assert Counter(row["fate"] for row in traced) == {"stored": 50, "past_limit": 5}
 
 
 def test_one_command_runs_all_stages_and_can_be_repeated(tmp_path, temps):

@@ -11,6 +11,8 @@ from sitepulse.operators.batching import BatchRule
 from sitepulse.plans import common_sql, ingestion_sql
 from sitepulse.schema import WIRE_FIELDS
 from sitepulse.sources import filesystem
+from sitepulse.sources.csv_files import read_csv_lines
+from sitepulse.sources.producer import publish_csv
 from sitepulse.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from sitepulse.streaming.consumer import BATCHES, QUARANTINE, Consumer
 from tests.feeds import arrive, run_with_failures, waves
@@ -88,20 +90,40 @@ def test_batches_keep_their_names_on_a_file_system_that_is_not_mounted(store, mo
 def test_a_folder_topic_is_read_from_its_earliest_message(spark, store, tmp_path):
     topic, consumer = FolderTopic(str(tmp_path / "topics"), "air"), Consumer(store, "air")
     consumer.catch_up(topic.subscribe(spark))
-    for offsets in ([0, 1], [0, 1, 2]):
-        rows = [(4, offset, b'{"n": %d}' % offset) for offset in offsets]
-        topic.publish(spark.createDataFrame(rows, ["site_id", "msg_offset", "payload"]))
-    assert list(written(consumer.catch_up(topic.subscribe(spark)).flush()).values()) == [[0, 1, 2]]
+    for numbers in ([10, 11], [12, 13, 14]):
+        rows = [(4, position, b'{"n": %d}' % n) for position, n in enumerate(numbers)]
+        with topic.journal(spark).delivery() as step:
+            topic.publish(spark.createDataFrame(rows, ["site_id", "position", "payload"]), step)
+    consumer.catch_up(topic.subscribe(spark)).flush()
+    assert list(written(consumer).values()) == [[10, 11, 12, 13, 14]]
+
+
+def test_new_grown_and_replaced_csv_files_arrive_once_and_in_order(spark, store, tmp_path):
+    topic, consumer = FolderTopic(str(tmp_path / "topics")), Consumer(store)
+    folder = tmp_path / "csv" / "site_id=3"
+    folder.mkdir(parents=True)
+    runs = [
+        {"day_9.csv": "ts a b", "day_10.csv": "device,ts x,c"},
+        {"day_9.csv": "ts a b d", "day_10.csv": "ts e f", "day_11.csv": "ts a b"},
+        {},
+    ]
+    for files in runs:
+        for name, lines in files.items():
+            (folder / name).write_text(lines.replace(" ", "\n"))
+        publish_csv(read_csv_lines(spark, str(folder.parent)), topic)
+        consumer.catch_up(topic.subscribe(spark))
+    arrived = consumer.flush().written_readings().orderBy("batch_no", "pos").collect()
+    assert "".join(row.ts for row in arrived) == "abcdefab"
 
 
 def test_kafka_records_are_unkeyed_and_keep_each_sites_order(spark):
-    rows = [(site, offset, bytes([offset])) for offset in (2, 0, 1) for site in (1, 2)]
-    records = to_kafka_records(spark.createDataFrame(rows, ["site_id", "msg_offset", "payload"]))
-    assert records.dtypes == [("partition", "int"), ("value", "binary")]
+    rows = [(site, offset, bytes([offset])) for offset in (2, 0, 1) for site in (49, 50)]
+    records = to_kafka_records(spark.createDataFrame(rows, ["site_id", "position", "payload"]), 4)
+    assert records.columns == ["partition", "headers", "value"]
     assert [row.value[0] for row in records.collect() if row.partition == 2] == [0, 1, 2]
 
     stamp = datetime(2025, 3, 9, 2, 30, tzinfo=UTC)
     brokered = {"topic": F.lit("air"), "offset": F.lit(7), "timestamp": F.lit(stamp)}
     message = min(from_kafka_records(records.withColumns(brokered)).collect())
-    assert message == (1, "air", 7, stamp.replace(tzinfo=None), b"\x00")
+    assert message == (49, "air", 7, stamp.replace(tzinfo=None), b"\x00")
     assert KafkaTopic("broker:9092").subscription()["startingOffsets"] == "earliest"

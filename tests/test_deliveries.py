@@ -1,6 +1,7 @@
 """Stores: all-or-nothing deliveries, replacement by key, and readers that keep their version."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from sitepulse.sources.deliveries import Table
 from sitepulse.sources.model_store import MODELS, save_if_newer
 from sitepulse.sources.result_store import RESULTS, read_results, replace_results
 from sitepulse.sources.tables import read_table
+from sitepulse.streaming.merging import add_to_totals
 from tests.support import assert_same_rows, plan_text, tuples
 
 LOG = Table("log", "key int, value int")
@@ -61,6 +63,26 @@ def test_compaction_bounds_what_a_reader_opens_and_spares_older_readers(store):
         assert len({path.split("/table=")[0] for path in reader.inputFiles()}) <= 3
 
 
+def test_a_delivery_reads_and_rewrites_only_the_bucket_of_its_own_site(spark, store):
+    table = Table("sums", "site_id bigint, slot bigint, n bigint", keys=("site_id", "slot"))
+    store, root = replace(store, compact_after=3), Path(store.root)
+    with store.delivery() as delivery:
+        delivery.write(table, spark.range(20).selectExpr("id AS site_id", "0 AS slot", "1 AS n"))
+    for step in range(1, 40):
+        own = spark.range(1, numPartitions=1).selectExpr("7 site_id", f"{step} slot", "1 n")
+        with store.delivery() as delivery:
+            delivery.write(table, own)
+    with store.delivery() as delivery:
+        add_to_totals(delivery, table, own, "slot")
+
+    opened = {Path(path).parent for path in store.near(own).read(table).inputFiles()}
+    written = list(root.glob("delivery=[1-9]*/*/bucket=*"))
+    assert len({folder.name for folder in [*opened, *written]}) == 1
+    assert len(opened) <= 6
+    assert spark.read.parquet(*map(str, written)).count() <= 4 * (20 + 40)
+    assert store.read(table).groupBy().sum("n").first()[0] == 20 + 40
+
+
 def test_results_come_back_from_json_lines_unchanged(spark, store, odd_tables):
     results = read_table(spark, odd_tables, "scored_readings").drop("result_id")
     for _ in range(2):

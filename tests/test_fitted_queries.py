@@ -176,3 +176,22 @@ def test_trained_generations_hold_the_routed_readings_well_clustered(spark, data
         assert centers.tolist() == sorted(centers.tolist())
         expected = np.float64(brute_force.silhouette(own, labels))
         assert result_set.silhouette.to_numpy() == pytest.approx(expected, nan_ok=True)
+
+
+def test_backlog_scores_and_listing_agree_with_the_trained_generations(spark, odd_tables):
+    trained = training.train_generations_stream(spark, odd_tables).toPandas()
+    content = ["site_id", "generation", *FIVE, "prediction"]
+    listed = training.list_trained_results(spark, odd_tables).toPandas()
+    assert sorted(listed[content].values.tolist()) == sorted(trained[content].values.tolist())
+    assert listed.filter(like="feature_").to_numpy().tolist() == matrix(listed).tolist()
+
+    scores = training.train_and_score_backlog(spark, odd_tables).toPandas()
+    every_point = common_sql.statement(
+        common_sql.FILE_READINGS, common_sql.typed("file_readings"), "SELECT * FROM points"
+    )
+    assert len(scores) == run_sql(every_point, odd_tables).num_rows
+    last = trained[trained.generation == trained.groupby("site_id").generation.transform("max")]
+    columns = ["file_id", "pos", "generation", "prediction"]
+    learnt_from = scores[scores.trained_on]
+    assert sorted(learnt_from[columns].values.tolist()) == sorted(last[columns].values.tolist())
+    assert list(scores.prediction.notna()) == list(scores.site_id.isin(trained.site_id))

@@ -1,6 +1,7 @@
 """Reading real files. Their content, the damaged parts included, is made up for the tests."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,9 +10,12 @@ from sitepulse.session import temporary_settings
 from sitepulse.sources import compaction
 from sitepulse.sources.batch_files import read_batch_folder, watch_batch_folder
 from sitepulse.sources.csv_files import csv_readings, read_csv_lines
+from sitepulse.sources.foreign_folder import ForeignFolder
+from sitepulse.sources.listings import write_listing
 from sitepulse.sources.result_files import ResultFiles, audit_files, read_result_lines
 from sitepulse.sources.text_files import read_lines
 from sitepulse.streaming.landing import BatchReader
+from sitepulse.streaming.training import LEDGER, Training
 from tests.support import tuples
 
 
@@ -44,8 +48,28 @@ def test_each_csv_file_is_read_by_its_own_header(spark, folder):
         (1, 4, None, "22"),
         (2, 2, "x", None),
     ]
-    with pytest.raises(ValueError, match="more than one"):
-        read_csv_lines(spark, put(folder, {"site_id=2/c.csv": "ts"}))
+    further = csv_readings(read_csv_lines(spark, put(folder, {"site_id=2/c.csv": "temp\n5"})))
+    assert tuples(further.where("site_id = 2").select("file_name", "device", "temp")) == [
+        ("b.csv", "x", None),
+        ("c.csv", None, "5"),
+    ]
+
+
+def test_empty_and_hidden_files_get_their_rows_and_a_ledger_entry(store, folder, tmp_path):
+    text, names = '[{"ts": "1"}]', ["a.json", "_b.json", ".c.json", "site_id=2/x y/_d", "_e=1"]
+    unfinished = {"_temporary/f.json": text, "_temporary/_g.json": text}
+    watched = ForeignFolder(str(folder), replace(store, root=str(tmp_path / "swept")))
+    reader, training = BatchReader(store), Training(replace(store, root=str(tmp_path / "training")))
+    for files in ({"empty.json": "", names[1]: text}, dict.fromkeys(names, text) | unfinished):
+        put(folder, files)
+        reader.catch_up(watched.watch())
+    training.catch_up(watched.watch())
+
+    assert tuples(reader.readings().groupBy("corrupt").count()) == [(False, 5), (True, 1)]
+    ledger = training.store.read(LEDGER)
+    assert sorted(row.file_name for row in ledger.collect()) == sorted(
+        Path(name).name for name in [*names, "empty.json"]
+    )
 
 
 def test_files_that_appear_later_are_read_once(spark, store, folder):
@@ -104,12 +128,23 @@ def test_a_damaged_result_file_is_left_out_and_reported(spark, result_files):
     ]
 
 
-def test_a_long_file_is_listed_in_order_over_several_pages(result_files):
-    pages = result_files.listing("model_1", page_lines=3)
-    assert tuples(pages.select("file_stem", "page", "file_rows", "records.prediction")) == [
-        ("good", 1, 5, [0, 1, 2]),
-        ("good", 2, 5, [3, 4]),
-    ]
+def test_a_long_file_and_one_with_gaps_are_each_one_ordered_list(spark, tmp_path, many_partitions):
+    line_nos = {"long": list(range(1, 50_001)), "gaps": [1, 30_000]}
+    lines = spark.range(1, 50_001).selectExpr(
+        "1L AS site_id",
+        "'model_1' AS folder",
+        "explode(array('long.json', if(id IN (1, 30000), 'gaps.json', 'other.txt'))) AS file_name",
+        "id AS line_no",
+        "to_json(named_struct('prediction', id)) AS line_text",
+    )
+    listing = ResultFiles(lines, str(tmp_path / "report")).listing("model_1")
+    write_listing(listing, str(tmp_path / "listing"))
+    for stem, expected in line_nos.items():
+        parts = sorted(tmp_path.glob(f"listing/*/*/stem={stem}/*.json"))
+        records = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+        assert [record["prediction"] for record in records] == expected
+        assert {record["file_rows"] for record in records} == {len(expected)}
+        assert (len(parts) > 1) == (stem == "long")
 
 
 def test_unknown_generations_and_empty_requests_are_refused(result_files):

@@ -7,7 +7,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import functions as F
 
-from sitepulse.operators import kmeans, large_fits
+from sitepulse.operators import kmeans, online
 from sitepulse.operators.kmeans import fit_clusters, fit_each_k, fit_groups, model_clusters
 from sitepulse.operators.model_variants import fit_standardized
 from sitepulse.operators.models import describe_models
@@ -15,7 +15,8 @@ from sitepulse.operators.online import absorb_batches, current_centers, starting
 from sitepulse.operators.prepare import assemble_features
 from sitepulse.operators.sampling import sample_exactly
 from sitepulse.operators.scoring import score_with_model, score_with_site_models
-from sitepulse.sources.model_store import read_spark_ml_models, save_fitted
+from sitepulse.sources.model_folders import read_spark_ml_models
+from sitepulse.sources.model_store import save_fitted
 from tests import brute_force
 from tests.brute_force import FIVE, check_model, matrix
 from tests.made_up_tables import PROFILES
@@ -56,9 +57,44 @@ def test_fit_ignores_row_order_and_partitioning(spark):
     assert_same_rows(first, second)
 
 
+def spiky(size: int, seed: int, **columns) -> pd.DataFrame:
+    rows = cloud(size, seed, **columns)
+    rows.loc[::170, "temp"] *= np.float32(3 + seed)
+    return rows
+
+
+def test_a_group_gets_the_same_model_inside_a_task_and_spread_over_many(spark):
+    groups = [spiky(900, n, device=str(n)) for n in range(8)] + [copies(30, 1, device="two")]
+    points = spark.createDataFrame(with_ids(*groups))
+    invalid = spark.range(100_000).selectExpr("'3' AS device")
+    in_task, spread, among_invalid = (
+        model_clusters(fit_groups(points, ["device"], silhouette=True, **how)).toArrow()
+        for how in (
+            {"task_rows": 10**9},
+            {"task_rows": 10},
+            {"census": points.select("device").union(invalid)},
+        )
+    )
+    assert_same_rows(spread, in_task)
+    assert_same_rows(among_invalid, in_task)
+
+
+def test_a_rare_far_cluster_gets_its_own_center(spark):
+    rows = with_ids(cloud(60_000), cloud(2, temp=np.float32(1e5)))
+    assert 2 in fit_clusters(spark.createDataFrame(rows)).first().sizes
+
+
+def test_refits_are_replayed_alike_for_small_and_large_groups(spark):
+    batches = (spiky(200, n, site_id=1, batch_no=2 * n) for n in range(3))
+    points = spark.createDataFrame(with_ids(*batches))
+    replays = (
+        kmeans.fit_after_each_batch(points, ["site_id"], 600, task_rows=size) for size in (300, 600)
+    )
+    assert_same_rows(*map(model_clusters, replays))
+
+
 def test_large_and_small_groups_are_fitted_in_several_waves(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "FITS_PER_WAVE", 3)
-    monkeypatch.setattr(large_fits, "SEED_POINTS", 40)
     rows = with_ids(
         cloud(3000, device="hot"),
         cloud(900, device="warm"),
@@ -153,3 +189,23 @@ def test_online_stages_in_parallel_equal_the_sequential_run(spark, many_partitio
     centers, counts = brute_force.online([matrix(batch) for batch in batches], np.array(start))
     assert matrix(found) == pytest.approx(centers, rel=1e-10)
     assert list(found.n_points) == list(counts)
+
+
+def test_a_hot_site_of_overlapping_clusters_takes_about_two_scans(spark, monkeypatch):
+    batches = [cloud(200, n, site_id=1, batch_no=n) for n in range(120)]
+    models = spark.createDataFrame([(1, PROFILES)], ["site_id", "centers"])
+    stages_run, run_stages = [], online._run_stages
+
+    def counting(pieces, pending):
+        stages_run.append(pending.count())
+        return run_stages(pieces, pending)
+
+    monkeypatch.setattr(online, "_run_stages", counting)
+    points = spark.createDataFrame(with_ids(*batches))
+    state = absorb_batches(points, starting_states(models), task_rows=2000)
+    found = current_centers(state).orderBy("cluster_no").toPandas()
+
+    centers, counts = brute_force.online([matrix(batch) for batch in batches], np.array(PROFILES))
+    assert matrix(found) == pytest.approx(centers, rel=1e-10)
+    assert list(found.n_points) == list(counts)
+    assert stages_run[0] == 12 and sum(stages_run) <= 24

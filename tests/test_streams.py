@@ -1,12 +1,14 @@
 """Streams that are split, stopped and made to fail end up as if they had run in one go."""
 
 from functools import partial
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 from sitepulse.plans import live, live_sql
 from sitepulse.plans.common import WANTED_RANGES, saved_models
+from sitepulse.sources.tables import stream_table
 from sitepulse.streaming.monitoring import (
     DeviceWindows,
     DistinctReadings,
@@ -14,7 +16,7 @@ from sitepulse.streaming.monitoring import (
     WeatherWatch,
 )
 from sitepulse.streaming.scoring import ClusterOccupancy, ClusterStays, LiveScoring, OnlineCenters
-from tests.feeds import run_with_failures, waves
+from tests.feeds import arrive, run_with_failures, waves
 from tests.support import assert_same_rows, run_sql
 
 
@@ -80,3 +82,13 @@ def test_seen_readings_are_remembered(store, feed_messages, odd_tables):
 def test_redelivered_offsets_occupy_no_cluster(store, load_models, feed_messages, odd_tables):
     windows = feed_messages(ClusterOccupancy(store, load_models)).windows()
     assert_same_rows(windows, run_sql(live_sql.STREAM_CLUSTER_OCCUPANCY, odd_tables))
+
+
+def test_offsets_may_arrive_in_any_order_and_in_small_steps(spark, store, load_models, odd_tables):
+    job, parts = ClusterOccupancy(store, load_models), waves(odd_tables, "topic_messages", None)
+    for part in [*parts, parts[0]]:
+        arrive(job, "topic_messages", part)
+    feed = str(Path(store.root).with_name("feed"))
+    job.catch_up(stream_table(spark, feed, "topic_messages", bytes_per_delivery=1))
+    assert store.last_number() == len(parts)
+    assert_same_rows(job.windows(), run_sql(live_sql.STREAM_CLUSTER_OCCUPANCY, odd_tables))

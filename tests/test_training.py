@@ -12,11 +12,19 @@ import pytest
 from sitepulse.operators.generations import generation_for
 from sitepulse.operators.lloyd import KMeansParams
 from sitepulse.operators.models import describe_models
-from sitepulse.schema import WIRE_FIELDS
+from sitepulse.schema import MEASURES, WIRE_FIELDS
 from sitepulse.sources.model_store import MODELS
-from sitepulse.sources.result_store import read_results
+from sitepulse.sources.result_store import list_results, read_results
 from sitepulse.sources.tables import stream_table
-from sitepulse.streaming.training import LEDGER, PREVIEWS, REFITS, TRAINING_ROWS, Training
+from sitepulse.streaming.backlog import BacklogScoring
+from sitepulse.streaming.training import (
+    LEDGER,
+    PREVIEWS,
+    REFITS,
+    TRAINING_ROWS,
+    Training,
+    refit_reports,
+)
 from tests.brute_force import matrix, nearest
 from tests.feeds import arrive, run_with_failures, waves
 from tests.made_up_tables import as_arrow, at, reading
@@ -75,9 +83,41 @@ def test_a_refit_replaces_model_and_results_together_while_readers_keep_theirs(s
     assert tuples(described.select("k", "seed", "usable")) == [(2, 5, True)]
 
 
+def test_a_trained_backlog_is_scored_whole_with_the_current_model(spark, store, tmp_path):
+    files = {60 * n: readings(10) for n in range(10)}
+    train(Training(store, limits=(30, 60, 80)), files)
+    job = BacklogScoring(replace(store, root=str(tmp_path / "scores")), store)
+    stranger = as_arrow("batch_files", [(1, 2, "1.json", at(0), json.dumps(readings(1)))])
+    scores = job.catch_up(arrive(job, "batch_files", stranger)).scores()
+
+    scored = scores.where("site_id = 1").orderBy("file_id", "pos").toPandas()
+    centers = np.array(store.read(MODELS).where("generation = 'model_3'").first().centers)
+    points = np.float32([[fields[name] for name in MEASURES] for fields in readings(10) * 10])
+    assert list(scored.prediction) == list(nearest(points, centers)[0])
+    assert set(scored.file_id[scored.trained_on]) == {360, 420}
+    assert tuples(scores.where("site_id = 2")) == [(1, 1, 2, "a", False, None, None, None, None)]
+
+
+def test_the_listing_leaves_out_replaced_files_and_reports_keep_every_refit(store):
+    job = Training(store)
+    train(job, {1: readings(5)})
+    train(job, {2: readings(30)})
+    listed = list_results(store, ["model_1"]).collect()
+    paths = sorted(Path(store.root).glob("delivery=1/table=results/*/*/*.json"))
+    files = {path.stem: path.read_text().splitlines() for path in paths}
+    assert len(listed) == 35
+    assert [(row.file_stem, row.line_no, row.file_rows, row.temp) for row in listed] == [
+        (stem, number, len(lines), np.float32(json.loads(line)["temp"]))
+        for stem, lines in files.items()
+        for number, line in enumerate(lines, 1)
+    ]
+    assert list_results(store, ["model_2"]).isEmpty()
+    assert tuples(refit_reports(store).groupBy("n_points").count()) == [(5, 5), (35, 20)]
+
+
 def test_results_are_json_lines_with_a_feature_vector(store):
     train(Training(store), {1: readings(1) * 3})
-    (path,) = Path(store.root).glob("delivery=0/table=results/folder=model_1/*.json")
+    (path,) = Path(store.root).glob("delivery=0/table=results/*/folder=model_1/*.json")
     record = json.loads(path.read_text().splitlines()[0])
     assert record.keys() >= {*WIRE_FIELDS, "features", "prediction"}
     assert record["features"]["type"] == 1
