@@ -22,7 +22,9 @@ CARD_DIGITS = (14, 19)
 PHONE_DIGITS = (10, 15)
 
 
-def locate(texts: DataFrame, patterns: Mapping[str, str], context_words: int = 0) -> DataFrame:
+def locate(
+    texts: DataFrame, patterns: Mapping[str, str | Column], context_words: int = 0
+) -> DataFrame:
     """One row for each leftmost, non-overlapping match of each kind's pattern.
 
     A row has ``doc_id``, ``kind``, ``value``, ``start`` in code points, ``byte_start`` and, as

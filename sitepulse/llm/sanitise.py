@@ -23,6 +23,7 @@ KINDS = (*BASE_KINDS, "name", "term")
 REMOVED = "[removed]"
 
 _IN_TERM = r"[\p{L}\p{M}\p{N}]"
+_ANY_OF = f"(?<!{_IN_TERM})(?iu:%s)(?!{_IN_TERM})"
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ def find_entities(texts: DataFrame, policy: Policy) -> DataFrame:
     """Every mention of an entity, with the columns of ``locate``."""
     patterns, sign = dict(PATTERNS), ANY_SIGN
     if names := sorted(filter(None, policy.protected_names), key=len, reverse=True):
-        patterns["name"] = f"(?<!{_IN_TERM})(?iu:{'|'.join(map(re.escape, names))})(?!{_IN_TERM})"
+        patterns["name"] = _ANY_OF % "|".join(map(re.escape, names))
         sign = f"{sign}|{patterns['name']}"
     found = locate(texts.where(F.col("text").rlike(sign)), patterns, policy.context_words)
     return found.where(is_genuine(F.col("kind"), F.col("value")))
@@ -121,10 +122,14 @@ def _terms(text: str) -> Column:
 
 
 def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Only texts that hold a revealing term are shuffled, and their terms are not."""
-    holders = texts.select("doc_id", _terms("text")).join(revealing, "term", "left_semi")
-    affected = texts.join(lookup(holders.select("doc_id").distinct()), "doc_id", "left_semi")
-    terms = locate(affected.repartition("doc_id"), {"term": f"{_IN_TERM}+"}).drop("context")
+    """Each text is searched for just those revealing terms that it holds."""
+    own = (
+        texts.select("doc_id", _terms("text"))
+        .join(revealing, "term", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.format_string(_ANY_OF, F.array_join(F.collect_list("term"), "|")).alias("pattern"))
+    )
+    terms = locate(texts.join(lookup(own), "doc_id"), {"term": F.col("pattern")}).drop("context")
     return terms.withColumn("term", F.lower("value")).join(revealing, "term").drop("term")
 
 
