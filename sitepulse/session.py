@@ -1,8 +1,10 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -52,6 +54,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
                 spark.conf.set(key, value)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps at once, so that small jobs do not leave most cores idle.
+
+    All of them have ended when this returns or passes on the first one's failure.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        for running in [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            running.result()
+
+
 def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
     """List many small files with one task per core, where Spark would start one per file."""
     tasks = spark.sparkContext.defaultParallelism

@@ -26,7 +26,10 @@ def listing(records: DataFrame) -> DataFrame:
     name = F.url_encode("file_stem")
     name = F.when(F.length(name) <= _LONGEST_FOLDER_NAME, name).otherwise(F.sha2(name, 256))
     named = records.join(lookup(sizes.withColumn("stem", name)), FILE_KEY)
-    return named.orderBy(*_FOLDERS, "line_no")
+    # Writing takes time per file rather than per byte, so small partitions are not to be merged.
+    parts = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [*_FOLDERS, "line_no"]
+    return named.repartitionByRange(parts, *order).sortWithinPartitions(order)
 
 
 def write_listing(listed: DataFrame, folder: str, file_format: str = "json") -> DataFrame:

@@ -1,9 +1,9 @@
 """The producer: from the sites' CSV files to a topic, every reading once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitepulse.operators.ordered import with_running_sum
+from sitepulse.session import side_by_side
 from sitepulse.sources.csv_files import csv_readings
 from sitepulse.sources.deliveries import DeliveryStore, Table
 from sitepulse.sources.messages import encode_messages
@@ -28,16 +28,19 @@ def publish_csv(lines: DataFrame, topic: Topic) -> None:
     if "file_name" not in lines.columns:
         lines = lines.withColumn("file_name", F.lit(""))
     journal = topic.journal(lines.sparkSession)
-    files = checkpoint(_unpublished(lines, journal))
+    in_order = Window.partitionBy("site_id").orderBy(_natural("file_name"), "file_name")
+    end = F.sum(F.col("last_line") - F.col("first_line") + 1).over(in_order)
+    files = checkpoint(_unpublished(lines, journal).withColumn("end", end))
     if files.isEmpty():
         return
-    span = F.col("last_line") - F.col("first_line") + 1
-    placed = with_running_sum(files, ["site_id"], [_natural("file_name"), "file_name"], span, "end")
     position = (F.col("end") - 1) - (F.col("last_line") - F.col("line_no"))
-    news = csv_readings(lines).join(sized_for_join(placed), _FILE).where("line_no >= first_line")
+    news = csv_readings(lines).join(sized_for_join(files), _FILE).where("line_no >= first_line")
     with journal.delivery() as step:
-        topic.publish(encode_messages(news).withColumn("position", position), step)
-        step.write(PUBLISHED, files)
+        side_by_side(
+            lines.sparkSession,
+            lambda: topic.publish(encode_messages(news).withColumn("position", position), step),
+            lambda: step.write(PUBLISHED, files),
+        )
 
 
 def _unpublished(lines: DataFrame, journal: DeliveryStore) -> DataFrame:

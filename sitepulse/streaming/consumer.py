@@ -10,6 +10,7 @@ from sitepulse.functions.names import batch_name, file_stem
 from sitepulse.functions.times import epoch_micros
 from sitepulse.operators.batching import BatchRule, count_or_time_batches
 from sitepulse.schema import BATCH_KEY, TOPIC
+from sitepulse.session import side_by_side
 from sitepulse.sources.batch_files import file_readings, read_batch_folder
 from sitepulse.sources.deliveries import Delivery, DeliveryStore, Table
 from sitepulse.sources.messages import check_payloads, on_topic
@@ -68,8 +69,12 @@ class Consumer(StreamJob):
     def process(self, rows: DataFrame, delivery: Delivery) -> None:
         messages = take_later(check_payloads(rows), delivery)
         accepted = F.col("status") == "ok"
-        delivery.write(QUARANTINE, first_copies(messages.where(~accepted)))
-        self._write(self._cut(messages.where(accepted).select("site_id", *_MESSAGE)), delivery)
+        readings = messages.where(accepted).select("site_id", *_MESSAGE)
+        side_by_side(
+            rows.sparkSession,
+            lambda: self._write(self._cut(readings), delivery),
+            lambda: delivery.write(QUARANTINE, first_copies(messages.where(~accepted))),
+        )
 
     def flush(self) -> Self:
         """Close the open batches as ``final``. Call it on a stopped job whose input has ended."""
@@ -164,8 +169,6 @@ class Consumer(StreamJob):
             # A backlog closes many batches at once, and watchers go by the files' times.
             "modified_at": closed_at + F.col("batch_no") * F.expr("INTERVAL 1 MILLISECOND"),
         }
-        write_named_files(written.withColumns(files), delivery.folder(_FILES))
-        delivery.write(BATCHES, written)
 
         last_close = F.max_by(closed_at, F.when(closed, F.col("batch_no")))
         left_open = batches.groupBy("site_id").agg(
@@ -173,4 +176,9 @@ class Consumer(StreamJob):
             F.coalesce(last_close, F.min_by("clock", "batch_no")).alias("clock"),
             F.flatten(F.collect_list(F.when(~closed, messages))).alias("messages"),
         )
-        delivery.write(OPEN_BATCHES, left_open)
+        side_by_side(
+            batches.sparkSession,
+            lambda: write_named_files(written.withColumns(files), delivery.folder(_FILES)),
+            lambda: delivery.write(BATCHES, written),
+            lambda: delivery.write(OPEN_BATCHES, left_open),
+        )

@@ -15,6 +15,7 @@ from sitepulse.operators.ordered import with_running_sum
 from sitepulse.operators.prepare import is_point, valid_readings
 from sitepulse.operators.scoring import with_nearest_center
 from sitepulse.schema import GENERATION_LIMITS, MEASURES, SET_KEY, TYPED_SCHEMA
+from sitepulse.session import side_by_side
 from sitepulse.sources.batch_files import FILE_KEY, file_readings
 from sitepulse.sources.deliveries import Delivery, DeliveryStore, Table
 from sitepulse.sources.model_store import MODELS, metadata_json
@@ -79,7 +80,7 @@ class Training(StreamJob):
                 F.count("*").alias("n_copies"),
             )
         )
-        history = checkpoint(stored_matches(self.store, TOTALS, arrived, ["site_id"]))
+        history = stored_matches(self.store, TOTALS, arrived, ["site_id"])
         files = without_stored(self.store, LEDGER, arrived, key, "file_id")
 
         texts = spread(rows.select(*key, "file_text")).join(sized_for_join(files), key, "left_semi")
@@ -88,10 +89,16 @@ class Training(StreamJob):
         readings = checkpoint(valid_readings(file_readings(texts)))
 
         ledger = checkpoint(self._route(files, readings, history))
-        delivery.write(LEDGER, ledger)
         counts = (F.max(name).alias(name) for name in ("total_rows", "training_rows"))
-        so_far = history.unionByName(ledger.select(history.columns))
-        delivery.write(TOTALS, so_far.groupBy(*SET_KEY).agg(*counts))
+        totals = history.unionByName(ledger.select(history.columns)).groupBy(*SET_KEY).agg(*counts)
+        side_by_side(
+            rows.sparkSession,
+            lambda: delivery.write(LEDGER, ledger),
+            lambda: delivery.write(TOTALS, totals),
+            lambda: self._learn(ledger, readings, delivery),
+        )
+
+    def _learn(self, ledger: DataFrame, readings: DataFrame, delivery: Delivery) -> None:
         statuses = dict(ledger.groupBy("status").count().collect())
         level = logging.WARNING if "failed" in statuses else logging.INFO
         _LOG.log(level, "Files of delivery %d by status: %s", delivery.number, statuses)
@@ -145,14 +152,20 @@ class Training(StreamJob):
             max_group_rows=self.limits[-1],
         )
         models = checkpoint(fitted.join(versions, list(SET_KEY)))
-        delivery.write(MODELS, models.withColumn("metadata_json", metadata_json(self.params)))
-        delivery.write(REFITS, models.withColumn("n_points", total_size()))
-
-        paired = points.join(sized_for_join(models), list(SET_KEY))
+        models = models.withColumns(
+            {"metadata_json": metadata_json(self.params), "n_points": total_size()}
+        )
+        paired = points.join(sized_for_join(models.drop("metadata_json")), list(SET_KEY))
         scored = with_nearest_center(paired, self.params.k)
-        replace_results(delivery, scored)
         first_files = scored.where(F.col("rows_before") < PREVIEW_ROWS)
-        delivery.write(PREVIEWS, first_rows(first_files, SET_KEY, _ROW_ORDER, "row_no"))
+        previews = first_rows(first_files, SET_KEY, _ROW_ORDER, "row_no")
+        side_by_side(
+            scored.sparkSession,
+            lambda: replace_results(delivery, scored),
+            lambda: delivery.write(MODELS, models),
+            lambda: delivery.write(REFITS, models),
+            lambda: delivery.write(PREVIEWS, previews),
+        )
 
 
 def refit_reports(store: DeliveryStore) -> DataFrame:
