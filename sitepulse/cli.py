@@ -25,6 +25,7 @@ from sitepulse.plans import (
 from sitepulse.schema import GENERATION_LIMITS, GENERATIONS, TOPIC
 from sitepulse.session import build_session
 from sitepulse.sources import filesystem
+from sitepulse.sources.archive import archive_results, read_archive, withdraw_devices
 from sitepulse.sources.batch_files import as_landed_readings, watch_batch_folder
 from sitepulse.sources.csv_files import read_csv_lines
 from sitepulse.sources.deliveries import DeliveryStore
@@ -128,6 +129,15 @@ def _import(spark: SparkSession, options: Namespace) -> None:
     save_if_newer(DeliveryStore(spark, options.out), versions)
 
 
+def _withdraw(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Withdraw devices from an archive of results, and refit the generations that held them."""
+    store = DeliveryStore(spark, options.archive)
+    if options.load:
+        archive_results(store, spark.read.parquet(options.load))
+    withdraw_devices(store, options.devices)
+    return read_archive(store)
+
+
 def _range(spark: SparkSession, options: Namespace) -> DataFrame:
     """Find the clusters of a generation's readings within ranges."""
     if options.result_files:
@@ -299,6 +309,10 @@ def _parser() -> ArgumentParser:
     importing = add("import-models", _import)
     importing.add_argument("folder")
     importing.add_argument("--out", required=True, help="a folder to give to score --training")
+    withdraw = add("withdraw", _withdraw, _answer_options)
+    withdraw.add_argument("devices", nargs="+")
+    withdraw.add_argument("--archive", required=True, help="the folder of the archive")
+    withdraw.add_argument("--load", metavar="TABLE", help="scored readings to put into it first")
     ranges = add("range", _range, _result_options, _answer_options)
     ranges.add_argument("generation", choices=GENERATIONS)
     ranges.add_argument("ranges", type=json.loads, help='such as {"temp": {"min": 20, "max": 25}}')

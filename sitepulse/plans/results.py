@@ -9,12 +9,16 @@ from sitepulse.operators.conditions import rank_places, weather_readings
 from sitepulse.operators.result_queries import match_specs
 from sitepulse.plans.common import WANTED_RANGES, WANTED_WEATHER, new_store, stored_results
 from sitepulse.schema import MEASURES, SET_KEY, WIRE_FIELDS
+from sitepulse.sources.archive import archive_results, read_archive, withdraw_devices
 from sitepulse.sources.listings import write_listing
 from sitepulse.sources.result_files import ResultFiles, audit_files
 from sitepulse.sources.result_store import RESULTS, replace_results
 from sitepulse.sources.tables import read_table, write_table
 from sitepulse.workspace import new_folder
 
+# What every board reports until it is given an id of its own.
+UNCONFIGURED_DEVICE = "02:00:00:00:00:00"
+
 MILD = {"temp": {"min": 20, "max": 25}, "co": {"max": 0.005}}
 
 # Requests that between them show every rule of the range filter.
@@ -87,6 +91,17 @@ def replace_generation_results(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def withdraw_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take unconfigured boards out of the archive, and show how the remaining rows are scored."""
+    before, store = stored_results(spark, data_dir), new_store(spark, "archive")
+    archive_results(store, before)
+    withdraw_devices(store, [UNCONFIGURED_DEVICE])
+    old = before.select("result_id", F.col("prediction").alias("old_prediction"))
+    after = read_archive(store).join(old, "result_id").withColumn("affected", F.col("delivery") > 0)
+    new = F.col("prediction").alias("new_prediction")
+    return after.select("result_id", *SET_KEY, "device", "affected", "old_prediction", new)
+
+
 def range_filter_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived results that match each of seven named range requests."""
     matches = match_specs(stored_results(spark, data_dir), RANGE_SPECS)
