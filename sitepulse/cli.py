@@ -42,6 +42,7 @@ from sitepulse.streaming.backlog import BacklogScoring
 from sitepulse.streaming.consumer import Consumer
 from sitepulse.streaming.job import StreamJob
 from sitepulse.streaming.scoring import LiveScoring
+from sitepulse.streaming.takeover import take_over
 from sitepulse.streaming.tracing import trace_messages
 from sitepulse.streaming.training import Training, refit_reports
 from sitepulse.workspace import new_folder
@@ -89,11 +90,16 @@ def _consume(spark: SparkSession, options: Namespace) -> None:
 
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Train each site's generations on its batch files."""
-    job = Training(DeliveryStore(spark, options.out), options.limits, _params(options))
+    job = _training(spark, options)
     files, sweep = _batch_files(spark, options)
     _run_job(job, files, options, sweep)
 
 
+def _take_over(spark: SparkSession, options: Namespace) -> None:
+    """Adopt the result files of an earlier run, so that training goes on from where it stopped."""
+    take_over(_training(spark, options), _result_files(spark, options))
+
+
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Score the readings of batch files with their sites' current models."""
     store, trained = DeliveryStore(spark, options.out), DeliveryStore(spark, options.training)
@@ -190,6 +196,10 @@ def _run_job(
             sweep()
 
 
+def _training(spark: SparkSession, options: Namespace) -> Training:
+    return Training(DeliveryStore(spark, options.out), options.limits, _params(options))
+
+
 def _topic(options: Namespace) -> Topic:
     if options.kafka:
         return KafkaTopic(options.kafka, options.topic, options.partitions, options.journal)
@@ -298,6 +308,9 @@ def _parser() -> ArgumentParser:
     consume = add("consume", _consume, _topic_options, _batching_options, _stream_options)
     consume.add_argument("--flush", action="store_true", help="input has ended: close open batches")
     add("train", _train, _batch_file_options, _training_options, _stream_options)
+    adopt = add("take-over", _take_over, _training_options)
+    adopt.add_argument("--result-files", required=True, help="the earlier run's JSON-lines results")
+    adopt.add_argument("--out", required=True, help="the folder to give to train --out")
     score = add("score", _score, _batch_file_options, _trained_option, _stream_options)
     score.add_argument("--as-of-landing", action="store_true", help="use the model of that time")
     add("refits", _refits, _trained_option, _answer_options).add_argument("--site", type=int)

@@ -26,14 +26,16 @@ from sitepulse.schema import (
 from sitepulse.sources.batch_files import watch_batch_folder
 from sitepulse.sources.deliveries import DeliveryStore, Table
 from sitepulse.sources.listings import write_listing
-from sitepulse.sources.model_store import save_fitted
+from sitepulse.sources.model_store import MODELS, save_fitted
+from sitepulse.sources.result_files import ResultFiles
 from sitepulse.sources.result_store import list_results, read_results
 from sitepulse.sources.tables import read_table, stream_table, write_table
 from sitepulse.streaming.all_stages import run_all_stages
 from sitepulse.streaming.backlog import BacklogScoring
 from sitepulse.streaming.consumer import Consumer
+from sitepulse.streaming.takeover import take_over
 from sitepulse.streaming.tracing import trace_messages
-from sitepulse.streaming.training import REFITS, Training
+from sitepulse.streaming.training import LEDGER, REFITS, LandedTraining, Training
 from sitepulse.workspace import checkpoint, new_folder, sized_for_join
 
 _LOG = logging.getLogger(__name__)
@@ -91,6 +93,24 @@ def list_trained_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.select(*SET_KEY, *place, *WIRE_FIELDS, *features, "prediction")
 
 
+def take_over_earlier_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild a run from its result files, train on with the landed batches, and list the clusters.
+
+    ``n_adopted`` and ``n_new`` say how many of a generation's points came from either side.
+    """
+    job = LandedTraining(new_store(spark, "training"))
+    lines = read_table(spark, data_dir, "result_lines")
+    take_over(job, ResultFiles(lines, new_folder(spark, "damaged-files")))
+    store, key = job.catch_up(stream_table(spark, data_dir, "sensor_readings")).store, list(SET_KEY)
+    counts = (
+        F.sum(F.when(F.col("status") == status, F.col("n_rows")).otherwise(0)).alias(name)
+        for name, status in (("n_adopted", "adopted"), ("n_new", "trained"))
+    )
+    origins = store.read(LEDGER).groupBy(key).agg(*counts)
+    models = store.read(MODELS).join(store.read(REFITS).select(*key, "sizes", "costs"), key)
+    return model_clusters(models.join(origins, key)).select(*key, *_CLUSTER, "n_adopted", "n_new")
+
+
 def trace_messages_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer and the training job, and say what became of every message."""
     consumer, job = Consumer(new_store(spark, "batches")), Training(new_store(spark, "training"))

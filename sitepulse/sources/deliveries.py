@@ -77,6 +77,10 @@ class DeliveryStore:
         names = (name.partition("=") for name in filesystem.names_in(self.spark, self.root))
         return max((int(number) for kind, _, number in names if kind == "delivery"), default=-1)
 
+    def number_for(self, batch_id: int) -> int:
+        """The number under which a micro-batch is published. It is taken if that has happened."""
+        return batch_id + self._contents().get("extra", 0)
+
     def folders(self, name: str) -> str:
         """A pattern for one table's folders in all deliveries, present and future."""
         return f"{self.root}/delivery=*/table={name}"
@@ -127,6 +131,13 @@ class DeliveryStore:
         filesystem.write_small_file(self.spark, f"{folder}/{_CONTENTS}", json.dumps(draft.contents))
         filesystem.publish(self.spark, folder, f"{self.root}/delivery={number}")
 
+    @contextmanager
+    def extra_delivery(self) -> Iterator["Delivery"]:
+        """A delivery while the store's job is stopped. Later micro-batches move up by one."""
+        with self.delivery() as draft:
+            draft.contents["extra"] = draft.contents.get("extra", 0) + 1
+            yield draft
+
     def _contents(self, as_of: int | None = None) -> dict:
         number = self.last_number() if as_of is None else as_of
         if number < 0:

@@ -30,8 +30,9 @@ class StreamJob(ABC):
 
     def deliver(self, rows: DataFrame, batch_id: int) -> None:
         """Process a micro-batch, unless Spark repeats one that was published before a failure."""
-        if not self.store.holds(batch_id):
-            with self.store.delivery(batch_id) as delivery:
+        number = self.store.number_for(batch_id)
+        if not self.store.holds(number):
+            with self.store.delivery(number) as delivery:
                 self.process(rows, delivery)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -11,10 +11,10 @@ from sitepulse.operators.cluster_reports import PREVIEW_ROWS, first_rows
 from sitepulse.operators.generations import check_limits, generation_for
 from sitepulse.operators.kmeans import fit_groups, total_size
 from sitepulse.operators.lloyd import KMeansParams
-from sitepulse.operators.ordered import with_running_sum
+from sitepulse.operators.ordered import with_row_number, with_running_sum
 from sitepulse.operators.prepare import is_point, valid_readings
 from sitepulse.operators.scoring import with_nearest_center
-from sitepulse.schema import GENERATION_LIMITS, MEASURES, SET_KEY, TYPED_SCHEMA
+from sitepulse.schema import GENERATION_LIMITS, MEASURES, SET_KEY, TYPED_SCHEMA, WIRE_FIELDS
 from sitepulse.session import side_by_side
 from sitepulse.sources.batch_files import FILE_KEY, file_readings
 from sitepulse.sources.deliveries import Delivery, DeliveryStore, Table
@@ -27,7 +27,7 @@ from sitepulse.workspace import checkpoint, lookup, sized_for_join, spread
 _LOG = logging.getLogger(__name__)
 
 _SET = "site_id bigint, generation string"
-# Every file once: empty, past_limit, failed (with its error) or trained.
+# Every file once: empty, past_limit, failed (with its error), trained or adopted.
 LEDGER = Table(
     "ledger",
     "file_id bigint, site_id bigint, n_rows bigint, total_rows bigint, status string, "
@@ -37,7 +37,7 @@ LEDGER = Table(
 )
 # How far the ledger's two counts have come, so that no delivery has to add up a site's past.
 TOTALS = Table("totals", f"{_SET}, total_rows bigint, training_rows bigint", keys=("site_id",))
-# The readings of all trained files; rows_before is the size of the set that a file joined.
+# The readings of trained and adopted files; rows_before is the size of the set that a file joined.
 TRAINING_ROWS = Table(
     "training_rows",
     f"{_SET}, rows_before bigint, file_id bigint, pos int, {TYPED_SCHEMA}",
@@ -46,13 +46,16 @@ TRAINING_ROWS = Table(
 )
 # The outcome of each set's latest refit, and its first scored rows. Their history has all refits.
 REFITS = Table(
-    "refits", f"{_SET}, model_id bigint, n_points bigint, n_rounds int, silhouette double", SET_KEY
+    "refits",
+    f"{_SET}, model_id bigint, n_points bigint, n_rounds int, silhouette double, "
+    "sizes array<bigint>, costs array<double>",
+    SET_KEY,
 )
 PREVIEWS = Table(
     "previews", f"{_SET}, model_id bigint, row_no int, {TYPED_SCHEMA}, prediction int", SET_KEY
 )
 
-_FILE_ORDER = ("modified_at", "file_id")
+_LEARNT = ("trained", "adopted")
 _ROW_ORDER = ("rows_before", "pos")
 
 
@@ -69,49 +72,65 @@ class Training(StreamJob):
     limits: Sequence[int] = GENERATION_LIMITS
     params: KMeansParams = KMeansParams()
 
+    file_order = ("modified_at", "file_id")
+    reading_order = "pos"
+
     def __post_init__(self) -> None:
         check_limits(self.limits)
 
     def process(self, rows: DataFrame, delivery: Delivery) -> None:
-        key = list(FILE_KEY)
-        arrived = checkpoint(
-            rows.groupBy(*key).agg(
-                *(F.min(name).alias(name) for name in ("file_name", "modified_at")),
-                F.count("*").alias("n_copies"),
-            )
-        )
+        arrived = checkpoint(self._files(rows))
         history = stored_matches(self.store, TOTALS, arrived, ["site_id"])
-        files = without_stored(self.store, LEDGER, arrived, key, "file_id")
+        files = without_stored(self.store, LEDGER, arrived, FILE_KEY, "file_id")
+        readings = checkpoint(valid_readings(self._readings(rows, files)))
+        self.record(checkpoint(self._route(files, readings, history)), history, readings, delivery)
 
-        texts = spread(rows.select(*key, "file_text")).join(sized_for_join(files), key, "left_semi")
-        if not files.where(F.col("n_copies") > 1).isEmpty():
-            texts = texts.dropDuplicates(key)
-        readings = checkpoint(valid_readings(file_readings(texts)))
+    def record(
+        self, ledger: DataFrame, history: DataFrame, readings: DataFrame, delivery: Delivery
+    ) -> None:
+        """Write new ``ledger`` rows, carry on their sites' totals, and refit the sets that grew.
 
-        ledger = checkpoint(self._route(files, readings, history))
+        ``readings`` name their file, and have either a ``pos`` in it or a ``reading_id``.
+        """
         counts = (F.max(name).alias(name) for name in ("total_rows", "training_rows"))
         totals = history.unionByName(ledger.select(history.columns)).groupBy(*SET_KEY).agg(*counts)
         side_by_side(
-            rows.sparkSession,
+            ledger.sparkSession,
             lambda: delivery.write(LEDGER, ledger),
             lambda: delivery.write(TOTALS, totals),
             lambda: self._learn(ledger, readings, delivery),
         )
 
+    def _files(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*FILE_KEY).agg(
+            *(F.min(name).alias(name) for name in ("file_name", "modified_at")),
+            F.count("*").alias("n_copies"),
+        )
+
+    def _readings(self, rows: DataFrame, files: DataFrame) -> DataFrame:
+        key = list(FILE_KEY)
+        texts = spread(rows.select(*key, "file_text")).join(sized_for_join(files), key, "left_semi")
+        if not files.where(F.col("n_copies") > 1).isEmpty():
+            texts = texts.dropDuplicates(key)
+        return file_readings(texts)
+
     def _learn(self, ledger: DataFrame, readings: DataFrame, delivery: Delivery) -> None:
-        statuses = dict(ledger.groupBy("status").count().collect())
+        summary = ledger.groupBy("status").agg(F.count("*"), F.max("training_rows")).collect()
+        statuses = {status: n_files for status, n_files, _ in summary}
         level = logging.WARNING if "failed" in statuses else logging.INFO
         _LOG.log(level, "Files of delivery %d by status: %s", delivery.number, statuses)
-        if "trained" in statuses:
-            self._refit(ledger.where(F.col("status") == "trained"), readings, delivery)
+        if set_sizes := [size for status, _, size in summary if status in _LEARNT]:
+            trained = ledger.where(F.col("status").isin(*_LEARNT))
+            self._refit(trained, readings, max(set_sizes), delivery)
 
     def _route(self, files: DataFrame, readings: DataFrame, history: DataFrame) -> DataFrame:
         """The ledger rows of new files, continuing their sites' ``history``."""
+        order, bad_pos = self.file_order, F.min(F.when(~is_point(), F.col(self.reading_order)))
         counts = readings.groupBy(*FILE_KEY).agg(
-            F.count("*").alias("n_rows"), F.min(F.when(~is_point(), F.col("pos"))).alias("bad_pos")
+            F.count("*").alias("n_rows"), bad_pos.alias("bad_pos")
         )
         counted = files.join(counts, list(FILE_KEY), "left").fillna({"n_rows": 0})
-        totals = _continue_sum(counted, history, ["site_id"], F.col("n_rows"), "total_rows")
+        totals = continue_sum(counted, history, ["site_id"], order, F.col("n_rows"), "total_rows")
 
         generation = F.when(F.col("n_rows") > 0, generation_for(F.col("total_rows"), self.limits))
         status = (
@@ -126,15 +145,19 @@ class Training(StreamJob):
         )
         trained_rows = F.when(F.col("status") == "trained", F.col("n_rows"))
         in_sets = routed.where(F.isnotnull("generation"))
-        return _continue_sum(in_sets, history, SET_KEY, trained_rows, "training_rows").unionByName(
-            routed.where(F.isnull("generation")), allowMissingColumns=True
-        )
+        in_sets = continue_sum(in_sets, history, SET_KEY, order, trained_rows, "training_rows")
+        return in_sets.unionByName(routed.where(F.isnull("generation")), allowMissingColumns=True)
 
-    def _refit(self, trained: DataFrame, readings: DataFrame, delivery: Delivery) -> None:
+    def _refit(
+        self, trained: DataFrame, readings: DataFrame, largest_set: int, delivery: Delivery
+    ) -> None:
         """Store the readings of trained files, then refit, save and rescore their whole sets."""
         rows_before = (F.col("training_rows") - F.col("n_rows")).alias("rows_before")
         routes = sized_for_join(trained.select(*FILE_KEY, "generation", rows_before))
-        delivery.write(TRAINING_ROWS, readings.join(routes, list(FILE_KEY)))
+        joining = readings.join(routes, list(FILE_KEY))
+        if "pos" not in joining.columns:
+            joining = with_row_number(joining, FILE_KEY, ["reading_id"], "pos")
+        delivery.write(TRAINING_ROWS, joining)
 
         versions = lookup(
             trained.groupBy(*SET_KEY).agg(
@@ -149,7 +172,7 @@ class Training(StreamJob):
             SET_KEY,
             self.params,
             silhouette=True,
-            max_group_rows=self.limits[-1],
+            max_group_rows=largest_set,
         )
         models = checkpoint(fitted.join(versions, list(SET_KEY)))
         models = models.withColumns(
@@ -168,6 +191,27 @@ class Training(StreamJob):
         )
 
 
+class LandedTraining(Training):
+    """Trains on rows like those of ``sensor_readings``, where each batch takes the part of a file.
+
+    The batches of a delivery are routed in the order of their numbers. A batch has to arrive whole,
+    because one that the ledger knows is taken for a repeat.
+    """
+
+    file_order = ("file_id",)
+    reading_order = "reading_id"
+
+    def _files(self, rows: DataFrame) -> DataFrame:
+        batches = rows.groupBy("site_id", F.col("batch_no").alias("file_id"))
+        landed = batches.agg(F.max("landed_at").alias("modified_at"))
+        return landed.withColumn("file_name", F.format_string("batch_%d", "file_id"))
+
+    def _readings(self, rows: DataFrame, files: DataFrame) -> DataFrame:
+        file_id = F.col("batch_no").alias("file_id")
+        readings = spread(rows.select("site_id", file_id, "reading_id", *WIRE_FIELDS))
+        return readings.join(sized_for_join(files), list(FILE_KEY), "left_semi")
+
+
 def refit_reports(store: DeliveryStore) -> DataFrame:
     """Every refit so far, with its silhouette on each of its first scored rows, in order."""
     version = [*SET_KEY, "model_id"]
@@ -175,12 +219,17 @@ def refit_reports(store: DeliveryStore) -> DataFrame:
     return reports.orderBy(*SET_KEY, "n_points", "row_no")
 
 
-def _continue_sum(
-    files: DataFrame, history: DataFrame, keys: Sequence[str], value: Column, name: str
+def continue_sum(
+    files: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    name: str,
 ) -> DataFrame:
     """Add a running sum over the files that starts where the ledger's column ``name`` left off."""
     reached = history.groupBy(*keys).agg(F.max(name).alias("step"))
-    # The rows that carry the ledger's sums have no time, and so sort before their keys' files.
+    # The rows that carry the ledger's sums have no time or id, and so sort before all files.
     steps = files.withColumn("step", value).unionByName(reached, allowMissingColumns=True)
-    sums = with_running_sum(steps, keys, _FILE_ORDER, F.col("step"), name)
+    sums = with_running_sum(steps, keys, order, F.col("step"), name)
     return sums.where(F.isnotnull("file_id")).drop("step")
