@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sitepulse.workspace import lookup
 
-SLICE_BITS = 12
+FEWEST_SLICES = 4096
+SLICES_PER_PARTITION = 16
 
 
 def with_shuffled_offset(
@@ -22,10 +23,13 @@ def with_shuffled_offset(
 
     The order is that of a hash of ``keys`` and ``identity``, so it does not depend on partitioning.
     The hash's leading bits cut every group into even slices, and only one total per slice is summed
-    across the group. Keys must not be null.
+    across the group. A session with more shuffle partitions gets more slices, which changes no
+    offset. Keys must not be null.
     """
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_bits = (max(FEWEST_SLICES, SLICES_PER_PARTITION * partitions) - 1).bit_length()
     draw = F.xxhash64(F.lit(seed), *keys, *identity)
-    sliced = stored.withColumn("_slice", F.shiftright(draw, 64 - SLICE_BITS))
+    sliced = stored.withColumn("_slice", F.shiftright(draw, 64 - slice_bits))
     slice_key = [*keys, "_slice"]
     slice_offsets = (
         sliced.groupBy(*slice_key)
