@@ -9,6 +9,7 @@ import math
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 
 from sitepulse.llm.arrays import mix
 
@@ -92,6 +93,16 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return result.reshape(columns.shape)
 
 
+def unit_vectors(*sides: pa.ListArray) -> list[np.ndarray]:
+    """Matrices of one width, in which shorter vectors are padded with zeros."""
+    lengths = [side.value_lengths().to_numpy() for side in sides]
+    columns = np.arange(max(sizes.max() for sizes in lengths))
+    matrices = [np.zeros((len(side), len(columns))) for side in sides]
+    for matrix, side, sizes in zip(matrices, sides, lengths):
+        matrix[columns < sizes[:, None]] = side.flatten().to_numpy()
+    return [unit_rows(matrix) for matrix in matrices]
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Rows scaled to length one, without overflow however large or small their components are."""
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)

@@ -1,21 +1,20 @@
 """Near duplicates among embeddings, by cross-polytope hashing and verified cosines."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.llm.corpus import one_row_per_id
-from sitepulse.llm.cross_polytope import CrossPolytope, unit_rows
+from sitepulse.llm.bucket_census import shared_probes
+from sitepulse.llm.corpus import checkpoint_and_release, one_row_per_id
+from sitepulse.llm.cross_polytope import CrossPolytope, unit_vectors
 from sitepulse.llm.linking import CELL_ITEMS, link_candidates
-from sitepulse.workspace import checkpoint
+from sitepulse.llm.shards import Sharding
+from sitepulse.workspace import checkpoint, lookup, sized_for_join
 
-_HASHED_VALUES = 1 << 16
 _ROUNDING = 1e-9
 
 
@@ -26,6 +25,7 @@ def dedup_embeddings(
     probes: int = 3,
     seed: int = 1,
     cell_items: int = CELL_ITEMS,
+    sharding: Sharding = Sharding(),
 ) -> DataFrame:
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine is at least ``threshold``.
 
@@ -35,7 +35,7 @@ def dedup_embeddings(
 
     Links are verified in double precision, so none is false. A pair right at the threshold is found
     with a probability of ``recall``, and closer pairs with a higher one, at any number of vectors.
-    Equal vectors are handled as one.
+    Equal vectors are handled as one, and only those that meet another in a bucket are compared.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing,
     and vectors of different lengths never link. Rows without an id are left out, rows that share
@@ -46,26 +46,30 @@ def dedup_embeddings(
         raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1)")
     ids, values = F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")
     vectors = one_row_per_id(embeddings.select(ids.alias("id"), values.alias("value")), "id")
-    digest = F.when(_usable(F.col("value")), F.unhex(F.sha2(F.to_json("value"), 256)))
-    vectors = checkpoint(vectors.withColumn("digest", digest))
+    usable = vectors.where(_usable(F.col("value")))
+    count, dimensions = usable.agg(F.count("*"), F.max(F.size("value"))).first()
+    hashing = CrossPolytope.tuned(dimensions or 1, count, threshold, recall, probes, seed)
+    met = checkpoint_and_release(shared_probes(usable, count, hashing, sharding))
+
+    candidates = vectors.join(lookup(met.select("id").distinct()), "id")
+    digest = F.unhex(F.sha2(F.to_json("value"), 256)).alias("digest")
+    digests = checkpoint(candidates.select("id", digest))
     originals = checkpoint(
-        vectors.where(F.col("digest").isNotNull())
-        .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("value").alias("value"))
+        digests.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    count, dimensions = originals.agg(F.count("*"), F.max(F.size("value"))).first()
-    hashing = CrossPolytope.tuned(dimensions or 1, count, threshold, recall, probes, seed)
-    items = originals.drop("digest")
-    postings = items.mapInArrow(partial(_postings, hashing), "id long, key long, home boolean")
-    linked = link_candidates(items, checkpoint(postings), Cosine(threshold), cell_items)
+    distinct = sized_for_join(originals.drop("digest"))
+    items = checkpoint(vectors.join(distinct, "id"))
+    postings = checkpoint(met.join(distinct, "id", "left_semi"))
+    linked = link_candidates(items, postings, Cosine(threshold), cell_items)
 
     classes = originals.join(linked, "id", "left").select(
         "digest",
         F.coalesce("component_id", "id").alias("component_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
+    members = digests.join(checkpoint(classes), "digest")
     component = F.coalesce("component_id", "id")
-    return vectors.join(checkpoint(classes), "digest", "left").select(
+    return vectors.join(members, "id", "left").select(
         F.col("id").alias("vec_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -85,7 +89,7 @@ class Cosine:
         return (F.size(left) == F.size(right)) & (cosine >= half_angle)
 
     def linked(self, left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
-        first, second = _unit_vectors(left, right)
+        first, second = unit_vectors(left, right)
         same_length = np.equal.outer(*(side.value_lengths().to_numpy() for side in (left, right)))
         return same_length & (first @ second.T >= self.threshold)
 
@@ -95,32 +99,5 @@ def _usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _unit_vectors(*sides: pa.ListArray) -> list[np.ndarray]:
-    """Matrices of one width, in which shorter vectors are padded with zeros."""
-    lengths = [side.value_lengths().to_numpy() for side in sides]
-    columns = np.arange(max(sizes.max() for sizes in lengths))
-    matrices = [np.zeros((len(side), len(columns))) for side in sides]
-    for matrix, side, sizes in zip(matrices, sides, lengths):
-        matrix[columns < sizes[:, None]] = side.flatten().to_numpy()
-    return [unit_rows(matrix) for matrix in matrices]
-
-
 def _row_cosines(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array(np.einsum("ij,ij->i", *_unit_vectors(left, right)))
-
-
-def _postings(
-    hashing: CrossPolytope, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    step = max(1, _HASHED_VALUES // hashing.dimensions)
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            part = batch[start : start + step]
-            keys = hashing.buckets(*_unit_vectors(part["value"]))
-            yield pa.record_batch(
-                {
-                    "id": np.repeat(part["id"].to_numpy(), keys[0].size),
-                    "key": keys.ravel().view(np.int64),
-                    "home": np.arange(keys.size) % keys.shape[2] == 0,
-                }
-            )
+    return pa.array(np.einsum("ij,ij->i", *unit_vectors(left, right)))

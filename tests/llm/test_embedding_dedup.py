@@ -1,10 +1,13 @@
 import math
+from collections import Counter
 
 import numpy as np
 
 from sitepulse.llm import queries
+from sitepulse.llm.bucket_census import shared_probes
 from sitepulse.llm.cross_polytope import CrossPolytope, hadamard, unit_rows
 from sitepulse.llm.embedding_dedup import dedup_embeddings
+from sitepulse.llm.shards import Sharding
 from tests.llm import brute_force
 from tests.llm.corpora import sample_rows, with_clashing_columns
 from tests.support import tuples
@@ -39,6 +42,23 @@ def test_recall_at_the_threshold_holds_for_small_and_huge_tables():
         assert (left == np.roll(left, 1, axis=0)[:, :, :1]).mean() < 0.001
 
 
+def test_probes_that_meet_are_reported_once_over_several_hops(spark, many_partitions):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(150, 16))[[*range(150), *range(60), *[0] * 90]]
+    vectors += 0.1 * rng.normal(size=vectors.shape)
+    hashing = CrossPolytope(dimensions=16, bits=14, tables=4, probes=3, seed=1)
+    keys = hashing.buckets(unit_rows(vectors)).view(np.int64)
+    probes = [(place[0], int(key), place[2] == 0) for place, key in np.ndenumerate(keys)]
+    sizes, homes = Counter(keys.ravel().tolist()), set(keys[:, :, 0].ravel().tolist())
+    in_company = {probe for probe in probes if sizes[probe[1]] > 1}
+
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, value array<double>")
+    found = tuples(shared_probes(rows, len(vectors), hashing, Sharding(2000, fan_out=3)))
+
+    assert len(found) == len(set(found)) < len(probes)
+    assert {probe for probe in in_company if probe[1] in homes} <= set(found) <= in_company
+
+
 def test_tight_and_loose_families_equal_all_pairs(spark, many_partitions):
     rng = np.random.default_rng(1)
     families = [(120, 0.0), (120, 0.05), (120, 0.17), (60, 0.25), (200, 9.0), *[(3, 0.2)] * 30]
