@@ -1,10 +1,13 @@
 """Reports on a few made-up readings, with answers worked out by hand."""
 
+import json
 import random
+from math import inf
 
 import pytest
 
-from sitepulse.plans import clusters, models, preparation
+from sitepulse.plans import clusters, ingestion, live, models, preparation, results, statistics
+from sitepulse.schema import GENERATIONS, MEASURES
 from tests import made_up_tables
 from tests.made_up_tables import at, reading
 from tests.support import tuples
@@ -43,8 +46,39 @@ def answer(spark, tmp_path_factory):
             for n, temp in enumerate([0.0, 2.0, 10.0, 12.0])
         ],
     }
-    folder = made_up_tables.write(tmp_path_factory.mktemp("worked"), tables)
-    return lambda query, *columns: tuples(query(spark, folder).select(*columns))
+
+    def ask(query, *columns, **other_tables):
+        folder = made_up_tables.write(tmp_path_factory.mktemp("worked"), tables | other_tables)
+        return tuples(query(spark, folder).select(*columns))
+
+    return ask
+
+
+def wire(second: float = 0, **fields) -> dict:
+    return reading(random.Random(0), second, **dict.fromkeys(MEASURES, "0") | fields)
+
+
+def landed(*readings: dict) -> list[dict]:
+    """Each reading in a batch of its own."""
+    return [
+        fields | {"reading_id": n, "site_id": 1, "batch_no": n, "landed_at": at(n)}
+        for n, fields in enumerate(readings)
+    ]
+
+
+def stored(**columns: list) -> list[dict]:
+    """Results of one generation whose other measures are zero."""
+    usual = dict.fromkeys([*MEASURES, "prediction"], 0) | {"site_id": 1, "generation": "model_1"}
+    rows = enumerate(zip(*columns.values(), strict=True))
+    return [usual | {"result_id": n} | dict(zip(columns, values)) for n, values in rows]
+
+
+def message(site: int, offset: int, second: float, **fields) -> tuple:
+    return site, "telemetry", offset, at(second), json.dumps(wire(**fields)).encode()
+
+
+def requests(endpoint: str, *asked: tuple[str | None, object]) -> list[tuple]:
+    return [(n, 1, at(n), endpoint, name, json.dumps(body)) for n, (name, body) in enumerate(asked)]
 
 
 def test_ingest_lag(answer):
@@ -83,3 +117,269 @@ def test_feature_influence(answer):
     assert found["temp"] == pytest.approx([26, 26 / 30, 25 / 26])
     assert found["humidity"] == pytest.approx([4, 4 / 30, 0])
     assert found["co"] == [0, 0, None]
+
+
+def test_typing_keeps_bad_readings_while_preparing_drops_and_filling_mends_them(answer):
+    typed = [(0, 0), (1, 2), (2, 10), (3, None), (4, 12), (5, inf)]
+    assert answer(preparation.type_readings, "reading_id", "temp") == typed
+    assert answer(preparation.prepare_readings, "reading_id", "feature_4") == typed[:3] + typed[4:]
+    filled = answer(preparation.fill_missing_measures, "reading_id", "temp", "n_filled")
+    assert filled == [(0, 0, 0), (1, 2, 0), (2, 10, 0), (3, 0, 1), (4, 12, 0), (5, inf, 0)]
+
+
+def test_quarantine_readings(answer):
+    found = answer(preparation.quarantine_readings, "reading_id", "measure", "raw_text", "reason")
+    assert found == [(3, "temp", "ERR", "not_number"), (5, "temp", "inf", "infinite")]
+
+
+def test_device_data_quality(answer):
+    rows = landed(wire(co="n/a", light="True"), wire(temp="1e50"), wire(ts="12"), wire(motion=None))
+    columns = "n_dropped", "n_infinite", "n_odd_flags", "n_bad_times", "dropped_share"
+    found = answer(preparation.device_data_quality, *columns, sensor_readings=rows)
+    assert found == [(1, 1, 2, 1, 0.25)]
+
+
+def test_drop_replayed_readings(answer):
+    """The same number written in another way is no copy."""
+    rows = landed(wire(temp="22.1"), wire(temp="22.10"), wire(temp="22.1"))
+    columns = "reading_id", "n_copies", "n_batches"
+    found = answer(preparation.drop_replayed_readings, *columns, sensor_readings=rows)
+    assert found == [(0, 2, 2), (1, 1, 1)]
+
+
+def test_routes_of_a_site_and_of_the_fleet(answer):
+    """The first batch alone is more than a third of the fleet's five valid readings."""
+    columns = "batch_no", "total_rows", "generation"
+    by_site = [(1, 3, "model_1"), (2, 4, "model_1"), (3, 5, "model_1")]
+    by_fleet = [(1, 3, "model_2"), (2, 4, "model_3"), (3, 5, "model_3")]
+    assert answer(preparation.route_generations, *columns) == by_site
+    assert answer(preparation.route_generations_fleet, *columns) == by_fleet
+
+
+def test_cumulative_training_sets(answer):
+    found = answer(preparation.cumulative_training_sets, "generation", "reading_id", "inherited")
+    assert found == [(name, n, name != "model_1") for name in GENERATIONS for n in (0, 1, 2, 4)]
+
+
+def test_validate_csv_files(answer):
+    header = "ts,device,co,humidity,light,lpg,Temp"
+    lines = [header, '1,"a,b",3,4,5,6,7', "", "1,2", ",,,,,,,", header]
+    rows = [(1, n, line) for n, line in enumerate(lines)]
+    columns = "missing_fields", "n_empty", "n_rows", "n_short", "n_long", "n_repeated_headers"
+    found = answer(ingestion.validate_csv_files, *columns, csv_lines=rows)
+    assert found == [("motion,smoke,temp", 1, 4, 1, 1, 1)]
+
+
+def test_batch_readings_by_device(answer):
+    """Time 300 closes the first batch. From there 500 is too early, and 900 closes the second."""
+    columns = "reading_id", "device_batch_no", "close_reason"
+    _, numbers, reasons = zip(*answer(ingestion.batch_readings_by_device, *columns))
+    assert numbers == (1, 1, 2, 2, 3, 3)
+    assert reasons == (None, "time", "time", None, None, "final")
+
+
+def test_batch_messages_globally(answer):
+    rows = [message(1, 0, 0), *[message(2, 0, 299)] * 2, message(1, 1, 300), message(2, 1, 599)]
+    columns = "batch_no", "n_rows", "n_sites", "closed_at", "close_reason"
+    found = answer(ingestion.batch_messages_globally, *columns, topic_messages=rows)
+    assert found == [(1, 3, 2, at(300), "time"), (2, 1, 1, at(599), "final")]
+
+
+def test_audit_batch_sequence(answer):
+    names = [f"batch_{number}_20250309_00000{n}.json" for n, number in enumerate([1, 2, 5, 5, 1])]
+    rows = [(n, 1, name, at(0), "[]") for n, name in enumerate([*names, "batch_2.json"])]
+    found = answer(
+        ingestion.audit_batch_sequence, "file_id", "finding", "n_missing", batch_files=rows
+    )
+    _, findings, n_missing = zip(*found)
+    assert findings == ("first", "next", "gap", "repeat", "restart", "bad_name")
+    assert n_missing == (0, 0, 2, 0, 0, 0)
+
+
+def test_compact_batch_files(answer):
+    """The second file brings a late reading for the first day, and one without a time."""
+    files = [wire(0), wire(1, co="ERR")], [wire(DAY), wire(2), wire(ts="junk")]
+    rows = [(n, 1, f"{n}.json", at(n * DAY), json.dumps(file)) for n, file in enumerate(files)]
+    columns = "reading_date", "n_rows", "n_files", "n_valid"
+    found = answer(ingestion.compact_batch_files, *columns, batch_files=rows)
+    assert found == [(at(0).date(), 3, 2, 2), (at(DAY).date(), 1, 1, 1)]
+
+
+def test_the_newest_model_assigns_and_ranks_the_points(answer):
+    """Its centers are 3 and 0, so only the first point belongs to the second cluster."""
+    assigned = answer(models.assign_clusters, "reading_id", "prediction", "sq_distance")
+    assert assigned == [(0, 1, 0), (1, 0, 1), (2, 0, 49), (4, 0, 81)]
+    farthest = answer(models.farthest_readings, "rank_no", "reading_id", "distance")
+    assert farthest == [(1, 4, 9), (2, 2, 7), (3, 1, 1), (4, 0, 0)]
+    steps = answer(models.cluster_transitions, "from_cluster", "to_cluster", "n_steps")
+    assert steps == [(0, 0, 2), (1, 0, 1)]
+
+
+def test_fill_from_nearest_center(answer):
+    """Without a temperature both centers are equally near, and the first one wins."""
+    found = answer(models.fill_from_nearest_center, "reading_id", "prediction", "temp", "n_filled")
+    assert found == [(3, 0, 3, 1), (5, 0, 3, 1)]
+
+
+def test_center_drift(answer):
+    """Both 3 and 0 are nearest to the earlier center at 1."""
+    found = answer(models.center_drift, "model_id", "cluster_no", "previous_cluster_no", "distance")
+    assert found == [(1, 0, 0, 2), (1, 1, 0, 1)]
+
+
+def test_an_unusable_model_is_listed_but_replaces_nothing(answer):
+    metadata = json.dumps({"paramMap": {"k": 1}, "defaultParamMap": {"k": 2, "maxIter": 20}})
+    versions = [(5, metadata, [[7.0] * 5]), (1, None, [[8.0] * 5]), (9, metadata[:-1], [[9.0]])]
+    rows = [(n, 1, "model_1", at(saved), *rest) for n, (saved, *rest) in enumerate(versions)]
+    listed = answer(models.model_catalog, "model_id", "k", "max_iter", "usable", saved_models=rows)
+    assert listed == [(0, 1, 20, True), (1, None, None, True), (2, None, None, False)]
+    assert answer(models.store_current_models, "model_id", "temp", saved_models=rows) == [(0, 7)]
+
+
+def test_score_live_readings(answer):
+    """The first batch lands before the second model is saved."""
+    found = answer(live.score_live_readings, "reading_id", "model_id", "prediction")
+    assert found == [(0, 0, 0), (1, 0, 0), (2, 0, 1), (4, 1, 0)]
+
+
+def test_stream_cluster_stays(answer):
+    found = answer(live.stream_cluster_stays, "prediction", "first_at", "last_at", "n_points")
+    assert found == [(0, at(300), at(300), 1), (0, at(900), at(950), 2), (1, at(0), at(0), 1)]
+
+
+def test_stream_device_windows(answer):
+    found = answer(live.stream_device_windows, "window_start", "n_points", "temp")
+    assert found == [(at(0), 1, 0), (at(300), 1, 2), (at(900), 2, 11)]
+
+
+def test_stream_latest_conditions(answer):
+    found = answer(live.stream_latest_conditions, "reading_id", "read_at", "temp", "n_points")
+    assert found == [(4, at(950), 12, 4)]
+
+
+def test_stream_weather_watch(answer):
+    """The bound itself is inside, and an invalid reading changes nothing."""
+    rows = landed(*(wire(humidity="50", temp=temp) for temp in ["23", "22.3", "ERR", "9", "22.4"]))
+    found = answer(live.stream_weather_watch, "reading_id", "crossing", sensor_readings=rows)
+    assert found == [(1, "enter"), (4, "leave")]
+
+
+def test_stream_distinct_readings(answer):
+    """A retry is dropped even with another temperature, but not at another site."""
+    rows = [message(1, 7, 0, temp="2"), message(1, 3, 9, temp="1"), message(2, 8, 0, temp="3")]
+    found = answer(live.stream_distinct_readings, "msg_offset", "temp", topic_messages=rows)
+    assert found == [(3, "1"), (8, "3")]
+
+
+def test_stream_cluster_occupancy(answer):
+    """The points are 1 and 3 from the center at 3, and share one of their two windows."""
+    rows = [message(1, 0, 299, temp="4"), *[message(1, 1, 300, temp="6")] * 2]
+    columns = "window_start", "n_points", "mean_sq_distance"
+    found = answer(live.stream_cluster_occupancy, *columns, topic_messages=rows)
+    assert found == [(at(-300), 1, 1), (at(0), 2, 5), (at(300), 1, 9)]
+
+
+def test_daily_conditions_rollup(answer):
+    columns = "grain", "site_id", "device", "n_points", "mean_temp"
+    found = answer(statistics.daily_conditions_rollup, *columns)
+    assert found == [("device", 1, "a", 4, 6), ("fleet", None, None, 4, 6), ("site", 1, None, 4, 6)]
+
+
+def test_measure_correlations(answer):
+    """The deviations are -1, 0, 1 and -1, 1, 0. All other measures are constant."""
+    rows = landed(*(wire(temp=temp, humidity=humidity) for temp, humidity in ["11", "23", "32"]))
+    columns = "measure_a", "measure_b", "correlation"
+    found = answer(statistics.measure_correlations, *columns, sensor_readings=rows)
+    defined = [row for row in found if row[2] is not None]
+    assert len(found) == 10 and defined == [("humidity", "temp", pytest.approx(0.5))]
+
+
+def test_silhouette_by_generation(answer):
+    """Every point is 20 from its partner, and on average 130 or 90 from the other cluster."""
+    found = answer(clusters.silhouette_by_generation, "n_points", "n_clusters", "silhouette")
+    assert found == [(4, 2, pytest.approx(1 - (20 / 130 + 20 / 90) / 2))]
+
+
+def test_borderline_readings(answer):
+    """The first two points are 64 apart, and 100 and 4 from the lone one at 10."""
+    rows = stored(temp=[0, 8, 10, 99, 99], prediction=[0, 0, 1, 2, 2])
+    columns = "result_id", "neighbor", "silhouette"
+    found = answer(clusters.borderline_readings, *columns, scored_readings=rows)
+    assert found == [(0, 1, pytest.approx(36 / 100)), (1, 1, pytest.approx(-60 / 64)), (2, 0, 0)]
+
+
+def test_renumber_clusters(answer):
+    rows = stored(temp=[1, None, 7, None], prediction=[5, 5, 2, 9])
+    found = answer(clusters.renumber_clusters, "result_id", "new_prediction", scored_readings=rows)
+    assert found == [(0, 0), (1, 0), (2, 1), (3, None)]
+
+
+def test_cluster_profiles(answer):
+    found = answer(clusters.cluster_profiles, "prediction", "point_share", "temp", "min_temp")
+    assert found == [(0, 0.5, 1, 0), (1, 0.5, 11, 10)]
+
+
+def test_device_cluster_membership(answer):
+    rows = stored(device=["a", "a", "b", None], prediction=[2, 1, 1, 1])
+    columns = "device", "n_clusters", "main_cluster", "main_share", "share_of_cluster"
+    found = answer(clusters.device_cluster_membership, *columns, scored_readings=rows)
+    assert found == [("a", 2, 1, 0.5, 0.5), ("b", 1, 1, 1.0, 0.5)]
+
+
+def test_preview_results(answer):
+    rows = stored(result_id=list(range(50, 25, -1)))
+    found = answer(results.preview_results, "pos", "result_id", scored_readings=rows)
+    assert found == list(enumerate(range(26, 46), 1))
+
+
+def test_rank_places_by_weather(answer):
+    """A greater share beats more matches, and a place without any has no rank."""
+    rows = stored(device=list("aaaabc"), temp=[10, 20, 30, 30, 22, 23], humidity=[76] * 6)
+    columns = "rank_no", "device", "n_matches", "match_share", "mean_temp"
+    found = answer(results.rank_places_by_weather, *columns, scored_readings=rows)
+    assert found == [(1, "b", 1, 1.0, 22), (2, "a", 2, 0.5, 15)]
+
+
+def test_answer_range_requests(answer):
+    """An unknown column passes a minimum but no maximum."""
+    bodies = {"temp": {"min": 2}}, {"wind": {"min": 1}}, {"wind": {"max": 1}}, {}
+    log = requests("filter", *(("model_1", body) for body in bodies), ("model_4", {}))
+    columns = "request_id", "status", "n_0", "n_1"
+    assert answer(results.answer_range_requests, *columns, api_requests=log) == [
+        (0, "ok", 1, 2),
+        (1, "ok", 2, 2),
+        (2, "no_match", 0, 0),
+        (3, "bad_request", 0, 0),
+        (4, "unknown_model", 0, 0),
+    ]
+
+
+def test_answer_weather_and_listing_requests(answer):
+    boxes = {"temperature_max": 10, "humidity_max": 0}, {"wind": 1}, {"humidity_min": None}
+    log = requests("weather", *((None, box) for box in boxes))
+    columns = "request_id", "status", "n_matches"
+    found = answer(results.answer_weather_requests, *columns, api_requests=log)
+    assert found == [(0, "ok", 2), (1, "ok", 4), (2, "bad_request", 0)]
+
+    log = requests("listing", ("model_1", None), ("model_2", None), (None, None))
+    found = answer(results.answer_listing_requests, *columns, api_requests=log)
+    assert found == [(0, "ok", 4), (1, "no_match", 0), (2, "unknown_model", 0)]
+
+
+def test_only_sound_result_files_are_loaded_and_replace_their_set(answer):
+    line = '{"temp": 5.5, "features": {"type": 0, "size": 5, "indices": [4], "values": [5.5]}}'
+    lines = [
+        (1, "model_1", "a.json", 1, line),
+        (1, "model_1", "a.json", 2, ""),
+        (1, "model_2", ".a.json", 1, line),
+        (1, "model_2", "b.json", 1, line),
+        (1, "old", "a.json", 1, line),
+    ]
+    audit = answer(results.audit_result_files, "status", "first_bad_line", result_lines=lines)
+    assert dict(audit) == {"damaged": 2, "ignored_name": None, "unknown_folder": None, "used": None}
+    columns = "file_name", "co", "feature_0", "feature_4"
+    loaded = answer(results.load_result_files, *columns, result_lines=lines)
+    assert loaded == [("b.json", None, 0, 5.5)]
+    columns = "generation", "outcome", "n_rows", "mean_temp"
+    replaced = answer(results.replace_generation_results, *columns, result_lines=lines)
+    assert replaced == [("model_1", "kept", 4, 6), ("model_2", "added", 1, 5.5)]
