@@ -7,7 +7,7 @@ from sitepulse.functions.csv_text import split_fields, unquote
 from sitepulse.operators.columns import with_columns_once
 from sitepulse.schema import WIRE_FIELDS
 from sitepulse.sources.text_files import read_lines, site_of
-from sitepulse.workspace import lookup
+from sitepulse.workspace import lookup, spread
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,9 +32,8 @@ def csv_readings(lines: DataFrame) -> DataFrame:
     )
     key = _file_key(lines)
     layouts = _headers(lines).select(*key, "header_no", F.array(*positions).alias("positions"))
-    rows = lines.join(lookup(layouts), key).where(
-        (F.col("line_no") > F.col("header_no")) & (F.col("line_text") != "")
-    )
+    is_row = (F.col("line_no") > F.col("header_no")) & (F.col("line_text") != "")
+    rows = spread(lines).join(lookup(layouts), key).where(is_row)
     return with_columns_once(rows, {"fields": split_fields(F.col("line_text"))}).select(
         *lines.drop("line_text").columns,
         *(
