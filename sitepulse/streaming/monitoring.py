@@ -88,7 +88,7 @@ class LatestConditions(StreamJob):
 
     def deliver(self, rows: DataFrame, batch_id: int) -> None:
         """A repeated micro-batch writes nothing, but Spark still needs it run to save its state."""
-        if self.store.holds(batch_id):
+        if self.store.holds(self.store.number_for(batch_id)):
             rows.write.save(format="noop", mode="append")
         super().deliver(rows, batch_id)
 
