@@ -50,8 +50,7 @@ class CrossPolytope:
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Keys by vector, table and probe. Probe 0 is the bucket in which the vector is at home."""
-        columns = np.zeros((self.dimensions, len(vectors)), np.float32)
-        columns[: vectors.shape[1]] = vectors.T
+        columns = padded_columns(vectors, self.dimensions)
         return np.stack([self._probe(columns, table) for table in range(self.tables)], axis=1)
 
     def _probe(self, columns: np.ndarray, table: int) -> np.ndarray:
@@ -75,6 +74,13 @@ class CrossPolytope:
         return keys
 
 
+def padded_columns(vectors: np.ndarray, dimensions: int) -> np.ndarray:
+    """Rows as columns of this length, which is the form that rotations take."""
+    columns = np.zeros((dimensions, len(vectors)), np.float32)
+    columns[: vectors.shape[1]] = vectors.T
+    return columns
+
+
 def rotate(columns: np.ndarray, random: np.random.Generator) -> np.ndarray:
     for _ in range(_PASSES):
         signs = random.choice(np.array([-1, 1], columns.dtype), (len(columns), 1))

@@ -1,21 +1,29 @@
 """Near duplicates among embeddings, by cross-polytope hashing and verified cosines."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.llm.bucket_census import shared_probes
-from sitepulse.llm.corpus import checkpoint_and_release, one_row_per_id
+from sitepulse.llm.corpus import checkpoint_and_release, one_row_per_id, prefer_small_batches
 from sitepulse.llm.cross_polytope import CrossPolytope, unit_vectors
 from sitepulse.llm.linking import CELL_ITEMS, link_candidates
 from sitepulse.llm.shards import Sharding
+from sitepulse.llm.sign_sketch import SignSketch, drop_strangers
 from sitepulse.workspace import checkpoint, lookup, sized_for_join
 
 _ROUNDING = 1e-9
+# The share of the misses that ``recall`` allows which goes to the sketches, not to the hashing.
+_SKETCH_MISSES = 0.001
+_SKETCHED_VALUES = 1 << 16
+_PROFILES = "id long, digest binary, sketch array<long>"
 
 
 def dedup_embeddings(
@@ -35,7 +43,8 @@ def dedup_embeddings(
 
     Links are verified in double precision, so none is false. A pair right at the threshold is found
     with a probability of ``recall``, and closer pairs with a higher one, at any number of vectors.
-    Equal vectors are handled as one, and only those that meet another in a bucket are compared.
+    Equal vectors are handled as one. Only those that meet another in a bucket are compared, and not
+    if a short sketch shows that they have only met strangers.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing,
     and vectors of different lengths never link. Rows without an id are left out, rows that share
@@ -44,22 +53,31 @@ def dedup_embeddings(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1)")
-    ids, values = F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")
-    vectors = one_row_per_id(embeddings.select(ids.alias("id"), values.alias("value")), "id")
+    prefer_small_batches(embeddings.sparkSession)
+    # Widening is exact, so single-precision vectors travel as they are and are widened in the tasks.
+    single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    values = F.col("embedding").cast("array<float>" if single else "array<double>").alias("value")
+    ids = F.col("vec_id").cast("long").alias("id")
+    vectors = one_row_per_id(embeddings.select(ids, values), "id")
     usable = vectors.where(_usable(F.col("value")))
     count, dimensions = usable.agg(F.count("*"), F.max(F.size("value"))).first()
-    hashing = CrossPolytope.tuned(dimensions or 1, count, threshold, recall, probes, seed)
+    sifted_out = _SKETCH_MISSES * (1 - recall)
+    sketch = SignSketch.tuned(dimensions or 1, threshold, sifted_out, seed)
+    hashing = CrossPolytope.tuned(
+        dimensions or 1, count, threshold, recall + sifted_out, probes, seed
+    )
     met = checkpoint_and_release(shared_probes(usable, count, hashing, sharding))
 
     candidates = vectors.join(lookup(met.select("id").distinct()), "id")
-    digest = F.unhex(F.sha2(F.to_json("value"), 256)).alias("digest")
-    digests = checkpoint(candidates.select("id", digest))
+    profiles = checkpoint(candidates.mapInArrow(partial(_profiles, sketch), _PROFILES))
     originals = checkpoint(
-        digests.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        profiles.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    distinct = sized_for_join(originals.drop("digest"))
-    items = checkpoint(vectors.join(distinct, "id"))
-    postings = checkpoint(met.join(distinct, "id", "left_semi"))
+    distinct = checkpoint(met.join(sized_for_join(originals.select("id")), "id", "left_semi"))
+    sketches = sized_for_join(profiles.select("id", "sketch"))
+    postings = checkpoint(drop_strangers(distinct, sketches, sketch))
+    compared = originals.select("id", "copies").join(postings, "id", "left_semi")
+    items = checkpoint(vectors.join(lookup(compared), "id"))
     linked = link_candidates(items, postings, Cosine(threshold), cell_items)
 
     classes = originals.join(linked, "id", "left").select(
@@ -67,7 +85,7 @@ def dedup_embeddings(
         F.coalesce("component_id", "id").alias("component_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    members = digests.join(checkpoint(classes), "digest")
+    members = profiles.select("id", "digest").join(checkpoint(classes), "digest")
     component = F.coalesce("component_id", "id")
     return vectors.join(members, "id", "left").select(
         F.col("id").alias("vec_id"),
@@ -99,5 +117,19 @@ def _usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
+def _profiles(sketch: SignSketch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    step = max(1, _SKETCHED_VALUES // sketch.dimensions)
+    for rows in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
+        values = rows["value"]
+        each = np.split(values.flatten().to_numpy(), np.cumsum(values.value_lengths())[:-1])
+        yield pa.record_batch(
+            {
+                "id": rows["id"],
+                "digest": [xxhash.xxh3_128_digest(vector) for vector in each],
+                "sketch": sketch.sketches(*unit_vectors(values)).tolist(),
+            }
+        )
+
+
 def _row_cosines(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.einsum("ij,ij->i", *unit_vectors(left, right)))

@@ -2,12 +2,14 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from sitepulse.llm import queries
 from sitepulse.llm.bucket_census import shared_probes
 from sitepulse.llm.cross_polytope import CrossPolytope, hadamard, unit_rows
 from sitepulse.llm.embedding_dedup import dedup_embeddings
 from sitepulse.llm.shards import Sharding
+from sitepulse.llm.sign_sketch import SIFTED_BUCKET, SignSketch, drop_strangers
 from tests.llm import brute_force
 from tests.llm.corpora import sample_rows, with_clashing_columns
 from tests.support import tuples
@@ -59,6 +61,39 @@ def test_probes_that_meet_are_reported_once_over_several_hops(spark, many_partit
     assert {probe for probe in in_company if probe[1] in homes} <= set(found) <= in_company
 
 
+@pytest.mark.parametrize("dimensions", [2, 50, 700])
+def test_sketches_keep_pairs_at_the_threshold_and_part_strangers(dimensions):
+    rng = np.random.default_rng(dimensions)
+    first, aside = (unit_rows(rng.normal(size=(3000, dimensions))) for _ in range(2))
+    aside = unit_rows(aside - first * (first * aside).sum(axis=1, keepdims=True))
+    scheme = SignSketch.tuned(dimensions, 0.95, miss=1e-6, seed=1)
+
+    def differences(cosine):
+        second = cosine * first + math.sqrt(1 - cosine**2) * aside
+        differing = scheme.sketches(first) ^ scheme.sketches(second)
+        return np.bitwise_count(differing.view(np.uint64)).sum(axis=1)
+
+    assert differences(0.95).max() <= scheme.tolerance < differences(0.3).min()
+
+
+def test_only_strangers_in_small_buckets_are_dropped(spark):
+    crowd = range(SIFTED_BUCKET + 1)
+    vectors = np.random.default_rng(3).normal(size=(len(crowd), 64))
+    vectors[1] = vectors[0] + 0.1 * vectors[1]
+    scheme = SignSketch.tuned(64, 0.95, miss=1e-6, seed=1)
+    sketches = list(enumerate(scheme.sketches(vectors).tolist()))
+    kept = [(0, 7, True), (1, 7, False), *((i, 9, True) for i in crowd)]
+    strangers = [(2, 7, True), (0, 8, False), (1, 8, False), (3, 8, True)]
+
+    found = drop_strangers(
+        spark.createDataFrame(kept + strangers, "id long, key long, home boolean"),
+        spark.createDataFrame(sketches, "id long, sketch array<long>"),
+        scheme,
+    )
+
+    assert tuples(found.select("id", "key", "home")) == sorted(kept)
+
+
 def test_tight_and_loose_families_equal_all_pairs(spark, many_partitions):
     rng = np.random.default_rng(1)
     families = [(120, 0.0), (120, 0.05), (120, 0.17), (60, 0.25), (200, 9.0), *[(3, 0.2)] * 30]
