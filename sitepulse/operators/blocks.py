@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from sitepulse.workspace import checkpoint, sized_for_join
+from sitepulse.workspace import Measured, measured_checkpoint
 
 
 def pack_small_groups(
@@ -22,9 +22,9 @@ def pack_small_groups(
     return rows.groupBy(*keys).agg(F.collect_list(F.struct(*columns)).alias(name))
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+def large_groups(rows: DataFrame, keys: Sequence[str], size: int) -> Measured:
     """A checkpoint of the keys and ``count`` of the groups with more than ``size`` rows."""
-    return checkpoint(rows.groupBy(*keys).count().where(F.col("count") > size))
+    return measured_checkpoint(rows.groupBy(*keys).count().where(F.col("count") > size))
 
 
 def pack_groups(
@@ -41,10 +41,10 @@ def pack_groups(
     Groups are first counted in ``census``: ``rows``, or a superset that is cheaper to read.
     """
     large = large_groups(rows if census is None else census, keys, size)
-    if large.isEmpty():
+    if large.empty:
         return pack_small_groups(rows, keys, columns, name)
     salt = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col("count") / size)).alias("_salt")
-    counted = rows.join(sized_for_join(large), list(keys), "left")
+    counted = rows.join(large.for_join, list(keys), "left")
     return pack_small_groups(counted, [*keys, salt], columns, name).drop("_salt")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.numbers import all_of, sum_of
 from sitepulse.operators.blocks import block_udf, large_groups, pack_groups
-from sitepulse.workspace import checkpoint, lookup, sized_for_join
+from sitepulse.workspace import checkpoint, lookup
 
 # The most boxes of one group and shape that the rows are scanned for. Scanning a row for this many
 # costs about as much as placing it in the grids.
@@ -50,11 +50,11 @@ def count_in_boxes(
         F.isnotnull(f"min_{name}").cast("int") * 2**bit for bit, name in enumerate(columns)
     )
     boxes, family = boxes.withColumn("shape", shape), [*keys, "shape"]
-    crowded = large_groups(boxes, family, direct_boxes).drop("count")
-    if crowded.isEmpty():
+    large = large_groups(boxes, family, direct_boxes)
+    if large.empty:
         counts = _scan_blocks(rows, boxes, keys, columns)
     else:
-        crowded = sized_for_join(crowded)
+        crowded = large.for_join.drop("count")
         counts = _scan_blocks(rows, boxes.join(crowded, family, "left_anti"), keys, columns)
         counts = counts.unionByName(
             _narrow_down(rows.join(crowded, keys), boxes.join(crowded, family), family, columns)

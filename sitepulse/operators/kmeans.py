@@ -28,7 +28,7 @@ from sitepulse.operators.lloyd import MODEL_SCHEMA, TASK_ROWS, KMeansParams, poi
 from sitepulse.operators.ordered import with_row_number
 from sitepulse.operators.sampling import uniform_draw
 from sitepulse.schema import MEASURES
-from sitepulse.workspace import checkpoint, lookup, sized_for_join
+from sitepulse.workspace import checkpoint, lookup
 
 # How many large groups are fitted together. This bounds what is fetched and broadcast for them.
 FITS_PER_WAVE = 2_000
@@ -94,13 +94,14 @@ def fit_groups(
     if max_group_rows is not None and max_group_rows <= task_rows:
         return _fit_small(points, keys, params, starts, silhouette)
 
-    large = large_groups(points if census is None else census, keys, task_rows).select(keys)
-    if large.isEmpty():
+    large = large_groups(points if census is None else census, keys, task_rows)
+    if large.empty:
         return _fit_small(points, keys, params, starts, silhouette)
-    others = points.join(sized_for_join(large), keys, "left_anti")
+    others = points.join(large.for_join, keys, "left_anti")
+    groups = large.rows.select(keys)
     if starts is not None:
-        large = large.join(starts, keys)
-    spread = fit_large_groups(points, large, params, silhouette)
+        groups = groups.join(starts, keys)
+    spread = fit_large_groups(points, groups, params, silhouette)
     return _fit_small(others, keys, params, starts, silhouette).unionByName(spread)
 
 

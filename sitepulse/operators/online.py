@@ -32,7 +32,7 @@ from sitepulse.operators.lloyd import (
 )
 from sitepulse.operators.ordered import with_running_sum
 from sitepulse.schema import BATCH_KEY, MEASURES
-from sitepulse.workspace import checkpoint, lookup, sized_for_join
+from sitepulse.workspace import checkpoint, lookup
 
 _PER_CENTER = 1 + len(MEASURES)
 _PACKED = ("batch_no", *MEASURES)
@@ -74,10 +74,10 @@ def absorb_batches(
 
     Sites are first counted in ``census``: ``points``, or a superset that is cheaper to read.
     """
-    large = large_groups(points if census is None else census, ["site_id"], task_rows)
-    if large.isEmpty():
+    counted = large_groups(points if census is None else census, ["site_id"], task_rows)
+    if counted.empty:
         return _absorb_whole(points, states)
-    large = sized_for_join(large)
+    large = counted.for_join
     pieces = _pack_stages(points.join(large, "site_id", "left_semi"), task_rows)
     in_stages = _absorb_stages(pieces, checkpoint(states.join(large, "site_id", "left_semi")))
     return _absorb_whole(points.join(large, "site_id", "left_anti"), states).unionByName(in_stages)

@@ -8,7 +8,7 @@ from sitepulse.sources.csv_files import csv_readings
 from sitepulse.sources.deliveries import DeliveryStore, Table
 from sitepulse.sources.messages import encode_messages
 from sitepulse.sources.topics import Topic
-from sitepulse.workspace import checkpoint, lookup, sized_for_join
+from sitepulse.workspace import lookup, measured_checkpoint
 
 # Every file as it was when it was published: where it ended, and a digest of its lines.
 PUBLISHED = Table(
@@ -30,16 +30,16 @@ def publish_csv(lines: DataFrame, topic: Topic) -> None:
     journal = topic.journal(lines.sparkSession)
     in_order = Window.partitionBy("site_id").orderBy(_natural("file_name"), "file_name")
     end = F.sum(F.col("last_line") - F.col("first_line") + 1).over(in_order)
-    files = checkpoint(_unpublished(lines, journal).withColumn("end", end))
-    if files.isEmpty():
+    files = measured_checkpoint(_unpublished(lines, journal).withColumn("end", end))
+    if files.empty:
         return
     position = (F.col("end") - 1) - (F.col("last_line") - F.col("line_no"))
-    news = csv_readings(lines).join(sized_for_join(files), _FILE).where("line_no >= first_line")
+    news = csv_readings(lines).join(files.for_join, _FILE).where("line_no >= first_line")
     with journal.delivery() as step:
         side_by_side(
             lines.sparkSession,
             lambda: topic.publish(encode_messages(news).withColumn("position", position), step),
-            lambda: step.write(PUBLISHED, files),
+            lambda: step.write(PUBLISHED, files.rows),
         )
 
 

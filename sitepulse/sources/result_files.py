@@ -19,7 +19,7 @@ from sitepulse.operators.generations import check_generation
 from sitepulse.schema import GENERATIONS, MEASURES
 from sitepulse.sources import listings
 from sitepulse.sources.text_files import folder_below_site, read_lines, site_of
-from sitepulse.workspace import checkpoint, sized_for_join, spread
+from sitepulse.workspace import checkpoint, measured_checkpoint, spread
 
 _LOG = logging.getLogger(__name__)
 
@@ -119,15 +119,15 @@ class ResultFiles:
         return listings.listing(rows.drop("file_name"))
 
     def _damaged_files(self, records: DataFrame) -> DataFrame:
-        damaged = checkpoint(
+        damaged = measured_checkpoint(
             records.where("bad")
             .groupBy(*_FILE_KEY)
             .agg(F.count("*").alias("n_bad"), F.min("line_no").alias("first_bad_line"))
         )
-        if not damaged.isEmpty():
-            damaged.write.parquet(self.report_folder, mode="append")
+        if not damaged.empty:
+            damaged.rows.write.parquet(self.report_folder, mode="append")
             _LOG.warning("Left out the damaged result files listed in %s", self.report_folder)
-        return sized_for_join(damaged)
+        return damaged.for_join
 
 
 def _has_result_name() -> Column:

@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.session import is_local
@@ -13,6 +14,8 @@ from sitepulse.session import is_local
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+_SIZE = "stored_bytes"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -40,21 +43,51 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@dataclass(frozen=True)
+class Measured:
+    """Stored ``rows``, a checkpoint or a table, and about how many bytes they take."""
+
+    rows: DataFrame
+    n_bytes: int
+
+    @property
+    def empty(self) -> bool:
+        return self.n_bytes == 0
+
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows, marked for a join whose other side may have a hot key.
+
+        Up to ``BROADCAST_BYTES`` they are broadcast, so the large side is not shuffled at all.
+        Beyond that both sides are shuffled, and adaptive execution splits the hot key over many
+        tasks. It could not do so if this side came straight from an aggregation.
+        """
+        small = self.n_bytes <= BROADCAST_BYTES
+        return F.broadcast(self.rows) if small else self.rows.hint("merge")
+
+
+def measured_checkpoint(rows: DataFrame) -> Measured:
+    """Checkpoint ``rows`` and measure them on the way, which takes no further job."""
+    observed = rows.observe(_SIZE, _total_bytes(rows))
+    stored = checkpoint(observed)
+    # An Observation would wait for an event that Spark may drop under load, so the plan is asked.
+    metrics = observed._jdf.queryExecution().observedMetrics()
+    return Measured(stored, metrics.apply(_SIZE).getLong(0))
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Compute the smaller side of a join once, and choose the join by its measured size."""
-    return sized_for_join(checkpoint(rows))
+    return measured_checkpoint(rows).for_join
 
 
 def sized_for_join(stored: DataFrame) -> DataFrame:
-    """Mark stored rows, a checkpoint or a table, for a join whose other side may have a hot key.
-
-    Up to ``BROADCAST_BYTES`` they are broadcast, so the large side is not shuffled at all. Beyond
-    that both sides are shuffled, and adaptive execution splits the hot key over many tasks. It
-    could not do so if this side came straight from an aggregation.
-    """
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(stored.columns)
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored.hint("merge")
+    """Like ``lookup``, for rows that are stored already."""
+    return Measured(stored, stored.agg(_total_bytes(stored)).first()[0]).for_join
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
+    return F.coalesce(F.sum(row_bytes), F.lit(0)).alias(_SIZE)
 
 
 def partition_count(rows: DataFrame) -> int:

@@ -37,6 +37,25 @@ def test_a_lookup_is_broadcast_only_while_small_and_splits_hot_keys_beyond(spark
     assert "SortMergeJoin(skew=true)" in plan and "Broadcast" not in plan
 
 
+def test_a_checkpoint_is_measured_without_a_further_job(spark):
+    rows, context = spark.range(10, 100).withColumn("name", F.lit("é")), spark.sparkContext
+    context.setJobGroup("measuring", "")
+    try:
+        measured = workspace.measured_checkpoint(rows)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("measuring")) == 1
+    assert measured.n_bytes == 90 * (len("{10, é}".encode()) + 2 * 8)
+    assert measured.rows.collect() == rows.collect()
+
+
+def test_only_a_checkpoint_without_rows_is_empty(spark):
+    repeated = spark.range(9).groupBy("id").count().where("count > 1")
+    for rows in spark.range(0), spark.range(9).limit(0), repeated.join(spark.range(5), "id"):
+        assert workspace.measured_checkpoint(rows).empty
+    assert not workspace.measured_checkpoint(spark.sql("SELECT NULL AS key")).empty
+
+
 def test_temporary_settings_are_restored(spark):
     changed = {"spark.sql.shuffle.partitions": 3, "spark.sql.files.maxRecordsPerFile": 5}
     before = spark.conf.getAll
