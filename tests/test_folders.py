@@ -55,6 +55,37 @@ def test_each_csv_file_is_read_by_its_own_header(spark, folder):
     ]
 
 
+def test_a_leading_underscore_changes_nothing_about_a_files_lines(spark, folder):
+    put(folder, {"site_id=1/.a.csv": "x", "site_id=1/_a.txt": "x", "_temporary/_a.csv": "x"})
+    content = b"\xef\xbb\xbftemp\r\n21\r\xff\n\n\xc3\xa9\x0c2"
+    for name in "a.csv", "_a.csv":
+        (folder / "site_id=1" / name).write_bytes(content)
+    lines = list(enumerate([b"temp", b"21", b"\xff", b"", b"\xc3\xa9\x0c2"], 1))
+
+    for path, names in (folder, ["_a.csv", "a.csv"]), (folder / "site_id=1/_a.csv", ["_a.csv"]):
+        read = read_csv_lines(spark, str(path))
+        found = read.selectExpr("site_id", "file_name", "line_no", "cast(line_text AS binary)")
+        assert tuples(found) == [(1, name, *line) for name in names for line in lines]
+    assert read_csv_lines(spark, str(folder / "site_id=1/a.csv")).count() == len(lines)
+
+
+def test_result_files_with_a_leading_underscore_are_used(spark, folder, tmp_path):
+    files = {"_a.json": '{"prediction": 2}\n', "_cut.json": '{"predic', "_SUCCESS": ""}
+    put(folder / "site_id=4/model_2", files)
+    results = ResultFiles(read_result_lines(spark, str(folder)), str(tmp_path / "report"))
+    assert tuples(results.predictions_in_range("model_2", {"prediction": {"max": 5}})) == [(4, 2)]
+    statuses = audit_files(results.lines).select("file_name", "status")
+    assert tuples(statuses) == [("_a.json", "used"), ("_cut.json", "damaged")]
+
+
+def test_a_file_system_that_only_spark_can_list_is_read_with_a_warning(spark, folder, caplog):
+    put(folder, {"a.csv": "temp\n21"})
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.sites.link./csv", folder.parent.as_uri())
+    assert read_csv_lines(spark, "viewfs://sites/csv").count() == 2
+    assert "underscore" in caplog.text
+
+
 def test_empty_and_hidden_files_get_their_rows_and_a_ledger_entry(store, folder, tmp_path):
     text, names = '[{"ts": "1"}]', ["a.json", "_b.json", ".c.json", "site_id=2/x y/_d", "_e=1"]
     unfinished = {"_temporary/f.json": text, "_temporary/_g.json": text}
