@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.session import temporary_settings
-from sitepulse.workspace import checkpoint, sized_for_join
+from sitepulse.workspace import checkpoint, measured_checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -28,10 +28,10 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     shuffled to find repeats, so a table without any is passed on as it is.
     """
     named = rows.where(F.col(key).isNotNull())
-    repeated = checkpoint(named.groupBy(key).count().where("count > 1").select(key))
-    if repeated.isEmpty():
+    found = measured_checkpoint(named.groupBy(key).count().where("count > 1").select(key))
+    if found.empty:
         return named
-    repeated = sized_for_join(repeated)
+    repeated = found.for_join
     columns = [column(name) for name in rows.columns]
     as_text = F.array(*(value.cast("string") for value in columns))
     greatest = (

@@ -54,7 +54,7 @@ def dedup_embeddings(
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1)")
     prefer_small_batches(embeddings.sparkSession)
-    # Widening is exact, so single-precision vectors travel as they are and are widened in the tasks.
+    # Widening is exact, so single-precision vectors are widened only inside the tasks.
     single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     values = F.col("embedding").cast("array<float>" if single else "array<double>").alias("value")
     ids = F.col("vec_id").cast("long").alias("id")

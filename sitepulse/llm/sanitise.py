@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.llm.corpus import distinct_texts
 from sitepulse.llm.personal_data import ANY_SIGN, PATTERNS, is_genuine, locate
-from sitepulse.workspace import checkpoint, lookup, sized_for_join
+from sitepulse.workspace import checkpoint, lookup
 
 BASE_KINDS = tuple(PATTERNS)
 KINDS = (*BASE_KINDS, "name", "term")
@@ -58,11 +58,11 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     texts = distinct_texts(documents).withColumn("text", F.make_valid_utf8("text"))
     mentions = checkpoint(find_entities(texts, policy))
     spans = mentions.withColumn("replacement", F.format_string("[%s]", "kind")).drop("context")
-    revealing = checkpoint(revealing_terms(texts, mentions, policy).select("term", "replacement"))
-    spans = spans.unionByName(_term_spans(texts, sized_for_join(revealing)))
-    edits = checkpoint(_edits(spans))
+    revealing = lookup(revealing_terms(texts, mentions, policy).select("term", "replacement"))
+    spans = spans.unionByName(_term_spans(texts, revealing))
+    edits = lookup(_edits(spans))
     no_spans = F.array().cast(edits.schema["spans"].dataType)
-    return texts.join(sized_for_join(edits), "doc_id", "left").select(
+    return texts.join(edits, "doc_id", "left").select(
         "doc_id",
         F.coalesce("spans", no_spans).alias("spans"),
         F.when(F.col("edits").isNull(), F.col("text")).otherwise(_edited()).alias("text"),
