@@ -210,7 +210,8 @@ def _batch_files(spark: SparkSession, options: Namespace) -> tuple[DataFrame, Ca
     """The stream of files, and anything that has to be called now and then to complete it."""
     if options.batches:
         foreign = ForeignFolder(options.batches, DeliveryStore(spark, f"{options.out}/swept"))
-        return foreign.watch(options.files_per_delivery), foreign.sweep
+        portion = options.files_per_delivery
+        return foreign.watch(portion), lambda: foreign.sweep(portion)
     if options.files_per_delivery and not filesystem.mounted_path(spark, options.consumer):
         raise ValueError("--files-per-delivery keeps the batch order only on a mounted file system")
     folder = Consumer(DeliveryStore(spark, options.consumer)).batch_folder

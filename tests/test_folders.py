@@ -1,6 +1,8 @@
 """Reading real files. Their content, the damaged parts included, is made up for the tests."""
 
+import gzip
 import json
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -14,7 +16,7 @@ from sitepulse.sources.foreign_folder import ForeignFolder
 from sitepulse.sources.listings import write_listing
 from sitepulse.sources.result_files import ResultFiles, audit_files, read_result_lines
 from sitepulse.sources.text_files import read_lines
-from sitepulse.streaming.landing import BatchReader
+from sitepulse.streaming.landing import WIRE_READINGS, BatchReader
 from sitepulse.streaming.training import LEDGER, Training
 from tests.support import tuples
 
@@ -103,6 +105,36 @@ def test_empty_and_hidden_files_get_their_rows_and_a_ledger_entry(store, folder,
     )
 
 
+def test_a_foreign_folders_stream_keeps_no_list_of_its_files(store, folder, tmp_path):
+    put(folder, {f"site_id={n % 3}/sent-{n}.json": f'[{{"ts": "{n}"}}]' for n in range(40)})
+    watched = ForeignFolder(str(folder), replace(store, root=str(tmp_path / "swept")))
+    reader = BatchReader(store).catch_up(watched.watch()).catch_up(watched.watch())
+    expected = sorted((n % 3, str(n)) for n in range(40))
+    assert tuples(reader.readings().select("site_id", "ts")) == expected
+    logs = list(Path(store.root).glob("_checkpoint/sources/*/[0-9]*"))
+    assert logs and not any("sent-" in log.read_text() for log in logs)
+
+
+def test_a_foreign_folder_is_delivered_in_portions_from_the_oldest_file_on(store, folder, tmp_path):
+    for n in range(5):
+        put(folder, {f"{9 - n}.json": f'[{{"ts": "{n}"}}]'})
+        os.utime(folder / f"{9 - n}.json", (1000 + n, 1000 + n))
+    watched = ForeignFolder(str(folder), replace(store, root=str(tmp_path / "swept")))
+    BatchReader(store).catch_up(watched.watch(files_per_delivery=2))
+    delivered = store.read_with_origin(WIRE_READINGS).select("delivery", "ts")
+    assert tuples(delivered) == [(n // 2, str(n)) for n in range(5)]
+
+
+def test_packed_misnamed_unfinished_and_vanished_files_stop_no_stream(store, folder, tmp_path):
+    names = ["file_id=1/a.gz", "file_id=2/b.gz", "file_id=3/gone", "file_id=4/c._COPYING_"]
+    put(folder, dict.fromkeys(names, '[{"ts": "1"}]'))
+    (folder / names[0]).write_bytes(gzip.compress(b'[{"ts": "0"}]'))
+    stream = ForeignFolder(str(folder), replace(store, root=str(tmp_path / "swept"))).watch()
+    (folder / names[2]).unlink()
+    found = BatchReader(store).catch_up(stream).readings().select("file_id", "corrupt", "ts")
+    assert tuples(found) == [(1, False, "0"), (2, False, "1"), (3, True, None)]
+
+
 def test_files_that_appear_later_are_read_once(spark, store, folder):
     job = BatchReader(store)
     path = put(folder, {"site_id=1/a.json": '[{"ts": "1"}, {"ts": "2"}]', "b.txt": '[{"ts": "3"'})
