@@ -91,11 +91,15 @@ class Consumer(StreamJob):
         files = read_batch_folder(self.store.spark, self.batch_folder).select(
             "site_id", "file_id", file_stem(F.col("file_name")).alias("batch_name"), "file_text"
         )
-        origins = self.store.read(BATCHES).select(
-            *BATCH_KEY, "batch_name", F.posexplode("offsets").alias("pos", "msg_offset")
+        # Offsets compress so well that their size on disk says nothing about the join's memory.
+        batches = lookup(self.store.read(BATCHES).select(*BATCH_KEY, "batch_name", "offsets"))
+        key, readings = ["site_id", "batch_name"], file_readings(files)
+        msg_offset = F.get("offsets", F.col("pos") - 1).alias("msg_offset")
+        return (
+            readings.join(batches, key)
+            .where(F.col("pos").between(1, F.size("offsets")))
+            .select(*key, "pos", *readings.drop(*key, "pos").columns, "batch_no", msg_offset)
         )
-        origins = origins.withColumn("pos", F.col("pos") + 1)
-        return file_readings(files).join(origins, ["site_id", "batch_name", "pos"])
 
     def _cut(self, messages: DataFrame) -> DataFrame:
         """One row per batch that these messages join, starting with their sites' open ones.

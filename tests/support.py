@@ -44,6 +44,23 @@ def plan_text(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def most_broadcast_rows(rows: DataFrame) -> int:
+    """Run a query, and count the rows of its largest broadcast, which every task has to hold."""
+
+    def most(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return most(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return most(node.plan())
+        counts = [most(node.children().apply(n)) for n in range(node.children().size())]
+        if node.nodeName() == "BroadcastExchange":
+            counts.append(node.metrics().apply("numOutputRows").value())
+        return max(counts, default=0)
+
+    rows.collect()
+    return most(rows._jdf.queryExecution().executedPlan())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(1, 0) if v is None or isinstance(v, float) else (0, v) for v in row]
     rounded = [f"{v + 0.0:.6e}" if isinstance(v, float) else "" for v in row]

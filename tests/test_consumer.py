@@ -17,7 +17,7 @@ from sitepulse.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from sitepulse.streaming.consumer import BATCHES, QUARANTINE, Consumer
 from tests.feeds import arrive, run_with_failures, waves
 from tests.made_up_tables import as_arrow, at
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, most_broadcast_rows, run_sql, tuples
 
 
 def send(consumer: Consumer, *times: tuple[int, float]) -> Consumer:
@@ -87,6 +87,14 @@ def test_batches_keep_their_names_on_a_file_system_that_is_not_mounted(store, mo
     ]
 
 
+def test_readings_find_their_offsets_in_one_row_per_batch(store):
+    consumer = Consumer(store, rule=BatchRule(100, 10))
+    readings = send(consumer, *((3 * n, 0) for n in range(300))).written_readings()
+    expected = [(n // 100 + 1, n % 100 + 1, 3 * n) for n in range(300)]
+    assert tuples(readings.select("batch_no", "pos", "msg_offset")) == expected
+    assert most_broadcast_rows(readings) <= 3
+
+
 def test_a_folder_topic_is_read_from_its_earliest_message(spark, store, tmp_path):
     topic, consumer = FolderTopic(str(tmp_path / "topics"), "air"), Consumer(store, "air")
     consumer.catch_up(topic.subscribe(spark))
