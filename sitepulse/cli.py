@@ -161,7 +161,7 @@ def _list(spark: SparkSession, options: Namespace) -> DataFrame | None:
         listed = list_results(DeliveryStore(spark, options.training), [options.generation])
     if not options.save:
         return listed.drop("stem")
-    write_listing(listed, options.save)
+    write_listing(listed, options.save, compressed=options.compress)
     return None
 
 
@@ -197,7 +197,8 @@ def _run_job(
 
 
 def _training(spark: SparkSession, options: Namespace) -> Training:
-    return Training(DeliveryStore(spark, options.out), options.limits, _params(options))
+    store = DeliveryStore(spark, options.out, compressed=options.compress)
+    return Training(store, options.limits, _params(options))
 
 
 def _topic(options: Namespace) -> Topic:
@@ -273,6 +274,10 @@ def _training_options(parser: ArgumentParser) -> None:
     parser.add_argument("--seed", type=int, default=KMeansParams.seed)
 
 
+def _compress_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--compress", action="store_true", help="write JSON lines as .json.gz")
+
+
 def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--out", required=True, help="output and state; name it again to resume")
     parser.add_argument("--every", metavar="INTERVAL", help='keep running, for example "1 minute"')
@@ -308,8 +313,8 @@ def _parser() -> ArgumentParser:
     add("publish", _publish, _csv_options, _topic_options)
     consume = add("consume", _consume, _topic_options, _batching_options, _stream_options)
     consume.add_argument("--flush", action="store_true", help="input has ended: close open batches")
-    add("train", _train, _batch_file_options, _training_options, _stream_options)
-    adopt = add("take-over", _take_over, _training_options)
+    add("train", _train, _batch_file_options, _training_options, _stream_options, _compress_option)
+    adopt = add("take-over", _take_over, _training_options, _compress_option)
     adopt.add_argument("--result-files", required=True, help="the earlier run's JSON-lines results")
     adopt.add_argument("--out", required=True, help="the folder to give to train --out")
     score = add("score", _score, _batch_file_options, _trained_option, _stream_options)
@@ -332,6 +337,7 @@ def _parser() -> ArgumentParser:
     ranges.add_argument("ranges", type=json.loads, help='such as {"temp": {"min": 20, "max": 25}}')
     listing = add("list", _list, _result_options, _answer_options)
     listing.add_argument("generation", choices=GENERATIONS)
+    _compress_option(listing)
     add("weather", _weather, _result_options, _weather_options, _answer_options)
     stages = _csv_options, _batching_options, _training_options, _weather_options, _answer_options
     add("run", _run, *stages).add_argument("--out", required=True, help="folder for all stages")

@@ -46,7 +46,7 @@ def predictions_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first generation's listing, file by file, and return it with one row per record."""
     listing = _result_files(spark, data_dir).listing("model_1")
-    listed = write_listing(listing, new_folder(spark, "listing"))
+    listed = write_listing(listing, new_folder(spark, "listing"), compressed=True)
     return listed.select("site_id", "file_stem", "line_no", "file_rows", *WIRE_FIELDS, "prediction")
 
 

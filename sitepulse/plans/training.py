@@ -87,7 +87,8 @@ def train_and_score_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_trained_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the batch files, and write the listing of the run's own result files."""
-    listed = write_listing(list_results(_trained(spark, data_dir)), new_folder(spark, "listing"))
+    listing = list_results(_trained(spark, data_dir))
+    listed = write_listing(listing, new_folder(spark, "listing"), compressed=True)
     features = (F.col("features")[axis].alias(f"feature_{axis}") for axis in range(len(MEASURES)))
     place = "file_stem", "line_no", "file_rows"
     return listed.select(*SET_KEY, *place, *WIRE_FIELDS, *features, "prediction")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.session import listing_by_core
+from sitepulse.sources.tables import compression_options
 from sitepulse.workspace import lookup
 
 FILE_KEY = ["site_id", "generation", "file_stem"]
@@ -32,8 +33,11 @@ def listing(records: DataFrame) -> DataFrame:
     return named.repartitionByRange(parts, *order).sortWithinPartitions(order)
 
 
-def write_listing(listed: DataFrame, folder: str, file_format: str = "json") -> DataFrame:
+def write_listing(
+    listed: DataFrame, folder: str, file_format: str = "json", compressed: bool = False
+) -> DataFrame:
     """Write a listing to a new folder, and return it as stored."""
-    listed.write.save(folder, file_format, partitionBy=_FOLDERS, ignoreNullFields=False)
+    options = {"ignoreNullFields": "false", **compression_options(file_format, compressed)}
+    listed.write.save(folder, file_format, partitionBy=_FOLDERS, **options)
     with listing_by_core(listed.sparkSession):
         return listed.sparkSession.read.load(folder, file_format, listed.schema)

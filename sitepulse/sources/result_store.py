@@ -15,6 +15,7 @@ from sitepulse.schema import GENERATIONS, MEASURES, SET_KEY, TYPED_SCHEMA, WIRE_
 from sitepulse.sources.deliveries import Delivery, DeliveryStore, Table
 from sitepulse.sources.listings import FILE_KEY, listing
 from sitepulse.sources.tables import no_rows
+from sitepulse.workspace import checkpoint
 
 _ORIGIN = "file_id bigint, pos int"
 RESULTS = Table(
@@ -57,5 +58,8 @@ def list_results(store: DeliveryStore, generations: Sequence[str] = GENERATIONS)
     rows = store.read_with_origin(RESULTS, where=F.col("folder").isin(*generations)).withColumns(
         {"file_stem": file_stem(F.col("stored_in")), "features": F.col("features.values")}
     )
-    numbered = with_row_number(rows, FILE_KEY, RESULTS.row_order, "line_no")
-    return listing(numbered.select(*FILE_KEY, "line_no", *WIRE_FIELDS, "prediction", "features"))
+    record = [*WIRE_FIELDS, "prediction", "features"]
+    # Numbering reads its input twice, and parsing the lines is the costly part.
+    parsed = checkpoint(rows.select(*FILE_KEY, *RESULTS.row_order, *record))
+    numbered = with_row_number(parsed, FILE_KEY, RESULTS.row_order, "line_no")
+    return listing(numbered.select(*FILE_KEY, "line_no", *record))

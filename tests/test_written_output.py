@@ -1,5 +1,6 @@
 """What the queries write beside their answers."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -73,6 +74,22 @@ def test_fleet_results_hold_every_point_with_its_generations_cluster(spark, odd_
         assert list(np.bincount(rows.prediction)) == list(model.n_points)
 
 
+def gzipped_records(folder: str, pattern: str) -> list[dict]:
+    """The JSON lines in some files, which must take less than a third of their length on disk."""
+    packed = [path.read_bytes() for path in Path(folder).glob(pattern)]
+    text = b"".join(map(gzip.decompress, packed))
+    assert 3 * sum(map(len, packed)) < len(text)
+    return [json.loads(line) for line in text.splitlines()]
+
+
+def test_results_and_their_listing_are_whole_records_in_little_space(spark, odd_tables, written):
+    n_listed = training.list_trained_results(spark, odd_tables).count()
+    for purpose, pattern in ("training", "*/table=results/*/*/part-*"), ("listing", "**/part-*"):
+        records = gzipped_records(written(purpose), pattern)
+        assert len(records) == n_listed
+        assert all(len(record["features"]) and record["prediction"] >= 0 for record in records)
+
+
 def test_the_chosen_model_is_saved_with_its_cluster_count(spark, odd_tables, written):
     chosen = training.choose_cluster_count(spark, odd_tables).where("chosen")
     centers = matrix(chosen.orderBy("cluster_no").toPandas())
