@@ -28,7 +28,8 @@ def trace_messages(messages: DataFrame, consumer: Consumer, training: DeliverySt
     batched = cast_measures(consumer.written_readings()).select(
         *key, "batch_no", "file_id", "pos", is_valid().alias("valid")
     )
-    stored = read_results(training).select(*file_key, "pos", "generation")
+    # There is a row per reading, so however small the files are, no task may get all of them.
+    stored = read_results(training).select(*file_key, "pos", "generation").hint("merge")
     fate = (
         F.when(~F.col("valid"), "invalid")
         .when(F.isnull("status"), "waiting")
