@@ -117,27 +117,38 @@ def lag_by_day(readings: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFra
 
 
 def find_silences(readings: DataFrame, longer_than: int = SILENT_SECONDS) -> DataFrame:
-    """The gaps between a place's valid readings, with the number of invalid ones inside each."""
-    second = F.col("second")
-    seconds = (
+    """The gaps between a place's valid readings, with the number of invalid ones inside each.
+
+    No silence fits into a period of ``longer_than`` seconds, so a period's valid readings travel as
+    one run, from its first ``second`` to the last one ``heard``. Invalid ones keep their seconds.
+    """
+    second, last_heard, invalid = F.col("second"), F.col("last_heard"), F.col("invalid")
+    period = F.when(invalid, second).otherwise(round_down(second, max(int(longer_than), 1)))
+    runs = (
         cast_measures(timed(from_known_devices(readings)))
-        .groupBy(*PLACE_KEY, second)
-        .agg(F.max(F.when(is_valid(), second)).alias("heard"), F.count("*").alias("n"))
+        .withColumn("invalid", ~is_valid())
+        .groupBy(*PLACE_KEY, invalid, period.alias("period"))
+        .agg(
+            F.min(second).alias("second"),
+            F.max(F.when(~invalid, second)).alias("heard"),
+            F.count_if(invalid).alias("n_invalid"),
+        )
+        .drop("period")
     )
     day = round_down(second, SECONDS_PER_DAY)
     gaps = (
-        with_earlier_max(seconds, PLACE_KEY, [second], F.col("heard"), "last_heard", day)
-        .groupBy(*PLACE_KEY, "last_heard")
+        with_earlier_max(runs, PLACE_KEY, [second, invalid], F.col("heard"), "last_heard", day)
+        .where(second - last_heard > F.when(invalid, 0).otherwise(longer_than))
+        .groupBy(*PLACE_KEY, last_heard)
         .agg(
-            F.max("heard").alias("heard"),
-            F.sum(F.when(F.isnull("heard"), F.col("n")).otherwise(0)).alias("n_invalid"),
+            F.max(F.when(~invalid, second)).alias("heard_again"),
+            F.sum("n_invalid").alias("n_invalid"),
         )
     )
-    length = F.col("heard") - F.col("last_heard")
-    return gaps.where(length > longer_than).select(
+    return gaps.where(F.isnotnull("heard_again")).select(
         *PLACE_KEY,
-        from_epoch_seconds(F.col("last_heard")).alias("silent_from"),
-        from_epoch_seconds(F.col("heard")).alias("silent_to"),
-        length.alias("silent_seconds"),
+        from_epoch_seconds(last_heard).alias("silent_from"),
+        from_epoch_seconds(F.col("heard_again")).alias("silent_to"),
+        (F.col("heard_again") - last_heard).alias("silent_seconds"),
         "n_invalid",
     )
