@@ -90,6 +90,14 @@ def test_results_and_their_listing_are_whole_records_in_little_space(spark, odd_
         assert all(len(record["features"]) and record["prediction"] >= 0 for record in records)
 
 
+def test_a_takeover_writes_all_its_scored_readings_in_little_space(spark, odd_tables, written):
+    clusters = training.take_over_earlier_run(spark, odd_tables)
+    sets = clusters.select("site_id", "generation", "n_adopted", "n_new").distinct().collect()
+    records = gzipped_records(written("training"), "*/table=results/*/*/part-*")
+    n_rescored = sum(row.n_adopted + row.n_new for row in sets if row.n_new)
+    assert len(records) == sum(row.n_adopted for row in sets) + n_rescored
+
+
 def test_the_chosen_model_is_saved_with_its_cluster_count(spark, odd_tables, written):
     chosen = training.choose_cluster_count(spark, odd_tables).where("chosen")
     centers = matrix(chosen.orderBy("cluster_no").toPandas())
