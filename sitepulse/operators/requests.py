@@ -19,6 +19,7 @@ from sitepulse.functions.ranges import WEATHER_BOUNDS
 from sitepulse.operators.box_counts import DIRECT_BOXES, count_in_boxes
 from sitepulse.operators.columns import with_columns_once
 from sitepulse.schema import GENERATIONS, MEASURES, SET_KEY, WIRE_FIELDS
+from sitepulse.session import even_scans
 from sitepulse.workspace import checkpoint, lookup
 
 RANGE_COLUMNS = (*WIRE_FIELDS, "prediction")
@@ -110,7 +111,8 @@ def answer_listings(requests: DataFrame, results: DataFrame) -> DataFrame:
 
 def answer_all(requests: DataFrame, results: DataFrame) -> DataFrame:
     """``endpoint``, ``status`` and ``n_matches`` of requests of all kinds, reading results once."""
-    results = checkpoint(results.drop("features"))
+    with even_scans(results.sparkSession):
+        results = checkpoint(results.drop("features"))
     answers = {
         "filter": answer_ranges(requests, results),
         "weather": answer_weather(requests, results),
@@ -126,7 +128,9 @@ def answer_all(requests: DataFrame, results: DataFrame) -> DataFrame:
 
 def _distinct(requests: DataFrame, endpoint: str) -> DataFrame:
     chosen = requests.where(F.col("endpoint") == endpoint)
-    return chosen.select("request_id", "site_id", "model_name", "request_body").distinct()
+    # Few bytes of requests take long to parse, so adaptive execution is not to merge these tasks.
+    dealt = chosen.repartition(requests.sparkSession.sparkContext.defaultParallelism, "request_id")
+    return dealt.select("request_id", "site_id", "model_name", "request_body").distinct()
 
 
 def _match(

@@ -12,6 +12,7 @@ from sitepulse.functions.names import file_stem
 from sitepulse.operators.generations import check_generation
 from sitepulse.operators.ordered import with_row_number
 from sitepulse.schema import GENERATIONS, MEASURES, SET_KEY, TYPED_SCHEMA, WIRE_FIELDS
+from sitepulse.session import even_scans
 from sitepulse.sources.deliveries import Delivery, DeliveryStore, Table
 from sitepulse.sources.listings import FILE_KEY, listing
 from sitepulse.sources.tables import no_rows
@@ -60,6 +61,7 @@ def list_results(store: DeliveryStore, generations: Sequence[str] = GENERATIONS)
     )
     record = [*WIRE_FIELDS, "prediction", "features"]
     # Numbering reads its input twice, and parsing the lines is the costly part.
-    parsed = checkpoint(rows.select(*FILE_KEY, *RESULTS.row_order, *record))
+    with even_scans(store.spark):
+        parsed = checkpoint(rows.select(*FILE_KEY, *RESULTS.row_order, *record))
     numbered = with_row_number(parsed, FILE_KEY, RESULTS.row_order, "line_no")
     return listing(numbered.select(*FILE_KEY, "line_no", *record))

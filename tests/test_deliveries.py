@@ -7,6 +7,7 @@ import pytest
 
 from sitepulse.operators.models import newest_models
 from sitepulse.schema import SET_KEY
+from sitepulse.sources import deliveries
 from sitepulse.sources.deliveries import Table
 from sitepulse.sources.model_store import MODELS, save_if_newer
 from sitepulse.sources.result_store import RESULTS, read_results, replace_results
@@ -92,6 +93,27 @@ def test_results_come_back_from_json_lines_unchanged(spark, store, odd_tables):
     assert "PartitionFilters: [isnotnull(folder" in plan_text(read_results(store, ["model_2"]))
 
 
+def test_replaced_json_lines_are_found_without_parsing_any(spark, store, monkeypatch):
+    table, expected, opened = replace(CURRENT, file_format="json"), {}, []
+    monkeypatch.setattr(deliveries, "lookup", lambda rows: opened.extend(rows.inputFiles()) or rows)
+    for step in range(8):
+        with replace(store, compact_after=3, compressed=step % 2 == 0).delivery() as delivery:
+            delivery.write(table, spark.sql(f"SELECT {step % 5} AS key, {step} AS value"))
+        expected[step % 5] = step
+        assert tuples(store.read(table)) == sorted(expected.items())
+    assert {Path(path).suffix for path in opened} == {".parquet"}
+
+
+def test_json_lines_without_a_list_of_keys_still_replace_older_ones(spark, store, monkeypatch):
+    table = replace(CURRENT, file_format="json")
+    with monkeypatch.context() as earlier:
+        earlier.setattr(Table, "lists_keys", False)
+        for value in range(2):
+            with store.delivery() as delivery:
+                delivery.write(table, spark.sql(f"SELECT 1 AS key, {value} AS value"))
+    assert tuples(store.read(table)) == [(1, 1)]
+
+
 def test_the_order_and_repetition_of_model_loads_do_not_matter(spark, store, odd_tables):
     versions = read_table(spark, odd_tables, "saved_models")
     for load in ("model_id % 2 = 1", "model_id % 2 = 0", "model_id < 3"):
