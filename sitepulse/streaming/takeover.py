@@ -12,8 +12,8 @@ from sitepulse.sources.deliveries import Delivery, DeliveryStore, Table
 from sitepulse.sources.model_store import MODELS
 from sitepulse.sources.result_files import ResultFiles
 from sitepulse.streaming.merging import stored_matches, without_stored
-from sitepulse.streaming.training import LEDGER, TOTALS, Training, continue_sum
-from sitepulse.workspace import checkpoint, sized_for_join
+from sitepulse.streaming.training import LEDGER, TOTALS, Training, continue_sum, in_files
+from sitepulse.workspace import checkpoint
 
 _LOG = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def take_over(job: Training, earlier: ResultFiles) -> None:
     if files.isEmpty():
         return
 
-    lines = lines.join(sized_for_join(files.select(key)), key, "left_semi")
+    lines = in_files(lines, files)
     readings = lines.where(is_point()).withColumnRenamed("line_no", "reading_id")
     history = stored_matches(store, TOTALS, files, ["site_id"])
     ledger = checkpoint(_ledger_rows(_dated(store, files), history))

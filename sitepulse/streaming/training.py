@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from sitepulse.operators.cluster_reports import PREVIEW_ROWS, first_rows
 from sitepulse.operators.generations import check_limits, generation_for
 from sitepulse.operators.kmeans import fit_groups, total_size
-from sitepulse.operators.lloyd import KMeansParams
-from sitepulse.operators.ordered import with_row_number, with_running_sum
+from sitepulse.operators.lloyd import TASK_ROWS, KMeansParams
+from sitepulse.operators.ordered import number_small_groups, with_row_number, with_running_sum
 from sitepulse.operators.prepare import is_point, valid_readings
 from sitepulse.operators.scoring import with_nearest_center
 from sitepulse.schema import GENERATION_LIMITS, MEASURES, SET_KEY, TYPED_SCHEMA, WIRE_FIELDS
-from sitepulse.session import side_by_side
+from sitepulse.session import side_by_side, small_scans
 from sitepulse.sources.batch_files import FILE_KEY, file_readings
 from sitepulse.sources.deliveries import Delivery, DeliveryStore, Table
 from sitepulse.sources.model_store import MODELS, metadata_json
@@ -109,7 +109,7 @@ class Training(StreamJob):
 
     def _readings(self, rows: DataFrame, files: DataFrame) -> DataFrame:
         key = list(FILE_KEY)
-        texts = spread(rows.select(*key, "file_text")).join(sized_for_join(files), key, "left_semi")
+        texts = in_files(spread(rows.select(*key, "file_text")), files)
         if not files.where(F.col("n_copies") > 1).isEmpty():
             texts = texts.dropDuplicates(key)
         return file_readings(texts)
@@ -121,7 +121,9 @@ class Training(StreamJob):
         _LOG.log(level, "Files of delivery %d by status: %s", delivery.number, statuses)
         if set_sizes := [size for status, _, size in summary if status in _LEARNT]:
             trained = ledger.where(F.col("status").isin(*_LEARNT))
-            self._refit(trained, readings, max(set_sizes), delivery)
+            delivery.write(TRAINING_ROWS, _training_rows(trained, readings))
+            with small_scans(self.store.spark):
+                self._refit(trained, max(set_sizes), delivery)
 
     def _route(self, files: DataFrame, readings: DataFrame, history: DataFrame) -> DataFrame:
         """The ledger rows of new files, continuing their sites' ``history``."""
@@ -148,17 +150,8 @@ class Training(StreamJob):
         in_sets = continue_sum(in_sets, history, SET_KEY, order, trained_rows, "training_rows")
         return in_sets.unionByName(routed.where(F.isnull("generation")), allowMissingColumns=True)
 
-    def _refit(
-        self, trained: DataFrame, readings: DataFrame, largest_set: int, delivery: Delivery
-    ) -> None:
-        """Store the readings of trained files, then refit, save and rescore their whole sets."""
-        rows_before = (F.col("training_rows") - F.col("n_rows")).alias("rows_before")
-        routes = sized_for_join(trained.select(*FILE_KEY, "generation", rows_before))
-        joining = readings.join(routes, list(FILE_KEY))
-        if "pos" not in joining.columns:
-            joining = with_row_number(joining, FILE_KEY, ["reading_id"], "pos")
-        delivery.write(TRAINING_ROWS, joining)
-
+    def _refit(self, trained: DataFrame, largest_set: int, delivery: Delivery) -> None:
+        """Refit, save and rescore the whole sets of trained files, whose readings are stored."""
         versions = lookup(
             trained.groupBy(*SET_KEY).agg(
                 F.max_by("file_id", "training_rows").alias("model_id"),
@@ -178,8 +171,8 @@ class Training(StreamJob):
         models = models.withColumns(
             {"metadata_json": metadata_json(self.params), "n_points": total_size()}
         )
-        paired = points.join(sized_for_join(models.drop("metadata_json")), list(SET_KEY))
-        scored = with_nearest_center(paired, self.params.k)
+        centers = sized_for_join(models.select(*SET_KEY, "model_id", "centers"))
+        scored = with_nearest_center(points.join(centers, list(SET_KEY)), self.params.k)
         first_files = scored.where(F.col("rows_before") < PREVIEW_ROWS)
         previews = first_rows(first_files, SET_KEY, _ROW_ORDER, "row_no")
         side_by_side(
@@ -208,8 +201,7 @@ class LandedTraining(Training):
 
     def _readings(self, rows: DataFrame, files: DataFrame) -> DataFrame:
         file_id = F.col("batch_no").alias("file_id")
-        readings = spread(rows.select("site_id", file_id, "reading_id", *WIRE_FIELDS))
-        return readings.join(sized_for_join(files), list(FILE_KEY), "left_semi")
+        return in_files(spread(rows.select("site_id", file_id, "reading_id", *WIRE_FIELDS)), files)
 
 
 def refit_reports(store: DeliveryStore) -> DataFrame:
@@ -219,6 +211,12 @@ def refit_reports(store: DeliveryStore) -> DataFrame:
     return reports.orderBy(*SET_KEY, "n_points", "row_no")
 
 
+def in_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of these files. They are not shuffled as long as the files' keys fit a broadcast."""
+    key = list(FILE_KEY)
+    return rows.join(sized_for_join(files.select(key)), key, "left_semi")
+
+
 def continue_sum(
     files: DataFrame,
     history: DataFrame,
@@ -233,3 +231,16 @@ def continue_sum(
     steps = files.withColumn("step", value).unionByName(reached, allowMissingColumns=True)
     sums = with_running_sum(steps, keys, order, F.col("step"), name)
     return sums.where(F.isnotnull("file_id")).drop("step")
+
+
+def _training_rows(trained: DataFrame, readings: DataFrame) -> DataFrame:
+    """The readings of trained files, each with its generation and its place there."""
+    rows_before = (F.col("training_rows") - F.col("n_rows")).alias("rows_before")
+    routes = sized_for_join(trained.select(*FILE_KEY, "generation", rows_before))
+    joining = readings.join(routes, list(FILE_KEY))
+    if "pos" in joining.columns:
+        return joining
+    largest_file, n_rows = trained.agg(F.max("n_rows"), F.sum("n_rows")).first()
+    if largest_file > TASK_ROWS:
+        return with_row_number(joining, FILE_KEY, ["reading_id"], "pos")
+    return number_small_groups(joining, FILE_KEY, ["reading_id"], "pos", n_rows)
